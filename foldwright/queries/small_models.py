@@ -1,0 +1,24 @@
+"""The model sizes and search budgets of the queries.
+
+Queries train on every row but are meant to answer quickly, so their models are few and small, with
+learning rates to match. The jobs in ``foldwright.plans`` default to the budgets of full runs.
+"""
+
+from foldwright.learning.boosting import BoostedTrees
+from foldwright.learning.learners import Logistic, NeuralNetwork, RandomForest
+from foldwright.learning.search import Budget
+from foldwright.learning.spaces import LogUniform, fixed, integers
+
+BOOSTED_TREES = BoostedTrees(trees=8, max_depth=4, learning_rate=0.3)
+FOREST = RandomForest(trees=50, max_depth=5, min_leaf_rows=5)
+NETWORK = NeuralNetwork(iterations=12)
+CONVERGED_LOGISTIC = Logistic(iterations=500, tolerance=1e-10)
+
+JOB_BUDGET = Budget(
+    trials=2,
+    ranges={
+        "trees": fixed(5),
+        "max_depth": integers(3, 4),
+        "learning_rate": LogUniform(0.25, 0.5),
+    },
+)
