@@ -115,9 +115,9 @@ def _first_trees(spark: SparkSession, model: BoostedModel, count: int) -> Booste
     """A model of the leading trees, through the public constructor that Python doesn't expose."""
     if count == model.getNumTrees:
         return model
-    whole, prefix = model._java_obj, spark._jvm.java.util.Arrays.copyOf
+    whole = model._java_obj
     construct = getattr(spark._jvm, whole.getClass().getName())
-    parts = prefix(whole.trees(), count), prefix(whole.treeWeights(), count)
+    parts = whole.trees()[:count], whole.treeWeights()[:count]
     return model._copyValues(type(model)(construct(model.uid, *parts)))
 
 

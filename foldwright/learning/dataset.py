@@ -1,6 +1,7 @@
 """Prepared rows in the form that MLlib trains on."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -37,7 +38,7 @@ class FeatureLayout:
 
     def vectorize(self, df: DataFrame) -> DataFrame:
         """Add the feature vector, with the metadata from which trees learn what is a category."""
-        attributes = {"numeric": [], "nominal": []}
+        attributes = defaultdict(list)
         for place, name in enumerate(self.names):
             categories = self.category_counts.get(name, 0)
             if categories > 1:

@@ -11,17 +11,22 @@ from pyspark.ml.classification import (
     GBTClassificationModel,
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
+    ProbabilisticClassificationModel,
     RandomForestClassificationModel,
 )
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GeneralizedLinearRegressionModel,
+    RandomForestRegressionModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import listed
 from foldwright.learning.dataset import FEATURES, FeatureLayout
-from foldwright.learning.task import BINARY, REGRESSION
+from foldwright.learning.task import BINARY
 from foldwright.runtime import concurrently
 from foldwright.sources import files
 
@@ -33,6 +38,7 @@ _MLLIB_MODELS = {
     for model in (
         GBTClassificationModel,
         GBTRegressionModel,
+        GeneralizedLinearRegressionModel,
         LogisticRegressionModel,
         MultilayerPerceptronClassificationModel,
         RandomForestClassificationModel,
@@ -102,7 +108,7 @@ class MLlibPredictor(Predictor):
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(rows)
-        if self.objective == REGRESSION:
+        if not isinstance(self.model, ProbabilisticClassificationModel):
             return scored.withColumnRenamed(OUTPUT, output)
         chances = vector_to_array(F.col(OUTPUT))
         prediction = F.get(chances, 1) if self.objective == BINARY else chances

@@ -9,7 +9,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,9 +63,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate named SQL aggregates over it in the same pass."""
-    seen = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return materialize(df.observe(seen, *aggregates)), seen.get
+    # Observed by name: in Spark 4.1 a single Observation object leaves the whole session
+    # unserialisable, and with it every MLlib model that has a training summary.
+    observed = df.observe("measures", *[F.expr(f"{sql} AS {n}") for n, sql in measures.items()])
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, {name: values.get(place) for place, name in enumerate(measures)}
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -2,17 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
 
 def set_aside(rejects: DataFrame, path: str, description: str) -> int:
     """Write the rows to a new Parquet table, warn if there are any, and return their number."""
-    seen = Observation()
-    rejects.observe(seen, F.expr("count(*) AS row_count")).write.parquet(path)
-    row_count = seen.get["row_count"]
+    rejects.write.parquet(path)
+    row_count = rejects.sparkSession.read.schema(rejects.schema).parquet(path).count()
     if row_count:
         log.warning("%s: %d, listed in %s", description, row_count, path)
     return row_count

@@ -1,0 +1,206 @@
+"""Small tables full of edge cases: gaps, copies, ties, huge ids, hot keys and strange text.
+
+All rows are made up for the tests, and the CSV lines are corrupted on purpose.
+"""
+
+import math
+import random
+from datetime import datetime, timedelta
+
+from foldwright.operators.weather import MEASUREMENTS
+
+NAN = math.nan
+NAMES = [
+    None,
+    "",
+    " ",
+    "NA",
+    "missing",
+    "-99",
+    "Solo",
+    "solo",
+    "  padded ",
+    " A  B\tC \n",
+    "line\nbreak",
+    "carriage\rreturn\r\n",
+    "no\N{NO-BREAK SPACE}break",
+    "wide\N{IDEOGRAPHIC SPACE}gap\N{IDEOGRAPHIC SPACE}",
+    "caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{CHAIR} seat",
+    "\N{FULLWIDTH TILDE}",
+    'say "hi", \\ then',
+    '"',
+    "#hash\\",
+    "long " * 3000 + "tail",
+]
+NUMBER_TEXTS = ["7", " -3 ", "+4", "2.5", "1e3", ".5", "6.", "NA", "", "ten", "1_0", "1d", "0x1F"]
+NUMBER_TEXTS += ['"8"', '"1,5"', '"null"', "\t9", "Infinity", "2147483648", "9223372036854775808"]
+DATE_TEXTS = ["2020-02-29", "2019-02-29", " 2021-07-04 ", "1677-12-31", "1678-01-01", "2261-12-31"]
+DATE_TEXTS += ["2262-01-01", "2021-7-4", "2021-10-03T00", '"2021-03-06"', "", "soon", "2021-13-01"]
+FILE_NAMES = ["submission7.csv", "submission007.csv", "submission012.csv", "Submission40.csv"]
+FILE_NAMES += ["submission50.csv.bak", "submission60.csv\n", "submission.csv", "submission0.csv"]
+FILE_NAMES += ["submission\N{ARABIC-INDIC DIGIT NINE}.csv", f"submission{'9' * 19}.csv"]
+FILE_NAMES += [f"submission{'9' * 18}.csv", "ensemble_submission03.csv", "submission8xcsv"]
+
+
+def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of every table, in no particular order."""
+    draw = random.Random(seed)
+    listing_ids, reading_ids = _ids(draw, 240), _ids(draw, 900)
+    test_ids = list(dict.fromkeys(listing_ids[:10] + _ids(draw, 50)))
+    price_models = ["alder", "birch", "cedar", "Alder", "", "a/b=c"]
+    tables = {
+        "price_train": [
+            (key, *_listing(draw), draw.uniform(10, 300), draw.randrange(4)) for key in listing_ids
+        ],
+        "price_test": [(key, *_listing(draw, unseen=True)) for key in test_ids],
+        "price_underlying": [
+            (key, *_listing(draw, unseen=True), _number(draw)) for key in _ids(draw, 200)
+        ],
+        "weather_train": [(key, *_reading(draw), draw.randrange(2)) for key in reading_ids],
+        "weather_test": [(key, *_reading(draw)) for key in _ids(draw, 400)],
+        "price_oof": _predictions(draw, [*listing_ids, 5], price_models, _number),
+        "price_fold_preds": [
+            (key, model, fold, _number(draw), datetime(2024, 3, 1))
+            for key in [*test_ids[5:], 5]
+            for model in price_models
+            for fold in draw.sample(range(1, 6), draw.randrange(6))
+        ],
+        "rain_scores": [
+            *_predictions(draw, [*reading_ids[:300], 5], ["fern", "moss"], _probability),
+            (reading_ids[0], "lonely", 1, 0.25, datetime(2024, 3, 1)),
+        ],
+        "grade_scores": [
+            (key, fold, _scores(draw, [4, 4, 4, 4, 3, 5]))
+            for key in [*listing_ids[:80], 5]
+            for fold in (1, 2, 4)
+        ],
+        "tuning_trials": [_trial(draw, number) for number in range(300)],
+        "output_files": [
+            (folder, name, None, None)
+            for folder in ["main/submissions", "Main/submissions", "", *"abcdefghijkl"]
+            for name in draw.sample(FILE_NAMES, 3)
+        ],
+        "csv_lines": _csv_lines(draw),
+    }
+    for name in ("price_oof", "price_fold_preds", "rain_scores", "grade_scores", "tuning_trials"):
+        rows = tables[name]
+        rows += [*draw.sample(rows, 40), *[draw.choice(rows)] * (len(rows) // 2)]
+    for rows in tables.values():
+        draw.shuffle(rows)
+    return tables
+
+
+def _ids(draw: random.Random, count: int) -> list[int]:
+    """Negative, small and very large ids, with gaps."""
+    offsets = draw.sample(range(10, 3 * count), count)
+    return [offset + draw.choice([-(10**12), 0, 2**62]) for offset in offsets]
+
+
+def _number(draw: random.Random, gaps: float = 0.2) -> float | None:
+    return draw.choice([None, NAN]) if draw.random() < gaps else round(draw.uniform(-2, 40), 1)
+
+
+def _probability(draw: random.Random) -> float | None:
+    return draw.choice([None, NAN, 0.0, 0.5, 1.0, draw.random(), 0.3 + draw.random() * 1e-13])
+
+
+def _scores(draw: random.Random, lengths: list[int]) -> list[float | None] | None:
+    values = [0.0, 0.25, 0.25, 0.5, 1.0] * 8 + [None, NAN]
+    return draw.choices(values, k=draw.choice(lengths)) if draw.random() > 0.05 else None
+
+
+def _listing(draw: random.Random, unseen: bool = False) -> tuple:
+    """In train, the currency is never given, the stock never changes and the tax is constant."""
+    return (
+        draw.choice([draw.choice(NAMES), f"item {draw.randrange(500)}", "best seller"]),
+        draw.choice([None, "only", *(["other"] if unseen else [])]),
+        draw.choice([None, "oak", "Oak", "", "\N{CHAIR}", "\N{FULLWIDTH TILDE}", "missing"]),
+        draw.choice(["small", "large", *([None, "huge"] if unseen else [])]),
+        draw.choice([None, "EUR", "EUR"]) if unseen else None,
+        draw.choice([None, 0, 3, 255]),
+        draw.choice([_number(draw)] * 20 + [1e39] * unseen),
+        draw.choice([None, -128, 127, 5]) if unseen else None,
+        draw.choice([None, 0, 65535, 2**32 - 1]),
+        draw.choice([None, NAN, 0.1, 0.1, 0.1, *([0.2] if unseen else [])]),
+    )
+
+
+def _reading(draw: random.Random) -> tuple:
+    station = draw.choice(["hub", "hub", "Hub", None, "", f"st-{draw.randrange(40)}"])
+    day = draw.choice([None, 0, -(2**31), 2932897, 2932898, *draw.sample(range(1, 800), 9)])
+    return station, day, *(_number(draw, gaps=0.03) for _ in MEASUREMENTS)
+
+
+def _predictions(draw: random.Random, ids: list[int], models: list[str], value) -> list[tuple]:
+    start = datetime(2024, 3, 1)
+    return [
+        (key, model, draw.randint(1, 5), value(draw), start + timedelta(draw.uniform(0, 14)))
+        for key in ids
+        for model in models
+        if draw.random() > 0.1
+    ]
+
+
+def _trial(draw: random.Random, number: int) -> tuple:
+    params = {"learning_rate": draw.random(), "max_depth": draw.choice([None, 4]), "trees": number}
+    return (
+        draw.choice(["big", "big", "Big", f"study-{draw.randrange(20)}"]),
+        number,
+        draw.choice(["regression", "binary", "multiclass", "Binary", None]),
+        draw.choice(["complete"] * 4 + ["pruned", "Complete"]),
+        _scores(draw, [0, 1, 2, 2, 4]),
+        draw.choice([params, params, None]),
+        None,
+    )
+
+
+def _csv_lines(draw: random.Random) -> list[tuple]:
+    def number(clean: float = 0.8) -> str:
+        return str(draw.randrange(90)) if draw.random() < clean else draw.choice(NUMBER_TEXTS)
+
+    def field(column: str) -> str:
+        if column == "day":
+            return draw.choice(DATE_TEXTS)
+        if column == "rainfall":
+            return draw.choice(["yes", "no"] * 5 + ["Yes", " no", '"yes"', ""])
+        if column in ("name", "brand", "size"):
+            return draw.choice(["na", "None", '"NA"', '""', " a ", '"a,""b"""', "c:\\", " NA"])
+        return number(0.97 if column in MEASUREMENTS else 0.8)
+
+    def line(columns: list[str]) -> str:
+        whole = ",".join(field(column.strip()) for column in columns)
+        broken = [f"{whole},extra", "", f'{whole},"open']
+        return whole if draw.random() < 0.9 else draw.choice(broken)
+
+    weather = ["day", *MEASUREMENTS, "rainfall"]
+    export = "id,name,brand,size,drawers,weight,Price"
+    files = {
+        ("rain_source", "b.csv"): ",".join(f" {name}\t" for name in weather),
+        ("rain_source", "B.csv"): ",".join([*weather[:1], *reversed(weather[1:])]),
+        ("rain_source", "\N{CHAIR}.csv"): ",".join([*weather, "cloud"]),
+        ("rain_source", "\N{FULLWIDTH TILDE}.csv"): ",".join(weather[:-2] + weather[-1:]),
+        ("rain_source", "headless.csv"): ",".join(weather),
+        ("price_export", "b.csv"): export,
+        ("price_export", "headless.csv"): export,
+        ("outside_preds", "oof_1.csv"): "0",
+        ("outside_preds", "test_2.csv"): "fold,Price,Price",
+        ("outside_preds", "oof_3.csv"): "guess,id",
+        ("outside_preds", "oof_4.csv"): "ID,price",
+        ("outside_preds", "oof_5.csv"): "id",
+        ("outside_preds", "Test_6.csv"): "",
+        ("outside_preds", "headless.csv"): "id,Price",
+        **{
+            (f"{kind}_{model}", name): "0"
+            for kind in ("oof", "test")
+            for model in ("alder", "birch", "cedar")
+            for name in ("f10.csv", "f9.csv")
+        },
+    }
+    rows = [("names", "only.csv", 0, 'a b,a_b,"c,""d""",,%, Größe²\N{NO-BREAK SPACE},x-y\t')]
+    for (folder, name), header in files.items():
+        rows += [] if name == "headless.csv" else [(folder, name, 0, header)]
+        for line_no in draw.sample(range(1, 500), draw.randint(60, 120)):
+            rows.append((folder, name, line_no, line(header.split(","))))
+    return rows
