@@ -60,7 +60,7 @@ def price_preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def underlying_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced second-source listings, numbered and prepared like the training listings."""
     saved = save_listing_preprocessor(spark, data_dir)
-    run = _prepare_second_source(spark, data_dir, saved, scratch_folder(spark, "price"))
+    run = _prepare_second_source(spark, data_dir, scratch_folder(spark, "price"), saved)
     listings = run.read(second_source.FEATURES).join(run.read(second_source.TARGETS), "id")
     return listings.selectExpr("id", "line_no", *listing_features(run.report["columns"]), "price")
 
@@ -68,8 +68,8 @@ def underlying_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_meta_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model of the second source predicts for every listing, raw and standardised."""
     train, test, workspace = _places(spark, data_dir, "price")
-    prepared = preprocess.preprocess(spark, train, test, workspace, PRICE)
-    _prepare_second_source(spark, data_dir, prepared.location(preprocess.PREPROCESSOR), workspace)
+    preprocess.preprocess(spark, train, test, workspace, PRICE)
+    _prepare_second_source(spark, data_dir, workspace)
     extended = meta_feature.add_meta_feature(spark, workspace, budget=JOB_BUDGET)
     return extended.read(meta_feature.SCORES).selectExpr(_DATASET_OF_SPLIT, "*")
 
@@ -163,11 +163,11 @@ def _places(spark: SparkSession, data_dir: str, subject: str) -> tuple[str, str,
 
 
 def _prepare_second_source(
-    spark: SparkSession, data_dir: str, preprocessor: str, workspace: str
+    spark: SparkSession, data_dir: str, workspace: str, preprocessor: str | None = None
 ) -> Run:
     source = location(data_dir, "price_underlying")
     run = second_source.prepare_second_source(
-        spark, source, preprocessor, workspace, order_by="line_no"
+        spark, source, workspace, preprocessor=preprocessor, order_by="line_no"
     )
     if run is None:
         raise FileNotFoundError(source)

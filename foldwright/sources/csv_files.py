@@ -16,6 +16,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, this would make the NUL character special.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -27,12 +27,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; false if someone else already has."""
-    file_system, target = _locate(spark, path)
-    return file_system.createNewFile(target)
-
-
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a new file that appears under its name only once it is complete."""
     file_system, target = _locate(spark, path)

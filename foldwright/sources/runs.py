@@ -8,9 +8,9 @@ of the storage.
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,8 @@ from foldwright.sources import files
 
 log = logging.getLogger(__name__)
 
-RUN_PATTERN = "run-" + "[0-9]" * 6
-STARTED, FINISHED = "_STARTED", "_FINISHED.json"
+RUN_PATTERN = f"run-{'[0-9]' * 6}-*"
+FINISHED = "_FINISHED.json"
 
 Report = dict[str, Any]
 
@@ -39,10 +39,9 @@ class Run:
 
     @classmethod
     def start(cls, spark: SparkSession, folder: str) -> "Run":
-        """Claim the next free number in ``folder``."""
-        taken = [int(name.removeprefix("run-")) for name in files.find(spark, folder, RUN_PATTERN)]
-        paths = (f"{folder}/run-{number:06d}" for number in count(max(taken, default=0) + 1))
-        return cls(spark, next(path for path in paths if files.claim(spark, f"{path}/{STARTED}")))
+        """Take the next number in ``folder``. A random suffix keeps simultaneous runs apart."""
+        taken = [int(name.split("-")[1]) for name in files.find(spark, folder, RUN_PATTERN)]
+        return cls(spark, f"{folder}/run-{max(taken, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Run":

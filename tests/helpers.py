@@ -2,15 +2,17 @@
 
 import csv
 import math
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from foldwright.queries.catalog import SCHEMAS, location
+from foldwright.runtime import small_table
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -18,6 +20,15 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=_sort_key)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type="string"
+) -> list:
+    """A column function applied to each of the values."""
+    table = small_table(spark, enumerate(values), f"place int, value {data_type}")
+    results = dict(table.repartition(2).select("place", function(table.value)).collect())
+    return [results[place] for place in range(len(values))]
+
+
 def frame_of(df: DataFrame, *index: str) -> pd.DataFrame:
     """The rows as a pandas frame, sorted by the given index."""
     frame = df.toArrow().to_pandas()
