@@ -87,6 +87,12 @@ def rmse(truth: Any, predictions: Any) -> float:
     return math.sqrt(np.mean((np.asarray(truth) - np.asarray(predictions)) ** 2))
 
 
+def best_rmse_on_grid(truth: np.ndarray, predictions: np.ndarray) -> float:
+    """The lowest error of any blend of three models whose weights are whole percentages."""
+    grid = [np.array([a, b, 100 - a - b]) / 100 for a in range(101) for b in range(101 - a)]
+    return min(rmse(truth, predictions @ weights) for weights in grid)
+
+
 def _sort_key(row: tuple) -> tuple[str, str]:
     exact = [value for value in row if isinstance(value, int | str) or value is None]
     return repr(exact), repr(row)
