@@ -22,7 +22,7 @@ _MLLIB_LOSSES = {"l2": "squared", "l1": "absolute", "binary_logloss": "logistic"
 
 @dataclass(frozen=True)
 class StoppedBoosting:
-    """The held-out loss after each tree until the stop, and the model of the ``kept`` first ones."""
+    """The held-out loss after each tree until the stop, and the model of the first ``kept``."""
 
     losses: list[float]
     kept: int

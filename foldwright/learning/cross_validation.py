@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
@@ -26,30 +27,29 @@ Scores = list[float | None]
 
 @dataclass(frozen=True)
 class FoldModels:
-    """The models of one learner, each trained without the validation rows of its split."""
+    """The models of one learner, each trained without the rows whose ``fold`` is its number."""
 
     task: Task
-    splits: Sequence[Split] = ()
-    predictors: Sequence[Predictor] = ()
+    fold: Column
+    numbers: Sequence[int]
+    predictors: Sequence[Predictor]
 
-    def __add__(self, other: "FoldModels") -> "FoldModels":
-        return FoldModels(
-            self.task, [*self.splits, *other.splits], [*self.predictors, *other.predictors]
-        )
+    def __add__(self, other: Self) -> Self:
+        predictors = [*self.predictors, *other.predictors]
+        return replace(self, numbers=[*self.numbers, *other.numbers], predictors=predictors)
 
     def predict_held_out(self, rows: DataFrame, output: str) -> DataFrame:
         """The validation rows with their ``fold`` and the prediction of that fold's model.
 
         Each model stands in one branch of a CASE, so it is evaluated for its own rows only.
         """
-        fold = F.coalesce(*[F.when(split.is_val, split.number) for split in self.splits])
-        held_out = rows.withColumn(FOLD, fold).where(f"{FOLD} IS NOT NULL")
+        held_out = rows.withColumn(FOLD, self.fold).where(F.col(FOLD).isin(*self.numbers))
         scored, names = predict_each(self.predictors, held_out, "_fold")
-        cases = " ".join(f"WHEN {s.number} THEN {name}" for s, name in zip(self.splits, names))
+        cases = " ".join(f"WHEN {number} THEN {name}" for number, name in zip(self.numbers, names))
         return scored.withColumn(output, F.expr(f"CASE {FOLD} {cases} END")).drop(*names)
 
     def predict_mean(self, rows: DataFrame, output: str) -> DataFrame:
-        """New rows with the mean prediction of all models, class by class where there are several."""
+        """New rows with the mean prediction of all models, class by class if there are several."""
         scored, names = predict_each(self.predictors, rows, "_fold")
 
         def mean(element: str = "") -> str:
@@ -66,20 +66,26 @@ class FoldModels:
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """A training set cut into splits, with the rows that each split's model learns from."""
+    """A training set cut into splits. ``fold`` is the number of the split that validates a row."""
 
     data: TrainingSet
+    fold: Column
     splits: Sequence[Split]
     fit_sets: Sequence[TrainingSet]
 
     @classmethod
-    def over(cls, data: TrainingSet, splits: Sequence[Split]) -> "CrossValidation":
-        return cls(data, splits, data.subsets([split.is_fit for split in splits]))
+    def over(
+        cls, data: TrainingSet, splits: Sequence[Split], fold: Column | None = None
+    ) -> Self:
+        """Any splits whose validation rows don't overlap."""
+        if fold is None:
+            fold = F.coalesce(*[F.when(split.is_val, split.number) for split in splits], F.lit(0))
+        return cls(data, fold, splits, data.subsets([split.is_fit for split in splits]))
 
     @classmethod
     def folds(
         cls, data: TrainingSet, count: int = 5, mode: str | None = None, seed: int = DEFAULT_SEED
-    ) -> "CrossValidation":
+    ) -> Self:
         """Folds by one of ``MODES``; by default random, and stratified if there are classes."""
         mode = mode or ("stratified" if data.task.has_classes else "kfold")
         if mode not in MODES:
@@ -89,15 +95,15 @@ class CrossValidation:
             return cls.over(data, splitting.purged_time_splits(rows, count, order_by=key))
         stratify = LABEL if mode == "stratified" else None
         fold = splitting.folds_of(rows, count, stratify=stratify, id_column=key, seed=seed)
-        return cls.over(data, splitting.fold_splits(fold, count))
+        return cls.over(data, splitting.fold_splits(fold, count), fold)
 
     @classmethod
-    def holdout(cls, data: TrainingSet, share: float, seed: int = DEFAULT_SEED) -> "CrossValidation":
+    def holdout(cls, data: TrainingSet, share: float, seed: int = DEFAULT_SEED) -> Self:
         """A single random split."""
         held = splitting.holdout_of(data.rows, share, id_column=data.id_column, seed=seed)
         return cls.over(data, splitting.holdout_splits(held))
 
-    def __getitem__(self, part: slice) -> "CrossValidation":
+    def __getitem__(self, part: slice) -> Self:
         return replace(self, splits=self.splits[part], fit_sets=self.fit_sets[part])
 
     def fit(self, learner: Learner) -> FoldModels:
@@ -107,8 +113,9 @@ class CrossValidation:
         """Fit every learner on every split; each fit is distributed, and the fits overlap."""
         pairs = product(learners, self.fit_sets)
         fitted = iter(concurrently(self.data.rows.sparkSession, lambda p: p[0].fit(p[1]), pairs))
+        numbers = [split.number for split in self.splits]
         return [
-            FoldModels(self.data.task, self.splits, [next(fitted) for _ in self.splits])
+            FoldModels(self.data.task, self.fold, numbers, [next(fitted) for _ in numbers])
             for _ in learners
         ]
 
@@ -119,7 +126,7 @@ class CrossValidation:
                 f"{place} AS candidate", FOLD, LABEL, "_prediction"
             )
             for place, models in enumerate(candidates)
-            if models.splits
+            if models.numbers
         ]
         found = {}
         if held_out:
@@ -127,7 +134,7 @@ class CrossValidation:
             table = metric.table(union_all(held_out), self.data.task, LABEL, "_prediction", by)
             found = {(place, fold): score for place, fold, score in table.collect()}
         return [
-            [found.get((place, split.number)) for split in models.splits]
+            [found.get((place, number)) for number in models.numbers]
             for place, models in enumerate(candidates)
         ]
 

@@ -4,17 +4,18 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from threading import Semaphore
+from typing import NamedTuple, Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import quoted
 from foldwright.learning.task import Task
 from foldwright.operators.preprocessing import Preprocessor
 from foldwright.operators.schema import TableSpec
-from foldwright.runtime import ROWS_PER_TASK, materialize_measured
+from foldwright.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, materialize_measured
 
 FEATURES, LABEL = "_features", "_label"
 # Marks the rows that boosting keeps out of its trees in order to notice when to stop.
@@ -22,7 +23,9 @@ WATCHED = "_watched"
 WATCHED_SHARE = 0.1
 
 # Starting a task costs about as much as one pass of a model over this many rows.
-TASK_OVERHEAD_ROWS = 10_000
+TASK_OVERHEAD_ROWS = 5_000
+# Fits overlap until they offer this many tasks per core, which hides the pauses between passes.
+TASKS_PER_CORE = 5
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class FeatureLayout:
     category_counts: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, preprocessor: Preprocessor) -> "FeatureLayout":
+    def of(cls, preprocessor: Preprocessor) -> Self:
         return cls(preprocessor.features, preprocessor.category_counts)
 
     def vectorize(self, df: DataFrame) -> DataFrame:
@@ -70,18 +73,23 @@ _SUMMARY = {
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors, stored once for the many models that are fitted on them."""
+    """Labelled feature vectors, stored once for the many models that are fitted on them.
+
+    Every running fit caches its own copy of the rows, so ``fit_slots``, which all subsets share,
+    admits no more fits at a time than it takes to keep the cluster busy.
+    """
 
     rows: DataFrame
     id_column: str
     layout: FeatureLayout
     task: Task
     summary: LabelSummary
+    fit_slots: Semaphore
 
     @classmethod
     def prepare(
         cls, raw: DataFrame, preprocessor: Preprocessor, task: Task, keep: Sequence[str] = ()
-    ) -> "TrainingSet":
+    ) -> Self:
         """From raw rows and a fitted preprocessor whose spec names the target."""
         prepared, layout = preprocessor.transform(raw), FeatureLayout.of(preprocessor)
         return cls.build(prepared, preprocessor.spec, layout, task, keep, row_count=raw.count())
@@ -95,14 +103,15 @@ class TrainingSet:
         task: Task,
         keep: Sequence[str] = (),
         row_count: int | None = None,
-    ) -> "TrainingSet":
+    ) -> Self:
         """From the prepared rows that have a target, keeping their id and the ``keep`` columns.
 
         MLlib samples by partition, so rows are placed by their ids alone: the same rows give the
         same models however the input is stored and however large the cluster is.
         """
         key = quoted(spec.id_column)
-        row_count = prepared.count() if row_count is None else row_count
+        spark = prepared.sparkSession
+        partitions = _partitions(spark, prepared.count() if row_count is None else row_count)
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(task.classes)}}
         label = task.label(spec.target).alias(LABEL, metadata=classes if task.has_classes else {})
         watch_below = round((WATCHED_SHARE - 0.5) * 2**64)
@@ -111,19 +120,19 @@ class TrainingSet:
         placed = (
             prepared.select(*dict.fromkeys([*kept, *map(quoted, layout.names)]), label)
             .where(f"{LABEL} IS NOT NULL")
-            .repartition(_partitions(prepared, row_count), key)
+            .repartition(partitions, key)
             .sortWithinPartitions(key)
         )
         vectors = layout.vectorize(placed).selectExpr(*kept, LABEL, FEATURES, watched)
         rows, summary = _store(vectors)
-        return cls(rows, spec.id_column, layout, task, summary)
+        return cls(rows, spec.id_column, layout, task, summary, _fit_slots(spark, partitions))
 
-    def with_rows(self, vectors: DataFrame) -> "TrainingSet":
+    def with_rows(self, vectors: DataFrame) -> Self:
         """A set of the same kind from rows that were derived from this one's."""
         rows, summary = _store(vectors)
         return replace(self, rows=rows, summary=summary)
 
-    def subsets(self, conditions: Sequence[Column]) -> list["TrainingSet"]:
+    def subsets(self, conditions: Sequence[Column]) -> list[Self]:
         """The rows that meet each condition; one pass summarises all the subsets."""
         if not conditions:
             return []
@@ -134,7 +143,7 @@ class TrainingSet:
             for condition, summary in zip(conditions, summaries)
         ]
 
-    def where(self, condition: Column) -> "TrainingSet":
+    def where(self, condition: Column) -> Self:
         return self.subsets([condition])[0]
 
 
@@ -147,7 +156,12 @@ def _summary_where(condition: str) -> str:
     return f"struct({', '.join(f'{sql} FILTER (WHERE {condition})' for sql in _SUMMARY.values())})"
 
 
-def _partitions(df: DataFrame, rows: int) -> int:
+def _partitions(spark: SparkSession, rows: int) -> int:
     """Training takes hundreds of passes; the square root balances task overhead against work."""
     balanced = math.ceil(math.sqrt(rows / TASK_OVERHEAD_ROWS))
-    return max(2, balanced, math.ceil(rows / ROWS_PER_TASK.get(df.sparkSession)))
+    return max(2, balanced, math.ceil(rows / ROWS_PER_TASK.get(spark)))
+
+
+def _fit_slots(spark: SparkSession, partitions: int) -> Semaphore:
+    wanted = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / partitions)
+    return Semaphore(min(max(wanted, 2), CONCURRENT_JOBS.get(spark)))

@@ -7,11 +7,10 @@ from typing import Any, Self
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.ml.wrapper import JavaEstimator
 
@@ -54,11 +53,12 @@ class Learner(ABC):
 def fit_estimator(estimator: JavaEstimator, data: TrainingSet) -> MLlibPredictor:
     """Fit an MLlib estimator so that it computes nothing but the one column that is used."""
     estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL)
-    model = estimator.fit(data.rows)
+    with data.fit_slots:
+        model = estimator.fit(data.rows)
     if isinstance(model, HasTrainingSummary):
         # The summary holds the training rows and their session, and would travel with every task.
         model._java_obj.setSummary(data.rows.sparkSession._jvm.scala.Option.empty())
-    if isinstance(model, ProbabilisticClassificationModel):
+    if data.task.has_classes:
         model.setProbabilityCol(OUTPUT).setRawPredictionCol("").setPredictionCol("")
     else:
         model.setPredictionCol(OUTPUT)
@@ -108,31 +108,6 @@ class Logistic(Learner):
         return fit_estimator(estimator, data)
 
 
-@dataclass(frozen=True)
-class NewtonLogistic(Learner):
-    """A binary logistic model fitted by iteratively reweighted least squares.
-
-    On features that depend on each other it takes a handful of passes where ``Logistic`` takes a
-    hundred. It allows at most 4,096 features, and meets the ``penalty`` only roughly.
-    """
-
-    penalty: float = 1.0
-    iterations: int = 8
-    tolerance: float = 0.01
-
-    def _fit(self, data: TrainingSet) -> Predictor:
-        if data.task.objective != BINARY:
-            raise ValueError("NewtonLogistic needs a binary task.")
-        # MLlib divides the loss by the summed variances p(1 - p), each of which is at most 1/4.
-        estimator = GeneralizedLinearRegression(
-            family="binomial",
-            regParam=4 * self.penalty / data.summary.rows,
-            maxIter=self.iterations,
-            tol=self.tolerance,
-        )
-        return fit_estimator(estimator, data)
-
-
 @dataclass(frozen=True)
 class NeuralNetwork(Learner):
     """A fully connected classifier with sigmoid units. It needs standardised features."""

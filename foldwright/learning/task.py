@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class Task:
     classes: Sequence[Any] = ()
 
     @classmethod
-    def of(cls, objective: str, classes: Sequence[Any] = (), loss: str | None = None) -> "Task":
+    def of(cls, objective: str, classes: Sequence[Any] = (), loss: str | None = None) -> Self:
         if objective not in LOSSES:
             raise ValueError(f"Unknown objective {objective!r}; choose from {list(LOSSES)}.")
         if loss not in (None, *LOSSES[objective]):

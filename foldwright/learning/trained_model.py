@@ -1,6 +1,7 @@
 """A predictor together with the preparation that it was trained behind."""
 
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ class TrainedModel:
     task: Task
 
     @classmethod
-    def fit(cls, raw: DataFrame, recipe: Recipe, learner: Learner, task: Task) -> "TrainedModel":
+    def fit(cls, raw: DataFrame, recipe: Recipe, learner: Learner, task: Task) -> Self:
         """Fit the preparation and then the model on all of ``raw``."""
         preprocessor = recipe.fit(raw)
         return cls(preprocessor, learner.fit(TrainingSet.prepare(raw, preprocessor, task)), task)
@@ -48,7 +49,7 @@ class TrainedModel:
         files.write_json(spark, f"{path}/task.json", asdict(self.task))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, hook: FeatureHook | None = None) -> "TrainedModel":
+    def load(cls, spark: SparkSession, path: str, hook: FeatureHook | None = None) -> Self:
         task = Task.of(**files.read_json(spark, f"{path}/task.json"))
         preprocessor = Preprocessor.load(spark, f"{path}/preprocessor", hook)
         return cls(preprocessor, Predictor.load(spark, f"{path}/predictor"), task)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class DigitLayout:
     size_bytes: int
 
     @classmethod
-    def of(cls, summary: LevelSummary, drop_constant: bool) -> "DigitLayout":
+    def of(cls, summary: LevelSummary, drop_constant: bool) -> Self:
         has_null = summary.first_null is not None
         codes = summary.levels + has_null
         # Among the codes 1..n every digit takes both values, unless there is just one code.
@@ -46,18 +47,23 @@ class BinaryEncoder(FittedStep):
 
     layouts: Mapping[str, DigitLayout]
     codes: DataFrame
+    id_column: str
 
     @classmethod
     def fit(
-        cls, df: DataFrame, columns: Sequence[str], order_by: str = "id", drop_constant: bool = False
-    ) -> "BinaryEncoder":
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        order_by: str = "id",
+        drop_constant: bool = False,
+    ) -> Self:
         """``order_by`` is the unique integer column that decides what appears first."""
         return cls.from_levels(Levels.count(df, columns, order_by), drop_constant)
 
     @classmethod
-    def from_levels(cls, levels: Levels, drop_constant: bool = False) -> "BinaryEncoder":
+    def from_levels(cls, levels: Levels, drop_constant: bool = False) -> Self:
         layouts = {name: DigitLayout.of(s, drop_constant) for name, s in levels.summaries.items()}
-        return cls(layouts, _number_levels(levels))
+        return cls(layouts, _number_levels(levels), levels.order_by)
 
     def output_columns(self, column: str) -> list[str]:
         if column not in self.layouts:
@@ -67,6 +73,7 @@ class BinaryEncoder(FittedStep):
     def transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.layouts, "The table to encode")
         coded, replacements = df, {name: {} for name in self.layouts}
+        spread_by = [self.id_column] if self.id_column in df.columns else df.columns
         for feature, (name, layout) in enumerate(self.layouts.items()):
             if layout.digits == 0:
                 continue
@@ -75,7 +82,7 @@ class BinaryEncoder(FittedStep):
             table = self.codes.where(f"feature = {feature}")
             table = table.selectExpr(f"level AS {level}", f"code AS {code}")
             coded = Lookup(table, [level], layout.size_bytes).attach(
-                coded.selectExpr("*", text), spread_by=df.columns, row_keys=df.selectExpr(text)
+                coded.selectExpr("*", text), spread_by, row_keys=df.selectExpr(text)
             )
             number = f"coalesce({code}, if({level} IS NULL, {layout.null_code}L, 0L))"
             digits = {
@@ -88,13 +95,13 @@ class BinaryEncoder(FittedStep):
     def save(self, spark: SparkSession, path: str) -> None:
         self.codes.write.partitionBy("feature").parquet(path)
         layouts = {name: asdict(layout) for name, layout in self.layouts.items()}
-        files.write_json(spark, f"{path}.json", layouts)
+        files.write_json(spark, f"{path}.json", {"layouts": layouts, "id_column": self.id_column})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BinaryEncoder":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         saved = files.read_json(spark, f"{path}.json")
-        layouts = {name: DigitLayout(**layout) for name, layout in saved.items()}
-        return cls(layouts, spark.read.schema(_CODES_SCHEMA).parquet(path))
+        layouts = {name: DigitLayout(**layout) for name, layout in saved["layouts"].items()}
+        return cls(layouts, spark.read.schema(_CODES_SCHEMA).parquet(path), saved["id_column"])
 
 
 @dataclass(frozen=True)
@@ -108,7 +115,7 @@ class OneHotEncoder(FittedStep):
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = 4096) -> "OneHotEncoder":
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = 4096) -> Self:
         """Fails rather than make every row wider than ``max_levels`` flags."""
         found = frequent_levels(df, columns, max_levels + 1)
         too_wide = [name for name, levels in found.items() if len(levels) > max_levels]
@@ -142,7 +149,7 @@ class CategoryIndexer(FittedStep):
     @classmethod
     def fit(
         cls, df: DataFrame, columns: Sequence[str], categories: int = 32, min_rows: int = 10
-    ) -> "CategoryIndexer":
+    ) -> Self:
         """``categories`` must not exceed the bins of the trees that use the result."""
         return cls(frequent_levels(df, columns, categories - 1, min_rows))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -37,25 +38,25 @@ class Imputer(FittedStep):
     fills: Mapping[str, int | float | str]
 
     @classmethod
-    def constant(cls, roles: Roles, placeholder: Placeholder) -> "Imputer":
+    def constant(cls, roles: Roles, placeholder: Placeholder) -> Self:
         numbers = dict.fromkeys(roles.numeric, placeholder.number)
         return cls(numbers | dict.fromkeys(roles.categorical, placeholder.text))
 
     @classmethod
-    def fit_mean(cls, df: DataFrame, columns: Sequence[str]) -> "Imputer":
+    def fit_mean(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         return cls.from_moments(column_moments(df, columns))
 
     @classmethod
-    def fit_most_frequent(cls, df: DataFrame, columns: Sequence[str]) -> "Imputer":
+    def fit_most_frequent(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         return cls.from_levels(summarize_levels(count_levels(df, columns), columns))
 
     @classmethod
-    def from_moments(cls, moments: Mapping[str, Moments]) -> "Imputer":
+    def from_moments(cls, moments: Mapping[str, Moments]) -> Self:
         """Fill with the mean, or with 0 in a column without values."""
         return cls({name: float(m.mean) for name, m in moments.items()})
 
     @classmethod
-    def from_levels(cls, summaries: Mapping[str, LevelSummary]) -> "Imputer":
+    def from_levels(cls, summaries: Mapping[str, LevelSummary]) -> Self:
         """Fill with the most frequent text; a column without values keeps its gaps."""
         return cls({name: s.most_frequent for name, s in summaries.items() if s.levels})
 
@@ -68,6 +69,8 @@ class Imputer(FittedStep):
         return cast.na.fill({quoted(name): fill for name, fill in self.fills.items()})
 
 
-def fill_constant(df: DataFrame, placeholder: Placeholder, exclude: Sequence[str] = ()) -> DataFrame:
+def fill_constant(
+    df: DataFrame, placeholder: Placeholder, exclude: Sequence[str] = ()
+) -> DataFrame:
     """Fill the gaps of all numeric and text columns, keeping their types."""
     return Imputer.constant(feature_roles(df, exclude), placeholder).transform(df)

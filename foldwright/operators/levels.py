@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,13 +76,14 @@ class Levels:
 
     counts: DataFrame
     summaries: Mapping[str, LevelSummary]
+    order_by: str
 
     @classmethod
-    def count(cls, df: DataFrame, columns: Sequence[str], order_by: str) -> "Levels":
+    def count(cls, df: DataFrame, columns: Sequence[str], order_by: str) -> Self:
         counts = materialize(count_levels(df, columns, order_by))
-        return cls(counts, summarize_levels(counts, columns))
+        return cls(counts, summarize_levels(counts, columns), order_by)
 
-    def filled_with_most_frequent(self) -> "Levels":
+    def filled_with_most_frequent(self) -> Self:
         """The levels and first occurrences after each gap is filled with the most frequent one."""
         summaries = self.summaries.values()
         fills = F.lit([summary.most_frequent for summary in summaries]).cast("array<string>")
@@ -90,4 +92,5 @@ class Levels:
         return Levels(
             self.counts.withColumn("first_seen", F.least("first_seen", first_fill)),
             {name: replace(summary, first_null=None) for name, summary in self.summaries.items()},
+            self.order_by,
         )

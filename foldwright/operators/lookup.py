@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class Lookup:
     size_bytes: int
 
     @classmethod
-    def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def measure(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Materialize the table and find its size in the same pass."""
         row_bytes = f"octet_length(to_json(struct({listed(table.columns)}))) + {ROW_OVERHEAD_BYTES}"
         stored, measured = materialize_measured(table, size=f"coalesce(sum({row_bytes}), 0)")

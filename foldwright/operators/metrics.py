@@ -28,6 +28,21 @@ def regression_errors(truth: str, prediction: str) -> list[Column]:
     ]
 
 
+def pooled_errors() -> list[Column]:
+    """The aggregates that combine rows of ``regression_errors`` into those of all their rows."""
+
+    def mean(name: str) -> str:
+        return f"sum({name} * row_count) / sum(row_count)"
+
+    return [
+        F.expr("sum(row_count) AS row_count"),
+        F.expr(f"{mean('mse')} AS mse"),
+        F.expr(f"sqrt({mean('mse')}) AS rmse"),
+        F.expr(f"{mean('mae')} AS mae"),
+        F.expr(f"{mean('mean_prediction')} AS mean_prediction"),
+    ]
+
+
 def regression_scores(
     df: DataFrame, truth: str, prediction: str, by: Sequence[str] = ()
 ) -> DataFrame:

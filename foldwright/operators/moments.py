@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,11 @@ class Moments:
         """The population standard deviation, or 1 if that is 0, so that it can be divided by."""
         return (math.sqrt(self.squares / self.present) if self.present else 0.0) or 1.0
 
-    def filled_with_mean(self) -> "Moments":
+    def filled_with_mean(self) -> Self:
         """The moments after every gap is filled with the mean."""
         return replace(self, present=self.present + self.missing, missing=0)
 
-    def __add__(self, other: "Moments") -> "Moments":
+    def __add__(self, other: Self) -> Self:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         present, missing = self.present + other.present, self.missing + other.missing
         if not (self.present and other.present):

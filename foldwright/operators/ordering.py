@@ -84,8 +84,9 @@ def with_lookback(
     slice is copied into the next, where it serves as history and is then dropped.
     """
     zoned, split_count = _zoned(df, order, max(lookback, 1), row_count)
+    # Each slice has two zones: its body, and then the end that the next slice needs too.
     own = "shiftright(_zone, 1)"
-    slices = f"explode(sequence({own}, shiftright(_zone + 1, 1))) AS _slice"
+    slices = f"explode(if((_zone & 1) = 0, array({own}), array({own}, {own} + 1))) AS _slice"
     added = columns(order.slice_window)
     return (
         zoned.selectExpr(*map(quoted, df.columns), "_zone", slices)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldwright.functions.numeric import has_no_gaps
 from foldwright.functions.sql import present_double, quoted
 from foldwright.operators.lookup import Lookup
+from foldwright.operators.missing import drop_incomplete
 from foldwright.operators.moments import exact_mean
 from foldwright.operators.schema import union_tagged
 from foldwright.runtime import materialize
@@ -81,12 +82,36 @@ def side_by_side(df: DataFrame, models: Sequence[str], *extra: Column) -> DataFr
 
     Copies can't change a maximum, so they need no shuffle of their own.
     """
-    return _by_model(df, models, "max", extra)
+    value = present_double(PREDICTION)
+    columns = [
+        F.expr(f"max(if(_place = {place}, {value}, NULL)) AS {name}")
+        for place, name in enumerate(prediction_columns(len(models)), 1)
+    ]
+    return _with_model_place(df, models).groupBy("id").agg(*extra, *columns)
 
 
-def fold_means_side_by_side(df: DataFrame, models: Sequence[str], *extra: Column) -> DataFrame:
-    """Like ``side_by_side`` with each model's mean over its folds. Works on a stream too."""
-    return _by_model(usable(df, ["id", "model", "fold"]), models, "avg", extra)
+def fold_means_side_by_side(df: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per id, its ``prediction_count`` and each model's mean over its folds as ``pred_<i>``.
+
+    An id gathers at most one value per model and fold, as a set that copies can't change. So this
+    is one aggregate, which also works on a stream.
+    """
+    names = prediction_columns(len(models))
+    folds = [
+        F.expr(f"collect_set(struct(fold, {PREDICTION})) FILTER (WHERE _place = {place}) AS {name}")
+        for place, name in enumerate(names, 1)
+    ]
+    total = f"aggregate(sort_array({{}}).{PREDICTION}, 0D, (total, value) -> total + value)"
+    return (
+        _with_model_place(drop_incomplete(df, [PREDICTION]), models)
+        .groupBy("id")
+        .agg(*folds)
+        .selectExpr(
+            "id",
+            f"{' + '.join(f'size({name})' for name in names)} AS prediction_count",
+            *[f"try_divide({total.format(name)}, size({name})) AS {name}" for name in names],
+        )
+    )
 
 
 def standardize_by_model(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -119,17 +144,9 @@ def standardize_by_model(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def _by_model(
-    df: DataFrame, models: Sequence[str], combine: str, extra: Sequence[Column]
-) -> DataFrame:
-    value = present_double(PREDICTION)
-    columns = [
-        F.expr(f"{combine}(if(_place = {place}, {value}, NULL)) AS {name}")
-        for place, name in enumerate(prediction_columns(len(models)), 1)
-    ]
-    return (
-        df.where(F.col("model").isin(*models))
-        .withColumn("_place", F.array_position(F.lit(list(models)), F.col("model")))
-        .groupBy("id")
-        .agg(*extra, *columns)
+def _with_model_place(df: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The rows of the given models, with the position of each row's model among them, from 1."""
+    model = F.col("model")
+    return df.where(model.isin(*models)).withColumn(
+        "_place", F.array_position(F.lit(list(models)), model)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +73,7 @@ class Preprocessor(Model):
         files.write_json(spark, f"{path}/preprocessor.json", contents)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, hook: FeatureHook | None = None) -> "Preprocessor":
+    def load(cls, spark: SparkSession, path: str, hook: FeatureHook | None = None) -> Self:
         saved = files.read_json(spark, f"{path}/preprocessor.json")
         if saved["has_hook"] != (hook is not None):
             raise ValueError(f"Load {path} with the feature hook it was fitted with, and no other.")
@@ -95,9 +95,10 @@ class Recipe(Estimator):
     """How to prepare features: clean the names, run the hook, fill, encode and scale.
 
     ``placeholder`` fills gaps with constants; without it, numbers get their mean and text its most
-    frequent value. ``text`` becomes binary digits or category numbers, or is kept. ``scale`` covers
-    the columns that were numeric from the start, those and the digits, or none. Roles are read from
-    the column types after the ``hook``, so they follow whatever it adds or removes.
+    frequent value, unless ``missing_as_category`` makes missing text a level of its own. ``text``
+    becomes binary digits or category numbers, or is kept. ``scale`` covers the columns that were
+    numeric from the start, those and the digits, or none. Roles are read from the column types
+    after the ``hook``, so they follow whatever it adds or removes.
     """
 
     spec: TableSpec = TableSpec()
@@ -105,6 +106,7 @@ class Recipe(Estimator):
     text: Literal["digits", "categories", "keep"] = "digits"
     scale: Literal["numeric", "all", "none"] = "numeric"
     hook: FeatureHook | None = None
+    missing_as_category: bool = False
 
     def __post_init__(self) -> None:
         super().__init__()
@@ -130,16 +132,17 @@ class Recipe(Estimator):
             imputer = Imputer.constant(Roles(columns, ()), self.placeholder)
             if self.scale == "none":
                 return [imputer]
-            return [imputer, Scaler.fit(imputer.transform(df), columns)]
+            return [imputer, Scaler.fit(imputer.transform(df), columns, after_imputer=True)]
         moments = column_moments(df, columns)
         imputer = Imputer.from_moments(moments)
-        scaler = Scaler.from_moments({name: m.filled_with_mean() for name, m in moments.items()})
+        filled = {name: column.filled_with_mean() for name, column in moments.items()}
+        scaler = Scaler.from_moments(filled, after_imputer=True)
         return [imputer] if self.scale == "none" else [imputer, scaler]
 
     def _fit_text(self, df: DataFrame, columns: tuple[str, ...]) -> list[FittedStep]:
         levels = None
-        if self.placeholder:
-            imputer = Imputer.constant(Roles((), columns), self.placeholder)
+        if self.placeholder or self.missing_as_category:
+            imputer = Imputer.constant(Roles((), columns), self.placeholder or MARKED_MISSING)
         else:
             levels = Levels.count(df, columns, self.spec.id_column).filled_with_most_frequent()
             imputer = Imputer.from_levels(levels.summaries)
@@ -152,7 +155,8 @@ class Recipe(Estimator):
         if self.scale != "all":
             return [imputer, encoder]
         digits = [digit for name in columns for digit in encoder.output_columns(name)]
-        return [imputer, encoder, Scaler.fit(encoder.transform(imputer.transform(df)), digits)]
+        encoded = encoder.transform(imputer.transform(df))
+        return [imputer, encoder, Scaler.fit(encoded, digits, after_imputer=True)]
 
 
 def _feature_table(df: DataFrame, spec: TableSpec, hook: FeatureHook | None) -> DataFrame:

@@ -1,37 +1,42 @@
 """Standardising numeric columns by their mean and population standard deviation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from foldwright.functions.sql import double, present_double, quoted
+from foldwright.functions.sql import double, named, present_double, quoted
 from foldwright.operators.fitted import FittedStep, replace_columns
 from foldwright.operators.moments import Moments, column_moments, moments_by
 
 
 @dataclass(frozen=True)
 class Scaler(FittedStep):
-    """(value - mean) / deviation. A constant column is only centred; gaps stay null."""
+    """(value - mean) / deviation. A constant column is only centred; gaps become null.
+
+    ``after_imputer`` saves the test for NaN, which is half of the code generated for a wide table.
+    """
 
     means: Mapping[str, float | None]
     deviations: Mapping[str, float]
+    after_imputer: bool = False
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
-        return cls.from_moments(column_moments(df, columns))
+    def fit(cls, df: DataFrame, columns: Sequence[str], after_imputer: bool = False) -> Self:
+        return cls.from_moments(column_moments(df, columns), after_imputer)
 
     @classmethod
-    def from_moments(cls, moments: Mapping[str, Moments]) -> "Scaler":
-        return cls(
-            means={name: m.mean if m.present else None for name, m in moments.items()},
-            deviations={name: m.deviation for name, m in moments.items()},
-        )
+    def from_moments(cls, moments: Mapping[str, Moments], after_imputer: bool = False) -> Self:
+        means = {c: m.mean if m.present or after_imputer else None for c, m in moments.items()}
+        return cls(means, {name: m.deviation for name, m in moments.items()}, after_imputer)
 
     def formula(self, column: str) -> str:
         """SQL for the scaled value of one column."""
-        mean, deviation = double(self.means[column]), double(self.deviations[column])
-        return f"({present_double(column)} - {mean}) / {deviation}"
+        value = quoted(column) if self.after_imputer else present_double(column)
+        return f"({value} - {double(self.means[column])}) * {double(1 / self.deviations[column])}"
 
     def transform(self, df: DataFrame) -> DataFrame:
         return replace_columns(df, {name: {name: self.formula(name)} for name in self.means})
@@ -50,10 +55,15 @@ def scale_by_other_folds(df: DataFrame, columns: Sequence[str], fold: str) -> Da
             {name: sum((moments[name] for moments in others), Moments()) for name in columns}
         )
 
-    scalers = {number: scaler_without(number) for number in by_fold}
+    def of_own_fold(values: Iterable[float | None]) -> str:
+        return f"get(CAST(array({', '.join(map(double, values))}) AS ARRAY<DOUBLE>), _place)"
 
     def scaled(name: str) -> str:
-        cases = " ".join(f"WHEN {k:d} THEN {scaler.formula(name)}" for k, scaler in scalers.items())
-        return f"CASE {quoted(fold)} {cases} END" if cases else double(None)
-
-    return replace_columns(df, {name: {name: scaled(name)} for name in columns})
+        mean = of_own_fold(scaler.means[name] for scaler in scalers)
+        factor = of_own_fold(1 / scaler.deviations[name] for scaler in scalers)
+        return f"({present_double(name)} - {mean}) * {factor}"
+
+    scalers = [scaler_without(number) for number in by_fold]
+    folds = F.lit(list(by_fold)).cast(ArrayType(df.schema[fold].dataType))
+    placed = df.withColumn("_place", (F.array_position(folds, named(fold)) - 1).cast("int"))
+    return replace_columns(placed, {name: {name: scaled(name)} for name in columns}).drop("_place")

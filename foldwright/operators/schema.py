@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class TableSpec:
     ignore: tuple[str, ...] = ()
 
     @classmethod
-    def from_json(cls, saved: Mapping[str, Any]) -> "TableSpec":
+    def from_json(cls, saved: Mapping[str, Any]) -> Self:
         return cls(saved["target"], saved["id_column"], tuple(saved["ignore"]))
 
     @property

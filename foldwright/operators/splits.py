@@ -22,6 +22,8 @@ from foldwright.operators.ranks import RankFinder
 SPLIT, FOLD = "split", "fold"
 FIT, VAL, TEST = "fit", "val", "test"
 
+_LAST_PLACE = 2**63 - 1
+
 ClassSizes = Mapping[int, int]
 PartSizes = dict[int, list[int]]
 
@@ -111,12 +113,16 @@ def purged_time_splits(
 
 def with_split_roles(df: DataFrame, splits: Sequence[Split]) -> DataFrame:
     """Each row once per split in which it takes part, with ``split_no`` and ``split_role``."""
+    numbers = F.lit([split.number for split in splits]).cast("array<int>")
     roles = [
-        F.struct(F.lit(split.number), F.when(split.is_fit, FIT).when(split.is_val, VAL))
+        F.when(F.col("split_no") == split.number, F.when(split.is_fit, FIT).when(split.is_val, VAL))
         for split in splits
     ]
-    typed = F.array(*roles).cast("array<struct<split_no: int, split_role: string>>")
-    return df.select("*", F.inline(typed)).where("split_role IS NOT NULL")
+    return (
+        df.withColumn("split_no", F.explode(numbers))
+        .withColumn("split_role", F.coalesce(*roles, F.lit(None).cast("string")))
+        .where("split_role IS NOT NULL")
+    )
 
 
 def _random_parts(
@@ -136,12 +142,19 @@ def _random_parts(
     stratum = f"xxhash64({quoted(stratify)})" if stratify else "0"
     finder = RankFinder(df, place, stratum)
     ends = {group: list(accumulate(sizes)) for group, sizes in part_sizes(finder.sizes).items()}
-    branches = [
-        f"WHEN {stratum} = {group}L AND {'true' if cut is None else f'{place} < {cut}L'} THEN {name}"
-        for group, cuts in finder.keys_at(ends).items()
-        for cut, name in zip(cuts, labels[:-1])
-    ]
-    return F.expr(f"CASE {' '.join(branches)} ELSE {labels[-1]} END" if branches else labels[-1])
+    cuts = finder.keys_at(ends)
+
+    def last_place(part: int) -> str:
+        """The place up to which a part reaches in the row's class."""
+        lasts = {g: _LAST_PLACE if cut[part] is None else cut[part] - 1 for g, cut in cuts.items()}
+        *others, (_, otherwise) = lasts.items()
+        cases = " ".join(f"WHEN {group}L THEN {last}L" for group, last in others)
+        return f"CASE {stratum} {cases} ELSE {otherwise}L END" if others else f"{otherwise}L"
+
+    if not cuts:
+        return F.expr(labels[-1])
+    parts = (f"WHEN {place} <= {last_place(i)} THEN {name}" for i, name in enumerate(labels[:-1]))
+    return F.expr(f"CASE {' '.join(parts)} ELSE {labels[-1]} END")
 
 
 def _holdout_sizes(sizes: ClassSizes, share: Fraction) -> PartSizes:

@@ -27,7 +27,8 @@ def fill_encode_scale(
     ``train`` and ``test``, with one column per digit.
     """
     labelled, unlabelled = read_train_and_test(spark, train, test, spec)
-    recipe = Recipe(spec, MARKED_MISSING, "digits" if encode else "keep", "all" if scale else "none")
+    text = "digits" if encode else "keep"
+    recipe = Recipe(spec, MARKED_MISSING, text, scale="all" if scale else "none")
     preprocessor, train_shape, test_shape = together(
         spark,
         lambda: recipe.fit(labelled),

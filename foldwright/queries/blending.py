@@ -69,12 +69,8 @@ def blend_fold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_predictions_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored out-of-fold and test predictions of all models, after birch's were stored again."""
-    kinds = {
-        OUT_OF_FOLD: predictions.without_copies(table(spark, data_dir, "price_oof"), ["model", "id"]),
-        TEST: fold_mean_predictions(spark, data_dir).drop("fold_count"),
-    }
-    rows = union_tagged(kinds, KIND)
+    """The stored predictions of all models, after those of birch were stored a second time."""
+    rows = delivered_predictions(spark, data_dir)
     store = PredictionStore(spark, scratch_folder(spark, "predictions"))
     store.store(rows)
     store.store(rows.where("model = 'birch'"))
@@ -98,6 +94,13 @@ def write_numbered_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission.rows.withColumn("file_name", F.lit(SUBMISSIONS.file_name(number)))
 
 
+def delivered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold and fold-averaged test predictions, as a prediction store keeps them."""
+    out_of_fold = predictions.without_copies(table(spark, data_dir, "price_oof"), ["model", "id"])
+    test = fold_mean_predictions(spark, data_dir).drop("fold_count")
+    return union_tagged({OUT_OF_FOLD: out_of_fold, TEST: test}, KIND)
+
+
 def _out_of_fold(spark: SparkSession, data_dir: str, *extra: Column) -> DataFrame:
     predicted = predictions.side_by_side(table(spark, data_dir, "price_oof"), PRICE_MODELS, *extra)
     return predictions.with_truth(predicted, table(spark, data_dir, "price_train"), "price")

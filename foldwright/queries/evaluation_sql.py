@@ -4,7 +4,8 @@ from foldwright.queries.common_sql import present
 
 PRICE_ERRORS = """(
     SELECT model, fold, prediction, written_at, prediction - price AS error
-    FROM (SELECT DISTINCT * FROM price_oof WHERE NOT isnan(prediction)) JOIN price_train USING (id))"""
+    FROM (SELECT DISTINCT * FROM price_oof WHERE NOT isnan(prediction))
+    JOIN price_train USING (id))"""
 
 USABLE_GRADE_SCORES = """(
     SELECT DISTINCT * FROM grade_scores
@@ -80,7 +81,8 @@ WITH shares AS (
         coalesce(avg((label = class)::INT) FILTER (rainfall = class), 0) AS r
     FROM {_RAIN}, (VALUES (0), (1)) classes(class) GROUP BY ALL
 ), classes AS (SELECT *, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1 FROM shares)
-SELECT model, class::TEXT AS entry, p AS class_precision, r AS class_recall, f1, support FROM classes
+SELECT model, class::TEXT AS entry, p AS class_precision, r AS class_recall, f1, support
+    FROM classes
 UNION ALL SELECT model, 'macro avg', avg(p), avg(r), avg(f1), sum(support)::BIGINT
     FROM classes GROUP BY model
 UNION ALL SELECT model, 'weighted avg', sum(p * support) / sum(support),

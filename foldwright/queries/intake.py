@@ -45,7 +45,7 @@ def csv_write_and_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids and prices from outside prediction files; the names of unusable ones are written aside."""
+    """Ids and prices from outside prediction files; the names of unusable ones are set aside."""
     lines = csv_folder(spark, data_dir, "outside_preds")
     rows, rejected = prediction_files.load_prediction_files(lines, "Price")
     set_aside(rejected, scratch_folder(spark, "rejected_files"), "Rejected prediction files")

@@ -1,5 +1,7 @@
 """Queries that run a whole job of ``foldwright.plans`` and show what it has written."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from foldwright.plans import (
 )
 from foldwright.plans.fill_encode_scale import fill_encode_scale
 from foldwright.plans.raw_to_submission import raw_to_submission
-from foldwright.queries import small_models
+from foldwright.queries.blending import delivered_predictions
 from foldwright.queries.catalog import (
+    GRADE,
     PRICE,
     PRICE_MODELS,
     RAIN,
@@ -31,7 +34,7 @@ from foldwright.queries.catalog import (
     location,
 )
 from foldwright.queries.preparation import save_listing_preprocessor
-from foldwright.queries.small_models import JOB_BUDGET
+from foldwright.queries.small_models import JOB_BUDGET, LOGISTIC, NETWORK
 from foldwright.runtime import scratch_folder
 from foldwright.sources import prediction_store
 from foldwright.sources.runs import Run
@@ -121,10 +124,22 @@ def price_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test prices from the best blend of three folders of predictions that have no ids."""
     inputs = location(data_dir, "csv_lines"), location(data_dir, "price_train")
     output = scratch_folder(spark, "ensemble")
-    run = ensemble.blend_prediction_files(spark, *inputs, output, PRICE, PRICE_MODELS)
-    blend = run.report["blend"]
-    fit = {"weights": F.lit(blend["weights"]), "oof_rmse": F.expr(double(blend["rmse"]))}
-    return run.read(ensemble.BLENDED).withColumns(fit)
+    return _blended(ensemble.blend_prediction_files(spark, *inputs, output, PRICE, PRICE_MODELS))
+
+
+def price_reblend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test prices from the best blend of the models in a prediction store, matched by id."""
+    store = prediction_store.PredictionStore(spark, scratch_folder(spark, "predictions"))
+    store.store(delivered_predictions(spark, data_dir))
+    places = store.folder, location(data_dir, "price_train"), scratch_folder(spark, "ensemble")
+    return _blended(ensemble.blend_stored_predictions(spark, *places, PRICE, PRICE_MODELS))
+
+
+def grade_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades from boosted trees tuned for accuracy, with their scores on a held-out quarter."""
+    places = _places(spark, data_dir, "price")
+    run = single_model.train_single_model(spark, *places, GRADE, "multiclass", budget=JOB_BUDGET)
+    return _classified(run, "probabilities", "predicted_grade", ["accuracy", "mean_loss"])
 
 
 def rain_stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +147,7 @@ def rain_stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, output = _places(spark, data_dir, "weather")
     second = location(data_dir, "csv_lines"), RAIN_SOURCE_FOLDER
     run = rain_stacking.stack_rain_models(
-        spark, train, test, *second, output, budget=JOB_BUDGET, network=small_models.NETWORK
+        spark, train, test, *second, output, budget=JOB_BUDGET, network=NETWORK, logistic=LOGISTIC
     )
     return run.read(rain_stacking.PREDICTIONS).selectExpr(
         "*",
@@ -145,15 +160,7 @@ def rain_binary_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain for all readings from one tuned classifier, with its scores on a held-out quarter."""
     places = _places(spark, data_dir, "weather")
     run = single_model.train_single_model(spark, *places, RAIN, "binary", budget=JOB_BUDGET)
-    scores = run.report["validation"]
-    return run.read(single_model.PREDICTIONS).selectExpr(
-        _DATASET_OF_SPLIT,
-        "id",
-        SPLIT,
-        f"{PREDICTION} AS probability",
-        f"{ANSWER} AS predicted_label",
-        *[f"{double(scores[name])} AS val_{name}" for name in ("accuracy", "auc")],
-    )
+    return _classified(run, "probability", "predicted_label", ["accuracy", "auc"])
 
 
 def _places(spark: SparkSession, data_dir: str, subject: str) -> tuple[str, str, str]:
@@ -176,3 +183,20 @@ def _prepare_second_source(
 
 def _fold_predictions(run: Run) -> DataFrame:
     return as_datasets(run.read(train_eval.OUT_OF_FOLD), run.read(train_eval.TEST_PREDICTIONS))
+
+
+def _blended(run: Run) -> DataFrame:
+    blend = run.report["blend"]
+    fit = {"weights": F.lit(blend["weights"]), "oof_rmse": F.expr(double(blend["rmse"]))}
+    return run.read(ensemble.BLENDED).withColumns(fit)
+
+
+def _classified(run: Run, prediction: str, answer: str, metrics: Sequence[str]) -> DataFrame:
+    return run.read(single_model.PREDICTIONS).selectExpr(
+        _DATASET_OF_SPLIT,
+        "id",
+        SPLIT,
+        f"{PREDICTION} AS {prediction}",
+        f"{ANSWER} AS {answer}",
+        *[f"{double(run.report['validation'][name])} AS val_{name}" for name in metrics],
+    )

@@ -10,13 +10,15 @@ _NUMBER = present("$::DOUBLE")
 
 def most_frequent(train: str = "price_train") -> str:
     """A template for the most frequent value of column ``$``."""
-    return f"(SELECT $ FROM {train} WHERE $ IS NOT NULL GROUP BY $ ORDER BY count(*) DESC, $ LIMIT 1)"
+    return f"""(
+        SELECT $ FROM {train} WHERE $ IS NOT NULL GROUP BY $ ORDER BY count(*) DESC, $ LIMIT 1)"""
 
 
 def digits(code: str, levels: str, fewest_levels: int) -> str:
     """A code in binary, as wide as the number of levels needs; empty below ``fewest_levels``."""
     width = f"if({levels} < {fewest_levels}, 0, length(bin({levels})))"
-    return f"list_transform(range({width} - 1, -1, -1), lambda k: (coalesce({code}, 0) >> k & 1)::INT)"
+    digit = f"(coalesce({code}, 0) >> k & 1)::INT"
+    return f"list_transform(range({width} - 1, -1, -1), lambda k: {digit})"
 
 
 def prepared(train: str, rows: str, kept: str, texts: Sequence[str] = TEXT_FEATURES) -> str:
@@ -25,7 +27,8 @@ def prepared(train: str, rows: str, kept: str, texts: Sequence[str] = TEXT_FEATU
         {each(f"coalesce({_NUMBER}, $_mean) AS $", NUMERIC_FEATURES)}"""
     mean = f"if(min({_NUMBER}) = max({_NUMBER}), min({_NUMBER}), avg({_NUMBER}))"
     codes = """$_codes AS (
-        SELECT $ AS $_level, row_number() OVER (ORDER BY min(id)) AS $_code FROM filled GROUP BY $)"""
+        SELECT $ AS $_level, row_number() OVER (ORDER BY min(id)) AS $_code
+        FROM filled GROUP BY $)"""
     return f"""
     WITH train AS (SELECT * FROM {train}),
     means AS (SELECT {each(f"coalesce({mean}, 0) AS $_mean", NUMERIC_FEATURES)} FROM train),

@@ -49,7 +49,7 @@ def price_oof_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: preprocessor.save(spark, run.location("preprocessor")),
     )
     found = dict(RMSE.table(stored, data.task, "price", PREDICTION, [FOLD]).collect())
-    scores = [found.get(split.number) for split in models.splits]
+    scores = [found.get(number) for number in models.numbers]
     run.finish({"fold_rmse": scores})
     fold_rmse = F.element_at(F.lit(scores).cast("array<double>"), F.col(FOLD))
     mean_rmse = F.lit(mean_score(scores)).cast("double")
@@ -94,7 +94,7 @@ def price_parameter_search(spark: SparkSession, data_dir: str, trials: int = 4)
 
 
 def time_limited_search(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
-    """The trials of a search that runs against the clock and gives up weak trials after one fold."""
+    """The trials of a search against the clock that gives up weak trials after one fold."""
     budget = Budget(seconds=seconds, ranges=small_models.JOB_BUDGET.ranges)
     return _trial_table(spark, _search(spark, data_dir, budget, prune=True))
 
@@ -118,7 +118,7 @@ def price_score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def grade_kfold_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade probabilities from five stratified forests: out of fold for train, averaged for test."""
+    """Grade probabilities of five stratified forests: out of fold for train, averaged for test."""
     train, test = train_and_test(spark, data_dir, "price")
     task = Task.of(MULTICLASS, GRADES)
     forest = small_models.FOREST.with_params(trees=8, split_features="all")

@@ -45,7 +45,8 @@ def _narrowed(unsigned: bool, *tables: str) -> str:
 
     rows = _per_column(lambda *column: f"{measures(*column)}, count(*) AS n", *tables)
     return f"""SELECT * EXCLUDE (n),
-        n * TRY_CAST(regexp_extract(narrow_type, '[0-9]+') AS INT) // 8 AS bytes_after FROM ({rows})"""
+        n * TRY_CAST(regexp_extract(narrow_type, '[0-9]+') AS INT) // 8 AS bytes_after
+        FROM ({rows})"""
 
 
 def missing_counts(*tables: str) -> str:

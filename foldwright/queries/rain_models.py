@@ -38,7 +38,7 @@ SCALED_MEASUREMENTS = Recipe(RAIN_FROM_MEASUREMENTS, ZERO)
 # The families of the parameter search, with the numbers of trees to try.
 SEARCHED_FAMILIES = {
     "boost": (families.SAMPLED_CLASSIFIER, integers(2, 4)),
-    "forest": (families.FOREST_CLASSIFIER, integers(4, 8)),
+    "forest": (families.FOREST_CLASSIFIER, integers(3, 5)),
 }
 
 
@@ -80,7 +80,7 @@ def rain_parameter_search(spark: SparkSession, data_dir: str, trials: int = 2) -
     def tune(name: str) -> Study:
         family, trees = SEARCHED_FAMILIES[name]
         scaled = replace(family, learner=Standardized(family.learner))
-        budget = Budget(trials, ranges={"trees": trees, "max_depth": integers(3, 8)})
+        budget = Budget(trials, ranges={"trees": trees})
         study = search(scaled, validation, AUC, budget)
         refitted = TrainedModel(preprocessor, study.learner.fit(data), RAIN_TASK)
         refitted.save(spark, f"{folder}/{name}")
@@ -126,7 +126,7 @@ def rain_purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
 
 def rain_choose_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out AUC with and without the second source; the better training set is written."""
-    choice = choose_sources(weather.union_weather_sources(spark, data_dir))
+    choice = choose_sources(weather.union_weather_sources(spark, data_dir), small_models.LOGISTIC)
     run = Run.start(spark, scratch_folder(spark, "training_set"))
     run.write("readings", choice.training_set)
     run.finish({"holdout_auc": choice.auc, "training_set": choice.chosen})

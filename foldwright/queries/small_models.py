@@ -12,6 +12,7 @@ from foldwright.learning.spaces import LogUniform, fixed, integers
 BOOSTED_TREES = BoostedTrees(trees=8, max_depth=4, learning_rate=0.3)
 FOREST = RandomForest(trees=50, max_depth=5, min_leaf_rows=5)
 NETWORK = NeuralNetwork(iterations=12)
+LOGISTIC = Logistic(iterations=15)
 CONVERGED_LOGISTIC = Logistic(iterations=500, tolerance=1e-10)
 
 JOB_BUDGET = Budget(

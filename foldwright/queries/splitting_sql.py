@@ -2,7 +2,8 @@
 
 PURGED_TIME_SPLITS = """
 WITH placed AS (
-    SELECT id, row_number() OVER (ORDER BY id) - 1 AS place, count(*) OVER () AS n FROM weather_train
+    SELECT id, row_number() OVER (ORDER BY id) - 1 AS place, count(*) OVER () AS n
+    FROM weather_train
 ), bounded AS (
     SELECT *, n - (6 - split_no) * (n // 6) AS first_val
     FROM placed, (SELECT range::INT AS split_no FROM range(1, 6)) WHERE n >= 6

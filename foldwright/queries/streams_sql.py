@@ -20,5 +20,6 @@ FROM {PRICE_ERRORS} GROUP BY model
 """
 
 BLENDED_PRICES = f"""
-SELECT *, {STANDARD_BLEND} AS price FROM {model_means("price_fold_preds")} WHERE prediction_count > 0
+SELECT *, {STANDARD_BLEND} AS price
+FROM {model_means("price_fold_preds")} WHERE prediction_count > 0
 """

@@ -29,7 +29,7 @@ def predict_by_folds(
 def predict_by_holdout(
     train: DataFrame, test: DataFrame, split: Column, recipe: Recipe, learner: Learner, task: Task
 ) -> DataFrame:
-    """``dataset``, ``id``, ``split`` and ``prediction``, with everything fitted on the 'fit' rows."""
+    """``dataset``, ``id``, ``split`` and ``prediction``; all is fitted on the 'fit' rows."""
     model = TrainedModel.fit(train.where(split == FIT), recipe, learner, task)
     rows = as_datasets(train.withColumn(SPLIT, split), test.withColumn(SPLIT, F.lit(TEST)))
     return model.score(rows).select("dataset", "id", SPLIT, PREDICTION)

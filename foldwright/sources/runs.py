@@ -11,7 +11,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,13 +38,13 @@ class Run:
     report: Report = field(default_factory=dict)
 
     @classmethod
-    def start(cls, spark: SparkSession, folder: str) -> "Run":
+    def start(cls, spark: SparkSession, folder: str) -> Self:
         """Take the next number in ``folder``. A random suffix keeps simultaneous runs apart."""
         taken = [int(name.split("-")[1]) for name in files.find(spark, folder, RUN_PATTERN)]
         return cls(spark, f"{folder}/run-{max(taken, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}")
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Run":
+    def open(cls, spark: SparkSession, path: str) -> Self:
         """Open a finished run."""
         return cls(spark, path, **files.read_json(spark, f"{path}/{FINISHED}"))
 
@@ -55,7 +55,7 @@ class Run:
         return cls.open(spark, paths[-1]) if paths else None
 
     @classmethod
-    def require(cls, spark: SparkSession, folder: str) -> "Run":
+    def require(cls, spark: SparkSession, folder: str) -> Self:
         """The current output in ``folder``; fails if no run has finished."""
         run = cls.latest(spark, folder)
         if run is None:
@@ -94,7 +94,7 @@ class Run:
         table = self.spark.read.schema(schema).parquet(self.location(name))
         return table.select(*map(quoted, schema.names))
 
-    def finish(self, report: Mapping[str, Any] | None = None) -> "Run":
+    def finish(self, report: Mapping[str, Any] | None = None) -> Self:
         """Publish the run; its report is logged and kept in the marker file."""
         self.report = dict(report or {})
         contents = {"report": self.report, "schemas": self.schemas}

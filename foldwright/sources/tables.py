@@ -51,7 +51,7 @@ def ensure_id(scanned: DataFrame, id_column: str = "id", start: int = 0) -> Data
 def read_train_and_test(
     spark: SparkSession, train: str, test: str, spec: TableSpec
 ) -> tuple[DataFrame, DataFrame]:
-    """Both tables with ids and without ignored columns; only train has, and must have, the target."""
+    """Both tables with ids and without ignored columns. Train must have the target; test won't."""
 
     def read(location: str) -> DataFrame:
         return ensure_id(read_table(spark, location), spec.id_column).drop(*spec.ignore)

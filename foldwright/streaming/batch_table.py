@@ -1,6 +1,7 @@
 """The stored result of a stream: one finished run for each batch, holding only its changes."""
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from foldwright.sources.runs import Run, finished_runs
 ROWS = "rows"
 BATCH = "batch_no"
 
+_NUMBER_IN_PATH = r".*-([0-9]+)/run-"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -51,22 +54,42 @@ class BatchTable:
         batches: Collection[int] | None = None,
     ) -> DataFrame:
         """One table of all finished batches, or of those given, with each row's ``batch_no``."""
-        current = {
-            int(path.split("/")[-2].removeprefix("batch-")): f"{path}/{name}"
-            for path in finished_runs(self.spark, self.folder, within="batch-*")
-        }
-        paths = [path for number, path in current.items() if batches is None or number in batches]
-        number = F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)/", 1).cast("bigint")
-        return self.spark.read.schema(schema or self.schema).parquet(*paths).withColumn(BATCH, number)
+        runs = self._runs("batch").items()
+        chosen = [path for number, path in runs if batches is None or number in batches]
+        return self._scan(chosen, name, schema or self.schema)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch. It can be read while the stream runs."""
-        rows = self.changes()
-        if self.keys:
+        return self._merged(self._runs("batch"))
+
+    def compact(self) -> None:
+        """Store the table as it stands, so that later reads needn't merge the batches so far."""
+        batches = self._runs("batch")
+        if batches:
+            run = Run.start(self.spark, f"{self.folder}/snapshot-{max(batches):09d}")
+            run.write(ROWS, self._merged(batches))
+            run.finish()
+
+    def _merged(self, batches: Mapping[int, str]) -> DataFrame:
+        covered, snapshot = max(self._runs("snapshot").items(), default=(-1, None))
+        runs = [path for number, path in batches.items() if number > covered]
+        runs += [snapshot] if snapshot else []
+        rows = self._scan(runs, ROWS, self.schema)
+        if self.keys and len(runs) > 1:
             age = f"row_number() OVER (PARTITION BY {listed(self.keys)} ORDER BY {BATCH} DESC)"
             rows = rows.withColumn("_age", F.expr(age)).where("_age = 1")
         return rows.drop(BATCH, "_age")
 
+    def _runs(self, kind: str) -> dict[int, str]:
+        """The path of the finished run of each batch or snapshot, by batch number."""
+        paths = finished_runs(self.spark, self.folder, within=f"{kind}-*")
+        return {int(re.match(_NUMBER_IN_PATH, path)[1]): path for path in paths}
+
+    def _scan(self, runs: Sequence[str], name: str, schema: StructType) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", _NUMBER_IN_PATH, 1).cast("bigint")
+        rows = self.spark.read.schema(schema).parquet(*[f"{run}/{name}" for run in runs])
+        return rows.withColumn(BATCH, number)
+
     def _batch_folder(self, number: int) -> str:
         return f"{self.folder}/batch-{number:09d}"
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import weighted_sum
+from foldwright.functions.sql import quoted
 from foldwright.operators import predictions
-from foldwright.operators.metrics import regression_errors
+from foldwright.operators.metrics import pooled_errors, regression_errors
 from foldwright.operators.missing import drop_incomplete, missing_summary
 from foldwright.operators.predictions import PREDICTION
-from foldwright.streaming.batch_table import BatchTable, LiveTable
+from foldwright.runtime import materialize
+from foldwright.streaming.batch_table import BATCH, BatchTable, LiveTable
 from foldwright.streaming.runner import start_batches
 
 
@@ -28,13 +30,22 @@ def track_regression_errors(
     stream: DataFrame, labelled: DataFrame, target: str, output: str, interval: str | None = None
 ) -> LiveTable:
     """Keep each model's errors against a fixed table of truth, counting each of its ids once."""
-    fresh = drop_incomplete(stream, [PREDICTION]).dropDuplicates(["model", "id"])
-    errors = (
-        predictions.with_truth(fresh, labelled, target)
-        .groupBy("model")
-        .agg(*regression_errors(target, PREDICTION), F.max("written_at").alias("last_written_at"))
-    )
-    return _upsert(errors, ["model"], output, interval)
+
+    def errors_of(rows: DataFrame) -> DataFrame:
+        latest = F.max("written_at").alias("last_written_at")
+        known = predictions.with_truth(rows, labelled, target)
+        return known.groupBy("model").agg(*regression_errors(target, PREDICTION), latest)
+
+    def add_batch(rows: DataFrame, number: int) -> None:
+        # Stored first, because a join that finds no truth would leave the state unread.
+        parts = errors_of(materialize(rows)).union(table.changes(batches=[number - 1]).drop(BATCH))
+        latest = F.max("last_written_at").alias("last_written_at")
+        table.write_batch(parts.groupBy("model").agg(*pooled_errors(), latest), number)
+
+    table = BatchTable(stream.sparkSession, f"{output}/table", errors_of(stream).schema, ["model"])
+    usable = drop_incomplete(stream, [PREDICTION]).select("model", "id", PREDICTION, "written_at")
+    fresh = first_deliveries(usable, ["model", "id"])
+    return LiveTable(start_batches(fresh, add_batch, output, interval, "update"), table)
 
 
 def track_blend(
@@ -45,12 +56,28 @@ def track_blend(
     interval: str | None = None,
 ) -> LiveTable:
     """Keep, per id, each model's mean over the folds so far and their blend as column ``name``."""
-    counted = F.expr("CAST(count(*) AS INT) AS prediction_count")
-    means = predictions.fold_means_side_by_side(stream, list(weights), counted)
+    means = predictions.fold_means_side_by_side(stream, list(weights))
     blend = weighted_sum(predictions.prediction_columns(len(weights)), list(weights.values()))
     return _upsert(means.withColumn(name, blend), ["id"], output, interval)
 
 
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In update mode, each key's row once: in the batch in which it first arrives.
+
+    Unlike ``dropDuplicates`` on a stream, an aggregate merges copies before the shuffle, so a row
+    that is delivered very often doesn't flood one task. The time stamp is the same for a whole
+    batch, also when that batch is run again.
+    """
+    values = [F.max(quoted(name)).alias(name) for name in stream.columns if name not in keys]
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*map(quoted, keys))
+        .agg(*values, F.expr("min(_batch_time) = max(_batch_time) AS _is_first"))
+        .where("_is_first")
+        .drop("_is_first")
+    )
+
+
 def _upsert(result: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> LiveTable:
     table = BatchTable(result.sparkSession, f"{output}/table", result.schema, keys)
     return LiveTable(start_batches(result, table.write_batch, output, interval, "update"), table)

@@ -8,8 +8,14 @@ from pyspark.sql.types import StructType
 
 from foldwright.sources import files
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A query that must recognise copies however late they come has more state than fits on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -41,15 +47,14 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a query that hands each batch, with its number, to ``handle``.
 
-    Unless the session names a state store, state is kept in RocksDB: a query that must recognise
-    copies however late they come has more of it than fits on the heap.
+    Those ``STATE_SETTINGS`` that the session leaves open apply to this query, and to no other.
     """
     settings = stream.sparkSession.conf
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    if settings.get(_STATE_STORE, None) is not None:
-        return start(writer, output, interval)
-    settings.set(_STATE_STORE, _ROCKSDB)
+    open_keys = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
+    for key in open_keys:
+        settings.set(key, STATE_SETTINGS[key])
     try:
-        return start(writer, output, interval)
+        return start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, interval)
     finally:
-        settings.unset(_STATE_STORE)
+        for key in open_keys:
+            settings.unset(key)

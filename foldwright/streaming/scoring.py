@@ -29,7 +29,7 @@ def score_arrivals(
     interval: str | None = None,
     hook: FeatureHook | None = None,
 ) -> LiveTable:
-    """Append each arriving row's ``prediction`` and ``answer`` from the model saved at that path."""
+    """Append each arriving row's ``prediction`` and ``answer`` from the model at that path."""
     trained = TrainedModel.load(stream.sparkSession, model, hook)
 
     def score(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A late row changes the rows after it, so every row has to stay reachable. Holding them as state
 would put the longest sequence into one task. They are kept in the stored table instead, along with
-each batch's *spans*: the first and last position it added to each sequence. A new batch looks up the
+each batch's *spans*: the first and last id it added to each sequence. A new batch looks up the
 spans that overlap or adjoin its own, reads only those batches, and rewrites only the rows that have
 a new row within their reach.
 """
@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from foldwright.functions.sql import quoted
 from foldwright.operators.lookup import Lookup
 from foldwright.operators.ordering import Order
+from foldwright.operators.schema import union_tagged
 from foldwright.operators.sequences import SequenceFeature, with_sequence_features
 from foldwright.runtime import materialize_counted
 from foldwright.streaming.batch_table import BATCH, ROWS, BatchTable, LiveTable
@@ -76,7 +77,7 @@ class SequenceUpdater:
         spans = run.write(_SPANS, self._spans_of(batch))
         neighbours = self._stored_neighbours(spans).select(*map(quoted, batch.columns))
         rows, row_count = materialize_counted(
-            batch.withColumn(_IS_NEW, F.lit(True)).union(neighbours.withColumn(_IS_NEW, F.lit(False)))
+            union_tagged({True: batch, False: neighbours}, _IS_NEW)
         )
         features = {**self.features, "_changed": _NewRowInReach(self.lookback)}
         order = Order([self.id_column], groups=[self.sequence])
@@ -103,7 +104,7 @@ class SequenceUpdater:
     def _needed_spans(self, spans: DataFrame) -> DataFrame:
         """The stored spans that overlap a new one or may hold its nearest rows on either side.
 
-        Those are the ``lookback`` nearest, but none that lies wholly beyond a span with enough rows.
+        Those are the ``lookback`` nearest, but none wholly beyond a span that has enough rows.
         On the earlier side ids are inverted, so that smaller always means nearer.
         """
         side = f"PARTITION BY {_SEQUENCE}, side"
@@ -111,7 +112,7 @@ class SequenceUpdater:
         return (
             self.table.changes(_SPANS, spans.schema)
             .join(spans.selectExpr(_SEQUENCE, "first_id AS low", "last_id AS high"), _SEQUENCE)
-            .selectExpr("*", "CASE WHEN last_id < low THEN -1 WHEN first_id > high THEN 1 END AS side")
+            .selectExpr("*", "CASE WHEN last_id < low THEN -1 WHEN first_id > high THEN 1 END side")
             .selectExpr(
                 "*", "if(side < 0, ~last_id, first_id) near", "if(side < 0, ~first_id, last_id) far"
             )

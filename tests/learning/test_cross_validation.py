@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from foldwright.learning.cross_validation import CrossValidation
 from foldwright.learning.dataset import LABEL, TrainingSet
-from foldwright.learning.learners import Learner, NewtonLogistic, RandomForest
+from foldwright.learning.learners import Learner, Logistic, RandomForest
 from foldwright.learning.predictors import Constant, Predictor
-from foldwright.learning.scoring import AUC, RMSE
+from foldwright.learning.scoring import APPROX_AUC, AUC, MSE, RMSE
 from foldwright.learning.search import Budget, search
 from foldwright.learning.spaces import Choice, Family, LogUniform, Uniform, fixed, integers
 from foldwright.learning.stacking import fit_stack
@@ -43,7 +43,8 @@ def folds(amounts):
 
 def test_no_row_is_predicted_by_a_model_that_saw_it(amounts, folds):
     models = folds.fit(MeanLabel())
-    rows = frame_of(models.predict_held_out(amounts.rows, "p").select("id", "fold", LABEL, "p"), "id")
+    held_out = models.predict_held_out(amounts.rows, "p")
+    rows = frame_of(held_out.select("id", "fold", LABEL, "p"), "id")
     assert len(rows) == 1_200
     means, errors = [], []
     for fold, own in rows.groupby("fold"):
@@ -51,9 +52,18 @@ def test_no_row_is_predicted_by_a_model_that_saw_it(amounts, folds):
         errors.append(rmse(own[LABEL], own["p"]))
         assert own["p"].to_numpy() == pytest.approx(means[-1])
     assert folds.score_each([models], RMSE) == [pytest.approx(errors)]
+    assert folds.score_each([models], MSE) == [pytest.approx([error**2 for error in errors])]
     assert models.predict_mean(amounts.rows, "p").first()["p"] == pytest.approx(sum(means) / 3)
 
 
+@pytest.mark.training
+def test_the_cheap_auc_scores_folds_like_the_exact_one(flags):
+    validation = CrossValidation.folds(flags, 2)
+    models = validation.fit(Logistic(iterations=3))
+    (exact,), (cheap,) = (validation.score_each([models], metric) for metric in (AUC, APPROX_AUC))
+    assert cheap == pytest.approx(exact, abs=0.002)
+
+
 def test_purged_folds_learn_from_the_past_only(amounts):
     validation = CrossValidation.folds(amounts, 3, mode="purged")
     assert [rows.summary.rows for rows in validation.fit_sets] == [299, 599, 899]
@@ -106,7 +116,7 @@ def test_a_stack_finds_its_useful_base_and_survives_saving(spark, flags, tmp_pat
     learned, held_out = flags.subsets([F.col("id") < 900, F.col("id") >= 900])
     learners = [Guess(0.5), RandomForest(trees=3, max_depth=3, split_features="all")]
     bases = list(zip(learners, CrossValidation.folds(learned, 2).fit_each(learners)))
-    stack = fit_stack(learned, bases, NewtonLogistic(), passthrough=passthrough)
+    stack = fit_stack(learned, bases, Logistic(), passthrough=passthrough)
     scored = stack.predict(held_out.rows, "p").select("id", LABEL, "p")
     assert pairwise_auc(*frame_of(scored, "id").to_numpy().T) > 0.9
     stack.save(spark, str(tmp_path))

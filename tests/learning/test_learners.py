@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwright.learning.boosting import BoostedTrees, stopping_point
 from foldwright.learning.dataset import LABEL
-from foldwright.learning.learners import (
-    Logistic,
-    NeuralNetwork,
-    NewtonLogistic,
-    RandomForest,
-    Standardized,
-)
+from foldwright.learning.learners import Logistic, NeuralNetwork, RandomForest, Standardized
 from foldwright.learning.predictors import Constant, Predictor, top_features
 from foldwright.learning.task import BINARY, REGRESSION, Task, declared_task
 from tests.helpers import frame_of, rmse, rows_of
@@ -27,7 +21,12 @@ def predictions(predictor: Predictor, data):
 
 @pytest.mark.parametrize(
     "losses, expected",
-    [([3, 2, 1], (3, None)), ([3, 1, 1, 2, 0], (2, 4)), ([1, 2, 0.5, 2], (3, None)), ([1], (1, None))],
+    [
+        ([3, 2, 1], (3, None)),
+        ([3, 1, 1, 2, 0], (2, 4)),
+        ([1, 2, 0.5, 2], (3, None)),
+        ([1], (1, None)),
+    ],
 )
 def test_patience_counts_from_the_first_lowest_loss(losses, expected):
     assert stopping_point(losses, patience=2) == expected
@@ -38,7 +37,7 @@ def test_patience_counts_from_the_first_lowest_loss(losses, expected):
     "target, learner",
     [
         ("flag", TREES.with_params(patience=1)),
-        ("flag", NewtonLogistic()),
+        ("flag", Logistic()),
         ("flag", Standardized(NeuralNetwork((4,), iterations=10))),
         ("grade", TREES),
         ("grade", FOREST),
@@ -87,7 +86,8 @@ def test_boosting_stops_long_before_its_limit_and_keeps_the_best_trees(spark, am
 def test_models_do_not_depend_on_how_the_rows_are_stored(examples, amounts):
     sampling = TREES.with_params(row_share=0.5, feature_share=0.6)
     reordered = training_set(examples.orderBy("noise").repartition(5), "amount")
-    assert predictions(sampling.fit(reordered), amounts) == predictions(sampling.fit(amounts), amounts)
+    first, second = (predictions(sampling.fit(data), amounts) for data in (amounts, reordered))
+    assert first == second
 
 
 def test_one_class_or_no_rows_give_a_constant(amounts, flags, grades):

@@ -9,7 +9,8 @@ from tests.helpers import frame_of, plan_of, rows_of
 @pytest.fixture
 def rows(spark):
     """A third each: one known key, null, and distinct keys of which some are known."""
-    return spark.range(9_000).selectExpr("id", "CASE id DIV 3000 WHEN 0 THEN id WHEN 1 THEN 7 END key")
+    key = "CASE id DIV 3000 WHEN 0 THEN id WHEN 1 THEN 7 END AS key"
+    return spark.range(9_000).selectExpr("id", key)
 
 
 @pytest.fixture

@@ -39,13 +39,18 @@ def test_row_numbers_and_running_totals_match_one_pass_in_order(readings, config
     numbered = frame_of(with_row_number(readings, "n", order, start=5), "id")
     assert (numbered["n"] == sequences(numbered, groups).cumcount() + 5).all()
     totals = frame_of(with_total_before(readings, "before", "amount", order), "id")
-    assert (totals["before"] == sequences(totals, groups)["amount"].cumsum() - totals["amount"]).all()
+    running = sequences(totals, groups)["amount"].cumsum()
+    assert (totals["before"] == running - totals["amount"]).all()
 
 
 @pytest.mark.parametrize("groups", [[], ["grp"]])
 @pytest.mark.parametrize("reach", [1, 6, 40])
 def test_sequence_features_match_one_pass_in_order(readings, groups, reach):
-    features = {"mean": RollingMean("x", reach + 1), "lag": Lag("x", reach), "step": Difference("x")}
+    features = {
+        "mean": RollingMean("x", reach + 1),
+        "lag": Lag("x", reach),
+        "step": Difference("x"),
+    }
     result = frame_of(with_sequence_features(readings, features, Order(["id"], groups)), "id")
     values = sequences(result, groups)["x"]
     expected = {

@@ -50,6 +50,15 @@ def test_encoding_and_scaling_can_be_switched_off(train):
     assert rows_of(recipe.fit(train).transform(train))[0] == (1, "missing", -1.0, 0, 20.0)
 
 
+def test_missing_text_can_be_a_level_while_numbers_get_their_mean(train):
+    recipe = Recipe(SPEC, text="keep", scale="none", missing_as_category=True)
+    assert rows_of(recipe.fit(train).transform(train))[0] == (1, "missing", 2.0, 0.0, 20.0)
+
+
+def test_a_recipe_fitted_on_nothing_still_leaves_no_gaps(train):
+    assert rows_of(Recipe(SPEC).fit(train.limit(0)).transform(train))[0] == (1, 0.0, 0.0, 20.0)
+
+
 @pytest.mark.parametrize("text", ["digits", "categories"])
 def test_a_saved_preprocessor_works_like_the_original(spark, train, tmp_path, text):
     fitted = Recipe(SPEC, text=text, scale="all", hook=hooks.split_name).fit(train)
@@ -80,7 +89,8 @@ def test_unknown_options_are_refused():
 def test_binary_codes_put_null_last_and_unseen_levels_at_zero(spark):
     encoder = BinaryEncoder.fit(texts(spark, None, "z", "", "z", "a"), ["c"])
     encoded = encoder.transform(texts(spark, "z", "", "a", None, "Z"))
-    assert rows_of(encoded) == [(0, 0, 0, 1), (1, 0, 1, 0), (2, 0, 1, 1), (3, 1, 0, 0), (4, 0, 0, 0)]
+    digits = [row[1:] for row in rows_of(encoded)]
+    assert digits == [(0, 0, 1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (0, 0, 0)]
 
 
 @pytest.mark.usefixtures("as_if_large")

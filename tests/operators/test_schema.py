@@ -48,7 +48,7 @@ def test_only_tables_with_the_same_columns_are_combined(spark):
         (0, 2**63 - 1, "int64", "uint64"),
     ],
 )
-def test_narrow_types_never_touch_their_limits_or_change_a_value(spark, low, high, signed, unsigned):
+def test_narrow_types_stay_off_their_limits_and_change_no_value(spark, low, high, signed, unsigned):
     table = small_table(spark, [(low,), (high,), (None,)], "x bigint")
     for allow_unsigned, expected in ((False, signed), (True, unsigned)):
         types = Narrowing.measure(table, unsigned=allow_unsigned)
@@ -57,7 +57,8 @@ def test_narrow_types_never_touch_their_limits_or_change_a_value(spark, low, hig
 
 
 def test_level_counts_are_close_and_ignore_repeats(spark):
-    table = spark.range(200_000).selectExpr("string(id) many", "'' AS empty", "string(NULL) AS none")
+    table = spark.range(200_000).selectExpr("string(id) many", "'' AS empty", "string(NULL) none")
     counts = rows_of(approx_level_counts(table, table.columns))
-    assert counts == [("empty", 1, 1), ("many", pytest.approx(200_000, rel=0.03), 18), ("none", 0, 0)]
+    about_all = pytest.approx(200_000, rel=0.03)
+    assert counts == [("empty", 1, 1), ("many", about_all, 18), ("none", 0, 0)]
     assert rows_of(approx_level_counts(table.union(table).coalesce(1), table.columns)) == counts

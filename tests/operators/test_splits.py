@@ -12,7 +12,8 @@ from tests.helpers import frame_of, plan_of, rows_of
 
 def labelled(spark, rows: int):
     """Three classes of very different sizes."""
-    return spark.range(rows).selectExpr("id", "CASE WHEN id < 3 THEN 'a' WHEN id < 44 THEN 'b' END c")
+    label = "CASE WHEN id < 3 THEN 'a' WHEN id < 44 THEN 'b' END AS c"
+    return spark.range(rows).selectExpr("id", label)
 
 
 def test_keys_at_ranks_are_exact_after_several_refinements(spark, monkeypatch):
@@ -25,7 +26,9 @@ def test_keys_at_ranks_are_exact_after_several_refinements(spark, monkeypatch):
     assert finder.keys_at({0: [*wanted, len(keys)]}) == {0: [*(keys[r] for r in wanted), None]}
 
 
-@pytest.mark.parametrize("rows, share, held", [(0, 0.2, 0), (1, 0.2, 1), (10, 0.1, 1), (1001, 0.3, 301)])
+@pytest.mark.parametrize(
+    "rows, share, held", [(0, 0.2, 0), (1, 0.2, 1), (10, 0.1, 1), (1001, 0.3, 301)]
+)
 def test_the_holdout_has_its_exact_size(spark, rows, share, held):
     table = spark.range(rows)
     assert table.where(splits.holdout_of(table, share) == splits.VAL).count() == held

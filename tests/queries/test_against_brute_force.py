@@ -40,7 +40,7 @@ def test_ensemble_of_files_without_ids(spark, any_dir):
     number = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
     def by_position(kind: str) -> pd.DataFrame:
-        texts = {model: lines["line"][lines["folder"] == f"{kind}_{model}"] for model in PRICE_MODELS}
+        texts = {m: lines["line"][lines["folder"] == f"{kind}_{m}"] for m in PRICE_MODELS}
         parsed = {m: [float(t) if number.fullmatch(t) else np.nan for t in texts[m]] for m in texts}
         return pd.DataFrame({model: pd.Series(values) for model, values in parsed.items()})
 
@@ -54,6 +54,18 @@ def test_ensemble_of_files_without_ids(spark, any_dir):
     np.testing.assert_allclose(result["price"], (test.to_numpy() * weights).sum(axis=1))
 
 
+def test_ensemble_of_stored_predictions(spark, any_dir):
+    aligned = frame_of(blending.align_predictions_with_truth(spark, any_dir)).query("is_complete")
+    result = frame_of(jobs.price_reblend_job(spark, any_dir), "id")
+    weights, error = result[["weights", "oof_rmse"]].iloc[0]
+    assert_best_blend(aligned["price"], aligned.filter(like="pred_").to_numpy(), weights, error)
+    folds = stored(any_dir, "price_fold_preds").reset_index().drop_duplicates()
+    folds = folds[folds["model"].isin(PRICE_MODELS)]
+    means = folds.groupby(["id", "model"])["prediction"].mean().unstack()
+    assert result.index.equals(means.index)
+    np.testing.assert_allclose(result["price"], (means.to_numpy() * weights).sum(axis=1))
+
+
 @pytest.mark.training
 def test_logistic_model_in_batch_and_on_a_stream(spark, any_dir):
     train, test = stored(any_dir, "weather_train"), stored(any_dir, "weather_test")

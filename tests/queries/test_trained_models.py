@@ -83,7 +83,8 @@ def test_early_stopping(spark, data_dir, listings):
     assert result.index.tolist() == list(range(1, result["round_limit"].iloc[0] + 1))
     assert (result["val_rows"] == math.ceil(len(listings) / 5)).all()
     assert (result["kept"] == (result.index <= result["val_rmse"].idxmin())).all()
-    assert result["val_rmse"].min() < min(result["val_rmse"][1], GOOD_ERROR * listings["price"].std())
+    assert result["val_rmse"].min() < result["val_rmse"][1]
+    assert result["val_rmse"].min() < GOOD_ERROR * listings["price"].std()
 
 
 def test_parameter_search(spark, data_dir, listings):
@@ -178,7 +179,7 @@ def test_choice_of_sources_and_the_stack_built_on_it(spark, data_dir, readings):
 
     stacked = frame_of(jobs.rain_stacking_job(spark, data_dir), "id")
     assert stacked.index.equals(stored(data_dir, "weather_test").index)
-    assert stacked[["auc_both", "auc_own"]].iloc[0].tolist() == pytest.approx(choice["auc"].tolist())
+    np.testing.assert_allclose(stacked[["auc_both", "auc_own"]].iloc[0], choice["auc"], rtol=1e-6)
     assert (stacked["used_second_source"] == choice["chosen"]["both"]).all()
     assert_follows_the_sky(data_dir, stacked["rainfall"])
     for place in range(5):
@@ -195,6 +196,15 @@ def test_binary_classifier_job(train_and_test, readings):
     np.testing.assert_allclose(train["val_accuracy"], (val.predicted_label == val.rainfall).mean())
 
 
+def test_grade_classifier_job(train_and_test, listings):
+    train, test = train_and_test(jobs.grade_classifier_job, "price")
+    val = train.query("split == 'val'").join(listings["grade"])
+    accuracy = (val["predicted_grade"] == val["grade"]).mean()
+    assert accuracy > 0.47
+    np.testing.assert_allclose(train["val_accuracy"], accuracy)
+    np.testing.assert_allclose(np.stack(test["probabilities"]).sum(axis=1), 1)
+
+
 def test_meta_feature_job(train_and_test, listings):
     train, test = train_and_test(jobs.price_meta_feature_job, "price")
     assert train["raw_pred"].corr(listings["price"]) > 0.7

@@ -34,7 +34,10 @@ def test_a_second_handover_replaces_the_first(spark, tmp_path):
 
 def test_foreign_files_get_their_types_from_all_values(spark, tmp_path):
     header = "n,x,word,gap\r\n"
-    files = {"a.csv": header + '1,2,3,NA\r\nN/A,"2.5",4,\r\n', "b.csv": header + '3,nan,"a,""b",null'}
+    files = {
+        "a.csv": header + '1,2,3,NA\r\nN/A,"2.5",4,\r\n',
+        "b.csv": header + '3,nan,"a,""b",null',
+    }
     table = tables.read_table(spark, write_files(tmp_path, files))
     assert dict(table.dtypes) == {"n": "bigint", "x": "double", "word": "string", "gap": "double"}
     assert rows_of(table) == [(1, 2, "3", None), (3, None, 'a,"b', None), (None, 2.5, "4", None)]
@@ -79,7 +82,8 @@ def test_every_data_line_is_either_read_or_rejected(spark, tmp_path):
         csv_lines.read_lines(spark, folder), StructType.fromDDL("n int, t string")
     )
     assert rows_of(scan.rows.drop("folder", "file_name")) == [(1, 1, "a"), (2, None, None)]
-    assert rows_of(scan.rejects.select("file_name", "line_no")) == [("a.csv", n) for n in range(3, 8)]
+    rejected = rows_of(scan.rejects.select("file_name", "line_no"))
+    assert rejected == [("a.csv", line_no) for line_no in range(3, 8)]
 
 
 def test_files_that_lack_a_needed_column_are_named(spark, tmp_path):

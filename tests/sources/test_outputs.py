@@ -28,7 +28,8 @@ def test_simultaneous_runs_get_folders_of_their_own(spark, tmp_path):
 
 def test_a_stage_is_reused_only_if_asked_and_for_the_same_inputs(spark, tmp_path):
     def stage(seed: int, resume: bool) -> str:
-        return run_stage(spark, str(tmp_path), lambda _: {}, inputs={"seed": seed}, resume=resume).path
+        run = run_stage(spark, str(tmp_path), lambda _: {}, inputs={"seed": seed}, resume=resume)
+        return run.path
 
     paths = [stage(1, True), stage(1, True), stage(1, False), stage(2, True)]
     assert [int(path.split("-")[-2]) for path in paths] == [1, 1, 2, 3]

@@ -2,14 +2,13 @@
 
 import random
 from collections.abc import Callable
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from foldwright.functions.numeric import weighted_sum
-from foldwright.learning.learners import NewtonLogistic
+from foldwright.learning.learners import Logistic
 from foldwright.learning.task import BINARY, Task
 from foldwright.learning.trained_model import TrainedModel
 from foldwright.operators import metrics, predictions
@@ -35,7 +34,7 @@ FEATURES = {"mean": RollingMean("x", 4), "lag": Lag("x")}
 class Feed:
     """Delivers files to a folder and runs a query over them until it has caught up."""
 
-    def __init__(self, spark, root: Path, schema: str, start: Callable[[DataFrame, str], LiveTable]):
+    def __init__(self, spark, root, schema: str, start: Callable[[DataFrame, str], LiveTable]):
         self.spark, self.root, self.schema, self.start = spark, root, schema, start
 
     def deliver(self, rows: list[tuple]) -> DataFrame:
@@ -111,18 +110,20 @@ def test_arrivals_are_prepared_by_the_saved_preprocessor(spark, tmp_path):
     def start(stream, output):
         return scoring.prepare_arrivals(stream, saved, output)
 
-    Feed(spark, tmp_path, SCHEMAS["price_test"], start).check(ROWS["price_test"], fitted.transform, 2)
+    feed = Feed(spark, tmp_path, SCHEMAS["price_test"], start)
+    feed.check(ROWS["price_test"], fitted.transform, parts=2)
 
 
 def test_arrivals_are_scored_by_the_saved_model(spark, tmp_path):
     train, saved = table(spark, "weather_train"), str(tmp_path / "saved")
-    model = TrainedModel.fit(train, Recipe(RAIN), NewtonLogistic(), Task.of(BINARY))
+    model = TrainedModel.fit(train, Recipe(RAIN), Logistic(), Task.of(BINARY))
     model.save(spark, saved)
 
     def start(stream, output):
         return scoring.score_arrivals(stream, saved, output)
 
-    Feed(spark, tmp_path, SCHEMAS["weather_test"], start).check(ROWS["weather_test"], model.score, 2)
+    feed = Feed(spark, tmp_path, SCHEMAS["weather_test"], start)
+    feed.check(ROWS["weather_test"], model.score, parts=2)
 
 
 def test_sequence_features_in_any_order_of_arrival(spark, tmp_path):
@@ -131,11 +132,15 @@ def test_sequence_features_in_any_order_of_arrival(spark, tmp_path):
     for station in [None, "", *(f"st-{number}" for number in range(60))]:
         # Stretches of readings go to random batches, so spans come adjoining, nested and apart.
         for _ in range(draw.randint(1, 12)):
-            stretch = [(next(ids), station, draw.random()) for _ in range(draw.choice([1, 1, 2, 5]))]
+            length = draw.choice([1, 1, 2, 5])
+            stretch = [(next(ids), station, draw.random()) for _ in range(length)]
             draw.choice(batches).extend(stretch)
     feed = Feed(spark, tmp_path, READING, track_features)
-    for batch in batches:
+    for number, batch in enumerate(batches):
         assert_same_rows(rows_of(feed.deliver(batch)), rows_of(features_in_batch(feed.so_far)))
+        if number == 3:
+            feed.live.table.compact()
+            assert all("/snapshot-" in path for path in feed.live.table.read().inputFiles())
 
 
 def test_a_late_reading_reads_and_rewrites_only_its_neighbours(spark, tmp_path, monkeypatch):
