@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
 from foldwright.learning.dataset import LABEL, WATCHED, TrainingSet
-from foldwright.learning.learners import Learner, fit_estimator
+from foldwright.learning.learners import MAX_LEAVES, Learner, fit_estimator, smallest_leaf_share
 from foldwright.learning.predictors import MLlibPredictor, OneVersusRest, Predictor
 from foldwright.learning.task import BINARY, MULTICLASS, Task
 from foldwright.runtime import concurrently
@@ -40,6 +40,7 @@ class BoostedTrees(Learner):
 
     trees: int = 100
     max_depth: int = 5
+    max_leaves: int = MAX_LEAVES
     learning_rate: float = 0.1
     row_share: float = 1.0
     feature_share: float = 1.0
@@ -85,6 +86,7 @@ class BoostedTrees(Learner):
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share >= 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=self.row_share * smallest_leaf_share(self.max_leaves),
             minInfoGain=self.min_gain,
             maxBins=self.bins,
             lossType=_MLLIB_LOSSES[data.task.loss],

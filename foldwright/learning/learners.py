@@ -27,6 +27,8 @@ from foldwright.learning.predictors import (
 )
 from foldwright.learning.task import BINARY, REGRESSION
 
+MAX_LEAVES = 1_000
+
 
 class Learner(ABC):
     """The parameters of a model family. Subclasses are frozen dataclasses."""
@@ -65,12 +67,21 @@ def fit_estimator(estimator: JavaEstimator, data: TrainingSet) -> MLlibPredictor
     return MLlibPredictor(model, data.task.objective)
 
 
+def smallest_leaf_share(max_leaves: int) -> float:
+    """The share of the rows that a leaf must hold for a tree to have at most ``max_leaves``.
+
+    Without such a bound, a deep tree would grow with the data until it fits in no memory.
+    """
+    return 1 / (max_leaves + 0.99)
+
+
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """``split_features`` is how many features a split may choose from: sqrt, log2 or all."""
 
     trees: int = 100
     max_depth: int = 8
+    max_leaves: int = MAX_LEAVES
     min_leaf_rows: int = 1
     split_features: str = "sqrt"
     bins: int = 32
@@ -82,6 +93,7 @@ class RandomForest(Learner):
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=smallest_leaf_share(self.max_leaves),
             featureSubsetStrategy=self.split_features,
             maxBins=self.bins,
             seed=self.seed,

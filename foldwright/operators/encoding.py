@@ -11,12 +11,13 @@ from foldwright.functions.sql import quoted
 from foldwright.operators.fitted import FittedStep, replace_columns
 from foldwright.operators.levels import Levels, LevelSummary, frequent_levels
 from foldwright.operators.lookup import ROW_OVERHEAD_BYTES, Lookup
+from foldwright.operators.moments import Moments
 from foldwright.operators.ordering import Order, with_row_number
 from foldwright.operators.schema import require_columns
 from foldwright.runtime import ROWS_PER_KEY, materialize, scratch_folder
 from foldwright.sources import files
 
-_CODES_SCHEMA = "level string, code bigint, feature int"
+_CODES_SCHEMA = "level string, row_count bigint, code bigint, feature int"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class DigitLayout:
 
     @classmethod
     def of(cls, summary: LevelSummary, drop_constant: bool) -> Self:
-        has_null = summary.first_null is not None
+        has_null = summary.null_rows > 0
         codes = summary.levels + has_null
         # Among the codes 1..n every digit takes both values, unless there is just one code.
         digits = 0 if drop_constant and codes < 2 else codes.bit_length()
@@ -57,7 +58,7 @@ class BinaryEncoder(FittedStep):
         order_by: str = "id",
         drop_constant: bool = False,
     ) -> Self:
-        """``order_by`` is the unique integer column that decides what appears first."""
+        """``order_by`` is the unique column that decides what appears first."""
         return cls.from_levels(Levels.count(df, columns, order_by), drop_constant)
 
     @classmethod
@@ -92,6 +93,24 @@ class BinaryEncoder(FittedStep):
             replacements |= {name: digits, level: {}, code: {}}
         return replace_columns(coded, replacements)
 
+    def digit_moments(self) -> dict[str, Moments]:
+        """The moments of every digit over training rows without gaps, from the codes alone."""
+        widest = max((layout.digits for layout in self.layouts.values()), default=0)
+        counts = (
+            self.codes.withColumn("bit", F.explode(F.lit(list(range(widest))).cast("array<int>")))
+            .groupBy("feature", "bit")
+            .agg(F.expr("sum(row_count)"), F.expr("sum(row_count * getbit(code, bit))"))
+        )
+        found = {
+            (feature, bit): Moments(rows, 0, ones / rows, ones * (rows - ones) / rows)
+            for feature, bit, rows, ones in counts.collect()
+        }
+        return {
+            digit: found[feature, bit]
+            for feature, name in enumerate(self.layouts)
+            for bit, digit in enumerate(reversed(self.output_columns(name)))
+        }
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.codes.write.partitionBy("feature").parquet(path)
         layouts = {name: asdict(layout) for name, layout in self.layouts.items()}
@@ -174,10 +193,10 @@ def _number_levels(levels: Levels) -> DataFrame:
     total = sum(summary.levels for summary in levels.summaries.values())
     if total <= ROWS_PER_KEY.get(spark):
         code = "CAST(row_number() OVER (PARTITION BY feature ORDER BY first_seen) AS BIGINT)"
-        return materialize(known.selectExpr("level", f"{code} AS code", "feature"))
+        return materialize(known.selectExpr("level", "row_count", f"{code} AS code", "feature"))
     order = Order(["first_seen"], groups=["feature"])
     codes = with_row_number(known, "code", order, start=1, row_count=total)
     # Divided by feature, the codes of a small column are read without those of a large one.
     path = scratch_folder(spark, "codes")
-    codes.select("level", "code", "feature").write.partitionBy("feature").parquet(path)
+    codes.drop("first_seen").write.partitionBy("feature").parquet(path)
     return spark.read.schema(_CODES_SCHEMA).parquet(path)

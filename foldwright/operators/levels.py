@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from foldwright.functions.sql import quoted
 from foldwright.runtime import materialize
@@ -13,24 +14,25 @@ from foldwright.runtime import materialize
 
 @dataclass(frozen=True)
 class LevelSummary:
-    """The non-null levels of one column; ``first_null`` is the order key of its first gap."""
+    """The non-null levels of one column, and the number and first order key of its gaps."""
 
     levels: int = 0
     text_bytes: int = 0
     most_frequent: str | None = None
-    first_null: int | None = None
+    null_rows: int = 0
+    first_null: Any = None
 
 
 def count_levels(df: DataFrame, columns: Sequence[str], order_by: str | None = None) -> DataFrame:
     """One row per ``feature`` (its position in ``columns``) and ``level``, null included.
 
-    ``row_count`` is how often the level occurs and ``first_seen`` its smallest value of the integer
-    column ``order_by``. All columns share one shuffle, and a frequent level is counted before it.
+    ``row_count`` is how often the level occurs and ``first_seen`` its smallest value of the column
+    ``order_by``. All columns share one shuffle, and a frequent level is counted before it.
     """
     texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
     return (
         df.selectExpr(
-            f"CAST({quoted(order_by) if order_by else 0} AS BIGINT) AS place",
+            f"{quoted(order_by) if order_by else 0} AS place",
             f"posexplode(CAST(array({texts}) AS ARRAY<STRING>)) AS (feature, level)",
         )
         .groupBy("feature", "level")
@@ -44,6 +46,7 @@ def summarize_levels(counts: DataFrame, columns: Sequence[str]) -> dict[str, Lev
         F.expr("count(level)"),
         F.expr("coalesce(sum(octet_length(level)), 0)"),
         F.expr("(min(struct(-row_count, level)) FILTER (WHERE level IS NOT NULL)).level"),
+        F.expr("sum(if(level IS NULL, row_count, 0))"),
         F.expr("min(first_seen) FILTER (WHERE level IS NULL)"),
     )
     found = {feature: LevelSummary(*summary) for feature, *summary in rows.collect()}
@@ -84,13 +87,23 @@ class Levels:
         return cls(counts, summarize_levels(counts, columns), order_by)
 
     def filled_with_most_frequent(self) -> Self:
-        """The levels and first occurrences after each gap is filled with the most frequent one."""
-        summaries = self.summaries.values()
-        fills = F.lit([summary.most_frequent for summary in summaries]).cast("array<string>")
-        gaps = F.lit([summary.first_null for summary in summaries]).cast("array<bigint>")
-        first_fill = F.when(F.col("level") == F.get(fills, "feature"), F.get(gaps, "feature"))
-        return Levels(
-            self.counts.withColumn("first_seen", F.least("first_seen", first_fill)),
-            {name: replace(summary, first_null=None) for name, summary in self.summaries.items()},
-            self.order_by,
+        """The levels as they would be counted after each gap is filled with the most frequent."""
+
+        def of_feature(attribute: str, like: str) -> Column:
+            values = [getattr(summary, attribute) for summary in self.summaries.values()]
+            list_type = ArrayType(self.counts.schema[like].dataType)
+            return F.get(F.lit(values).cast(list_type), "feature")
+
+        takes_gaps = F.col("level") == of_feature("most_frequent", "level")
+        more_rows = F.when(takes_gaps, of_feature("null_rows", "row_count")).otherwise(0)
+        earlier = F.when(takes_gaps, of_feature("first_null", "first_seen"))
+        counts = (
+            self.counts.where("level IS NOT NULL")
+            .withColumn("row_count", F.col("row_count") + more_rows)
+            .withColumn("first_seen", F.least("first_seen", earlier))
         )
+        summaries = {
+            name: replace(summary, null_rows=0, first_null=None)
+            for name, summary in self.summaries.items()
+        }
+        return replace(self, counts=counts, summaries=summaries)

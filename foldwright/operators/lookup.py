@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import listed
-from foldwright.runtime import BROADCAST_BYTES, ROWS_PER_KEY, materialize, materialize_measured
+from foldwright.runtime import (
+    BROADCAST_BYTES,
+    ROWS_PER_KEY,
+    materialize_counted,
+    materialize_measured,
+)
 
 # What a row takes in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 48
@@ -27,9 +32,8 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Materialize the table and find its size in the same pass."""
-        row_bytes = f"octet_length(to_json(struct({listed(table.columns)}))) + {ROW_OVERHEAD_BYTES}"
-        stored, measured = materialize_measured(table, size=f"coalesce(sum({row_bytes}), 0)")
-        return cls(stored, keys, measured["size"])
+        stored, size_bytes = _materialize_sized(table)
+        return cls(stored, keys, size_bytes)
 
     def attach(
         self,
@@ -44,28 +48,39 @@ class Lookup:
         The rows of a hot key are spread over tasks by the ``spread_by`` columns. ``row_keys`` may
         offer a cheaper way to the key columns of ``rows``, for finding those keys.
         """
-        keys = list(self.keys)
-        if self.size_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
+        keys, spark = list(self.keys), rows.sparkSession
+        if self.size_bytes <= BROADCAST_BYTES.get(spark):
             return rows.join(F.broadcast(self.table), keys, how)
+
         key_hash = f"xxhash64({listed(keys)}) AS _key_hash"
-        hot = F.broadcast(_hot_keys((rows if row_keys is None else row_keys).selectExpr(key_hash)))
+        wanted, key_count = materialize_counted(
+            (rows if row_keys is None else row_keys)
+            .groupBy(F.expr(key_hash))
+            .agg(F.expr(f"ceil(count(*) / {ROWS_PER_KEY.get(spark)}) AS _salts"))
+        )
+        table = self.table.selectExpr("*", key_hash)
+        if key_count * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES.get(spark):
+            # Few keys are asked for, as in a batch of a stream, so only their rows are shuffled.
+            table = table.join(F.broadcast(wanted), "_key_hash", "semi")
+        hot = wanted.where("_salts > 1").orderBy(F.desc("_salts"), "_key_hash").limit(MAX_HOT_KEYS)
 
         def salted(df: DataFrame, salt: str) -> DataFrame:
-            marked = df.selectExpr("*", key_hash).join(hot, "_key_hash", "left")
+            marked = df.join(F.broadcast(hot), "_key_hash", "left")
             return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_salts")
 
-        spread = salted(rows, f"pmod(xxhash64({listed(spread_by)}), coalesce(_salts, 1))")
-        copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        one_part = f"pmod(xxhash64({listed(spread_by)}), coalesce(_salts, 1))"
+        spread = salted(rows.selectExpr("*", key_hash), one_part)
+        copies = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """The most frequent key hashes, each with the number of parts to cut its rows into."""
-    limit = ROWS_PER_KEY.get(hashes.sparkSession)
-    return materialize(
-        hashes.groupBy("_key_hash")
-        .agg(F.expr(f"ceil(count(*) / {limit}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-    )
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Materialize one side of a join, marked for broadcast if its measured size allows."""
+    stored, size_bytes = _materialize_sized(df)
+    return F.broadcast(stored) if size_bytes <= BROADCAST_BYTES.get(df.sparkSession) else stored
+
+
+def _materialize_sized(df: DataFrame) -> tuple[DataFrame, int]:
+    row_bytes = f"octet_length(to_json(struct({listed(df.columns)}))) + {ROW_OVERHEAD_BYTES}"
+    stored, measured = materialize_measured(df, size=f"coalesce(sum({row_bytes}), 0)")
+    return stored, measured["size"]

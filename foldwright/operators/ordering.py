@@ -133,6 +133,9 @@ def _zoned(
     splits, split_count = _split_keys(keyed.select("_key"), rows, overlap)
     split_type = ArrayType(keyed.schema["_key"].dataType)
     zoned = keyed.withColumn("_splits", F.from_json(F.lit(splits), split_type, _EXACT_JSON))
+    if split_count == 0:
+        # A handful of rows are one slice. With a constant key, Spark would warn of a huge window.
+        zoned = zoned.withColumn("_zone", F.expr("hash(_key) & 0"))
     # A binary search, unrolled so that it stays inside generated code.
     for bit in reversed(range(split_count.bit_length())):
         reached = f"_key >= get(_splits, _zone + {2**bit - 1})"
@@ -148,6 +151,8 @@ def _split_keys(keys: DataFrame, rows: int, overlap: int) -> tuple[str, int]:
     """
     spark = keys.sparkSession
     stride = max(SAMPLED_KEYS_PER_SLICE, SLICE_TO_OVERLAP_RATIO * overlap)
+    if rows <= stride:
+        return "[]", 0
     slices = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK.get(spark)))
     share = min(1.0, min(slices * stride, MAX_SAMPLED_KEYS) / max(rows, 1))
     spacing = f"greatest({stride // 2}, ceil(size(sampled) / {slices}))"

@@ -90,11 +90,11 @@ def side_by_side(df: DataFrame, models: Sequence[str], *extra: Column) -> DataFr
     return _with_model_place(df, models).groupBy("id").agg(*extra, *columns)
 
 
-def fold_means_side_by_side(df: DataFrame, models: Sequence[str]) -> DataFrame:
+def fold_means_side_by_side(df: DataFrame, models: Sequence[str], *extra: Column) -> DataFrame:
     """Per id, its ``prediction_count`` and each model's mean over its folds as ``pred_<i>``.
 
     An id gathers at most one value per model and fold, as a set that copies can't change. So this
-    is one aggregate, which also works on a stream.
+    is one aggregate, to which ``extra`` ones can be added, and it also works on a stream.
     """
     names = prediction_columns(len(models))
     folds = [
@@ -105,9 +105,9 @@ def fold_means_side_by_side(df: DataFrame, models: Sequence[str]) -> DataFrame:
     return (
         _with_model_place(drop_incomplete(df, [PREDICTION]), models)
         .groupBy("id")
-        .agg(*folds)
+        .agg(*extra, *folds)
         .selectExpr(
-            "id",
+            f"* EXCEPT ({', '.join(names)})",
             f"{' + '.join(f'size({name})' for name in names)} AS prediction_count",
             *[f"try_divide({total.format(name)}, size({name})) AS {name}" for name in names],
         )

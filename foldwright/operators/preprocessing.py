@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType
 from foldwright.functions.sql import named
 from foldwright.operators.encoding import BinaryEncoder, CategoryIndexer
 from foldwright.operators.fitted import FittedStep
-from foldwright.operators.imputing import Imputer, Placeholder
+from foldwright.operators.imputing import MARKED_MISSING, Imputer, Placeholder
 from foldwright.operators.levels import Levels
 from foldwright.operators.moments import column_moments
 from foldwright.operators.scaling import Scaler
@@ -154,9 +154,7 @@ class Recipe(Estimator):
         encoder = BinaryEncoder.from_levels(levels, drop_constant=True)
         if self.scale != "all":
             return [imputer, encoder]
-        digits = [digit for name in columns for digit in encoder.output_columns(name)]
-        encoded = encoder.transform(imputer.transform(df))
-        return [imputer, encoder, Scaler.fit(encoded, digits, after_imputer=True)]
+        return [imputer, encoder, Scaler.from_moments(encoder.digit_moments(), after_imputer=True)]
 
 
 def _feature_table(df: DataFrame, spec: TableSpec, hook: FeatureHook | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import weighted_sum
 from foldwright.functions.sql import double
-from foldwright.operators.predictions import ANSWER, PREDICTION, prediction_columns, side_by_side
+from foldwright.operators.predictions import ANSWER, PREDICTION, prediction_columns
 from foldwright.operators.splits import FOLD, SPLIT, TEST
 from foldwright.plans import (
     ensemble,
@@ -36,7 +36,7 @@ from foldwright.queries.catalog import (
 from foldwright.queries.preparation import save_listing_preprocessor
 from foldwright.queries.small_models import JOB_BUDGET, LOGISTIC, NETWORK
 from foldwright.runtime import scratch_folder
-from foldwright.sources import prediction_store
+from foldwright.sources.prediction_store import PredictionStore
 from foldwright.sources.runs import Run
 
 _DATASET_OF_SPLIT = f"if({SPLIT} = '{TEST}', 'test', 'train') AS dataset"
@@ -109,12 +109,9 @@ def price_train_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices from three tuned regressors and from their best blend."""
     places = _places(spark, data_dir, "price")
     run = train_blend.train_and_blend(spark, *places, PRICE, budget=JOB_BUDGET)
-    stored = prediction_store.PredictionStore(spark, run.location(train_blend.PREDICTIONS)).read()
-    models, fold = list(train_blend.MODELS), F.max(FOLD).alias(FOLD)
-    train, test = (
-        side_by_side(stored.where(F.col(prediction_store.KIND) == kind), models, fold)
-        for kind in (prediction_store.OUT_OF_FOLD, prediction_store.TEST)
-    )
+    stored = PredictionStore(spark, run.location(train_blend.PREDICTIONS)).read()
+    models = list(train_blend.MODELS)
+    train, test = ensemble.kinds_side_by_side(stored, models, F.max(FOLD).alias(FOLD))
     weights = run.report["blend"]["weights"]
     blend = weighted_sum(prediction_columns(len(models)), weights)
     return as_datasets(train, test).withColumns({"weights": F.lit(weights), PREDICTION: blend})
@@ -128,11 +125,10 @@ def price_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_reblend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test prices from the best blend of the models in a prediction store, matched by id."""
-    store = prediction_store.PredictionStore(spark, scratch_folder(spark, "predictions"))
-    store.store(delivered_predictions(spark, data_dir))
-    places = store.folder, location(data_dir, "price_train"), scratch_folder(spark, "ensemble")
-    return _blended(ensemble.blend_stored_predictions(spark, *places, PRICE, PRICE_MODELS))
+    """Test prices from the best blend of delivered predictions that have ids."""
+    delivered = delivered_predictions(spark, data_dir)
+    places = location(data_dir, "price_train"), scratch_folder(spark, "ensemble")
+    return _blended(ensemble.blend_predictions(delivered, *places, PRICE, PRICE_MODELS))
 
 
 def grade_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:

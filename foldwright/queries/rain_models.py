@@ -11,7 +11,7 @@ from foldwright.learning.dataset import TrainingSet
 from foldwright.learning.learners import Learner, Standardized
 from foldwright.learning.scoring import AUC
 from foldwright.learning.search import Budget, Study, search
-from foldwright.learning.spaces import integers
+from foldwright.learning.spaces import fixed, integers
 from foldwright.learning.task import BINARY, Task
 from foldwright.learning.trained_model import TrainedModel
 from foldwright.operators.imputing import ZERO
@@ -80,7 +80,7 @@ def rain_parameter_search(spark: SparkSession, data_dir: str, trials: int = 2) -
     def tune(name: str) -> Study:
         family, trees = SEARCHED_FAMILIES[name]
         scaled = replace(family, learner=Standardized(family.learner))
-        budget = Budget(trials, ranges={"trees": trees})
+        budget = Budget(trials, ranges={"trees": trees, "max_leaves": fixed(100)})
         study = search(scaled, validation, AUC, budget)
         refitted = TrainedModel(preprocessor, study.learner.fit(data), RAIN_TASK)
         refitted.save(spark, f"{folder}/{name}")

@@ -20,6 +20,7 @@ JOB_BUDGET = Budget(
     ranges={
         "trees": fixed(5),
         "max_depth": integers(3, 4),
+        "max_leaves": fixed(100),
         "learning_rate": LogUniform(0.25, 0.5),
     },
 )

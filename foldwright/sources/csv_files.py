@@ -1,8 +1,10 @@
 """CSV files with a header line and RFC 4180 quoting."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from foldwright.functions import csv
 from foldwright.functions.sql import listed, named
@@ -30,43 +32,39 @@ def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
     nan_to_null(df).write.options(**options, lineSep="\n").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
-    """Every field as text. Fails if the files don't all have the same header."""
-    return _reader(spark, multi_line).csv(path)
-
-
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, str] | None = None,
+    *,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read foreign CSV files, with missing tokens as nulls.
+    """Read foreign CSV files, which must all have the same header, with missing tokens as nulls.
 
-    ``schema`` picks columns by name and gives their types; without it, each column's type is
-    inferred from all of its values. Only with ``multi_line`` may quoted fields hold line breaks;
-    files can then no longer be split between tasks.
+    Columns whose type isn't ``declared`` get the one that all their values fit. Files can be split
+    between tasks only if no field spans lines; that is checked unless ``multi_line`` is given.
     """
-    return parse_columns(read_csv_text(spark, path, multi_line=multi_line), schema)
-
-
-def parse_columns(text: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Turn a table of CSV fields into typed columns."""
-    fields = infer_schema(text) if schema is None else schema
-    return text.select(*[csv.to_type(named(f.name), f.dataType).alias(f.name) for f in fields])
+    if multi_line is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        multi_line = not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+    text, types = _reader(spark, multi_line).csv(path), dict(declared or {})
+    types |= infer_types(text.drop(*types))
+    return text.select(
+        *[csv.to_type(named(c), DataType.fromDDL(types[c])).alias(c) for c in text.columns]
+    )
 
 
-def infer_schema(text: DataFrame) -> StructType:
-    """The narrowest of bigint, double and string that holds all values of each column."""
-    found = (
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest of bigint, double and string that holds all CSV fields of each column."""
+    if not text.columns:
+        return {}
+    found = dict(
         text.selectExpr(f"posexplode(array({listed(text.columns)})) AS (place, field)")
         .groupBy("place")
         .agg(csv.inferred_type(F.max(csv.type_rank(F.col("field")))))
+        .collect()
     )
-    types = dict(found.collect())
-    return StructType(
-        [
-            StructField(name, DataType.fromDDL(types.get(place, "double")))
-            for place, name in enumerate(text.columns)
-        ]
-    )
+    return {name: found.get(place, "double") for place, name in enumerate(text.columns)}
 
 
 def publish_csv(df: DataFrame, folder: str) -> Run:

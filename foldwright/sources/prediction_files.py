@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from foldwright.functions import csv
 from foldwright.operators.lookup import Lookup
-from foldwright.operators.ordering import Order, with_row_number
+from foldwright.operators.numbering import renumber
+from foldwright.operators.ordering import Order
 from foldwright.operators.predictions import PREDICTION
-from foldwright.runtime import materialize_counted
 from foldwright.sources.csv_lines import (
     FILE,
     FOLDER_ORDER,
@@ -39,32 +39,26 @@ def load_prediction_files(
         F.coalesce(place_of(target), only_other).alias("value_at"),
     )
     layouts = Lookup.measure(places.where("value_at IS NOT NULL"), FILE)
-    parsed = (
-        layouts.attach(data_lines(lines), ["line_no"], how="inner")
+    numbered = renumber(data_lines(lines), "position", Order(["line_no"], groups=FILE))
+    first_id = F.when(F.col("file_name").startswith(TEST_PREFIX), first_test_id).otherwise(0)
+    made_id = F.when(F.col("id_at").isNull(), first_id + F.col("position"))
+    rows = (
+        layouts.attach(numbered, ["line_no"], how="inner", row_keys=lines)
         .withColumn("fields", csv.split_fields(F.col("line")))
         .select(
             *LINE,
-            "id_at",
-            csv.to_integer(F.get("fields", "id_at")).alias("id"),
+            made_id.otherwise(csv.to_integer(F.get("fields", "id_at"))).alias("id"),
             csv.to_decimal(F.get("fields", "value_at")).alias(PREDICTION),
         )
     )
-    # Only the files without ids need a shuffle.
-    bare, row_count = materialize_counted(parsed.where("id_at IS NULL").drop("id"))
-    first_id = F.when(F.col("file_name").startswith(TEST_PREFIX), first_test_id).otherwise(0)
-    numbered = with_row_number(bare, "id", Order(["line_no"], groups=FILE), row_count=row_count)
-    rows = parsed.where("id_at IS NOT NULL").unionByName(
-        numbered.withColumn("id", F.col("id") + first_id)
-    )
     rejects = lines.select(*FILE).distinct().join(layouts.table, list(FILE), "left")
-    return Scan(rows.drop("id_at"), rejects.where("value_at IS NULL").select(*FILE))
+    return Scan(rows, rejects.where("value_at IS NULL").select(*FILE))
 
 
-def positional_predictions(lines: DataFrame, row_count: int | None = None) -> DataFrame:
+def positional_predictions(lines: DataFrame) -> DataFrame:
     """``folder``, ``position`` and ``prediction`` of folders that hold one bare number per line.
 
     Positions count from 0 across a folder's files; a line that is no number keeps its place.
     """
     values = data_lines(lines).select(*LINE, csv.to_decimal(F.col("line")).alias(PREDICTION))
-    numbered = with_row_number(values, "position", FOLDER_ORDER, row_count=row_count)
-    return numbered.select("folder", "position", PREDICTION)
+    return renumber(values, "position", FOLDER_ORDER).select("folder", "position", PREDICTION)

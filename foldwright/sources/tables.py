@@ -1,11 +1,14 @@
 """Reading the input tables of jobs, as Parquet or CSV."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.functions.sql import quoted
-from foldwright.operators.ordering import Order, with_row_number
-from foldwright.operators.schema import TableSpec, require_columns
-from foldwright.runtime import materialize_counted, together
+from foldwright.operators.numbering import renumber
+from foldwright.operators.ordering import Order
+from foldwright.operators.schema import TableSpec, feature_roles, require_columns
+from foldwright.runtime import materialize
 from foldwright.sources import files
 from foldwright.sources.csv_files import read_csv
 
@@ -17,9 +20,11 @@ def holds_csv(spark: SparkSession, location: str, within: str = "") -> bool:
     return bool(files.find(spark, location, f"{within}/*.csv".lstrip("/")))
 
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet table, or CSV files with inferred types."""
-    return read_csv(spark, location) if holds_csv(spark, location) else spark.read.parquet(location)
+def read_table(spark: SparkSession, location: str, as_text: Collection[str] = ()) -> DataFrame:
+    """A Parquet table, or CSV files with inferred types for all but the ``as_text`` columns."""
+    if holds_csv(spark, location):
+        return read_csv(spark, location, dict.fromkeys(as_text, "string"))
+    return spark.read.parquet(location)
 
 
 def number_in_file_order(
@@ -33,12 +38,11 @@ def number_in_file_order(
         "_block": "_metadata.file_block_start",
         "_row": "monotonically_increasing_id()",
     }
-    placed, row_count = materialize_counted(
+    placed = materialize(
         scanned.selectExpr("*", *[f"{sql} AS {place}" for place, sql in places.items()])
     )
     order = Order(["_block", "_row"], groups=["_file"]) if per_file else Order(list(places))
-    numbered = with_row_number(placed, name, order, start=start, row_count=row_count)
-    return numbered.select(*map(quoted, [name, *scanned.columns]))
+    return renumber(placed, name, order, start=start).select(*map(quoted, [name, *scanned.columns]))
 
 
 def ensure_id(scanned: DataFrame, id_column: str = "id", start: int = 0) -> DataFrame:
@@ -52,10 +56,11 @@ def read_train_and_test(
     spark: SparkSession, train: str, test: str, spec: TableSpec
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with ids and without ignored columns. Train must have the target; test won't."""
-
-    def read(location: str) -> DataFrame:
-        return ensure_id(read_table(spark, location), spec.id_column).drop(*spec.ignore)
-
-    labelled, unlabelled = together(spark, lambda: read(train), lambda: read(test))
+    labelled = read_table(spark, train)
     require_columns(labelled, [spec.target], train)
-    return labelled, unlabelled.drop(spec.target)
+    # A column that is text in train stays text in test, even if all its values there are numbers.
+    unlabelled = read_table(spark, test, feature_roles(labelled).categorical).drop(spec.target)
+    return (
+        ensure_id(labelled, spec.id_column).drop(*spec.ignore),
+        ensure_id(unlabelled, spec.id_column).drop(*spec.ignore),
+    )

@@ -54,9 +54,12 @@ class BatchTable:
         batches: Collection[int] | None = None,
     ) -> DataFrame:
         """One table of all finished batches, or of those given, with each row's ``batch_no``."""
-        runs = self._runs("batch").items()
-        chosen = [path for number, path in runs if batches is None or number in batches]
-        return self._scan(chosen, name, schema or self.schema)
+        if batches is None:
+            runs = list(self._runs("batch").values())
+        else:
+            folders = map(self._batch_folder, batches)
+            runs = [run for folder in folders for run in finished_runs(self.spark, folder)[-1:]]
+        return self._scan(runs, name, schema or self.schema)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch. It can be read while the stream runs."""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from foldwright.functions.numeric import weighted_sum
 from foldwright.functions.sql import quoted
 from foldwright.operators import predictions
+from foldwright.operators.lookup import broadcast_if_small
 from foldwright.operators.metrics import pooled_errors, regression_errors
 from foldwright.operators.missing import drop_incomplete, missing_summary
 from foldwright.operators.predictions import PREDICTION
-from foldwright.runtime import materialize
 from foldwright.streaming.batch_table import BATCH, BatchTable, LiveTable
 from foldwright.streaming.runner import start_batches
 
@@ -37,8 +37,9 @@ def track_regression_errors(
         return known.groupBy("model").agg(*regression_errors(target, PREDICTION), latest)
 
     def add_batch(rows: DataFrame, number: int) -> None:
-        # Stored first, because a join that finds no truth would leave the state unread.
-        parts = errors_of(materialize(rows)).union(table.changes(batches=[number - 1]).drop(BATCH))
+        # Every batch stores the totals of all models, so the last one is all that has to be read.
+        totals = table.changes(batches=[number - 1]).drop(BATCH)
+        parts = errors_of(broadcast_if_small(rows)).union(totals)
         latest = F.max("last_written_at").alias("last_written_at")
         table.write_batch(parts.groupBy("model").agg(*pooled_errors(), latest), number)
 
@@ -56,21 +57,24 @@ def track_blend(
     interval: str | None = None,
 ) -> LiveTable:
     """Keep, per id, each model's mean over the folds so far and their blend as column ``name``."""
-    means = predictions.fold_means_side_by_side(stream, list(weights))
+    deliveries = F.expr("collect_set(struct(struct(model, fold) AS slot, _batch_time)) AS _seen")
+    means = predictions.fold_means_side_by_side(_with_batch_time(stream), list(weights), deliveries)
+    # An id for which a batch brings nothing but copies isn't written again.
+    earlier = "filter(_seen, seen -> seen._batch_time < array_max(_seen._batch_time))"
+    changed = means.where(f"size(array_distinct({earlier}.slot)) < prediction_count").drop("_seen")
     blend = weighted_sum(predictions.prediction_columns(len(weights)), list(weights.values()))
-    return _upsert(means.withColumn(name, blend), ["id"], output, interval)
+    return _upsert(changed.withColumn(name, blend), ["id"], output, interval)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In update mode, each key's row once: in the batch in which it first arrives.
 
     Unlike ``dropDuplicates`` on a stream, an aggregate merges copies before the shuffle, so a row
-    that is delivered very often doesn't flood one task. The time stamp is the same for a whole
-    batch, also when that batch is run again.
+    that is delivered very often doesn't flood one task.
     """
     values = [F.max(quoted(name)).alias(name) for name in stream.columns if name not in keys]
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
+        _with_batch_time(stream)
         .groupBy(*map(quoted, keys))
         .agg(*values, F.expr("min(_batch_time) = max(_batch_time) AS _is_first"))
         .where("_is_first")
@@ -78,6 +82,11 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add a time stamp that is the same for a whole batch, also when the batch is run again."""
+    return stream.withColumn("_batch_time", F.current_timestamp())
+
+
 def _upsert(result: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> LiveTable:
     table = BatchTable(result.sparkSession, f"{output}/table", result.schema, keys)
     return LiveTable(start_batches(result, table.write_batch, output, interval, "update"), table)

@@ -34,3 +34,10 @@ def test_a_large_table_gives_the_same_rows_with_hot_keys_spread(rows, table, con
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
     tasks = frame_of(joined.select("value", F.spark_partition_id().alias("task")))["task"]
     assert tasks.value_counts(normalize=True).max() < 0.25
+
+
+def test_a_few_rows_fetch_only_their_part_of_a_large_table(rows, table, configure):
+    configure(BROADCAST_BYTES.key, 1_000)
+    joined = Lookup.measure(table, ["key"]).attach(rows.where("id IN (5, 2500, 8000)"), ["id"])
+    assert "LeftSemi" in plan_of(joined)
+    assert rows_of(joined) == [(2500, 2500, None), (5, 5, -5), (None, 8000, None)]

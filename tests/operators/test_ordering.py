@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.operators.numbering import renumber
 from foldwright.operators.ordering import Order, with_row_number, with_total_before
 from foldwright.operators.sequences import Difference, Lag, RollingMean, with_sequence_features
 from foldwright.runtime import ROWS_PER_TASK, small_table
@@ -43,6 +44,16 @@ def test_row_numbers_and_running_totals_match_one_pass_in_order(readings, config
     assert (totals["before"] == running - totals["amount"]).all()
 
 
+@pytest.mark.parametrize("step, is_shuffled", [(1, False), (3, True)])
+def test_lines_are_renumbered_in_place_unless_they_have_gaps(spark, step, is_shuffled):
+    lines = spark.range(5_000).selectExpr(
+        "id", "id DIV 3000 AS folder", "least(id DIV 7, 500) AS file", f"id * {step} - 9 AS line"
+    )
+    numbered = renumber(lines, "n", Order(["file", "line"], ["folder"]), start=1)
+    assert all(row.n == row.id % 3000 + 1 for row in numbered.collect())
+    assert ("Window" in plan_of(numbered)) == is_shuffled
+
+
 @pytest.mark.parametrize("groups", [[], ["grp"]])
 @pytest.mark.parametrize("reach", [1, 6, 40])
 def test_sequence_features_match_one_pass_in_order(readings, groups, reach):

@@ -50,6 +50,13 @@ def test_encoding_and_scaling_can_be_switched_off(train):
     assert rows_of(recipe.fit(train).transform(train))[0] == (1, "missing", -1.0, 0, 20.0)
 
 
+def test_digits_are_scaled_with_their_filled_gaps_counted_and_ids_may_be_text(train):
+    keyed = train.withColumn("id", train.id.cast("string"))
+    digits = frame_of(Recipe(SPEC, scale="all").fit(keyed).transform(keyed), "id")["Name_0"]
+    plain = np.array([0, 1, 1, 0, 0])
+    assert digits.tolist() == pytest.approx((plain - plain.mean()) / plain.std())
+
+
 def test_missing_text_can_be_a_level_while_numbers_get_their_mean(train):
     recipe = Recipe(SPEC, text="keep", scale="none", missing_as_category=True)
     assert rows_of(recipe.fit(train).transform(train))[0] == (1, "missing", 2.0, 0.0, 20.0)

@@ -1,5 +1,6 @@
 from itertools import product
 
+import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
@@ -7,7 +8,7 @@ from foldwright.operators.schema import SchemaError, TableSpec
 from foldwright.runtime import small_table
 from foldwright.sources import csv_files, csv_lines, tables
 from foldwright.sources.prediction_files import load_prediction_files
-from tests.helpers import rows_of
+from tests.helpers import frame_of, rows_of, stored
 
 
 def write_files(root, files: dict[str, str]) -> str:
@@ -43,10 +44,25 @@ def test_foreign_files_get_their_types_from_all_values(spark, tmp_path):
     assert rows_of(table) == [(1, 2, "3", None), (3, None, 'a,"b', None), (None, 2.5, "4", None)]
 
 
-def test_a_declared_schema_picks_columns_by_name(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'note,y\n"two\nlines",7\n'})
-    table = csv_files.read_csv(spark, folder, StructType.fromDDL("y float"), multi_line=True)
-    assert rows_of(table) == [(7.0,)]
+def test_declared_types_win_and_fields_may_span_lines(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'note,y\n"two\nlines",007\n'})
+    table = csv_files.read_csv(spark, folder, {"y": "string"})
+    assert rows_of(table) == [("two\nlines", "007")]
+
+
+def test_listings_exported_by_another_program_keep_all_rows(spark, data_dir, tmp_path):
+    listings = stored(data_dir, "price_train")
+    listings.to_csv(tmp_path / "train.csv")
+    read = frame_of(tables.read_table(spark, f"{tmp_path}/train.csv"), "id")
+    expected = pd.read_csv(tmp_path / "train.csv", index_col="id")
+    pd.testing.assert_frame_equal(read.fillna(-1), expected.fillna(-1), check_dtype=False)
+
+
+def test_text_in_train_stays_text_in_test(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "id,code,y\n1,A7,0\n", "b.csv": "id,code\n2,007\n"})
+    places = f"{folder}/a.csv", f"{folder}/b.csv"
+    _, test = tables.read_train_and_test(spark, *places, TableSpec("y"))
+    assert rows_of(test) == [(2, "007")]
 
 
 def test_tables_without_ids_are_numbered_in_file_order(spark, tmp_path, configure):
