@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +21,7 @@ from foldwright import DEFAULT_SEED
 from foldwright.functions.sql import listed, quoted
 from foldwright.runtime import ROWS_PER_TASK
 
+MIN_SLICE_ROWS = 5_000
 MAX_SAMPLED_KEYS = 2_000_000
 SAMPLED_KEYS_PER_SLICE = 64
 # A slice is about this many times as long as the stretch that is copied into the next one.
@@ -149,12 +150,11 @@ def _split_keys(keys: DataFrame, rows: int, overlap: int) -> tuple[str, int]:
     With an overlap, each is preceded by the key that many places before it in the sample. Sampled
     keys are real rows, so at least ``overlap`` rows lie from that one up to the split.
     """
-    spark = keys.sparkSession
     stride = max(SAMPLED_KEYS_PER_SLICE, SLICE_TO_OVERLAP_RATIO * overlap)
     if rows <= stride:
         return "[]", 0
-    slices = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK.get(spark)))
-    share = min(1.0, min(slices * stride, MAX_SAMPLED_KEYS) / max(rows, 1))
+    slices = _slice_count(keys.sparkSession, rows)
+    share = min(1.0, min(slices * stride, MAX_SAMPLED_KEYS) / rows)
     spacing = f"greatest({stride // 2}, ceil(size(sampled) / {slices}))"
     is_split = f"i > 0 AND i % {spacing} = 0"
     starts_overlap = f"i > 0 AND (i + {overlap}) % {spacing} = 0 AND i + {overlap} < size(sampled)"
@@ -165,3 +165,9 @@ def _split_keys(keys: DataFrame, rows: int, overlap: int) -> tuple[str, int]:
         .select(F.to_json("splits", _EXACT_JSON), F.size("splits"))
         .first()
     )
+
+
+def _slice_count(spark: SparkSession, rows: int) -> int:
+    """A slice for every core that the rows can occupy, and more if slices would get too long."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_SLICE_ROWS)
+    return max(2, busy_cores, math.ceil(rows / ROWS_PER_TASK.get(spark)))

@@ -52,5 +52,5 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
     configure(BROADCAST_BYTES.key, 0)
     configure(ROWS_PER_KEY.key, 5)
-    configure(ROWS_PER_TASK.key, 400)
+    configure(ROWS_PER_TASK.key, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

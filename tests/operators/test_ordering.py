@@ -56,7 +56,8 @@ def test_lines_are_renumbered_in_place_unless_they_have_gaps(spark, step, is_shu
 
 @pytest.mark.parametrize("groups", [[], ["grp"]])
 @pytest.mark.parametrize("reach", [1, 6, 40])
-def test_sequence_features_match_one_pass_in_order(readings, groups, reach):
+def test_sequence_features_match_one_pass_in_order(readings, configure, groups, reach):
+    configure(ROWS_PER_TASK.key, 600)
     features = {
         "mean": RollingMean("x", reach + 1),
         "lag": Lag("x", reach),
@@ -81,7 +82,17 @@ def test_a_hot_group_is_spread_over_tasks_with_a_single_shuffle(readings, config
     assert tasks.value_counts().max() < 2_000
 
 
-def test_any_sortable_keys_give_the_order(spark):
+def test_a_recomputation_with_other_tasks_gives_the_same_rows(spark, readings, configure, tmp_path):
+    readings.write.option("parquet.block.size", 10_000).parquet(str(tmp_path / "rows"))
+    order = Order(["id"], ["grp"])
+    numbered = with_row_number(spark.read.parquet(str(tmp_path / "rows")), "n", order)
+    first = rows_of(numbered.select("id", "n"))
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    assert rows_of(numbered.select("id", "n")) == first
+
+
+def test_any_sortable_keys_give_the_order(spark, configure):
+    configure(ROWS_PER_TASK.key, 200)
     start = datetime(2024, 3, 1)
     rows = [(f"f{i // 300}", start + timedelta(microseconds=i), i) for i in range(1_500)]
     table = small_table(spark, rows[::-1], "`file.name` string, at timestamp_ntz, place bigint")
