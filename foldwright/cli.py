@@ -8,6 +8,8 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from foldwright.learning.boosting import BoostedTrees
+from foldwright.learning.learners import RandomForest
 from foldwright.learning.search import Budget
 from foldwright.learning.spaces import Choice, fixed
 from foldwright.learning.task import LOSSES, REGRESSION
@@ -129,6 +131,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _fixed_parameter(text: str) -> tuple[str, Choice]:
     name, value = text.split("=", 1)
+    known = sorted(BoostedTrees().params | RandomForest().params)
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(known)}")
     try:
         return name, fixed(json.loads(value))
     except json.JSONDecodeError:

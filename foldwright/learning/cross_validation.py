@@ -6,13 +6,13 @@ from itertools import product
 from statistics import fmean
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
 from foldwright.learning.dataset import LABEL, TrainingSet
 from foldwright.learning.learners import Learner
-from foldwright.learning.predictors import Predictor, predict_each, save_each
+from foldwright.learning.predictors import FoldMean, Predictor, predict_each
 from foldwright.learning.scoring import Metric
 from foldwright.learning.task import MULTICLASS, Task
 from foldwright.operators import splits as splitting
@@ -48,20 +48,11 @@ class FoldModels:
         cases = " ".join(f"WHEN {number} THEN {name}" for number, name in zip(self.numbers, names))
         return scored.withColumn(output, F.expr(f"CASE {FOLD} {cases} END")).drop(*names)
 
-    def predict_mean(self, rows: DataFrame, output: str) -> DataFrame:
-        """New rows with the mean prediction of all models, class by class if there are several."""
-        scored, names = predict_each(self.predictors, rows, "_fold")
-
-        def mean(element: str = "") -> str:
-            return f"({' + '.join(name + element for name in names)}) / {len(names)}"
-
-        by_class = ", ".join(mean(f"[{place}]") for place in range(len(self.task.classes)))
-        sql = f"array({by_class})" if self.task.objective == MULTICLASS else mean()
-        return scored.withColumn(output, F.expr(sql)).drop(*names)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the models as ``fold1``, ``fold2``, ...; ``Predictor.load`` reads each back."""
-        save_each(spark, self.predictors, f"{path}/fold")
+    @property
+    def mean(self) -> FoldMean:
+        """All the models as one predictor, to score new rows with or to save."""
+        has_lists = self.task.objective == MULTICLASS
+        return FoldMean(self.predictors, len(self.task.classes) if has_lists else None)
 
 
 @dataclass(frozen=True)

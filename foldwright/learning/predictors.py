@@ -164,11 +164,37 @@ class OneVersusRest(Predictor):
         return np.mean(shares, axis=0) if shares else super().importances()
 
     def _save_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
-        return {"members": save_each(spark, self.members, f"{path}/class")}
+        return {"members": _save_each(spark, self.members, f"{path}/class")}
 
     @classmethod
     def _load_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
-        return cls(load_each(spark, state["members"], f"{path}/class"))
+        return cls(_load_each(spark, state["members"], f"{path}/class"))
+
+
+@dataclass(frozen=True)
+class FoldMean(Predictor):
+    """The mean of the fold models' predictions; element by element if those are lists."""
+
+    members: Sequence[Predictor]
+    list_length: int | None = None
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        scored, names = predict_each(self.members, rows, "_fold")
+
+        def mean(element: str = "") -> str:
+            return f"({' + '.join(name + element for name in names)}) / {len(names)}"
+
+        elements = [mean(f"[{place}]") for place in range(self.list_length or 0)]
+        sql = f"array({', '.join(elements)})" if elements else mean()
+        return scored.withColumn(output, F.expr(sql)).drop(*names)
+
+    def _save_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        members = _save_each(spark, self.members, f"{path}/fold")
+        return {"members": members, "list_length": self.list_length}
+
+    @classmethod
+    def _load_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
+        return cls(_load_each(spark, state["members"], f"{path}/fold"), state["list_length"])
 
 
 @dataclass(frozen=True)
@@ -191,12 +217,12 @@ class Stack(Predictor):
         return predicted.drop(FEATURES).withColumnRenamed("_plain", FEATURES)
 
     def _save_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
-        parts = save_each(spark, [*self.bases, self.final], f"{path}/part")
+        parts = _save_each(spark, [*self.bases, self.final], f"{path}/part")
         return {"parts": parts, "passthrough": self.passthrough}
 
     @classmethod
     def _load_state(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
-        *bases, final = load_each(spark, state["parts"], f"{path}/part")
+        *bases, final = _load_each(spark, state["parts"], f"{path}/part")
         return cls(bases, final, state["passthrough"])
 
 
@@ -210,15 +236,15 @@ def predict_each(
     return rows, names
 
 
-def save_each(spark: SparkSession, predictors: Sequence[Predictor], prefix: str) -> int:
+def _save_each(spark: SparkSession, predictors: Sequence[Predictor], prefix: str) -> int:
     """Save the predictors as ``<prefix>1``, ``<prefix>2``, ... and return their number."""
     numbers = range(1, len(predictors) + 1)
     concurrently(spark, lambda n: predictors[n - 1].save(spark, f"{prefix}{n}"), numbers)
     return len(predictors)
 
 
-def load_each(spark: SparkSession, count: int, prefix: str) -> list[Predictor]:
-    """The reverse of ``save_each``."""
+def _load_each(spark: SparkSession, count: int, prefix: str) -> list[Predictor]:
+    """The reverse of ``_save_each``."""
     return concurrently(spark, lambda n: Predictor.load(spark, f"{prefix}{n}"), range(1, count + 1))
 
 

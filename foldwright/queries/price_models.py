@@ -10,7 +10,7 @@ from foldwright.learning.dataset import TrainingSet
 from foldwright.learning.families import SAMPLED_REGRESSOR
 from foldwright.learning.predictors import top_features
 from foldwright.learning.scoring import RMSE
-from foldwright.learning.search import Budget, Study, search
+from foldwright.learning.search import Budget, Study, Trial, search
 from foldwright.learning.spaces import fixed
 from foldwright.learning.task import MULTICLASS, REGRESSION, Task
 from foldwright.learning.trained_model import TrainedModel
@@ -40,13 +40,13 @@ def price_oof_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     preprocessor, data = _training_set(spark, data_dir)
     models = CrossValidation.folds(data).fit(small_models.BOOSTED_TREES)
+    model = TrainedModel(preprocessor, models.mean, data.task)
     run = Run.start(spark, scratch_folder(spark, "out_of_fold"))
     held_out = models.predict_held_out(data.rows, PREDICTION)
-    stored, *_ = together(
+    stored, _ = together(
         spark,
         lambda: run.write("predictions", held_out.select("id", "price", FOLD, PREDICTION)),
-        lambda: models.save(spark, run.location("models")),
-        lambda: preprocessor.save(spark, run.location("preprocessor")),
+        lambda: model.save(spark, run.location("model")),
     )
     found = dict(RMSE.table(stored, data.task, "price", PREDICTION, [FOLD]).collect())
     scores = [found.get(number) for number in models.numbers]
@@ -90,10 +90,11 @@ def price_early_stopping(spark: SparkSession, data_dir: str, round_limit: int =
 def price_parameter_search(spark: SparkSession, data_dir: str, trials: int = 4) -> DataFrame:
     """Every trial of a search for boosting parameters by three-fold error."""
     budget = Budget(trials, ranges={"trees": fixed(3), "patience": fixed(None)})
-    return _trial_table(spark, _search(spark, data_dir, budget, prune=False)).drop("status")
+    study = _search(spark, data_dir, budget, prune=False)
+    return _trial_table(spark, study).drop("status", "ended_after_seconds")
 
 
-def time_limited_search(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
+def time_limited_search(spark: SparkSession, data_dir: str, seconds: float = 8) -> DataFrame:
     """The trials of a search against the clock that gives up weak trials after one fold."""
     budget = Budget(seconds=seconds, ranges=small_models.JOB_BUDGET.ranges)
     return _trial_table(spark, _search(spark, data_dir, budget, prune=True))
@@ -139,10 +140,14 @@ def _search(spark: SparkSession, data_dir: str, budget: Budget, prune: bool) ->
 
 
 def _trial_table(spark: SparkSession, study: Study) -> DataFrame:
-    rows = [
-        (t.number, *map(t.params.get, _SEARCHED), t.status, t.scores, t.mean, t is study.best)
-        for t in study.trials
-    ]
+    def row(trial: Trial) -> tuple:
+        outcome = trial.status, trial.ended_after, trial.scores, trial.mean, trial is study.best
+        return trial.number, *map(trial.params.get, _SEARCHED), *outcome
+
     params = ", ".join(f"{name} {data_type}" for name, data_type in _SEARCHED.items())
-    outcome = "status string, fold_rmse array<double>, mean_rmse double, is_best boolean"
-    return small_table(spark, rows, f"trial int, {params}, {outcome}")
+    return small_table(
+        spark,
+        map(row, study.trials),
+        f"trial int, {params}, status string, ended_after_seconds double,"
+        " fold_rmse array<double>, mean_rmse double, is_best boolean",
+    )

@@ -22,7 +22,7 @@ def predict_by_folds(
     data = TrainingSet.prepare(train, preprocessor, task)
     models = CrossValidation.folds(data).fit(learner)
     held_out = models.predict_held_out(data.rows, PREDICTION)
-    averaged = models.predict_mean(feature_vectors(preprocessor, test), PREDICTION)
+    averaged = models.mean.predict(feature_vectors(preprocessor, test), PREDICTION)
     return as_datasets(held_out.select("id", FOLD, PREDICTION), averaged.select("id", PREDICTION))
 
 

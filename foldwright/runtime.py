@@ -87,7 +87,10 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS.get(spark)) as pool:
         # Each call is wrapped anew so that no two threads share one set of job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -19,7 +19,6 @@ from foldwright.operators.lookup import Lookup
 from foldwright.operators.ordering import Order
 from foldwright.operators.schema import union_tagged
 from foldwright.operators.sequences import SequenceFeature, with_sequence_features
-from foldwright.runtime import materialize_counted
 from foldwright.streaming.batch_table import BATCH, ROWS, BatchTable, LiveTable
 from foldwright.streaming.runner import start_batches
 
@@ -75,10 +74,10 @@ class SequenceUpdater:
             return
         run = self.table.start_batch(number)
         spans = run.write(_SPANS, self._spans_of(batch))
-        neighbours = self._stored_neighbours(spans).select(*map(quoted, batch.columns))
-        rows, row_count = materialize_counted(
-            union_tagged({True: batch, False: neighbours}, _IS_NEW)
-        )
+        neighbours, neighbour_count = self._stored_neighbours(spans)
+        old = neighbours.select(*map(quoted, batch.columns))
+        rows = union_tagged({True: batch, False: old}, _IS_NEW)
+        row_count = neighbour_count + spans.selectExpr("coalesce(sum(row_count), 0)").first()[0]
         features = {**self.features, "_changed": _NewRowInReach(self.lookback)}
         order = Order([self.id_column], groups=[self.sequence])
         featured = with_sequence_features(rows, features, order, row_count=row_count)
@@ -93,13 +92,14 @@ class SequenceUpdater:
         measures = (f"min({key}) AS first_id", f"max({key}) AS last_id", "count(*) AS row_count")
         return self._with_sequence(batch).groupBy(_SEQUENCE).agg(*map(F.expr, measures))
 
-    def _stored_neighbours(self, spans: DataFrame) -> DataFrame:
-        """Stored rows that include all within the spans and ``lookback`` more on either side."""
+    def _stored_neighbours(self, spans: DataFrame) -> tuple[DataFrame, int]:
+        """Stored rows that reach ``lookback`` beyond both ends of the spans, and how many."""
         needed = Lookup.measure(self._needed_spans(spans), [_SEQUENCE, BATCH])
-        batches = {number for (number,) in needed.table.select(BATCH).distinct().collect()}
+        batches = dict(needed.table.groupBy(BATCH).sum("_span_rows").collect())
         schema = StructType([*self.table.schema, StructField(_IS_NEW, BooleanType())])
         arrived = self.table.changes(schema=schema, batches=batches).where(_IS_NEW)
-        return needed.attach(self._with_sequence(arrived), [self.id_column], how="inner")
+        rows = needed.attach(self._with_sequence(arrived), [self.id_column], how="inner")
+        return rows, sum(batches.values())
 
     def _needed_spans(self, spans: DataFrame) -> DataFrame:
         """The stored spans that overlap a new one or may hold its nearest rows on either side.
@@ -118,5 +118,5 @@ class SequenceUpdater:
             )
             .selectExpr("*", f"row_number() OVER ({side} ORDER BY near) rank", f"{enough_by} reach")
             .where(f"side IS NULL OR rank <= {self.lookback} AND near <= coalesce(reach, near)")
-            .select(_SEQUENCE, BATCH)
+            .selectExpr(_SEQUENCE, BATCH, "row_count AS _span_rows")
         )

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from foldwright.runtime import BROADCAST_BYTES, ROWS_PER_KEY, ROWS_PER_TASK
 from foldwright.session import build_session
+from tests.awkward_tables import awkward_rows
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs; these settings trim the fixed cost of each.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("tests", "local[*]", settings)
@@ -30,6 +38,11 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change settings of the session for one test."""

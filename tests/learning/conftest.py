@@ -2,11 +2,7 @@
 
 import pytest
 
-from foldwright.learning.dataset import FeatureLayout, TrainingSet
-from foldwright.learning.task import describe_target
-from foldwright.operators.schema import TableSpec
-
-LAYOUT = FeatureLayout(["x", "noise", "constant"])
+from tests.learning.helpers import training_set
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +21,6 @@ def examples(spark):
     )
 
 
-def training_set(examples, target: str) -> TrainingSet:
-    task, _ = describe_target(examples, target)
-    return TrainingSet.build(examples, TableSpec(target), LAYOUT, task, keep=[target])
-
-
 @pytest.fixture(scope="session")
 def amounts(examples):
     return training_set(examples, "amount")

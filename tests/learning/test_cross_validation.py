@@ -53,7 +53,13 @@ def test_no_row_is_predicted_by_a_model_that_saw_it(amounts, folds):
         assert own["p"].to_numpy() == pytest.approx(means[-1])
     assert folds.score_each([models], RMSE) == [pytest.approx(errors)]
     assert folds.score_each([models], MSE) == [pytest.approx([error**2 for error in errors])]
-    assert models.predict_mean(amounts.rows, "p").first()["p"] == pytest.approx(sum(means) / 3)
+    assert models.mean.predict(amounts.rows, "p").first()["p"] == pytest.approx(sum(means) / 3)
+
+
+def test_fold_models_are_saved_and_loaded_as_their_mean(spark, folds, tmp_path):
+    mean = folds.fit(MeanLabel()).mean
+    mean.save(spark, str(tmp_path))
+    assert Predictor.load(spark, str(tmp_path)) == mean
 
 
 @pytest.mark.training

@@ -9,7 +9,7 @@ from foldwright.learning.learners import Logistic, NeuralNetwork, RandomForest,
 from foldwright.learning.predictors import Constant, Predictor, top_features
 from foldwright.learning.task import BINARY, REGRESSION, Task, declared_task
 from tests.helpers import frame_of, rmse, rows_of
-from tests.learning.conftest import training_set
+from tests.learning.helpers import training_set
 
 TREES = BoostedTrees(trees=3, max_depth=2, learning_rate=0.3)
 FOREST = RandomForest(trees=5, max_depth=3, split_features="all")
@@ -90,6 +90,14 @@ def test_models_do_not_depend_on_how_the_rows_are_stored(examples, amounts):
     assert first == second
 
 
+@pytest.mark.training
+@pytest.mark.parametrize("learner", [TREES, FOREST])
+def test_deep_trees_keep_to_their_number_of_leaves(amounts, learner):
+    deep = learner.with_params(trees=1, max_depth=30, min_leaf_rows=1, max_leaves=6)
+    (tree,) = deep.fit(amounts).model.trees
+    assert 2 < (tree.numNodes + 1) / 2 <= 6
+
+
 def test_one_class_or_no_rows_give_a_constant(amounts, flags, grades):
     assert Logistic().fit(flags.where(F.col("flag") == "no")) == Constant(0.0)
     assert TREES.fit(flags.where(F.col("flag") == "yes")) == Constant(1.0)

@@ -6,15 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwright.learning.search import Budget
-from foldwright.learning.spaces import fixed
-from foldwright.operators.schema import TableSpec
-
-SPEC = TableSpec("Price", id_column="Key", ignore=("Tier",))
-ONE_SMALL_TRIAL = Budget(
-    trials=1, ranges={"trees": fixed(2), "max_depth": fixed(2), "max_leaves": fixed(100)}
-)
-
 
 def bags(first_key: int, count: int) -> pd.DataFrame:
     draw = np.random.default_rng(first_key)
@@ -37,6 +28,8 @@ def shop(tmp_path_factory) -> SimpleNamespace:
     older = bags(900, 150).assign(Price=lambda rows: rows["Price"].mask(rows.index < 10))
     tables = {
         "train": bags(1, 300),
+        # Enough rows for three classes even if a search asks for a hundred in every leaf.
+        "long_train": bags(2_001, 3_000),
         "test": bags(501, 40),
         "older": older.drop(columns="Key"),
         "unpriced": older.drop(columns="Price"),

@@ -15,7 +15,7 @@ from foldwright.plans.single_model import train_single_model
 from foldwright.plans.train_blend import PREDICTIONS, train_and_blend
 from foldwright.sources.runs import Run
 from tests.helpers import submitted
-from tests.plans.conftest import ONE_SMALL_TRIAL, SPEC
+from tests.plans.settings import ONE_SMALL_TRIAL, SPEC
 
 
 def run_command(capsys, *arguments: object) -> dict:
@@ -52,6 +52,8 @@ def test_budget_and_hook_come_from_the_command_line():
     assert parsed["budget"] == Budget(3, ranges={"trees": fixed(5), "patience": fixed(None)})
     assert parsed["hook"] is hooks.split_name
     assert "budget" not in cli.parse(places.split())[1]
+    with pytest.raises(SystemExit):
+        cli.parse(f"{places} --trials 3 --fix tress=5".split())
 
 
 @pytest.mark.training

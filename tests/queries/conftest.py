@@ -1,27 +1,8 @@
-"""Folders of small tables that the tests build themselves."""
+"""Further folders of tables to run the queries on."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
-
-from foldwright.queries.catalog import SCHEMAS, location
-from foldwright.runtime import small_table
-from tests.queries.awkward_tables import awkward_rows
-
 
-def write_tables(spark: SparkSession, folder: Path, rows: dict[str, list[tuple]]) -> str:
-    """Write every table of the catalog; those without given rows are empty."""
-    for name, schema in SCHEMAS.items():
-        table = small_table(spark, rows.get(name, []), schema).toArrow()
-        pq.write_table(table, location(str(folder), name))
-    return str(folder)
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_rows())
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from foldwright.queries import jobs, price_models, rain_models, weather
-from tests.helpers import best_rmse_on_grid, frame_of, pairwise_auc, rmse, stored
+from tests.awkward_tables import awkward_rows
+from tests.helpers import best_rmse_on_grid, frame_of, pairwise_auc, rmse, stored, write_tables
 
 pytestmark = pytest.mark.training
 
@@ -71,6 +72,26 @@ def test_out_of_fold_prices(spark, data_dir, listings):
     np.testing.assert_allclose(result["mean_rmse"], np.mean(list(errors.values())))
 
 
+def test_a_price_has_no_say_in_its_own_prediction(spark, awkward_dir, tmp_path):
+    (key, *features, _, grade), *others = awkward_rows()["price_train"]
+    overpriced = (key, *features, 1e6, grade)
+    changed = write_tables(spark, tmp_path, {"price_train": [overpriced, *others]})
+    before, after = (
+        frame_of(price_models.price_oof_regression(spark, folder), "id")
+        for folder in (awkward_dir, changed)
+    )
+    moved = before["prediction"] != after["prediction"]
+    assert moved.any()
+    assert not moved[before["fold"] == before["fold"][key]].any()
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+@pytest.mark.parametrize("query", [jobs.price_train_eval_job, jobs.rain_binary_classifier_job])
+def test_jobs_answer_even_with_next_to_nothing_to_learn_from(spark, tmp_path, query, rows):
+    tables = {name: table[:rows] for name, table in awkward_rows().items()}
+    assert query(spark, write_tables(spark, tmp_path, tables)).count() == 2 * rows
+
+
 def test_categories_as_such(train_and_test, listings):
     train, _ = train_and_test(price_models.price_native_category_regression, "price")
     assert_good_prices(listings, train.query("split == 'val'")["prediction"])

@@ -23,8 +23,8 @@ from foldwright.streaming import monitors, scoring
 from foldwright.streaming.batch_table import BatchTable, LiveTable
 from foldwright.streaming.runner import read_stream
 from foldwright.streaming.sequences import track_sequence_features
+from tests.awkward_tables import awkward_rows
 from tests.helpers import assert_same_rows, rows_of
-from tests.queries.awkward_tables import awkward_rows
 
 ROWS = awkward_rows()
 READING = "id bigint, station string, x double"
