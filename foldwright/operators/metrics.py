@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import log_loss, most_probable, threshold_label
-from foldwright.functions.sql import listed, named, quoted
+from foldwright.functions.sql import double, listed, named, quoted
 from foldwright.operators.ordering import Order, with_total_before
 from foldwright.runtime import materialize_counted
 
+_CLASS_MEASURES = ("class_precision", "class_recall", "f1")
+
 
 def regression_errors(truth: str, prediction: str) -> list[Column]:
     """The aggregates ``row_count``, ``mse``, ``rmse``, ``mae`` and ``mean_prediction``."""
@@ -143,43 +145,21 @@ def class_report(
     The entries are 'accuracy' (given as ``f1``), 'macro avg' and 'weighted avg'. Any 0/0 is 0.
     """
 
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
-
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
-
-    measures = {
-        "class_precision": ratio("hits", "guesses"),
-        "class_recall": ratio("hits", "support"),
-        "f1": ratio("2 * hits", "guesses + support"),
-    }
-    names = F.posexplode(F.lit([str(name) for name in classes])).alias("place", "entry")
-    per_class = (
-        _class_places(df, truth, predicted, classes, by)
-        .select("*", names)
-        .groupBy(*map(quoted, by), "entry")
-        .agg(
-            F.expr(f"{rows_where('actual = place')} AS support"),
-            F.expr(f"{rows_where('predicted = place')} AS guesses"),
-            F.expr(f"{rows_where('actual = place AND predicted = place')} AS hits"),
-        )
-        .selectExpr("*", *[f"{sql} AS {name}" for name, sql in measures.items()])
-    )
-    summaries = {
-        "accuracy": ["NULL", "NULL", ratio("sum(hits)", "sum(support)")],
-        "macro avg": [f"avg({name})" for name in measures],
-        "weighted avg": [ratio(f"sum({name} * support)", "sum(support)") for name in measures],
-    }
-    entry_type = f"STRUCT<entry STRING, {' DOUBLE, '.join(measures)} DOUBLE, support BIGINT>"
-    summary_rows = ", ".join(
-        f"CAST(struct('{entry}', {', '.join(values)}, sum(support)) AS {entry_type})"
-        for entry, values in summaries.items()
-    )
-    class_rows = f"collect_list(struct(entry, {', '.join(measures)}, support))"
+    def summary(entry: str, values: Sequence[str]) -> str:
+        measures = ", ".join(f"{sql} AS {name}" for sql, name in zip(values, _CLASS_MEASURES))
+        return f"struct('{entry}' AS entry, {measures}, sum(support) AS support)"
+
+    weighted = [_ratio(f"sum({name} * support)", "sum(support)") for name in _CLASS_MEASURES]
+    summaries = [
+        summary("accuracy", [double(None), double(None), _ratio("sum(hits)", "sum(support)")]),
+        summary("macro avg", [f"avg({name})" for name in _CLASS_MEASURES]),
+        summary("weighted avg", weighted),
+    ]
+    class_rows = f"sort_array(collect_list(struct(entry, {listed(_CLASS_MEASURES)}, support)))"
     return (
-        per_class.groupBy(*map(quoted, by))
-        .agg(F.expr(f"concat(sort_array({class_rows}), array({summary_rows})) AS entries"))
+        _measures_per_class(_class_places(df, truth, predicted, classes, by), classes, by)
+        .groupBy(*map(quoted, by))
+        .agg(F.expr(f"concat({class_rows}, array({', '.join(summaries)})) AS entries"))
         .selectExpr(*map(quoted, by), "inline(entries)")
     )
 
@@ -226,3 +206,31 @@ def _class_places(
         for name, column in (("actual", truth), ("predicted", predicted))
     ]
     return df.groupBy(*map(quoted, by), *places).count()
+
+
+def _measures_per_class(cells: DataFrame, classes: Sequence[Any], by: Sequence[str]) -> DataFrame:
+    """From the result of ``_class_places``, one ``entry`` per class with its counts and ratios."""
+
+    def rows_where(condition: str, name: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
+
+    entries = F.posexplode(F.lit([str(name) for name in classes])).alias("place", "entry")
+    return (
+        cells.select("*", entries)
+        .groupBy(*map(quoted, by), "entry")
+        .agg(
+            rows_where("actual = place", "support"),
+            rows_where("predicted = place", "guesses"),
+            rows_where("actual = place AND predicted = place", "hits"),
+        )
+        .selectExpr(
+            "*",
+            f"{_ratio('hits', 'guesses')} AS class_precision",
+            f"{_ratio('hits', 'support')} AS class_recall",
+            f"{_ratio('2 * hits', 'guesses + support')} AS f1",
+        )
+    )
+
+
+def _ratio(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0D)"

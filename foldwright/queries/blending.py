@@ -10,7 +10,7 @@ from foldwright.operators.missing import drop_incomplete
 from foldwright.operators.predictions import PREDICTION, PROBABILITIES
 from foldwright.operators.schema import union_tagged
 from foldwright.queries.catalog import GRADES, PRICE_MODEL_WEIGHTS, PRICE_MODELS, table
-from foldwright.runtime import scratch_folder, small_table
+from foldwright.runtime import materialize, scratch_folder, small_table
 from foldwright.sources import submissions
 from foldwright.sources.prediction_store import KIND, OUT_OF_FOLD, TEST, PredictionStore
 from foldwright.sources.submissions import SUBMISSIONS, SubmissionFolder
@@ -89,9 +89,9 @@ def write_numbered_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     fold_predictions = table(spark, data_dir, "price_fold_preds")
     means = predictions.fold_means_side_by_side(fold_predictions, PRICE_MODELS)
     listings = table(spark, data_dir, "price_test").join(means, "id", "left")
-    folder = SubmissionFolder(spark, scratch_folder(spark, "submissions"))
-    submission = folder.write(listings.select("id", _standard_blend().alias("price")), number)
-    return submission.rows.withColumn("file_name", F.lit(SUBMISSIONS.file_name(number)))
+    prices = materialize(listings.select("id", _standard_blend().alias("price")))
+    SubmissionFolder(spark, scratch_folder(spark, "submissions")).write(prices, number)
+    return prices.withColumn("file_name", F.lit(SUBMISSIONS.file_name(number)))
 
 
 def delivered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from foldwright.queries.catalog import (
     location,
 )
 from foldwright.queries.preparation import save_listing_preprocessor
-from foldwright.queries.small_models import JOB_BUDGET, LOGISTIC, NETWORK
+from foldwright.queries.small_models import JOB_BUDGET, LOGISTIC, NETWORK, STACK_BUDGET
 from foldwright.runtime import scratch_folder
 from foldwright.sources.prediction_store import PredictionStore
 from foldwright.sources.runs import Run
@@ -143,7 +143,7 @@ def rain_stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, output = _places(spark, data_dir, "weather")
     second = location(data_dir, "csv_lines"), RAIN_SOURCE_FOLDER
     run = rain_stacking.stack_rain_models(
-        spark, train, test, *second, output, budget=JOB_BUDGET, network=NETWORK, logistic=LOGISTIC
+        spark, train, test, *second, output, budget=STACK_BUDGET, network=NETWORK, logistic=LOGISTIC
     )
     return run.read(rain_stacking.PREDICTIONS).selectExpr(
         "*",

@@ -24,3 +24,5 @@ JOB_BUDGET = Budget(
         "learning_rate": LogUniform(0.25, 0.5),
     },
 )
+# The stack takes some fifty fits, so its tree models are smaller still.
+STACK_BUDGET = Budget(2, ranges={**JOB_BUDGET.ranges, "trees": fixed(3)})
