@@ -21,7 +21,7 @@ from foldwright.runtime import small_table
 from foldwright.sources.runs import Run
 from foldwright.streaming import monitors, scoring
 from foldwright.streaming.batch_table import BatchTable, LiveTable
-from foldwright.streaming.runner import read_stream
+from foldwright.streaming.runner import STATE_SETTINGS, read_stream
 from foldwright.streaming.sequences import track_sequence_features
 from tests.awkward_tables import awkward_rows
 from tests.helpers import assert_same_rows, rows_of
@@ -73,6 +73,22 @@ def test_missing_values(spark, tmp_path):
     feed.check(ROWS["weather_test"], missing_summary)
 
 
+def test_a_running_stream_can_be_read_between_batches_of_limited_size(spark, tmp_path):
+    inbox = str(tmp_path / "in box")
+    spark.range(0, 6, 1, 3).write.parquet(inbox)
+    stream = read_stream(spark, inbox, "id bigint", max_batch_bytes=1)
+    live = monitors.track_missing_values(stream, str(tmp_path / "out"), "1 second")
+    try:
+        for expected_rows in (6, 7):
+            live.query.processAllAvailable()
+            assert rows_of(live.table.read()) == [("id", expected_rows, 0, 0.0)]
+            spark.range(0, 1, 1, 1).write.mode("append").parquet(inbox)
+    finally:
+        live.query.stop()
+    assert rows_of(live.table.changes(batches=[0, 1]).select("row_count")) == [(2,), (4,)]
+    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+
+
 def test_regression_errors_count_late_copies_once(spark, tmp_path):
     prices = table(spark, "price_train")
 
