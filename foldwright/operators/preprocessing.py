@@ -29,10 +29,12 @@ class Preprocessor(Model):
     """A fitted ``Recipe``. No row affects another, and the training data isn't needed again.
 
     ``inputs`` are the feature columns it reads, as named after cleaning and after the hook.
+    ``raw_text`` are the columns that were text in the raw table, and must be read as text again.
     """
 
     spec: TableSpec
     inputs: Sequence[str]
+    raw_text: Sequence[str]
     steps: Sequence[FittedStep]
     hook: FeatureHook | None = None
 
@@ -67,6 +69,7 @@ class Preprocessor(Model):
         contents = {
             "spec": asdict(self.spec),
             "inputs": list(self.inputs),
+            "raw_text": list(self.raw_text),
             "steps": names,
             "has_hook": self.hook is not None,
         }
@@ -81,7 +84,8 @@ class Preprocessor(Model):
             _STEP_TYPES[name.partition("-")[2]].load(spark, f"{path}/{name}")
             for name in saved["steps"]
         ]
-        return cls(TableSpec.from_json(saved["spec"]), saved["inputs"], steps, hook)
+        spec = TableSpec.from_json(saved["spec"])
+        return cls(spec, saved["inputs"], saved["raw_text"], steps, hook)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = _feature_table(dataset, self.spec, self.hook)
@@ -125,7 +129,8 @@ class Recipe(Estimator):
             lambda: self._fit_text(df, roles.categorical) if roles.categorical else [],
         )
         inputs = [name for name in df.columns if name in roles.numeric + roles.categorical]
-        return Preprocessor(self.spec, inputs, [*number_steps, *text_steps], self.hook)
+        raw_text = feature_roles(dataset).categorical
+        return Preprocessor(self.spec, inputs, raw_text, [*number_steps, *text_steps], self.hook)
 
     def _fit_numbers(self, df: DataFrame, columns: tuple[str, ...]) -> list[FittedStep]:
         if self.placeholder:
