@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -37,6 +38,20 @@ ROWS_PER_KEY = Setting("spark.foldwright.rowsPerKey", 250_000)
 CONCURRENT_JOBS = Setting("spark.foldwright.concurrentJobs", 10)
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a ``with`` block."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

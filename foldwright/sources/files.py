@@ -27,7 +27,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, with the scheme of its file system."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toUri().toString()
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a value as a new JSON file."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
     """Write a new file that appears under its name only once it is complete."""
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
@@ -35,7 +46,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     draft = target.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(contents)
     finally:
         stream.close()
     if not file_system.rename(draft, target):
