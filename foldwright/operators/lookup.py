@@ -23,7 +23,7 @@ MAX_HOT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, and its measured size."""
+    """A table with few rows per key, and its measured size."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -35,6 +35,11 @@ class Lookup:
         stored, size_bytes = _materialize_sized(table)
         return cls(stored, keys, size_bytes)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES.get(self.table.sparkSession)
+
     def attach(
         self,
         rows: DataFrame,
@@ -49,7 +54,7 @@ class Lookup:
         offer a cheaper way to the key columns of ``rows``, for finding those keys.
         """
         keys, spark = list(self.keys), rows.sparkSession
-        if self.size_bytes <= BROADCAST_BYTES.get(spark):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
 
         key_hash = f"xxhash64({listed(keys)}) AS _key_hash"
