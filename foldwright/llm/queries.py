@@ -1,23 +1,116 @@
-"""Each operator applied, with its usual settings, to a whole table of a folder of corpus tables."""
+"""Each operator applied, with its usual settings, to a whole table of a folder of corpus tables.
+
+    documents   doc_id, text, lang, source
+    labels      doc_id, quality (0 or 1), for some of the documents
+    benchmark   item_id, text
+    pages       page_id, url, html
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwright.llm import mixing
+from foldwright.llm.decontamination import find_contamination
+from foldwright.llm.html_text import extract_text
+from foldwright.llm.language_id import LanguageIdentifier
+from foldwright.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from foldwright.llm.licenses import scan_licenses
 from foldwright.llm.near_duplicates import duplicate_clusters
+from foldwright.llm.quality_classifier import NeighbourClassifier
+from foldwright.llm.quality_rules import MINIMAL, STANDARD, Ledger
 from foldwright.llm.repeated_spans import remove_repeated_spans
 from foldwright.llm.token_store import TokenStore
 from foldwright.llm.tokenizing import Vocabulary
 from foldwright.queries.catalog import location
 from foldwright.runtime import scratch_folder
 
+# The quarter of the documents that no model learns from. A row without an id isn't among them.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
+MIN_QUALITY = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """Read one of the tables."""
     return spark.read.parquet(location(data_dir, name))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the laid-out visible text of every page."""
+    return extract_text(table(spark, data_dir, "pages"), keep=["page_id", "url"])
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and failed rules, and the minimal and standard policies' verdicts."""
+    ledger = _ledger(spark, data_dir)
+    return ledger.verdicts(STANDARD).selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        f"(failures & {ledger.mask(MINIMAL.hard)}) != 0 AS base_failed",
+        "kept",
+        "failures",
+        "policy",
+    )
+
+
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents fail each rule, and how many the standard policy loses to it alone."""
+    return _ledger(spark, data_dir).ablations(STANDARD)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document overlaps the benchmark, with how many items, and by how many words."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(overlaps) > 0 AS contaminated",
+        "size(array_distinct(overlaps.item_id)) AS n_items",
+        "coalesce(array_max(overlaps.equal_words), 0) AS longest_overlap",
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot of every piece of every document in a mixture that damps the large sources."""
+    return mixing.schedule(table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a common license family, and all licenses that it matches."""
+    families = ", ".join(str(TEMPLATES.index(name)) for name in FAMILY_NAMES)
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')"
+    return (
+        scan_licenses(table(spark, data_dir, "documents"))
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            f"filter(matches, m -> m.template IN ({families})) AS named",
+            f"filter(matches, m -> m.template IN ({families}) OR m.best) AS reported",
+        )
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "CAST(size(named) AS BIGINT) AS n_base",
+            "CAST(array_min(named.start) AS BIGINT) AS first_word",
+            "CAST(array_max(named.start) AS BIGINT) AS last_word",
+            f"{labels.format('named')} AS base_labels",
+            f"{labels.format('reported')} AS labels",
+            "coalesce(array_max(reported.similarity), 0) AS score",
+        )
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its labelled neighbours, and whether that suffices."""
+    scores = fit_quality_classifier(spark, data_dir).score(table(spark, data_dir, "documents"))
+    return scores.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {MIN_QUALITY}D) AS predicted"
+    )
+
+
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one that stays."""
     return duplicate_clusters(table(spark, data_dir, "documents"))
@@ -28,6 +121,15 @@ def stored_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_list_tokens(table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closest language, how sure that is, and whether it should be rejected."""
+    docs = table(spark, data_dir, "documents")
+    identifier = LanguageIdentifier.fit(docs.where(f"NOT ({HELD_OUT})"))
+    return identifier.identify(docs).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "closest AS lang_pred", "score", "bits", "rejected"
+    )
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     return remove_repeated_spans(table(spark, data_dir, "documents")).selectExpr(
@@ -39,6 +141,12 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_quality_classifier(spark: SparkSession, data_dir: str) -> NeighbourClassifier:
+    """A classifier from the labelled documents that aren't held out."""
+    labels = table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return NeighbourClassifier.fit(table(spark, data_dir, "documents"), labels)
+
+
 def write_and_list_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Write a token store, by default in the shared folder, and list its decoded documents."""
     spark = docs.sparkSession
@@ -46,3 +154,7 @@ def write_and_list_tokens(docs: DataFrame, path: str | None = None) -> DataFrame
     TokenStore.write(docs, path, Vocabulary.from_file(TOKENIZER_FILE, END_ID))
     decoded = TokenStore.open(spark, path).read()
     return decoded.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    return Ledger.record(table(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))

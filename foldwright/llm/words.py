@@ -33,9 +33,10 @@ class Pieces:
     @classmethod
     def _without_blanks(cls, lists: pa.ListArray) -> Self:
         encoded = lists.flatten().dictionary_encode()
-        codes, distinct = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-        kept = (pc.binary_length(pc.ascii_trim_whitespace(distinct)).to_numpy() > 0)[codes]
-        return cls(codes[kept], list_sums(kept, lists.offsets.to_numpy()), distinct)
+        filled = pc.binary_length(pc.ascii_trim_whitespace(encoded.dictionary)).to_numpy() > 0
+        codes = np.where(filled, np.cumsum(filled) - 1, -1).take(encoded.indices.to_numpy())
+        counts = list_sums(codes >= 0, lists.offsets.to_numpy())
+        return cls(codes[codes >= 0], counts, encoded.dictionary.filter(filled))
 
     @cached_property
     def offsets(self) -> np.ndarray:
