@@ -5,11 +5,13 @@ JVM per column, where the Column API needs one per arithmetic sign.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_CASE_BRANCHES = 16
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -36,3 +38,22 @@ def double(value: float | None) -> str:
 def present_double(name: str) -> str:
     """A numeric column as a double, with NaN turned into null."""
     return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+
+
+def value_by_key(key: str, values: Mapping[int, int]) -> str:
+    """The 64-bit value of a hashed key that is among ``values``, in constant time however many.
+
+    Beyond a few keys they form a hash table, written as JSON that Spark folds into a constant.
+    """
+    if len(values) <= MAX_CASE_BRANCHES:
+        *others, (_, otherwise) = values.items()
+        cases = " ".join(f"WHEN {known}L THEN {value}L" for known, value in others)
+        return f"CASE {key} {cases} ELSE {otherwise}L END" if others else f"{otherwise}L"
+    buckets = [[] for _ in values]
+    for known in values:
+        buckets[known % len(buckets)].append(known)
+    keys, found = (
+        f"from_json('{table}', 'array<array<bigint>>')[int(pmod({key}, {len(buckets)}))]"
+        for table in (buckets, [[values[known] for known in bucket] for bucket in buckets])
+    )
+    return f"get({found}, int(array_position({keys}, {key})) - 1)"

@@ -6,18 +6,23 @@ nothing but counts is ever shuffled.
 """
 
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.runtime import small_table
+
 KEY_BITS = 64
 BITS_PER_PASS = 10
 # A cell of at most this many rows is resolved at once, key by key.
 LISTED_CELL_ROWS = 2**14
-MAX_GROUPS = 100
+# One pass returns about this many cells at most; with many groups, it resolves fewer bits.
+CELLS_PER_PASS = 2**18
+# As many as a target may have classes, and one for rows without a class.
+MAX_GROUPS = 10_001
 
 
 class _Cell(NamedTuple):
@@ -28,16 +33,17 @@ class _Cell(NamedTuple):
 
 
 class RankFinder:
-    """Ranks of distinct 64-bit keys within a few groups; both are given as integer SQL."""
+    """Ranks of distinct 64-bit keys within groups; both are given as integer SQL."""
 
     def __init__(self, df: DataFrame, key: str, group: str = "0"):
         self._keys = df.selectExpr(f"CAST({group} AS BIGINT) AS grp", f"CAST({key} AS BIGINT) key")
-        coarse = _histogram(self._keys, f"shiftright(key, {KEY_BITS - BITS_PER_PASS})")
-        most = MAX_GROUPS * 2**BITS_PER_PASS
-        self._cells = sorted(_Cell(*row) for row in coarse.orderBy("grp").take(most + 1))
-        self.sizes: dict[int, int] = {}
-        for cell in self._cells:
-            self.sizes[cell.group] = self.sizes.get(cell.group, 0) + cell.rows
+        # With too many groups for a histogram of each, every group starts as a single cell.
+        for cell in (f"shiftright(key, {KEY_BITS - BITS_PER_PASS})", "true"):
+            cells = _histogram(self._keys, cell).orderBy("grp").take(CELLS_PER_PASS + 1)
+            if len(cells) <= CELLS_PER_PASS:
+                break
+        self._cells = _by_group(cells)
+        self.sizes = {group: sum(c.rows for c in cells) for group, cells in self._cells.items()}
         if len(self.sizes) > MAX_GROUPS:
             raise ValueError(f"Rows can be ranked within at most {MAX_GROUPS} classes.")
 
@@ -56,11 +62,12 @@ class RankFinder:
                     group: [cell and cell.low for cell, _ in places]
                     for group, places in found.items()
                 }
-            self._refine(coarse)
+            kept = (cell for cell in chain(*self._cells.values()) if cell not in coarse)
+            self._cells = _by_group([*kept, *self._parts_of(coarse)])
 
     def _locate(self, group: int, ranks: Sequence[int]) -> list[tuple[_Cell | None, int]]:
         """The cell of each rank, and how far into the cell the rank lies."""
-        cells = [cell for cell in self._cells if cell.group == group]
+        cells = self._cells.get(group, [])
         starts = list(accumulate((cell.rows for cell in cells), initial=0))
         places = [bisect_right(starts, rank) - 1 for rank in ranks]
         return [
@@ -68,19 +75,28 @@ class RankFinder:
             for place, rank in zip(places, ranks)
         ]
 
-    def _refine(self, coarse: set[_Cell]) -> None:
-        inside = {c: f"grp = {c.group}L AND key BETWEEN {c.low}L AND {c.high}L" for c in coarse}
-        finer = " ".join(f"WHEN {inside[cell]} THEN key & {_finer_mask(cell)}L" for cell in coarse)
-        rows = self._keys.where(" OR ".join(inside.values()))
-        parts = [_Cell(*row) for row in _histogram(rows, f"CASE {finer} END").collect()]
-        self._cells = sorted([*(cell for cell in self._cells if cell not in coarse), *parts])
+    def _parts_of(self, coarse: Collection[_Cell]) -> list[Sequence[int]]:
+        most = max(2, CELLS_PER_PASS // len(coarse))
+        cells = small_table(
+            self._keys.sparkSession,
+            [(cell.group, cell.low, cell.high, _finer_mask(cell, most)) for cell in coarse],
+            "grp bigint, low bigint, high bigint, mask bigint",
+        )
+        inside = self._keys.join(F.broadcast(cells), "grp").where("key BETWEEN low AND high")
+        return _histogram(inside, "key & mask").collect()
+
+
+def _by_group(cells: Iterable[Sequence[int]]) -> dict[int, list[_Cell]]:
+    in_order = sorted(_Cell(*cell) for cell in cells)
+    return {group: list(own) for group, own in groupby(in_order, lambda cell: cell.group)}
 
 
-def _finer_mask(cell: _Cell) -> int:
+def _finer_mask(cell: _Cell, most_parts: int) -> int:
     """The key bits that tell the parts of the cell apart."""
-    if cell.rows <= LISTED_CELL_ROWS:
+    if cell.rows <= min(LISTED_CELL_ROWS, most_parts):
         return -1
-    return -1 << max(0, (cell.high - cell.low).bit_length() - BITS_PER_PASS)
+    bits = min(BITS_PER_PASS, most_parts.bit_length() - 1)
+    return -1 << max(0, (cell.high - cell.low).bit_length() - bits)
 
 
 def _histogram(keys: DataFrame, cell: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from foldwright import DEFAULT_SEED
-from foldwright.functions.sql import quoted
+from foldwright.functions.sql import quoted, value_by_key
 from foldwright.operators.ranks import RankFinder
 
 SPLIT, FOLD = "split", "fold"
@@ -147,9 +147,7 @@ def _random_parts(
     def last_place(part: int) -> str:
         """The place up to which a part reaches in the row's class."""
         lasts = {g: _LAST_PLACE if cut[part] is None else cut[part] - 1 for g, cut in cuts.items()}
-        *others, (_, otherwise) = lasts.items()
-        cases = " ".join(f"WHEN {group}L THEN {last}L" for group, last in others)
-        return f"CASE {stratum} {cases} ELSE {otherwise}L END" if others else f"{otherwise}L"
+        return value_by_key(stratum, lasts)
 
     if not cuts:
         return F.expr(labels[-1])

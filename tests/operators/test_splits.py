@@ -56,6 +56,17 @@ def test_stratified_folds_are_even_within_classes_and_overall(spark):
     assert counts.sum().tolist() == [201, 201, 201, 200, 200]
 
 
+@pytest.mark.parametrize("classes, cells_per_pass", [(500, 2**18), (500, 3_000), (10_000, 2**18)])
+def test_stratified_folds_of_very_many_classes(spark, monkeypatch, classes, cells_per_pass):
+    monkeypatch.setattr(ranks, "CELLS_PER_PASS", cells_per_pass)
+    table = spark.range(30_003).selectExpr("id", f"if(id < 9000, 0, id % {classes}) AS c")
+    folds = frame_of(table.withColumn("fold", splits.folds_of(table, stratify="c")))
+    counts = pd.crosstab(folds["c"], folds["fold"])
+    assert len(counts) == classes
+    assert ((counts.max(axis=1) - counts.min(axis=1)) <= 1).all()
+    assert counts.sum().tolist() == [6001, 6001, 6001, 6000, 6000]
+
+
 def test_folds_depend_on_ids_and_seed_but_not_on_storage(spark):
     def assign(table, seed=42):
         return frame_of(table.withColumn("fold", splits.folds_of(table, seed=seed)), "id")["fold"]
@@ -93,7 +104,7 @@ def test_too_few_rows_give_no_time_splits(spark):
 
 
 def test_senseless_requests_are_refused(spark):
-    table = spark.range(500)
+    table = spark.range(ranks.MAX_GROUPS + 1)
     with pytest.raises(ValueError, match="share"):
         splits.holdout_of(table, 1.5)
     with pytest.raises(ValueError, match="two folds"):
