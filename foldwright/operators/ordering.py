@@ -98,6 +98,17 @@ def with_lookback(
     )
 
 
+def with_zone(df: DataFrame, split_count: int) -> DataFrame:
+    """Add as ``_zone`` how many of the ascending ``_splits`` the row's ``_key`` has reached."""
+    # With a constant zone, Spark would take a window over it for one over the whole table and warn.
+    zoned = df.withColumn("_zone", F.expr("0" if split_count else "hash(_key) & 0"))
+    # A binary search, unrolled so that it stays inside generated code.
+    for bit in reversed(range(split_count.bit_length())):
+        reached = f"_key >= get(_splits, _zone + {2**bit - 1})"
+        zoned = zoned.withColumn("_zone", F.expr(f"_zone + if({reached}, {2**bit}, 0)"))
+    return zoned
+
+
 def _continue_across_slices(
     df: DataFrame, name: str, order: Order, amount: str, within: str, row_count: int | None
 ) -> DataFrame:
@@ -129,19 +140,12 @@ def _zoned(
     df: DataFrame, order: Order, overlap: int, row_count: int | None
 ) -> tuple[DataFrame, int]:
     """Add the split keys as ``_splits``, and as ``_zone`` how many of them the row has reached."""
-    keyed = df.selectExpr("*", f"{order.sort_key} AS _key", "0 AS _zone")
+    keyed = df.selectExpr("*", f"{order.sort_key} AS _key")
     rows = df.count() if row_count is None else row_count
     splits, split_count = _split_keys(keyed.select("_key"), rows, overlap)
     split_type = ArrayType(keyed.schema["_key"].dataType)
     zoned = keyed.withColumn("_splits", F.from_json(F.lit(splits), split_type, _EXACT_JSON))
-    if split_count == 0:
-        # A handful of rows are one slice. With a constant key, Spark would warn of a huge window.
-        zoned = zoned.withColumn("_zone", F.expr("hash(_key) & 0"))
-    # A binary search, unrolled so that it stays inside generated code.
-    for bit in reversed(range(split_count.bit_length())):
-        reached = f"_key >= get(_splits, _zone + {2**bit - 1})"
-        zoned = zoned.withColumn("_zone", F.expr(f"_zone + if({reached}, {2**bit}, 0)"))
-    return zoned, split_count
+    return with_zone(zoned, split_count), split_count
 
 
 def _split_keys(keys: DataFrame, rows: int, overlap: int) -> tuple[str, int]:

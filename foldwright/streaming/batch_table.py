@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldwright.functions.sql import listed
-from foldwright.sources.runs import Run, finished_runs
+from foldwright.sources.runs import Report, Run, finished_runs
 
 ROWS = "rows"
 BATCH = "batch_no"
@@ -47,18 +47,16 @@ class BatchTable:
         run.write(ROWS, rows)
         run.finish()
 
+    def report(self, number: int) -> Report:
+        """What a finished batch has noted about itself."""
+        return Run.require(self.spark, self._batch_folder(number)).report
+
     def changes(
-        self,
-        name: str = ROWS,
-        schema: StructType | None = None,
-        batches: Collection[int] | None = None,
+        self, name: str = ROWS, schema: StructType | None = None, *, batches: Collection[int]
     ) -> DataFrame:
-        """One table of all finished batches, or of those given, with each row's ``batch_no``."""
-        if batches is None:
-            runs = list(self._runs("batch").values())
-        else:
-            folders = map(self._batch_folder, batches)
-            runs = [run for folder in folders for run in finished_runs(self.spark, folder)[-1:]]
+        """One table of those of the batches that are finished, with each row's ``batch_no``."""
+        folders = map(self._batch_folder, batches)
+        runs = [run for folder in folders for run in finished_runs(self.spark, folder)[-1:]]
         return self._scan(runs, name, schema or self.schema)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,7 @@ from foldwright.operators.lookup import broadcast_if_small
 from foldwright.operators.metrics import pooled_errors, regression_errors
 from foldwright.operators.missing import drop_incomplete, missing_summary
 from foldwright.operators.predictions import PREDICTION
+from foldwright.sources.range_table import RangeTable
 from foldwright.streaming.batch_table import BATCH, BatchTable, LiveTable
 from foldwright.streaming.runner import start_batches
 
@@ -29,21 +30,27 @@ def track_missing_values(stream: DataFrame, output: str, interval: str | None =
 def track_regression_errors(
     stream: DataFrame, labelled: DataFrame, target: str, output: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep each model's errors against a fixed table of truth, counting each of its ids once."""
+    """Keep each model's errors against a fixed table of truth, counting each of its ids once.
 
-    def errors_of(rows: DataFrame) -> DataFrame:
+    The truth is copied to ``output`` at the first start, in ranges of its integer ids. A batch
+    reads only the ranges that its own ids fall into.
+    """
+    truth = RangeTable.of(labelled.select("id", quoted(target)), "id", f"{output}/truth")
+
+    def errors_of(rows: DataFrame, known: DataFrame) -> DataFrame:
         latest = F.max("written_at").alias("last_written_at")
-        known = predictions.with_truth(rows, labelled, target)
-        return known.groupBy("model").agg(*regression_errors(target, PREDICTION), latest)
+        scored = predictions.with_truth(rows, known, target)
+        return scored.groupBy("model").agg(*regression_errors(target, PREDICTION), latest)
 
     def add_batch(rows: DataFrame, number: int) -> None:
         # Every batch stores the totals of all models, so the last one is all that has to be read.
-        totals = table.changes(batches=[number - 1]).drop(BATCH)
-        parts = errors_of(broadcast_if_small(rows)).union(totals)
+        totals, rows = table.changes(batches=[number - 1]).drop(BATCH), broadcast_if_small(rows)
+        parts = errors_of(rows, truth.around(rows)).union(totals)
         latest = F.max("last_written_at").alias("last_written_at")
         table.write_batch(parts.groupBy("model").agg(*pooled_errors(), latest), number)
 
-    table = BatchTable(stream.sparkSession, f"{output}/table", errors_of(stream).schema, ["model"])
+    schema = errors_of(stream, labelled).schema
+    table = BatchTable(stream.sparkSession, f"{output}/table", schema, ["model"])
     usable = drop_incomplete(stream, [PREDICTION]).select("model", "id", PREDICTION, "written_at")
     fresh = first_deliveries(usable, ["model", "id"])
     return LiveTable(start_batches(fresh, add_batch, output, interval, "update"), table)

@@ -1,10 +1,14 @@
 """Moving means and lags per sequence over a stream whose rows may come in any order.
 
 A late row changes the rows after it, so every row has to stay reachable. Holding them as state
-would put the longest sequence into one task. They are kept in the stored table instead, along with
-each batch's *spans*: the first and last id it added to each sequence. A new batch looks up the
-spans that overlap or adjoin its own, reads only those batches, and rewrites only the rows that have
-a new row within their reach.
+would put the longest sequence into one task. They are kept in the stored table instead. Each batch
+also stores its *spans*, the first and last id that it added to each sequence, the *tails*, the last
+few rows of every sequence so far, and the highest id so far.
+
+A new batch steps back to the last one at which all ids were below its own. The tails of that one
+stand for all history up to there, so with ids that rise over time nothing older is ever listed or
+read. Of the batches since, it reads those whose spans overlap or adjoin its own, and it rewrites
+only the rows that have a new row within their reach.
 """
 
 from collections.abc import Mapping
@@ -19,14 +23,16 @@ from foldwright.operators.lookup import Lookup
 from foldwright.operators.ordering import Order
 from foldwright.operators.schema import union_tagged
 from foldwright.operators.sequences import SequenceFeature, with_sequence_features
+from foldwright.runtime import materialize_counted, together
 from foldwright.streaming.batch_table import BATCH, ROWS, BatchTable, LiveTable
 from foldwright.streaming.runner import start_batches
 
-_SPANS = "spans"
+_SPANS, _TAILS = "spans", "tails"
 # The sequence of a row as a struct, which unlike a bare key joins even where the key is null.
 _SEQUENCE = "_sequence"
 # True in the batch that a row arrived in, false where a later batch corrects it.
 _IS_NEW = "_is_new"
+_BELOW_ALL_IDS = -(2**63) - 1
 
 
 @dataclass(frozen=True)
@@ -74,15 +80,40 @@ class SequenceUpdater:
             return
         run = self.table.start_batch(number)
         spans = run.write(_SPANS, self._spans_of(batch))
-        neighbours, neighbour_count = self._stored_neighbours(spans)
-        old = neighbours.select(*map(quoted, batch.columns))
-        rows = union_tagged({True: batch, False: old}, _IS_NEW)
-        row_count = neighbour_count + spans.selectExpr("coalesce(sum(row_count), 0)").first()[0]
-        features = {**self.features, "_changed": _NewRowInReach(self.lookback)}
-        order = Order([self.id_column], groups=[self.sequence])
-        featured = with_sequence_features(rows, features, order, row_count=row_count)
-        run.write(ROWS, featured.where("_changed").drop("_changed"))
-        run.finish()
+        totals = "min(first_id)", "max(last_id)", "coalesce(sum(row_count), 0)"
+        lowest, highest, row_count = spans.selectExpr(*totals).first()
+        settled = number - 1
+        while row_count and self._highest_id(settled) >= lowest:
+            settled -= 1
+
+        def write_rows() -> None:
+            since = range(settled + 1, number)
+            old, old_count = materialize_counted(self._neighbours(batch, spans, settled, since))
+            rows = union_tagged({True: batch, False: old}, _IS_NEW)
+            features = {**self.features, "_changed": _NewRowInReach(self.lookback)}
+            order = Order([self.id_column], groups=[self.sequence])
+            rows = with_sequence_features(rows, features, order, row_count=row_count + old_count)
+            run.write(ROWS, rows.where("_changed").drop("_changed"))
+
+        def write_tails() -> None:
+            rows = batch.union(self._tails(batch, number - 1))
+            run.write(_TAILS, self._nearest(rows, "DESC"))
+
+        together(batch.sparkSession, write_rows, write_tails)
+        so_far = self._highest_id(number - 1)
+        run.finish({"highest_id": max(so_far, highest) if row_count else so_far})
+
+    def _highest_id(self, number: int) -> int:
+        return self.table.report(number)["highest_id"] if number >= 0 else _BELOW_ALL_IDS
+
+    def _tails(self, like: DataFrame, number: int) -> DataFrame:
+        return self.table.changes(_TAILS, like.schema, batches=[number]).drop(BATCH)
+
+    def _nearest(self, rows: DataFrame, direction: str) -> DataFrame:
+        """The first or last ``lookback`` rows of each sequence; Spark cuts before it shuffles."""
+        order = f"PARTITION BY {quoted(self.sequence)} ORDER BY {quoted(self.id_column)}"
+        ranked = rows.selectExpr("*", f"row_number() OVER ({order} {direction}) AS _rank")
+        return ranked.where(f"_rank <= {self.lookback}").drop("_rank")
 
     def _with_sequence(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"struct({quoted(self.sequence)}) AS {_SEQUENCE}")
@@ -92,16 +123,30 @@ class SequenceUpdater:
         measures = (f"min({key}) AS first_id", f"max({key}) AS last_id", "count(*) AS row_count")
         return self._with_sequence(batch).groupBy(_SEQUENCE).agg(*map(F.expr, measures))
 
-    def _stored_neighbours(self, spans: DataFrame) -> tuple[DataFrame, int]:
-        """Stored rows that reach ``lookback`` beyond both ends of the spans, and how many."""
-        needed = Lookup.measure(self._needed_spans(spans), [_SEQUENCE, BATCH])
-        batches = dict(needed.table.groupBy(BATCH).sum("_span_rows").collect())
+    def _neighbours(
+        self, batch: DataFrame, spans: DataFrame, settled: int, since: range
+    ) -> DataFrame:
+        """The stored rows within the new spans, and ``lookback`` rows beyond both their ends."""
+        columns, key = list(map(quoted, batch.columns)), quoted(self.id_column)
+        ends = Lookup.measure(spans.toDF(_SEQUENCE, "_low", "_high", "_rows"), [_SEQUENCE])
+        rows = self._tails(batch, settled)
+        if since:
+            rows = rows.union(self._recent_rows(spans, since).select(columns))
+        rows = ends.attach(self._with_sequence(rows), [self.id_column], how="inner")
+        if since:
+            before, after = rows.where(f"{key} < _low"), rows.where(f"{key} > _high")
+            within = rows.where(f"{key} BETWEEN _low AND _high")
+            rows = within.union(self._nearest(before, "DESC")).union(self._nearest(after, "ASC"))
+        return rows.select(columns)
+
+    def _recent_rows(self, spans: DataFrame, since: range) -> DataFrame:
+        needed = Lookup.measure(self._needed_spans(spans, since), [_SEQUENCE, BATCH])
+        batches = [number for (number,) in needed.table.select(BATCH).distinct().collect()]
         schema = StructType([*self.table.schema, StructField(_IS_NEW, BooleanType())])
         arrived = self.table.changes(schema=schema, batches=batches).where(_IS_NEW)
-        rows = needed.attach(self._with_sequence(arrived), [self.id_column], how="inner")
-        return rows, sum(batches.values())
+        return needed.attach(self._with_sequence(arrived), [self.id_column], how="inner")
 
-    def _needed_spans(self, spans: DataFrame) -> DataFrame:
+    def _needed_spans(self, spans: DataFrame, since: range) -> DataFrame:
         """The stored spans that overlap a new one or may hold its nearest rows on either side.
 
         Those are the ``lookback`` nearest, but none wholly beyond a span that has enough rows.
@@ -110,7 +155,7 @@ class SequenceUpdater:
         side = f"PARTITION BY {_SEQUENCE}, side"
         enough_by = f"min(if(row_count >= {self.lookback}, far, NULL)) OVER ({side})"
         return (
-            self.table.changes(_SPANS, spans.schema)
+            self.table.changes(_SPANS, spans.schema, batches=since)
             .join(spans.selectExpr(_SEQUENCE, "first_id AS low", "last_id AS high"), _SEQUENCE)
             .selectExpr("*", "CASE WHEN last_id < low THEN -1 WHEN first_id > high THEN 1 END side")
             .selectExpr(
@@ -118,5 +163,5 @@ class SequenceUpdater:
             )
             .selectExpr("*", f"row_number() OVER ({side} ORDER BY near) rank", f"{enough_by} reach")
             .where(f"side IS NULL OR rank <= {self.lookback} AND near <= coalesce(reach, near)")
-            .selectExpr(_SEQUENCE, BATCH, "row_count AS _span_rows")
+            .select(_SEQUENCE, BATCH)
         )

@@ -2,10 +2,12 @@
 
 import random
 from collections.abc import Callable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from foldwright.functions.numeric import weighted_sum
 from foldwright.learning.learners import Logistic
@@ -18,6 +20,7 @@ from foldwright.operators.preprocessing import Recipe
 from foldwright.operators.sequences import Lag, RollingMean, with_sequence_features
 from foldwright.queries.catalog import PRICE, RAIN, SCHEMAS
 from foldwright.runtime import small_table
+from foldwright.sources.range_table import ROWS_PER_RANGE
 from foldwright.sources.runs import Run
 from foldwright.streaming import monitors, scoring
 from foldwright.streaming.batch_table import BatchTable, LiveTable
@@ -165,17 +168,57 @@ def test_a_late_reading_reads_and_rewrites_only_its_neighbours(spark, tmp_path,
         feed.deliver([(key, "hub", 1.0) for key in range(start, start + 100, 2)])
     opened, changes = [], BatchTable.changes
 
-    def recording(self, *arguments, **options):
-        opened.extend(options.get("batches", ()))
-        return changes(self, *arguments, **options)
+    def recording(self, name="rows", schema=None, *, batches):
+        opened.extend((number, name) for number in batches)
+        return changes(self, name, schema, batches=batches)
 
     monkeypatch.setattr(BatchTable, "changes", recording)
     feed.deliver([(351, "hub", 9.0)])
-    assert sorted(opened) == [2, 3]
+    assert sorted(opened) == [(2, "tails"), (3, "rows"), (3, "spans"), (3, "tails")]
     rewritten = feed.live.table.changes(batches=[4]).select("id")
     assert rows_of(rewritten) == [(351,), (352,), (354,), (356,)]
 
 
+@pytest.mark.parametrize("kind", ["features", "errors"])
+def test_what_a_batch_reads_grows_neither_with_history_nor_with_the_truth(
+    spark, tmp_path, monkeypatch, configure, kind
+):
+    configure(ROWS_PER_RANGE.key, 1_000)
+    configure("spark.sql.shuffle.partitions", 1)
+    truth = spark.range(30_000).selectExpr("id", "1D AS price")
+    schema = f"{READING}, model string, prediction double, written_at timestamp_ntz"
+    (tmp_path / "in").mkdir()
+    stream, output = read_stream(spark, f"{tmp_path}/in", schema), f"{tmp_path}/out"
+    if kind == "features":
+        live = track_sequence_features(stream, FEATURES, "station", output, "0 seconds")
+    else:
+        live = monitors.track_regression_errors(stream, truth, "price", output, "0 seconds")
+    opened, read = [], DataFrameReader.parquet
+
+    def recording(self, *paths):
+        for path in map(Path, paths):
+            opened[-1].update([path] if path.is_file() else path.glob("*.parquet"))
+        return read(self, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    try:
+        for start in range(100, 2_100, 100):
+            # Ten rows in order, and one that belongs among those of the batch before.
+            ids = [*range(start, start + 100, 10), start - 55]
+            rows = small_table(spark, [(key, "hub", 1.0, "m", 2.0, None) for key in ids], schema)
+            opened.append(set())
+            pq.write_table(rows.toArrow(), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / "in" / f"{start}.parquet")
+            live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    row_counts = [sum(pq.read_metadata(path).num_rows for path in paths) for paths in opened]
+    assert max(map(len, opened[10:])) <= max(map(len, opened[:10])) + 1 <= 12
+    assert max(row_counts) < (100 if kind == "features" else 3_000)
+    counted = "count(*)" if kind == "features" else "sum(row_count)"
+    assert live.table.read().selectExpr(counted).first()[0] == 20 * 11
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 @pytest.mark.parametrize(
     "start, in_batch",
