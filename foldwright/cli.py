@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from foldwright.learning.boosting import BoostedTrees
+from foldwright.learning.cross_validation import MODES
 from foldwright.learning.learners import RandomForest
 from foldwright.learning.search import Budget
 from foldwright.learning.spaces import Choice, fixed
@@ -19,9 +20,11 @@ from foldwright.plans.fill_encode_scale import fill_encode_scale
 from foldwright.plans.meta_feature import add_meta_feature
 from foldwright.plans.preprocess import preprocess
 from foldwright.plans.rain_stacking import stack_rain_models
+from foldwright.plans.rain_tuning import tune_rain_classifier
 from foldwright.plans.raw_to_submission import raw_to_submission
 from foldwright.plans.second_source import prepare_second_source
 from foldwright.plans.single_model import train_single_model
+from foldwright.plans.stopped_folds import train_stopped_folds
 from foldwright.plans.train_blend import train_and_blend
 from foldwright.plans.train_eval import train_and_submit
 from foldwright.session import build_session
@@ -40,6 +43,8 @@ JOBS: dict[str, Job] = {
     "train-eval": train_and_submit,
     "raw-to-submission": raw_to_submission,
     "single-model": train_single_model,
+    "stopped-folds": train_stopped_folds,
+    "rain-tuning": tune_rain_classifier,
     "rain-stacking": stack_rain_models,
 }
 
@@ -54,6 +59,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "workspace": {"help": "the folder in which the stages hand over their tables"},
     "predictions": {"help": "where the predictions are stored"},
     "models": {"nargs": "+", "help": "the names of the models to blend"},
+    "value_column": {"help": "the name of the predictions in files, if not that of the target"},
     "first_test_id": {"type": int, "help": "the id of the first test prediction"},
     "source": {"help": "the second labelled table"},
     "preprocessor": {"help": "a saved preprocessor, if not that of the workspace"},
@@ -66,7 +72,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "hook": {"type": pkgutil.resolve_name, "help": "a feature hook, as module:function"},
     "val_share": {"type": float, "help": "the share of the rows to hold out"},
     "folds": {"type": int, "help": "the number of folds"},
+    "cv_mode": {"choices": MODES, "help": "how the trials of a search are validated"},
+    "cv_modes": {"choices": MODES, "nargs": "+", "help": "the kinds of validation to compare"},
+    "round_limit": {"type": int, "help": "the most boosting rounds of a model"},
     "seed": {"type": int, "help": "the seed of splits and searches"},
+    "bare_numbers": {**_SWITCH, "help": "read each whole line as one prediction"},
+    "exact_auc": {**_SWITCH, "help": "score trials by the exact AUC instead of a sketch"},
     "encode": {**_SWITCH, "help": "turn text into binary digits"},
     "scale": {**_SWITCH, "help": "standardise numbers"},
     "scale_by_train": {**_SWITCH, "help": "put all data sets on the scale of the training set"},
@@ -82,6 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("foldwright").setLevel(logging.INFO)
     run = job(build_session(f"foldwright {job.__name__}"), **options)
     print(json.dumps(run and {"path": run.path, **run.report}, indent=2))
+    if run and run.report.get("submission", True) is None:
+        raise SystemExit("Nothing was submitted.")
 
 
 def parse(arguments: Sequence[str] | None) -> tuple[Job, dict[str, Any]]:
@@ -95,12 +108,12 @@ def parse(arguments: Sequence[str] | None) -> tuple[Job, dict[str, Any]]:
     job = JOBS[options.pop("job")]
     if "target" in options:
         target, id_column, ignore = map(options.pop, ("target", "id", "ignore"))
-        options["spec"] = TableSpec(target, id_column, tuple(ignore))
+        options["spec"] = TableSpec(target, id_column, tuple(ignore), options.pop("multi_line"))
     if "trials" in options:
-        trials, seconds, ranges = map(options.pop, ("trials", "seconds", "fix"))
-        if (trials, seconds, ranges) != (None, None, []):
+        trials, seconds, ranges, trees = map(options.pop, ("trials", "seconds", "fix", "max_trees"))
+        if (trials, seconds, ranges, trees) != (None, None, [], None):
             try:
-                options["budget"] = Budget(trials, seconds, dict(ranges))
+                options["budget"] = Budget(trials, seconds, dict(ranges), trees)
             except ValueError as error:
                 parser.error(str(error))
     return job, options
@@ -116,9 +129,15 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--target", required=True, help="the column to predict")
             command.add_argument("--id", default="id", help="the id column; made if it is absent")
             command.add_argument("--ignore", nargs="+", default=[], help="columns to leave out")
+            command.add_argument(
+                "--multi-line",
+                action="store_true",
+                help="let quoted CSV fields span lines; each file is then read by one task",
+            )
         elif name == "budget":
             command.add_argument("--trials", type=int, help="end each search after so many trials")
             command.add_argument("--seconds", type=float, help="end each search after so long")
+            command.add_argument("--max-trees", type=int, help="shorten models to so many trees")
             command.add_argument(
                 "--fix",
                 nargs="+",

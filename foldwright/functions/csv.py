@@ -1,4 +1,7 @@
-"""Fields, missing tokens and numbers of CSV text (RFC 4180; backslashes are plain text)."""
+"""Fields, missing tokens and numbers of CSV text.
+
+Quoting follows RFC 4180. A quote is special only at the start of a field, and backslashes never.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,22 +34,28 @@ MISSING_TOKENS = (
 INFERRED_TYPES = ("bigint", "double", "string")
 
 # Possessive quantifiers keep matching linear, and off the call stack, on very long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, up to the first one whose quoting is broken."""
+    """The unquoted fields of a line, up to the first one that leaves a quote open."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def is_well_quoted(line: Column) -> Column:
-    """Whether every quote of the line opens a field, closes it or is doubled inside it."""
+    """Whether every quote that opens a field is closed again."""
     return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def closed_fields(line: Column) -> Column:
+    """The unquoted fields of a line, or null if it leaves a quote open."""
+    return F.when(is_well_quoted(line), split_fields(line))
+
+
 def is_missing(field: Column) -> Column:
     """Whether the field is absent, empty or a missing token."""
     return F.coalesce(field.isin(*MISSING_TOKENS), F.lit(True))
@@ -86,5 +95,6 @@ def inferred_type(highest_rank: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -1,7 +1,9 @@
 """Gradient-boosted trees for every task, with early stopping by patience."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
 from foldwright.learning.dataset import LABEL, WATCHED, TrainingSet
-from foldwright.learning.learners import MAX_LEAVES, Learner, fit_estimator, smallest_leaf_share
+from foldwright.learning.learners import Learner, fit_estimator
 from foldwright.learning.predictors import MLlibPredictor, OneVersusRest, Predictor
 from foldwright.learning.task import BINARY, MULTICLASS, Task
 from foldwright.runtime import concurrently
@@ -18,6 +20,8 @@ from foldwright.runtime import concurrently
 BoostedModel = GBTRegressionModel | GBTClassificationModel
 
 _MLLIB_LOSSES = {"l2": "squared", "l1": "absolute", "binary_logloss": "logistic"}
+# A stop needs room: trees are grown, and patience is cut, to keep about this ratio between them.
+TREES_PER_PATIENCE = 4
 
 
 @dataclass(frozen=True)
@@ -33,14 +37,14 @@ class StoppedBoosting:
 class BoostedTrees(Learner):
     """Up to ``trees`` trees; several classes get one model each.
 
-    With ``patience``, a tenth of the training rows is watched instead of learned from, and boosting
-    stops after that many trees without a lower loss on them. Rows that are later scored have no say
-    in the stop, so cross-validated scores stay honest.
+    With a ``patience`` below that limit, a tenth of the training rows is watched instead of learned
+    from, and boosting stops after that many trees without a lower loss on them. Rows that are later
+    scored have no say in the stop, so cross-validated scores stay honest. ``likely_trees`` is a
+    guess at how many will be kept; it saves work and doesn't change the model.
     """
 
     trees: int = 100
     max_depth: int = 5
-    max_leaves: int = MAX_LEAVES
     learning_rate: float = 0.1
     row_share: float = 1.0
     feature_share: float = 1.0
@@ -48,17 +52,36 @@ class BoostedTrees(Learner):
     min_gain: float = 0.0
     bins: int = 32
     patience: int | None = None
+    likely_trees: int | None = None
     seed: int = DEFAULT_SEED
 
+    @property
+    def can_stop(self) -> bool:
+        return self.patience is not None and self.patience < self.trees
+
+    @property
+    def gains_from_pilot(self) -> bool:
+        return self.can_stop and TREES_PER_PATIENCE * self.patience < self.trees
+
+    def after_pilot(self, pilot: Predictor) -> Self:
+        return replace(self, likely_trees=pilot.tree_count)
+
+    def limited_to(self, trees: int) -> Self:
+        if self.trees <= trees:
+            return self
+        patience = self.patience and min(self.patience, math.ceil(trees / TREES_PER_PATIENCE))
+        return replace(self, trees=trees, patience=patience)
+
     def fit_until_stop(self, data: TrainingSet, held_out: DataFrame) -> StoppedBoosting:
         """Boost on ``data`` until the loss on ``held_out`` has stalled, and keep the best trees.
 
         MLlib can neither wait out a plateau nor add trees to a model. But with one seed a longer
-        model starts with the trees of a shorter one, so the length is doubled until the stop lies
-        within it, which costs at most twice the last fit.
+        model starts with the trees of a shorter one. So one is grown with room beyond the likely
+        stop, and only if that falls short, one of twice the length.
         """
         patience = self.patience or self.trees
-        length = min(self.trees, 4 * patience)
+        room = max(TREES_PER_PATIENCE * patience, 3 * (self.likely_trees or 0) // 2 + patience)
+        length = min(self.trees, room)
         while True:
             grown = self._boost(data, length)
             losses = _losses(grown.model, held_out, data.task)
@@ -72,7 +95,7 @@ class BoostedTrees(Learner):
         if data.task.objective == MULTICLASS:
             places, spark = range(len(data.task.classes)), data.rows.sparkSession
             return OneVersusRest(concurrently(spark, lambda k: self.fit(_versus(data, k)), places))
-        if self.patience is None or not 0 < data.summary.watched < data.summary.rows:
+        if not (self.can_stop and 0 < data.summary.watched < data.summary.rows):
             return self._boost(data, self.trees)
         unwatched = replace(data, rows=data.rows.where(f"NOT {WATCHED}"))
         return self.fit_until_stop(unwatched, data.rows.where(WATCHED)).predictor
@@ -86,13 +109,20 @@ class BoostedTrees(Learner):
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share >= 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=self.row_share * smallest_leaf_share(self.max_leaves),
             minInfoGain=self.min_gain,
-            maxBins=self.bins,
+            maxBins=data.layout.bins_for(self.bins),
             lossType=_MLLIB_LOSSES[data.task.loss],
             seed=self.seed,
         )
-        return fit_estimator(estimator, data)
+        if data.task.loss != "l1":
+            return fit_estimator(estimator, data)
+        # Under absolute loss a tree moves a prediction by at most the learning rate, in the label's
+        # own unit. So the label is learned in units of its spread, and the trees are scaled back.
+        unit = _spread(data)
+        in_units = replace(data, rows=data.rows.withColumn(LABEL, F.col(LABEL) / unit))
+        fitted = fit_estimator(estimator, in_units)
+        model = _first_trees(data.rows.sparkSession, fitted.model, trees, unit)
+        return replace(fitted, model=model)
 
 
 def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -106,6 +136,13 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, int | N
     return best + 1, None
 
 
+def _spread(data: TrainingSet) -> float:
+    """Half the distance between the labels' quartiles, or their standard deviation if that is 0."""
+    quartiles = f"approx_percentile({LABEL}, array(0.25, 0.75))"
+    (low, high), deviation = data.rows.selectExpr(quartiles, f"stddev_pop({LABEL})").first()
+    return (high - low) / 2 or deviation or 1.0
+
+
 def _losses(model: BoostedModel, rows: DataFrame, task: Task) -> list[float]:
     """The mean loss of every prefix of the trees, from one pass."""
     if task.has_classes:
@@ -113,14 +150,20 @@ def _losses(model: BoostedModel, rows: DataFrame, task: Task) -> list[float]:
     return list(model.evaluateEachIteration(rows, _MLLIB_LOSSES[task.loss]))
 
 
-def _first_trees(spark: SparkSession, model: BoostedModel, count: int) -> BoostedModel:
-    """A model of the leading trees, through the public constructor that Python doesn't expose."""
-    if count == model.getNumTrees:
+def _first_trees(
+    spark: SparkSession, model: BoostedModel, count: int, factor: float = 1.0
+) -> BoostedModel:
+    """The leading trees times a factor, through a public constructor that Python lacks."""
+    if count == model.getNumTrees and factor == 1:
         return model
     whole = model._java_obj
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    for place, weight in enumerate(list(weights)):
+        weights[place] = weight * factor
     construct = getattr(spark._jvm, whole.getClass().getName())
-    parts = whole.trees()[:count], whole.treeWeights()[:count]
-    return model._copyValues(type(model)(construct(model.uid, *parts)))
+    shortened = model._copyValues(type(model)(construct(model.uid, trees, weights)))
+    shortened._transfer_params_to_java()
+    return shortened
 
 
 def _versus(data: TrainingSet, place: int) -> TrainingSet:

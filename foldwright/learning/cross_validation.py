@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import product
 from statistics import fmean
 from typing import Self
 
@@ -16,7 +15,6 @@ from foldwright.learning.predictors import FoldMean, Predictor, predict_each
 from foldwright.learning.scoring import Metric
 from foldwright.learning.task import MULTICLASS, Task
 from foldwright.operators import splits as splitting
-from foldwright.operators.schema import union_all
 from foldwright.operators.splits import FOLD, Split
 from foldwright.runtime import concurrently
 
@@ -48,6 +46,11 @@ class FoldModels:
         cases = " ".join(f"WHEN {number} THEN {name}" for number, name in zip(self.numbers, names))
         return scored.withColumn(output, F.expr(f"CASE {FOLD} {cases} END")).drop(*names)
 
+    @property
+    def tree_counts(self) -> list[int]:
+        """The trees that each model has kept, which shows whether boosting stopped early."""
+        return [predictor.tree_count for predictor in self.predictors]
+
     @property
     def mean(self) -> FoldMean:
         """All the models as one predictor, to score new rows with or to save."""
@@ -97,37 +100,40 @@ class CrossValidation:
     def __getitem__(self, part: slice) -> Self:
         return replace(self, splits=self.splits[part], fit_sets=self.fit_sets[part])
 
-    def fit(self, learner: Learner) -> FoldModels:
-        return self.fit_each([learner])[0]
+    @property
+    def numbers(self) -> list[int]:
+        return [split.number for split in self.splits]
 
-    def fit_each(self, learners: Sequence[Learner]) -> list[FoldModels]:
-        """Fit every learner on every split; each fit is distributed, and the fits overlap."""
-        pairs = product(learners, self.fit_sets)
-        fitted = iter(concurrently(self.data.rows.sparkSession, lambda p: p[0].fit(p[1]), pairs))
-        numbers = [split.number for split in self.splits]
-        return [
-            FoldModels(self.data.task, self.fold, numbers, [next(fitted) for _ in numbers])
-            for _ in learners
-        ]
+    def fit(self, learner: Learner, pilot: Predictor | None = None) -> FoldModels:
+        """Fit the learner on every split; each fit is distributed, and the fits overlap.
+
+        If the learner gains from a ``pilot`` model and none is given, the first split goes ahead.
+        """
+        ahead = []
+        if pilot is None and learner.gains_from_pilot and len(self.fit_sets) > 1:
+            ahead.append(pilot := learner.fit(self.fit_sets[0]))
+        learner = learner if pilot is None else learner.after_pilot(pilot)
+        others = concurrently(self.data.rows.sparkSession, learner.fit, self.fit_sets[len(ahead) :])
+        return FoldModels(self.data.task, self.fold, self.numbers, ahead + others)
 
     def score_each(self, candidates: Sequence[FoldModels], metric: Metric) -> list[Scores]:
-        """Each candidate's score on each of its splits, from one query; None where undefined."""
-        held_out = [
-            models.predict_held_out(self.data.rows, "_prediction").selectExpr(
-                f"{place} AS candidate", FOLD, LABEL, "_prediction"
-            )
-            for place, models in enumerate(candidates)
-            if models.numbers
-        ]
-        found = {}
-        if held_out:
-            by = ["candidate", FOLD]
-            table = metric.table(union_all(held_out), self.data.task, LABEL, "_prediction", by)
-            found = {(place, fold): score for place, fold, score in table.collect()}
-        return [
-            [found.get((place, number)) for number in models.numbers]
-            for place, models in enumerate(candidates)
-        ]
+        """Each candidate's score on each split, from one scan; None where it is undefined."""
+        if not candidates or not self.splits:
+            return [[] for _ in candidates]
+        rows, names = self.data.rows, [f"_candidate_{place}" for place in range(len(candidates))]
+        for models, name in zip(candidates, names):
+            rows = models.predict_held_out(rows, name)
+        each = f"posexplode(array({', '.join(names)})) AS (candidate, _prediction)"
+        predictions, by = rows.selectExpr(FOLD, LABEL, each), ["candidate", FOLD]
+        table = metric.table(predictions, self.data.task, LABEL, "_prediction", by)
+        # A model that has seen a single class ranks nothing, so its AUC of one half isn't shown.
+        blind = [n for n, learned in zip(self.numbers, self.fit_sets) if not learned.summary.varies]
+        found = {
+            (place, fold): score
+            for place, fold, score in table.collect()
+            if not (metric.ranks and fold in blind)
+        }
+        return [[found.get((place, n)) for n in self.numbers] for place in range(len(candidates))]
 
 
 def mean_score(scores: Scores) -> float | None:

@@ -4,9 +4,11 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from threading import Semaphore
+from functools import cached_property
+from threading import Lock, Semaphore
 from typing import NamedTuple, Self
 
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,9 @@ from foldwright.functions.sql import quoted
 from foldwright.learning.task import Task
 from foldwright.operators.preprocessing import Preprocessor
 from foldwright.operators.schema import TableSpec
-from foldwright.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, materialize_measured
+from foldwright.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, Setting, materialize_measured
 
-FEATURES, LABEL = "_features", "_label"
+FEATURES, LABEL, SCALED = "_features", "_label", "_scaled"
 # Marks the rows that boosting keeps out of its trees in order to notice when to stop.
 WATCHED = "_watched"
 WATCHED_SHARE = 0.1
@@ -26,6 +28,8 @@ WATCHED_SHARE = 0.1
 TASK_OVERHEAD_ROWS = 5_000
 # Fits overlap until they offer this many tasks per core, which hides the pauses between passes.
 TASKS_PER_CORE = 5
+# Raise this to the cores of a large cluster. Models that sample rows depend on it.
+MIN_PARTITIONS = Setting("spark.foldwright.minTrainingPartitions", 2)
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,10 @@ class FeatureLayout:
     def of(cls, preprocessor: Preprocessor) -> Self:
         return cls(preprocessor.features, preprocessor.category_counts)
 
+    def bins_for(self, wanted: int) -> int:
+        """The bins that a tree needs: every category takes one."""
+        return max([wanted, *self.category_counts.values()])
+
     def vectorize(self, df: DataFrame) -> DataFrame:
         """Add the feature vector, with the metadata from which trees learn what is a category."""
         attributes = defaultdict(list)
@@ -62,6 +70,11 @@ class LabelSummary(NamedTuple):
     low: float | None
     high: float | None
 
+    @property
+    def varies(self) -> bool:
+        """Whether there are two different labels, and so anything to learn."""
+        return self.low != self.high
+
 
 _SUMMARY = {
     "rows": "count(*)",
@@ -85,14 +98,22 @@ class TrainingSet:
     task: Task
     summary: LabelSummary
     fit_slots: Semaphore
+    _scaler_lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def prepare(
-        cls, raw: DataFrame, preprocessor: Preprocessor, task: Task, keep: Sequence[str] = ()
+        cls,
+        raw: DataFrame,
+        preprocessor: Preprocessor,
+        task: Task,
+        keep: Sequence[str] = (),
+        *,
+        by_id: bool = True,
     ) -> Self:
         """From raw rows and a fitted preprocessor whose spec names the target."""
         prepared, layout = preprocessor.transform(raw), FeatureLayout.of(preprocessor)
-        return cls.build(prepared, preprocessor.spec, layout, task, keep, row_count=raw.count())
+        row_count = raw.count() if by_id else None
+        return cls.build(prepared, preprocessor.spec, layout, task, keep, row_count, by_id=by_id)
 
     @classmethod
     def build(
@@ -103,29 +124,39 @@ class TrainingSet:
         task: Task,
         keep: Sequence[str] = (),
         row_count: int | None = None,
+        *,
+        by_id: bool = True,
     ) -> Self:
         """From the prepared rows that have a target, keeping their id and the ``keep`` columns.
 
         MLlib samples by partition, so rows are placed by their ids alone: the same rows give the
-        same models however the input is stored and however large the cluster is.
+        same models however the input is stored. For learners that don't sample, ``by_id`` can be
+        turned off, which saves counting, shuffling and sorting the rows.
         """
-        key = quoted(spec.id_column)
-        spark = prepared.sparkSession
-        partitions = _partitions(spark, prepared.count() if row_count is None else row_count)
+        key, spark = quoted(spec.id_column), prepared.sparkSession
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(task.classes)}}
         label = task.label(spec.target).alias(LABEL, metadata=classes if task.has_classes else {})
         watch_below = round((WATCHED_SHARE - 0.5) * 2**64)
         watched = f"xxhash64(CAST({key} AS STRING), '{WATCHED}') < {watch_below}L AS {WATCHED}"
         kept = [key, *map(quoted, keep)]
-        placed = (
-            prepared.select(*dict.fromkeys([*kept, *map(quoted, layout.names)]), label)
-            .where(f"{LABEL} IS NOT NULL")
-            .repartition(partitions, key)
-            .sortWithinPartitions(key)
-        )
+        columns = dict.fromkeys([*kept, *map(quoted, layout.names)])
+        placed = prepared.select(*columns, label).where(f"{LABEL} IS NOT NULL")
+        if by_id:
+            partitions = _partitions(spark, prepared.count() if row_count is None else row_count)
+            placed = placed.repartition(partitions, key).sortWithinPartitions(key)
         vectors = layout.vectorize(placed).selectExpr(*kept, LABEL, FEATURES, watched)
         rows, summary = _store(vectors)
-        return cls(rows, spec.id_column, layout, task, summary, _fit_slots(spark, partitions))
+        slots = _fit_slots(spark, _partitions(spark, summary.rows))
+        return cls(rows, spec.id_column, layout, task, summary, slots)
+
+    def scaler(self) -> StandardScalerModel:
+        """The standardisation of these rows, fitted once for all the learners that ask for it."""
+        with self._scaler_lock:
+            return self._scaler
+
+    @cached_property
+    def _scaler(self) -> StandardScalerModel:
+        return StandardScaler(withMean=True, inputCol=FEATURES, outputCol=SCALED).fit(self.rows)
 
     def with_rows(self, vectors: DataFrame) -> Self:
         """A set of the same kind from rows that were derived from this one's."""
@@ -159,7 +190,7 @@ def _summary_where(condition: str) -> str:
 def _partitions(spark: SparkSession, rows: int) -> int:
     """Training takes hundreds of passes; the square root balances task overhead against work."""
     balanced = math.ceil(math.sqrt(rows / TASK_OVERHEAD_ROWS))
-    return max(2, balanced, math.ceil(rows / ROWS_PER_TASK.get(spark)))
+    return max(MIN_PARTITIONS.get(spark), balanced, math.ceil(rows / ROWS_PER_TASK.get(spark)))
 
 
 def _fit_slots(spark: SparkSession, partitions: int) -> Semaphore:

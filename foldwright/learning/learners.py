@@ -2,14 +2,13 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
-from typing import Any, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.ml.wrapper import JavaEstimator
@@ -18,7 +17,6 @@ from foldwright import DEFAULT_SEED
 from foldwright.learning.dataset import FEATURES, LABEL, TrainingSet
 from foldwright.learning.predictors import (
     OUTPUT,
-    SCALED,
     AfterScaling,
     Constant,
     MLlibPredictor,
@@ -27,17 +25,16 @@ from foldwright.learning.predictors import (
 )
 from foldwright.learning.task import BINARY, REGRESSION
 
-MAX_LEAVES = 1_000
-
 
 class Learner(ABC):
     """The parameters of a model family. Subclasses are frozen dataclasses."""
 
+    # Whether the model depends on how the rows are divided into partitions.
+    samples_rows: ClassVar[bool] = True
+
     def fit(self, data: TrainingSet) -> Predictor:
         """Train on all of ``data``. With no rows or only one label, predict a constant."""
-        if data.summary.low == data.summary.high:
-            return _constant(data)
-        return self._fit(data)
+        return self._fit(data) if data.summary.varies else _constant(data)
 
     @property
     def params(self) -> dict[str, Any]:
@@ -47,6 +44,19 @@ class Learner(ABC):
     def with_params(self, **params: Any) -> Self:
         return replace(self, **params)
 
+    def limited_to(self, trees: int) -> Self:
+        """This learner with at most so many trees, if it has any."""
+        return self
+
+    @property
+    def gains_from_pilot(self) -> bool:
+        """Whether fits on similar rows get cheaper if one of them goes ahead."""
+        return False
+
+    def after_pilot(self, pilot: Predictor) -> Self:
+        """A learner of the same models that makes use of what the pilot fit has shown."""
+        return self
+
     @abstractmethod
     def _fit(self, data: TrainingSet) -> Predictor:
         """Train on rows that have at least two different labels."""
@@ -67,35 +77,28 @@ def fit_estimator(estimator: JavaEstimator, data: TrainingSet) -> MLlibPredictor
     return MLlibPredictor(model, data.task.objective)
 
 
-def smallest_leaf_share(max_leaves: int) -> float:
-    """The share of the rows that a leaf must hold for a tree to have at most ``max_leaves``.
-
-    Without such a bound, a deep tree would grow with the data until it fits in no memory.
-    """
-    return 1 / (max_leaves + 0.99)
-
-
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """``split_features`` is how many features a split may choose from: sqrt, log2 or all."""
 
     trees: int = 100
     max_depth: int = 8
-    max_leaves: int = MAX_LEAVES
     min_leaf_rows: int = 1
     split_features: str = "sqrt"
     bins: int = 32
     seed: int = DEFAULT_SEED
 
+    def limited_to(self, trees: int) -> Self:
+        return replace(self, trees=min(self.trees, trees))
+
     def _fit(self, data: TrainingSet) -> Predictor:
         forest = RandomForestClassifier if data.task.has_classes else RandomForestRegressor
         estimator = forest(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=smallest_leaf_share(self.max_leaves),
             featureSubsetStrategy=self.split_features,
-            maxBins=self.bins,
+            maxBins=data.layout.bins_for(self.bins),
             seed=self.seed,
         )
         return fit_estimator(estimator, data)
@@ -103,10 +106,15 @@ class RandomForest(Learner):
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Minimises the summed log loss plus ``penalty`` / 2 times the squared coefficients."""
+    """Minimises the summed log loss plus ``penalty`` / 2 times the squared coefficients.
+
+    A fit ends when the loss changes by less than ``tolerance``; ``iterations`` is only a backstop.
+    """
+
+    samples_rows = False
 
     penalty: float = 1.0
-    iterations: int = 100
+    iterations: int = 1_000
     tolerance: float = 1e-4
 
     def _fit(self, data: TrainingSet) -> Predictor:
@@ -124,6 +132,8 @@ class Logistic(Learner):
 class NeuralNetwork(Learner):
     """A fully connected classifier with sigmoid units. It needs standardised features."""
 
+    samples_rows = False
+
     hidden_units: tuple[int, ...] = (32, 96)
     iterations: int = 30
     seed: int = DEFAULT_SEED
@@ -152,8 +162,11 @@ class Standardized(Learner):
     def with_params(self, **params: Any) -> Self:
         return replace(self, inner=self.inner.with_params(**params))
 
+    def limited_to(self, trees: int) -> Self:
+        return replace(self, inner=self.inner.limited_to(trees))
+
     def _fit(self, data: TrainingSet) -> Predictor:
-        scaler = StandardScaler(withMean=True, inputCol=FEATURES, outputCol=SCALED).fit(data.rows)
+        scaler = data.scaler()
         scaled = replace(data, rows=scale_features(scaler, data.rows))
         return AfterScaling(scaler, self.inner.fit(scaled))
 

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import listed
-from foldwright.learning.dataset import FEATURES, FeatureLayout
+from foldwright.learning.dataset import FEATURES, SCALED, FeatureLayout
 from foldwright.learning.task import BINARY, REGRESSION
 from foldwright.runtime import concurrently
 from foldwright.sources import files
 
-# The columns in which MLlib leaves a prediction and standardised features.
-OUTPUT, SCALED = "_output", "_scaled"
+# The column in which MLlib leaves a prediction.
+OUTPUT = "_output"
 
 _MLLIB_MODELS = {
     model.__name__: model
@@ -57,6 +57,11 @@ class Predictor(ABC):
         """Each feature's share of the error reduction; empty for a model without trees."""
         return np.empty(0)
 
+    @property
+    def tree_count(self) -> int:
+        """The trees of a forest or the kept rounds of boosting; 0 for any other model."""
+        return 0
+
     def save(self, spark: SparkSession, path: str) -> None:
         state = self._save_state(spark, path)
         files.write_json(spark, f"{path}/predictor.json", {"kind": type(self).__name__, **state})
@@ -112,6 +117,10 @@ class MLlibPredictor(Predictor):
         shares = getattr(self.model, "featureImportances", None)
         return super().importances() if shares is None else shares.toArray()
 
+    @property
+    def tree_count(self) -> int:
+        return getattr(self.model, "getNumTrees", 0)
+
     def _save_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
         self.model.save(f"{path}/model")
         return {"model": type(self.model).__name__, "objective": self.objective}
@@ -136,6 +145,10 @@ class AfterScaling(Predictor):
     def importances(self) -> np.ndarray:
         return self.inner.importances()
 
+    @property
+    def tree_count(self) -> int:
+        return self.inner.tree_count
+
     def _save_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
         self.scaler.save(f"{path}/scaler")
         self.inner.save(spark, f"{path}/inner")
@@ -163,6 +176,10 @@ class OneVersusRest(Predictor):
         shares = [share for member in self.members if (share := member.importances()).any()]
         return np.mean(shares, axis=0) if shares else super().importances()
 
+    @property
+    def tree_count(self) -> int:
+        return max(member.tree_count for member in self.members)
+
     def _save_state(self, spark: SparkSession, path: str) -> dict[str, Any]:
         return {"members": _save_each(spark, self.members, f"{path}/class")}
 

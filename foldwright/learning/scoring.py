@@ -18,6 +18,7 @@ class Metric:
     name: str
     scorers: Mapping[str, Scorer]
     higher_is_better: bool = False
+    ranks: bool = False
 
     def table(
         self, rows: DataFrame, task: Task, label: str, prediction: str, by: Sequence[str] = ()
@@ -42,7 +43,7 @@ MSE = Metric("mse", _OF_NUMBERS)
 MAE = Metric("mae", _OF_NUMBERS)
 LOG_LOSS = Metric("mean_loss", _OF_CLASSES)
 ACCURACY = Metric("accuracy", _OF_CLASSES, higher_is_better=True)
-AUC = Metric("auc", {BINARY: metrics.roc_auc}, higher_is_better=True)
-APPROX_AUC = Metric("auc", {BINARY: metrics.approx_roc_auc}, higher_is_better=True)
+AUC = Metric("auc", {BINARY: metrics.roc_auc}, higher_is_better=True, ranks=True)
+APPROX_AUC = Metric("auc", {BINARY: metrics.approx_roc_auc}, higher_is_better=True, ranks=True)
 
 METRIC_OF_LOSS = {"l2": RMSE, "l1": MAE, "binary_logloss": LOG_LOSS, "multi_logloss": LOG_LOSS}

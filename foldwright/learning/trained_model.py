@@ -33,7 +33,8 @@ class TrainedModel:
     def fit(cls, raw: DataFrame, recipe: Recipe, learner: Learner, task: Task) -> Self:
         """Fit the preparation and then the model on all of ``raw``."""
         preprocessor = recipe.fit(raw)
-        return cls(preprocessor, learner.fit(TrainingSet.prepare(raw, preprocessor, task)), task)
+        data = TrainingSet.prepare(raw, preprocessor, task, by_id=learner.samples_rows)
+        return cls(preprocessor, learner.fit(data), task)
 
     def score(self, raw: DataFrame, output: str = PREDICTION) -> DataFrame:
         """The columns of ``raw`` that aren't features, and the prediction."""

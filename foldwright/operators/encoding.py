@@ -1,5 +1,6 @@
 """Turning text columns into numbers: binary digits, 0/1 indicators or category numbers."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -17,6 +18,8 @@ from foldwright.operators.schema import require_columns
 from foldwright.runtime import ROWS_PER_KEY, materialize, scratch_folder
 from foldwright.sources import files
 
+MIN_CATEGORY_SHARE = 0.001
+
 _CODES_SCHEMA = "level string, row_count bigint, code bigint, feature int"
 
 
@@ -167,10 +170,20 @@ class CategoryIndexer(FittedStep):
 
     @classmethod
     def fit(
-        cls, df: DataFrame, columns: Sequence[str], categories: int = 32, min_rows: int = 10
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        min_share: float = MIN_CATEGORY_SHARE,
+        min_rows: int = 10,
     ) -> Self:
-        """``categories`` must not exceed the bins of the trees that use the result."""
-        return cls(frequent_levels(df, columns, categories - 1, min_rows))
+        """A level is rare if it has less than ``min_share`` of the rows or under ``min_rows``.
+
+        Every other level gets a category of its own, so there are at most 1 / ``min_share``.
+        """
+        if not 0 < min_share <= 1:
+            raise ValueError(f"The share of a category must be in (0, 1], not {min_share}.")
+        least = max(min_rows, math.ceil(min_share * df.count()))
+        return cls(frequent_levels(df, columns, math.ceil(1 / min_share), least))
 
     @property
     def category_counts(self) -> dict[str, int]:

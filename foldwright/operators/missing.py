@@ -1,8 +1,9 @@
 """Finding, counting and dropping missing values. Null and NaN both mean missing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from foldwright.functions.numeric import rounded_percent
@@ -42,6 +43,26 @@ def missing_summary(df: DataFrame) -> DataFrame:
     return counts.withColumn("missing_percent", rounded_percent("missing_count", "row_count"))
 
 
+def missing_summary_of_parts(df: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
+    """The ``missing_summary`` of each named ``part`` in one pass; parts may overlap or be empty."""
+    flags = {f"_in_{place}": rows for place, rows in enumerate(parts.values())}
+
+    def counts(flag: str) -> str:
+        gaps = ", ".join(f"count_if({flag} AND {present_value(f)} IS NULL)" for f in df.schema)
+        return f"struct(count_if({flag}) AS row_count, array({gaps}) AS gaps)"
+
+    summaries = F.expr(f"array({', '.join(map(counts, flags))})")
+    by_column = F.map_from_arrays(F.lit(df.columns), "value.gaps")
+    return (
+        df.withColumns(flags)
+        .agg(F.map_from_arrays(F.lit(list(parts)), summaries).alias("parts"))
+        .selectExpr("explode(parts) AS (part, value)")
+        .select("*", F.explode(by_column).alias("column_name", "missing_count"))
+        .select("part", "column_name", "value.row_count", "missing_count")
+        .withColumn("missing_percent", rounded_percent("missing_count", "row_count"))
+    )
+
+
 def columns_with_gaps(df: DataFrame) -> DataFrame:
     """``column_name`` and ``missing_count`` of the columns in which something is missing."""
     return missing_summary(df).where("missing_count > 0").select("column_name", "missing_count")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType
 
 from foldwright.functions.sql import named
-from foldwright.operators.encoding import BinaryEncoder, CategoryIndexer
+from foldwright.operators.encoding import MIN_CATEGORY_SHARE, BinaryEncoder, CategoryIndexer
 from foldwright.operators.fitted import FittedStep
 from foldwright.operators.imputing import MARKED_MISSING, Imputer, Placeholder
 from foldwright.operators.levels import Levels
@@ -100,9 +100,10 @@ class Recipe(Estimator):
 
     ``placeholder`` fills gaps with constants; without it, numbers get their mean and text its most
     frequent value, unless ``missing_as_category`` makes missing text a level of its own. ``text``
-    becomes binary digits or category numbers, or is kept. ``scale`` covers the columns that were
-    numeric from the start, those and the digits, or none. Roles are read from the column types
-    after the ``hook``, so they follow whatever it adds or removes.
+    becomes binary digits or category numbers, or is kept; levels below ``min_category_share`` of
+    the rows share one category. ``scale`` covers the columns that were numeric from the start,
+    those and the digits, or none. Roles are read from the column types after the ``hook``, so they
+    follow whatever it adds or removes.
     """
 
     spec: TableSpec = TableSpec()
@@ -111,6 +112,7 @@ class Recipe(Estimator):
     scale: Literal["numeric", "all", "none"] = "numeric"
     hook: FeatureHook | None = None
     missing_as_category: bool = False
+    min_category_share: float = MIN_CATEGORY_SHARE
 
     def __post_init__(self) -> None:
         super().__init__()
@@ -154,7 +156,8 @@ class Recipe(Estimator):
         if self.text == "keep":
             return [imputer]
         if self.text == "categories":
-            return [imputer, CategoryIndexer.fit(imputer.transform(df), columns)]
+            filled = imputer.transform(df)
+            return [imputer, CategoryIndexer.fit(filled, columns, self.min_category_share)]
         levels = levels or Levels.count(imputer.transform(df), columns, self.spec.id_column)
         encoder = BinaryEncoder.from_levels(levels, drop_constant=True)
         if self.scale != "all":

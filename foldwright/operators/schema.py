@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, Self
@@ -20,15 +20,19 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The columns of a data set that aren't features. Ids must be unique and never null."""
+    """The columns of a data set that aren't features. Ids must be unique and never null.
+
+    ``multi_line`` says that quoted fields in the data set's CSV files may hold line breaks.
+    """
 
     target: str | None = None
     id_column: str = "id"
     ignore: tuple[str, ...] = ()
+    multi_line: bool = False
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> Self:
-        return cls(saved["target"], saved["id_column"], tuple(saved["ignore"]))
+        return cls(**{**saved, "ignore": tuple(saved["ignore"])})
 
     @property
     def reserved(self) -> tuple[str, ...]:
@@ -58,12 +62,11 @@ def clean_names(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     def clean(name: str) -> str:
         return name if name in keep else re.sub(r"[^\w\s-]", "", name).replace(" ", "_")
 
-    return _renamed(df, clean)
-
-
-def trim_names(df: DataFrame) -> DataFrame:
-    """Drop the white space around the column names."""
-    return _renamed(df, str.strip)
+    names = [clean(name) for name in df.columns]
+    clashes = sorted(name for name, count in Counter(names).items() if count > 1)
+    if clashes:
+        raise SchemaError(f"Several columns would get the same name: {clashes}.")
+    return df if names == df.columns else df.toDF(*names)
 
 
 def columns_with_prefix(df: DataFrame, prefix: str) -> list[str]:
@@ -109,11 +112,3 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     doesn't push predicates through a generator.
     """
     return df.withColumn(name, F.explode(F.array(value)))
-
-
-def _renamed(df: DataFrame, rename: Callable[[str], str]) -> DataFrame:
-    names = [rename(name) for name in df.columns]
-    clashes = sorted(name for name, count in Counter(names).items() if count > 1)
-    if clashes:
-        raise SchemaError(f"Several columns would get the same name: {clashes}.")
-    return df if names == df.columns else df.toDF(*names)

@@ -26,7 +26,8 @@ def fill_encode_scale(
     Everything is learned from train alone; id and target pass unchanged. The run holds the tables
     ``train`` and ``test``, with one column per digit.
     """
-    labelled, unlabelled = read_train_and_test(spark, train, test, spec)
+    run = Run.start(spark, output)
+    labelled, unlabelled = read_train_and_test(spark, train, test, spec, run)
     text = "digits" if encode else "keep"
     recipe = Recipe(spec, MARKED_MISSING, text, scale="all" if scale else "none")
     preprocessor, train_shape, test_shape = together(
@@ -35,7 +36,6 @@ def fill_encode_scale(
         lambda: table_shape(labelled),
         lambda: table_shape(unlabelled),
     )
-    run = Run.start(spark, output)
     run.write_all(
         {"train": preprocessor.transform(labelled), "test": preprocessor.transform(unlabelled)}
     )

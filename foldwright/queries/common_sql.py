@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from foldwright.functions.csv import MISSING_TOKENS
 
 WHITE_SPACE = r"\s\v\x{85}\pZ"
+CSV_FIELD = '(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?'
 
 LISTINGS = """(
     SELECT 'train' AS dataset, * FROM price_train
@@ -30,14 +31,15 @@ def percent(part: str, whole: str) -> str:
 
 def fields(line: str = "line") -> str:
     """The list of unquoted fields of a CSV line."""
+    inner, rest = (f"""regexp_extract(f, '(?s)^"((?:[^"]|"")*)"(.*)', {n})""" for n in (1, 2))
     return f"""list_transform(
-        regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-        lambda f: if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), f))"""
+        regexp_extract_all({line} || ',', '({CSV_FIELD}),', 1),
+        lambda f: if(f LIKE '"%', replace({inner}, '""', '"') || {rest}, f))"""
 
 
 def is_well_quoted(line: str = "line") -> str:
     """Whether a CSV line consists of nothing but whole fields."""
-    return f"""regexp_full_match({line} || ',', '(("([^"]|"")*"|[^",]*),)+')"""
+    return f"regexp_full_match({line} || ',', '(({CSV_FIELD}),)+')"
 
 
 def is_missing(field: str) -> str:

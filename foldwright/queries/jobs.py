@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.functions.numeric import weighted_sum
 from foldwright.functions.sql import double
+from foldwright.learning.cross_validation import mean_score
+from foldwright.learning.search import Budget
 from foldwright.operators.predictions import ANSWER, PREDICTION, prediction_columns
 from foldwright.operators.splits import FOLD, SPLIT, TEST
 from foldwright.plans import (
@@ -14,15 +16,18 @@ from foldwright.plans import (
     meta_feature,
     preprocess,
     rain_stacking,
+    rain_tuning,
     second_source,
     single_model,
     source_choice,
+    stopped_folds,
     train_blend,
     train_eval,
 )
 from foldwright.plans.fill_encode_scale import fill_encode_scale
 from foldwright.plans.raw_to_submission import raw_to_submission
 from foldwright.queries.blending import delivered_predictions
+from foldwright.queries.budgets import BUDGET
 from foldwright.queries.catalog import (
     GRADE,
     PRICE,
@@ -32,12 +37,14 @@ from foldwright.queries.catalog import (
     as_datasets,
     listing_features,
     location,
+    table,
 )
 from foldwright.queries.preparation import save_listing_preprocessor
-from foldwright.queries.small_models import JOB_BUDGET, LOGISTIC, NETWORK, STACK_BUDGET
-from foldwright.runtime import scratch_folder
+from foldwright.queries.weather import union_weather_sources
+from foldwright.runtime import scratch_folder, small_table
 from foldwright.sources.prediction_store import PredictionStore
 from foldwright.sources.runs import Run
+from foldwright.sources.weather_source import as_own_source
 
 _DATASET_OF_SPLIT = f"if({SPLIT} = '{TEST}', 'test', 'train') AS dataset"
 
@@ -68,25 +75,51 @@ def underlying_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.selectExpr("id", "line_no", *listing_features(run.report["columns"]), "price")
 
 
-def price_meta_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_meta_feature_job(
+    spark: SparkSession, data_dir: str, budget: Budget = BUDGET
+) -> DataFrame:
     """What a model of the second source predicts for every listing, raw and standardised."""
     train, test, workspace = _places(spark, data_dir, "price")
     preprocess.preprocess(spark, train, test, workspace, PRICE)
     _prepare_second_source(spark, data_dir, workspace)
-    extended = meta_feature.add_meta_feature(spark, workspace, budget=JOB_BUDGET)
+    extended = meta_feature.add_meta_feature(spark, workspace, budget=budget)
     return extended.read(meta_feature.SCORES).selectExpr(_DATASET_OF_SPLIT, "*")
 
 
-def price_train_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_train_eval_job(spark: SparkSession, data_dir: str, budget: Budget = BUDGET) -> DataFrame:
     """Out-of-fold and fold-averaged prices from one boosted model tuned on prepared listings."""
     train, test, workspace = _places(spark, data_dir, "price")
     preprocess.preprocess(spark, train, test, workspace, PRICE)
-    run = train_eval.train_and_submit(spark, workspace, budget=JOB_BUDGET)
+    run = train_eval.train_and_submit(spark, workspace, budget=budget)
     objective = F.lit(run.report["objective"]).alias("objective")
     return _fold_predictions(run).select("dataset", "id", objective, FOLD, PREDICTION)
 
 
-def price_raw_to_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_absolute_error_job(
+    spark: SparkSession, data_dir: str, round_limit: int = 200
+) -> DataFrame:
+    """Prices from five models boosted for absolute error, with the round at which each was best."""
+    places = _places(spark, data_dir, "price")
+    run = stopped_folds.train_stopped_folds(spark, *places, PRICE, round_limit=round_limit)
+
+    def of_fold(name: str, data_type: str) -> Column:
+        return F.element_at(F.lit(run.report[name]).cast(f"array<{data_type}>"), F.col(FOLD))
+
+    return _fold_predictions(run).select(
+        "dataset",
+        "id",
+        FOLD,
+        PREDICTION,
+        of_fold("fold_mae", "double").alias("fold_mae"),
+        of_fold("best_rounds", "int").alias("best_round"),
+        of_fold("rounds_run", "int").alias("rounds_run"),
+        F.lit(round_limit).alias("round_limit"),
+    )
+
+
+def price_raw_to_submission_job(
+    spark: SparkSession, data_dir: str, budget: Budget = BUDGET
+) -> DataFrame:
     """Prices from preparation, the second source's meta-feature and training, run as one job."""
     train, test, workspace = _places(spark, data_dir, "price")
     run = raw_to_submission(
@@ -97,7 +130,7 @@ def price_raw_to_submission_job(spark: SparkSession, data_dir: str) -> DataFrame
         PRICE,
         second_source=location(data_dir, "price_underlying"),
         second_source_order="line_no",
-        budget=JOB_BUDGET,
+        budget=budget,
     )
     scores = Run.require(spark, f"{workspace}/{meta_feature.STAGE}").read(meta_feature.SCORES)
     meta = scores.selectExpr(_DATASET_OF_SPLIT, "id", meta_feature.META_FEATURE)
@@ -105,10 +138,10 @@ def price_raw_to_submission_job(spark: SparkSession, data_dir: str) -> DataFrame
     return listings.select("dataset", "id", FOLD, meta_feature.META_FEATURE, PREDICTION)
 
 
-def price_train_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_train_blend_job(spark: SparkSession, data_dir: str, budget: Budget = BUDGET) -> DataFrame:
     """Prices from three tuned regressors and from their best blend."""
     places = _places(spark, data_dir, "price")
-    run = train_blend.train_and_blend(spark, *places, PRICE, budget=JOB_BUDGET)
+    run = train_blend.train_and_blend(spark, *places, PRICE, budget=budget)
     stored = PredictionStore(spark, run.location(train_blend.PREDICTIONS)).read()
     models = list(train_blend.MODELS)
     train, test = ensemble.kinds_side_by_side(stored, models, F.max(FOLD).alias(FOLD))
@@ -120,31 +153,30 @@ def price_train_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test prices from the best blend of three folders of predictions that have no ids."""
     inputs = location(data_dir, "csv_lines"), location(data_dir, "price_train")
-    output = scratch_folder(spark, "ensemble")
-    return _blended(ensemble.blend_prediction_files(spark, *inputs, output, PRICE, PRICE_MODELS))
+    places = *inputs, scratch_folder(spark, "ensemble")
+    run = ensemble.blend_prediction_files(spark, *places, PRICE, PRICE_MODELS, bare_numbers=True)
+    return blended_prices(run)
 
 
 def price_reblend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test prices from the best blend of delivered predictions that have ids."""
     delivered = delivered_predictions(spark, data_dir)
     places = location(data_dir, "price_train"), scratch_folder(spark, "ensemble")
-    return _blended(ensemble.blend_predictions(delivered, *places, PRICE, PRICE_MODELS))
+    return blended_prices(ensemble.blend_predictions(delivered, *places, PRICE, PRICE_MODELS))
 
 
-def grade_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_classifier_job(spark: SparkSession, data_dir: str, budget: Budget = BUDGET) -> DataFrame:
     """Grades from boosted trees tuned for accuracy, with their scores on a held-out quarter."""
     places = _places(spark, data_dir, "price")
-    run = single_model.train_single_model(spark, *places, GRADE, "multiclass", budget=JOB_BUDGET)
+    run = single_model.train_single_model(spark, *places, GRADE, "multiclass", budget=budget)
     return _classified(run, "probabilities", "predicted_grade", ["accuracy", "mean_loss"])
 
 
-def rain_stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_stacking_job(spark: SparkSession, data_dir: str, budget: Budget = BUDGET) -> DataFrame:
     """The chance of rain for the test readings from five stacked classifiers."""
     train, test, output = _places(spark, data_dir, "weather")
     second = location(data_dir, "csv_lines"), RAIN_SOURCE_FOLDER
-    run = rain_stacking.stack_rain_models(
-        spark, train, test, *second, output, budget=STACK_BUDGET, network=NETWORK, logistic=LOGISTIC
-    )
+    run = rain_stacking.stack_rain_models(spark, train, test, *second, output, budget=budget)
     return run.read(rain_stacking.PREDICTIONS).selectExpr(
         "*",
         f"{run.report['training_set'] == source_choice.BOTH} AS used_second_source",
@@ -152,13 +184,49 @@ def rain_stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rain_binary_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing values that the stacking job reports for each of its tables, without training."""
+    candidates = source_choice.Candidates.of(union_weather_sources(spark, data_dir))
+    test = rain_stacking.model_features(as_own_source(table(spark, data_dir, "weather_test")))
+    return rain_stacking.gap_report(candidates, test)
+
+
+def rain_cv_mode_job(spark: SparkSession, data_dir: str, budget: Budget = BUDGET) -> DataFrame:
+    """The same trials of a rain classifier on shuffled, stratified and time-ordered splits."""
+    train, _, output = _places(spark, data_dir, "weather")
+    run, rows = rain_tuning.tune_rain_classifier(spark, train, output, budget=budget), []
+    for mode, study in run.report["modes"].items():
+        for trial in study["trials"]:
+            number, scores = trial["number"], trial["scores"]
+            params = trial["params"]["max_depth"], trial["params"]["learning_rate"]
+            outcome = mean_score(scores), number == study["best_trial"]
+            for split, (sizes, auc) in enumerate(zip(study["splits"], scores), 1):
+                rows.append((mode, number, split, *params, *sizes.values(), auc, *outcome))
+    return small_table(
+        spark,
+        rows,
+        "cv_mode string, trial int, split_no int, max_depth int, learning_rate double,"
+        " fit_rows bigint, val_rows bigint, val_rain_rows bigint, auc double, mean_auc double,"
+        " is_best boolean",
+    )
+
+
+def rain_binary_classifier_job(
+    spark: SparkSession, data_dir: str, budget: Budget = BUDGET
+) -> DataFrame:
     """Rain for all readings from one tuned classifier, with its scores on a held-out quarter."""
     places = _places(spark, data_dir, "weather")
-    run = single_model.train_single_model(spark, *places, RAIN, "binary", budget=JOB_BUDGET)
+    run = single_model.train_single_model(spark, *places, RAIN, "binary", budget=budget)
     return _classified(run, "probability", "predicted_label", ["accuracy", "auc"])
 
 
+def blended_prices(run: Run) -> DataFrame:
+    """What an ensemble job has blended, with its weights and error on every row."""
+    blend = run.report["blend"]
+    fit = {"weights": F.lit(blend["weights"]), "oof_rmse": F.expr(double(blend["rmse"]))}
+    return run.read(ensemble.BLENDED).withColumns(fit)
+
+
 def _places(spark: SparkSession, data_dir: str, subject: str) -> tuple[str, str, str]:
     """Where train and test are, and a new folder for a job's output."""
     train, test = (location(data_dir, f"{subject}_{part}") for part in ("train", "test"))
@@ -181,12 +249,6 @@ def _fold_predictions(run: Run) -> DataFrame:
     return as_datasets(run.read(train_eval.OUT_OF_FOLD), run.read(train_eval.TEST_PREDICTIONS))
 
 
-def _blended(run: Run) -> DataFrame:
-    blend = run.report["blend"]
-    fit = {"weights": F.lit(blend["weights"]), "oof_rmse": F.expr(double(blend["rmse"]))}
-    return run.read(ensemble.BLENDED).withColumns(fit)
-
-
 def _classified(run: Run, prediction: str, answer: str, metrics: Sequence[str]) -> DataFrame:
     return run.read(single_model.PREDICTIONS).selectExpr(
         _DATASET_OF_SPLIT,

@@ -1,24 +1,26 @@
 """Queries that train models of the price and grade of listings."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.learning.boosting import BoostedTrees
 from foldwright.learning.cross_validation import CrossValidation, mean_score
 from foldwright.learning.dataset import TrainingSet
 from foldwright.learning.families import SAMPLED_REGRESSOR
+from foldwright.learning.learners import Learner
 from foldwright.learning.predictors import top_features
 from foldwright.learning.scoring import RMSE
 from foldwright.learning.search import Budget, Study, Trial, search
-from foldwright.learning.spaces import fixed
 from foldwright.learning.task import MULTICLASS, REGRESSION, Task
 from foldwright.learning.trained_model import TrainedModel
 from foldwright.operators.imputing import MARKED_MISSING
 from foldwright.operators.predictions import PREDICTION, PROBABILITIES
 from foldwright.operators.preprocessing import Preprocessor, Recipe
 from foldwright.operators.splits import FIT, FOLD, VAL, holdout_of
-from foldwright.queries import small_models
+from foldwright.queries.budgets import BOOSTED_TREES, BUDGET, FOREST
 from foldwright.queries.catalog import GRADE, GRADES, PRICE, table, train_and_test
 from foldwright.queries.training import predict_by_folds, predict_by_holdout
 from foldwright.runtime import scratch_folder, small_table, together
@@ -33,15 +35,17 @@ _SEARCHED = {
 }
 
 
-def price_oof_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_oof_regression(
+    spark: SparkSession, data_dir: str, learner: Learner = BOOSTED_TREES, output: str | None = None
+) -> DataFrame:
     """Each listing's price from the one of five fold models that never saw it.
 
-    The models and the predictions are written.
+    The models and the predictions are written as a run in ``output``.
     """
     preprocessor, data = _training_set(spark, data_dir)
-    models = CrossValidation.folds(data).fit(small_models.BOOSTED_TREES)
+    models = CrossValidation.folds(data).fit(learner)
     model = TrainedModel(preprocessor, models.mean, data.task)
-    run = Run.start(spark, scratch_folder(spark, "out_of_fold"))
+    run = Run.start(spark, output or scratch_folder(spark, "out_of_fold"))
     held_out = models.predict_held_out(data.rows, PREDICTION)
     stored, _ = together(
         spark,
@@ -56,29 +60,34 @@ def price_oof_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumns({"fold_rmse": fold_rmse, "mean_rmse": mean_rmse})
 
 
-def price_native_category_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_native_category_regression(
+    spark: SparkSession, data_dir: str, learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """Prices from boosted trees that split on sets of categories instead of on binary digits."""
     train, test = train_and_test(spark, data_dir, "price")
     recipe = Recipe(PRICE, MARKED_MISSING, text="categories", scale="none")
-    return predict_by_holdout(
-        train, test, holdout_of(train), recipe, small_models.BOOSTED_TREES, Task.of(REGRESSION)
-    )
+    return predict_by_holdout(train, test, holdout_of(train), recipe, learner, Task.of(REGRESSION))
 
 
-def price_early_stopping(spark: SparkSession, data_dir: str, round_limit: int = 12) -> DataFrame:
+def price_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    round_limit: int = 120,
+    learner: BoostedTrees = BoostedTrees(max_depth=3, learning_rate=0.3, patience=50),
+    output: str | None = None,
+) -> DataFrame:
     """The held-out error after each tree until 50 in a row bring no gain, and which are kept.
 
-    The model of the kept trees is saved.
+    The model of the kept trees is saved to ``output``.
     """
     preprocessor, data = _training_set(spark, data_dir)
     split = holdout_of(table(spark, data_dir, "price_train"))
     learned, held_out = data.subsets([split == FIT, split == VAL])
     rows = []
     if learned.summary.rows:
-        learner = small_models.BOOSTED_TREES.with_params(trees=round_limit, patience=50)
-        stopped = learner.fit_until_stop(learned, held_out.rows)
+        stopped = learner.with_params(trees=round_limit).fit_until_stop(learned, held_out.rows)
         model = TrainedModel(preprocessor, stopped.predictor, data.task)
-        model.save(spark, scratch_folder(spark, "stopped_model"))
+        model.save(spark, output or scratch_folder(spark, "stopped_model"))
         rows = [
             (number, held_out.summary.rows, round_limit, math.sqrt(loss), number <= stopped.kept)
             for number, loss in enumerate(stopped.losses, 1)
@@ -87,43 +96,50 @@ def price_early_stopping(spark: SparkSession, data_dir: str, round_limit: int =
     return small_table(spark, rows, schema)
 
 
-def price_parameter_search(spark: SparkSession, data_dir: str, trials: int = 4) -> DataFrame:
+def price_parameter_search(
+    spark: SparkSession, data_dir: str, budget: Budget = replace(BUDGET, trials=4)
+) -> DataFrame:
     """Every trial of a search for boosting parameters by three-fold error."""
-    budget = Budget(trials, ranges={"trees": fixed(3), "patience": fixed(None)})
     study = _search(spark, data_dir, budget, prune=False)
     return _trial_table(spark, study).drop("status", "ended_after_seconds")
 
 
-def time_limited_search(spark: SparkSession, data_dir: str, seconds: float = 8) -> DataFrame:
+def time_limited_search(
+    spark: SparkSession, data_dir: str, budget: Budget = replace(BUDGET, trials=None, seconds=40)
+) -> DataFrame:
     """The trials of a search against the clock that gives up weak trials after one fold."""
-    budget = Budget(seconds=seconds, ranges=small_models.JOB_BUDGET.ranges)
     return _trial_table(spark, _search(spark, data_dir, budget, prune=True))
 
 
-def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_feature_importance(
+    spark: SparkSession, data_dir: str, learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """The 30 features that reduce the error most in boosted trees fitted on all listings."""
     _, data = _training_set(spark, data_dir)
-    ranked = top_features(small_models.BOOSTED_TREES.fit(data), data.layout)
+    ranked = top_features(learner.fit(data), data.layout)
     rows = [(rank, *entry) for rank, entry in enumerate(ranked, 1)]
     return small_table(spark, rows, "rank_no int, feature string, importance double")
 
 
-def price_score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_score_with_saved_model(
+    spark: SparkSession, data_dir: str, learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """Test prices from a model that was saved and loaded, beside those of the original."""
     train, test = train_and_test(spark, data_dir, "price")
-    model = TrainedModel.fit(train, TREE_RECIPE, small_models.BOOSTED_TREES, Task.of(REGRESSION))
+    model = TrainedModel.fit(train, TREE_RECIPE, learner, Task.of(REGRESSION))
     path = scratch_folder(spark, "price_model")
     model.save(spark, path)
     before = model.score(test, "prediction_before_save")
     return TrainedModel.load(spark, path).score(test).join(before, "id")
 
 
-def grade_kfold_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_kfold_predict(
+    spark: SparkSession, data_dir: str, learner: Learner = FOREST.with_params(split_features="all")
+) -> DataFrame:
     """Grade probabilities of five stratified forests: out of fold for train, averaged for test."""
     train, test = train_and_test(spark, data_dir, "price")
     task = Task.of(MULTICLASS, GRADES)
-    forest = small_models.FOREST.with_params(trees=8, split_features="all")
-    predicted = predict_by_folds(train, test, Recipe(GRADE, scale="none"), forest, task)
+    predicted = predict_by_folds(train, test, Recipe(GRADE, scale="none"), learner, task)
     graded = predicted.withColumn("predicted_grade", task.decide(F.col(PREDICTION)))
     return graded.withColumnRenamed(PREDICTION, PROBABILITIES)
 

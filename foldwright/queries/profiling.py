@@ -63,34 +63,39 @@ def detect_task_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def narrow_types_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_types_unsigned(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The smallest type, unsigned if possible, of each numeric listing column, and the bytes saved.
 
-    The narrowed tables are written.
+    The narrowed tables are written as a run in ``output``.
     """
-    narrowed = _write_narrowed(spark, tables(spark, data_dir, *LISTING_TABLES), unsigned=True)
+    listings = tables(spark, data_dir, *LISTING_TABLES)
+    narrowed = _write_narrowed(spark, listings, output, unsigned=True)
     rows = [(name, *size) for name, types in narrowed.items() for size in types.sizes()]
     return small_table(spark, rows, _SIZES)
 
 
-def narrow_types_signed(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_types_signed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The smallest signed type of each training column, text as categories, and the bytes saved.
 
-    The narrowed tables are written.
+    The narrowed tables are written as a run in ``output``.
     """
     training = tables(spark, data_dir, "weather_train", "price_train")
     rows = [
         (name, *size, types.saved_percent)
-        for name, types in _write_narrowed(spark, training, unsigned=False).items()
+        for name, types in _write_narrowed(spark, training, output, unsigned=False).items()
         for size in [*types.sizes(), *((text, CATEGORY, None, None) for text in types.categories)]
     ]
     return small_table(spark, rows, f"{_SIZES}, table_saved_percent double")
 
 
 def _write_narrowed(
-    spark: SparkSession, sources: dict[str, DataFrame], unsigned: bool
+    spark: SparkSession, sources: dict[str, DataFrame], output: str | None, unsigned: bool
 ) -> dict[str, Narrowing]:
-    run = Run.start(spark, scratch_folder(spark, "narrowed"))
+    run = Run.start(spark, output or scratch_folder(spark, "narrowed"))
 
     def write(name: str) -> Narrowing:
         types = Narrowing.measure(sources[name], unsigned=unsigned)

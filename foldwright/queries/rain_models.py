@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from foldwright.learning import families
 from foldwright.learning.cross_validation import CrossValidation, mean_score
 from foldwright.learning.dataset import TrainingSet
-from foldwright.learning.learners import Learner, Standardized
+from foldwright.learning.learners import Learner, Logistic, NeuralNetwork, Standardized
 from foldwright.learning.scoring import AUC
 from foldwright.learning.search import Budget, Study, search
-from foldwright.learning.spaces import fixed, integers
 from foldwright.learning.task import BINARY, Task
 from foldwright.learning.trained_model import TrainedModel
 from foldwright.operators.imputing import ZERO
 from foldwright.operators.predictions import PREDICTION
 from foldwright.operators.preprocessing import Preprocessor, Recipe
 from foldwright.operators.splits import holdout_of
-from foldwright.plans.source_choice import HOLDOUT, choose_sources
-from foldwright.queries import small_models, weather
+from foldwright.plans.source_choice import HOLDOUT, Candidates, choose_sources
+from foldwright.queries import weather
+from foldwright.queries.budgets import BOOSTED_TREES, BUDGET, EXACT_LOGISTIC, FOREST
 from foldwright.queries.catalog import (
     RAIN,
     RAIN_FROM_MEASUREMENTS,
@@ -28,18 +28,14 @@ from foldwright.queries.catalog import (
     train_and_test,
 )
 from foldwright.queries.training import predict_by_folds, predict_by_holdout
-from foldwright.runtime import concurrently, materialize, scratch_folder, small_table, together
+from foldwright.runtime import concurrently, scratch_folder, small_table, store, together
 from foldwright.sources.runs import Run
 
 RAIN_TASK = Task.of(BINARY)
 PLAIN_MEASUREMENTS = Recipe(RAIN_FROM_MEASUREMENTS, ZERO, scale="none")
 SCALED_MEASUREMENTS = Recipe(RAIN_FROM_MEASUREMENTS, ZERO)
 
-# The families of the parameter search, with the numbers of trees to try.
-SEARCHED_FAMILIES = {
-    "boost": (families.SAMPLED_CLASSIFIER, integers(2, 4)),
-    "forest": (families.FOREST_CLASSIFIER, integers(3, 5)),
-}
+SEARCHED_FAMILIES = {"boost": families.SAMPLED_CLASSIFIER, "forest": families.FOREST_CLASSIFIER}
 
 
 def rain_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,38 +45,42 @@ def rain_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("dataset", "id", "probability")
 
 
-def rain_kfold_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_kfold_predict(
+    spark: SparkSession, data_dir: str, learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """Rain from five stratified boosted models: out of fold for train, averaged for test."""
     train, test = train_and_test(spark, data_dir, "weather")
-    learner = small_models.BOOSTED_TREES
     predicted = predict_by_folds(train, test, PLAIN_MEASUREMENTS, learner, RAIN_TASK)
     labelled = predicted.withColumn("predicted_label", RAIN_TASK.decide(F.col(PREDICTION)))
     return labelled.withColumnRenamed(PREDICTION, "probability")
 
 
-def rain_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_random_forest(spark: SparkSession, data_dir: str, learner: Learner = FOREST) -> DataFrame:
     """The chance of rain from a random forest on all weather features, with a fifth held out."""
     recipe = Recipe(RAIN, ZERO, scale="none")
-    return _predict_from_all_features(spark, data_dir, recipe, small_models.FOREST)
+    return _predict_from_all_features(spark, data_dir, recipe, learner)
 
 
-def rain_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_neural_network(
+    spark: SparkSession, data_dir: str, learner: Learner = NeuralNetwork()
+) -> DataFrame:
     """The chance of rain from a small network on scaled weather features, with a fifth held out."""
-    return _predict_from_all_features(spark, data_dir, Recipe(RAIN, ZERO), small_models.NETWORK)
+    return _predict_from_all_features(spark, data_dir, Recipe(RAIN, ZERO), learner)
 
 
-def rain_parameter_search(spark: SparkSession, data_dir: str, trials: int = 2) -> DataFrame:
+def rain_parameter_search(
+    spark: SparkSession, data_dir: str, budget: Budget = BUDGET, output: str | None = None
+) -> DataFrame:
     """Every trial of tuning boosted trees and a forest by stratified five-fold AUC.
 
-    Each family's best parameters are refitted on all readings and saved.
+    Each family's best parameters are refitted on all readings and saved under ``output``.
     """
     preprocessor, data = _measurements(spark, data_dir)
-    validation, folder = CrossValidation.folds(data), scratch_folder(spark, "tuned_models")
+    validation, folder = CrossValidation.folds(data), output or scratch_folder(spark, "tuned")
 
     def tune(name: str) -> Study:
-        family, trees = SEARCHED_FAMILIES[name]
+        family = SEARCHED_FAMILIES[name]
         scaled = replace(family, learner=Standardized(family.learner))
-        budget = Budget(trials, ranges={"trees": trees, "max_leaves": fixed(100)})
         study = search(scaled, validation, AUC, budget)
         refitted = TrainedModel(preprocessor, study.learner.fit(data), RAIN_TASK)
         refitted.save(spark, f"{folder}/{name}")
@@ -99,20 +99,18 @@ def rain_parameter_search(spark: SparkSession, data_dir: str, trials: int = 2) -
     )
 
 
-def rain_purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_purged_cross_validation(
+    spark: SparkSession, data_dir: str, learner: Learner = BOOSTED_TREES
+) -> DataFrame:
     """The AUC of boosted trees on five expanding splits that always learn from the past."""
     _, data = _measurements(spark, data_dir)
     validation = CrossValidation.folds(data, mode="purged")
     models, val_sets = together(
         spark,
-        lambda: validation.fit(small_models.BOOSTED_TREES),
+        lambda: validation.fit(learner),
         lambda: data.subsets([split.is_val for split in validation.splits]),
     )
-    # A model that has seen only one class ranks nothing, so its score of one half isn't shown.
-    scores = [
-        None if learned.summary.low == learned.summary.high else score
-        for learned, score in zip(validation.fit_sets, validation.score_each([models], AUC)[0])
-    ]
+    (scores,) = validation.score_each([models], AUC)
     outcomes = zip(validation.splits, validation.fit_sets, val_sets, scores)
     return small_table(
         spark,
@@ -124,10 +122,12 @@ def rain_purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def rain_choose_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out AUC with and without the second source; the better training set is written."""
-    choice = choose_sources(weather.union_weather_sources(spark, data_dir), small_models.LOGISTIC)
-    run = Run.start(spark, scratch_folder(spark, "training_set"))
+def rain_choose_training_set(
+    spark: SparkSession, data_dir: str, learner: Logistic = Logistic(), output: str | None = None
+) -> DataFrame:
+    """The hold-out AUC with and without the second source; the better set goes to ``output``."""
+    choice = choose_sources(Candidates.of(weather.union_weather_sources(spark, data_dir)), learner)
+    run = Run.start(spark, output or scratch_folder(spark, "training_set"))
     run.write("readings", choice.training_set)
     run.finish({"holdout_auc": choice.auc, "training_set": choice.chosen})
     sizes = choice.row_counts
@@ -141,7 +141,7 @@ def rain_choose_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> TrainedModel:
     """The logistic model of rain on the standardised measurements of all training readings."""
     train = table(spark, data_dir, "weather_train")
-    return TrainedModel.fit(train, SCALED_MEASUREMENTS, small_models.CONVERGED_LOGISTIC, RAIN_TASK)
+    return TrainedModel.fit(train, SCALED_MEASUREMENTS, EXACT_LOGISTIC, RAIN_TASK)
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> tuple[Preprocessor, TrainingSet]:
@@ -155,7 +155,7 @@ def _predict_from_all_features(
 ) -> DataFrame:
     features, split = together(
         spark,
-        lambda: materialize(weather.weather_feature_table(spark, data_dir)),
+        lambda: store(weather.weather_feature_table(spark, data_dir), "features"),
         lambda: holdout_of(table(spark, data_dir, "weather_train"), stratify="rainfall"),
     )
     train, test = (

@@ -76,6 +76,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for a wide table whose readers each need only part."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate named SQL aggregates over it in the same pass."""
     # Observed by name: in Spark 4.1 a single Observation object leaves the whole session

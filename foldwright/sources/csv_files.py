@@ -4,16 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from foldwright.functions import csv
 from foldwright.functions.sql import listed, named
+from foldwright.operators.lookup import Lookup
 from foldwright.operators.missing import nan_to_null
+from foldwright.operators.schema import SchemaError
+from foldwright.runtime import materialize, materialize_measured
+from foldwright.sources.rejects import Scan
 from foldwright.sources.runs import Run
 
 # A file in which fields may span lines is read by a single task, so the files are kept short.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Where a row of a file scan stands.
+PLACES = {
+    "_file": "_metadata.file_path",
+    "_block": "_metadata.file_block_start",
+    "_row": "monotonically_increasing_id()",
+}
+
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -32,26 +43,39 @@ def write_csv(df: DataFrame, path: str, *, quote_all: bool = False) -> None:
     nan_to_null(df).write.options(**options, lineSep="\n").csv(path)
 
 
-def read_csv(
+def with_places(scanned: DataFrame) -> DataFrame:
+    """Add the ``PLACES`` to a scan of files."""
+    return scanned.selectExpr("*", *[f"{sql} AS {place}" for place, sql in PLACES.items()])
+
+
+def scan_csv(
     spark: SparkSession,
     path: str,
     declared: Mapping[str, str] | None = None,
     *,
-    multi_line: bool | None = None,
-) -> DataFrame:
+    multi_line: bool = False,
+) -> Scan:
     """Read foreign CSV files, which must all have the same header, with missing tokens as nulls.
 
-    Columns whose type isn't ``declared`` get the one that all their values fit. Files can be split
-    between tasks only if no field spans lines; that is checked unless ``multi_line`` is given.
+    The rows have the ``PLACES``, and columns whose type isn't ``declared`` get the one that all
+    their values fit. The rejects are the ``file`` and ``record`` of those with surplus fields or an
+    open quote. Blank lines are skipped, and short records are filled up with nulls.
+
+    Files are split between tasks, so a line break always ends a record. Where that leaves quotes
+    open, short records may be the rest of such fields and are rejected too. With ``multi_line``,
+    quoted fields may span lines, but each file is read by a single task.
     """
-    if multi_line is None:
-        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-        multi_line = not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
-    text, types = _reader(spark, multi_line).csv(path), dict(declared or {})
-    types |= infer_types(text.drop(*types))
-    return text.select(
-        *[csv.to_type(named(c), DataType.fromDDL(types[c])).alias(c) for c in text.columns]
-    )
+    names = _reader(spark, multi_line).csv(path).columns
+    records = _whole_records(spark, path, names) if multi_line else _line_records(spark, path)
+    records, seen = materialize_measured(records, open_quotes="count_if(fields IS NULL)")
+    least = len(names) if seen["open_quotes"] else 0
+    is_sound = F.expr(f"coalesce(array_size(fields) BETWEEN {least} AND {len(names)}, false)")
+    fields = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
+    text, types = records.where(is_sound).select(*fields, *PLACES), dict(declared or {})
+    types |= infer_types(text.drop(*types, *PLACES))
+    typed = [csv.to_type(named(name), DataType.fromDDL(types[name])).alias(name) for name in names]
+    rejects = records.where(~is_sound).selectExpr("_file AS file", "record")
+    return Scan(text.select(*typed, *PLACES), rejects)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
@@ -84,3 +108,30 @@ def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
+
+
+def _line_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each data line as ``record`` and ``fields``, which are null if it leaves a quote open."""
+    lines = with_places(spark.read.text(path)).where("value != ''")
+    lines = materialize(lines.withColumn("fields", csv.closed_fields(F.col("value"))))
+    first = F.expr("min(struct(_row, fields)) AS header")
+    headers = Lookup.measure(lines.where("_block = 0").groupBy("_file").agg(first), ["_file"])
+    layouts = headers.table.select("header.fields").distinct().take(2)
+    if len(layouts) > 1:
+        raise SchemaError(f"The headers in {path} differ: {layouts[0][0]} and {layouts[1][0]}.")
+    return (
+        headers.attach(lines, ["_row"])
+        .where("_block > 0 OR _row > header._row")
+        .selectExpr(*PLACES, "value AS record", "fields")
+    )
+
+
+def _whole_records(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The same for records that may span lines. Only those of the wrong width keep their text."""
+    schema = StructType([StructField(name, StringType()) for name in [*names, "_record"]])
+    reader = _reader(spark, multi_line=True).option("columnNameOfCorruptRecord", "_record")
+    record = F.btrim("_record", F.lit("\r\n"))
+    fields = F.when(record.isNull(), F.array(*map(named, names)))
+    fields = fields.otherwise(csv.closed_fields(record))
+    placed = with_places(reader.schema(schema).csv(path))
+    return placed.select(*PLACES, record.alias("record"), fields.alias("fields"))

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, as opposed to a folder or nothing, at the path."""
+    file_system, target = _locate(spark, path)
+    return file_system.isFile(target)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
     file_system, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
@@ -49,7 +55,13 @@ def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
         stream.write(contents)
     finally:
         stream.close()
-    if not file_system.rename(draft, target):
+    rename(spark, draft.toString(), path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file that was just written its final name."""
+    file_system, source = _locate(spark, draft)
+    if not file_system.rename(source, _locate(spark, path)[1]):
         raise OSError(f"Could not publish {path}.")
 
 

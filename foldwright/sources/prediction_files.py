@@ -8,15 +8,8 @@ from foldwright.operators.lookup import Lookup
 from foldwright.operators.numbering import renumber
 from foldwright.operators.ordering import Order
 from foldwright.operators.predictions import PREDICTION
-from foldwright.sources.csv_lines import (
-    FILE,
-    FOLDER_ORDER,
-    LINE,
-    Scan,
-    data_lines,
-    headers,
-    place_of,
-)
+from foldwright.sources.csv_lines import FILE, FOLDER_ORDER, LINE, data_lines, headers, place_of
+from foldwright.sources.rejects import Scan
 
 # Test predictions are told by this start of their name; without ids, they count from this one.
 TEST_PREFIX = "test"
@@ -31,6 +24,16 @@ def load_prediction_files(
     The value column is ``target`` or else the only one besides the id; files with neither are the
     rejects. Where a file has no ids, its lines are numbered from 0, or from ``first_test_id``.
     """
+    rows, rejects = scan_predictions(lines, target, id_column, Order(["line_no"], groups=FILE))
+    first_id = F.when(F.col("file_name").startswith(TEST_PREFIX), first_test_id).otherwise(0)
+    own_or_made = F.coalesce("id", first_id + F.col("position"))
+    return Scan(rows.select(*LINE, own_or_made.alias("id"), PREDICTION), rejects)
+
+
+def scan_predictions(
+    lines: DataFrame, target: str, id_column: str = "id", order: Order = FOLDER_ORDER
+) -> Scan:
+    """The same without making ids: lines that have none get a ``position`` in ``order``."""
     others = F.array_remove(F.array_distinct("names"), id_column)
     only_other = F.when(F.size(others) == 1, place_of(F.get(others, 0)))
     places = headers(lines).select(
@@ -39,15 +42,14 @@ def load_prediction_files(
         F.coalesce(place_of(target), only_other).alias("value_at"),
     )
     layouts = Lookup.measure(places.where("value_at IS NOT NULL"), FILE)
-    numbered = renumber(data_lines(lines), "position", Order(["line_no"], groups=FILE))
-    first_id = F.when(F.col("file_name").startswith(TEST_PREFIX), first_test_id).otherwise(0)
-    made_id = F.when(F.col("id_at").isNull(), first_id + F.col("position"))
+    numbered = renumber(data_lines(lines), "position", order)
     rows = (
         layouts.attach(numbered, ["line_no"], how="inner", row_keys=lines)
         .withColumn("fields", csv.split_fields(F.col("line")))
         .select(
             *LINE,
-            made_id.otherwise(csv.to_integer(F.get("fields", "id_at"))).alias("id"),
+            csv.to_integer(F.get("fields", "id_at")).alias("id"),
+            F.expr("if(id_at IS NULL, position, NULL) AS position"),
             csv.to_decimal(F.get("fields", "value_at")).alias(PREDICTION),
         )
     )
@@ -55,10 +57,11 @@ def load_prediction_files(
     return Scan(rows, rejects.where("value_at IS NULL").select(*FILE))
 
 
-def positional_predictions(lines: DataFrame) -> DataFrame:
-    """``folder``, ``position`` and ``prediction`` of folders that hold one bare number per line.
+def bare_predictions(lines: DataFrame) -> DataFrame:
+    """The rows of ``scan_predictions`` for files in which each whole line is one number.
 
-    Positions count from 0 across a folder's files; a line that is no number keeps its place.
+    Headers are ignored, and a line that is no number keeps its position.
     """
-    values = data_lines(lines).select(*LINE, csv.to_decimal(F.col("line")).alias(PREDICTION))
-    return renumber(values, "position", FOLDER_ORDER).select("folder", "position", PREDICTION)
+    value, no_id = csv.to_decimal(F.col("line")), F.lit(None).cast("bigint")
+    values = data_lines(lines).select(*LINE, no_id.alias("id"), value.alias(PREDICTION))
+    return renumber(values, "position", FOLDER_ORDER)

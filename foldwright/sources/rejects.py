@@ -1,12 +1,20 @@
 """Keeping what a reader couldn't use, so that nothing disappears unnoticed."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
 
+class Scan(NamedTuple):
+    """What a reader could use, and what it had to leave out."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+
 def set_aside(rejects: DataFrame, path: str, description: str) -> int:
     """Write the rows to a new Parquet table, warn if there are any, and return their number."""
     rejects.write.parquet(path)

@@ -96,7 +96,7 @@ class Run:
 
     def finish(self, report: Mapping[str, Any] | None = None) -> Self:
         """Publish the run; its report is logged and kept in the marker file."""
-        self.report = dict(report or {})
+        self.report |= report or {}
         contents = {"report": self.report, "schemas": self.schemas}
         files.write_json(self.spark, self.location(FINISHED), contents)
         log.info("Finished %s", self.path)

@@ -8,9 +8,11 @@ from foldwright.functions.sql import quoted
 from foldwright.operators.numbering import renumber
 from foldwright.operators.ordering import Order
 from foldwright.operators.schema import TableSpec, feature_roles, require_columns
-from foldwright.runtime import materialize
+from foldwright.runtime import materialize, scratch_folder, store
 from foldwright.sources import files
-from foldwright.sources.csv_files import read_csv
+from foldwright.sources.csv_files import PLACES, scan_csv, with_places
+from foldwright.sources.rejects import set_aside
+from foldwright.sources.runs import Run
 
 
 def holds_csv(spark: SparkSession, location: str, within: str = "") -> bool:
@@ -20,47 +22,63 @@ def holds_csv(spark: SparkSession, location: str, within: str = "") -> bool:
     return bool(files.find(spark, location, f"{within}/*.csv".lstrip("/")))
 
 
-def read_table(spark: SparkSession, location: str, as_text: Collection[str] = ()) -> DataFrame:
-    """A Parquet table, or CSV files with inferred types for all but the ``as_text`` columns."""
-    if holds_csv(spark, location):
-        return read_csv(spark, location, dict.fromkeys(as_text, "string"))
-    return spark.read.parquet(location)
+def read_placed(
+    spark: SparkSession,
+    location: str,
+    spec: TableSpec,
+    as_text: Collection[str] = (),
+    run: Run | None = None,
+) -> DataFrame:
+    """A Parquet table, or CSV files with inferred types, and where each row stands (``PLACES``).
+
+    The ``as_text`` columns of CSV files stay text. Their malformed records are set aside: in the
+    ``run``, whose report then counts them, or else in the shared folder.
+    """
+    if not holds_csv(spark, location):
+        return with_places(spark.read.parquet(location))
+    declared = dict.fromkeys(as_text, "string")
+    rows, rejects = scan_csv(spark, location, declared, multi_line=spec.multi_line)
+    counts = run.report.setdefault("malformed_records", []) if run else []
+    path = run.location(f"malformed/{len(counts)}") if run else scratch_folder(spark, "malformed")
+    count = set_aside(rejects, path, f"Records of {location} with surplus fields or an open quote")
+    counts.append({"source": location, "count": count, "path": path})
+    return rows
+
+
+def read_table(
+    spark: SparkSession,
+    location: str,
+    spec: TableSpec = TableSpec(),
+    as_text: Collection[str] = (),
+    run: Run | None = None,
+) -> DataFrame:
+    """``read_placed`` with the table's own ids, or else numbered from 0 in file order.
+
+    CSV is converted to Parquet here, so that it is parsed only once.
+    """
+    rows = read_placed(spark, location, spec, as_text, run)
+    has_ids = spec.id_column in rows.columns
+    rows = rows.drop(*PLACES) if has_ids else number_in_file_order(rows, spec.id_column)
+    return store(rows, "table") if holds_csv(spark, location) else rows
 
 
 def number_in_file_order(
-    scanned: DataFrame, name: str, start: int = 0, *, per_file: bool = False
+    placed: DataFrame, name: str, start: int = 0, *, per_file: bool = False
 ) -> DataFrame:
-    """Number the rows of a file scan by file path and then by their place in the file."""
+    """Replace the ``PLACES`` by a number that follows file paths and then the order in a file."""
     # Within a block the generated ids follow the file, but they depend on how blocks are packed
     # into tasks, so they are stored before anything relies on them.
-    places = {
-        "_file": "_metadata.file_path",
-        "_block": "_metadata.file_block_start",
-        "_row": "monotonically_increasing_id()",
-    }
-    placed = materialize(
-        scanned.selectExpr("*", *[f"{sql} AS {place}" for place, sql in places.items()])
-    )
-    order = Order(["_block", "_row"], groups=["_file"]) if per_file else Order(list(places))
-    return renumber(placed, name, order, start=start).select(*map(quoted, [name, *scanned.columns]))
-
-
-def ensure_id(scanned: DataFrame, id_column: str = "id", start: int = 0) -> DataFrame:
-    """The scan with its own ids if it has any, else numbered from ``start`` in file order."""
-    if id_column in scanned.columns:
-        return scanned
-    return number_in_file_order(scanned, id_column, start)
+    order = Order(["_block", "_row"], groups=["_file"]) if per_file else Order(list(PLACES))
+    numbered = renumber(materialize(placed), name, order, start=start)
+    return numbered.select(*map(quoted, [name, *placed.drop(*PLACES).columns]))
 
 
 def read_train_and_test(
-    spark: SparkSession, train: str, test: str, spec: TableSpec
+    spark: SparkSession, train: str, test: str, spec: TableSpec, run: Run | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Both tables with ids and without ignored columns. Train must have the target; test won't."""
-    labelled = read_table(spark, train)
+    labelled = read_table(spark, train, spec, run=run)
     require_columns(labelled, [spec.target], train)
     # A column that is text in train stays text in test, even if all its values there are numbers.
-    unlabelled = read_table(spark, test, feature_roles(labelled).categorical).drop(spec.target)
-    return (
-        ensure_id(labelled, spec.id_column).drop(*spec.ignore),
-        ensure_id(unlabelled, spec.id_column).drop(*spec.ignore),
-    )
+    unlabelled = read_table(spark, test, spec, feature_roles(labelled).categorical, run)
+    return labelled.drop(*spec.ignore), unlabelled.drop(spec.target, *spec.ignore)

@@ -28,11 +28,16 @@ def test_an_empty_line_is_one_empty_field(spark):
     assert evaluate(spark, csv.split_fields, ["", '""', ","]) == [[""], [""], ["", ""]]
 
 
-def test_broken_quoting_is_noticed_and_earlier_fields_survive(spark):
+def test_an_open_quote_is_noticed_and_earlier_fields_survive(spark):
     # These lines are made up and corrupted on purpose.
-    lines = ['a,"open', 'a,"x"y,b', 'a,5" shelf', '"""']
-    assert evaluate(spark, csv.is_well_quoted, lines) == [False] * 4
-    assert evaluate(spark, csv.split_fields, lines) == [["a"], ["a"], ["a"], []]
+    lines = ['a,"open', 'a,"x"",b', '"""']
+    assert evaluate(spark, csv.is_well_quoted, lines) == [False] * 3
+    assert evaluate(spark, csv.split_fields, lines) == [["a"], ["a"], []]
+
+
+def test_a_quote_is_special_only_at_the_start_of_a_field(spark):
+    lines = ['1,the "big" one,12.5', 'id,width 5",Price', 'a,"x,"y"z,b', ' "a,b"']
+    assert evaluate(spark, csv.closed_fields, lines) == list(python_csv.reader(lines))
 
 
 def test_very_long_and_very_many_fields(spark):

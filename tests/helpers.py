@@ -49,6 +49,14 @@ def write_tables(spark: SparkSession, folder: Path, rows: dict[str, list[tuple]]
     return str(folder)
 
 
+def write_files(root: Path, files: dict[str, str]) -> str:
+    """Write text files by relative path, with their line ends as given."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text, encoding="utf-8", newline="")
+    return str(root)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

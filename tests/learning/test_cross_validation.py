@@ -1,11 +1,13 @@
+import time
 from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import functions as F
 
+from foldwright.learning.boosting import BoostedTrees
 from foldwright.learning.cross_validation import CrossValidation
 from foldwright.learning.dataset import LABEL, TrainingSet
-from foldwright.learning.learners import Learner, Logistic, RandomForest
+from foldwright.learning.learners import Learner, Logistic, RandomForest, Standardized
 from foldwright.learning.predictors import Constant, Predictor
 from foldwright.learning.scoring import APPROX_AUC, AUC, MSE, RMSE
 from foldwright.learning.search import Budget, search
@@ -106,8 +108,55 @@ def test_weak_trials_are_given_up_after_one_fold(folds):
     assert study.best == min(study.trials, key=lambda trial: abs(trial.params["value"]))
 
 
-def test_a_search_ends_with_the_first_wave_after_its_time(folds):
-    assert len(search(GUESSES, folds, RMSE, Budget(seconds=0.001)).trials) == 4
+def test_no_trial_is_pruned_before_several_are_complete(folds):
+    study = search(GUESSES, folds, RMSE, Budget(trials=2), prune=True)
+    assert [(trial.status, len(trial.scores)) for trial in study.trials] == [(COMPLETE, 3)] * 2
+
+
+def test_no_trial_but_the_first_starts_after_the_deadline(folds):
+    (trial,) = search(GUESSES, folds, RMSE, Budget(seconds=0.001)).trials
+    assert trial.status == COMPLETE
+
+
+def test_running_fits_are_cancelled_at_the_deadline(folds, monkeypatch):
+    values = []
+
+    def endless_unless_first(self, data):
+        values.append(self.value)
+        while self.value != values[0] and time.monotonic() < started + 60:
+            data.rows.sparkSession.range(0, 10**8, 1, 1).selectExpr("sum(hash(id))").first()
+        return Constant(self.value)
+
+    monkeypatch.setattr(Guess, "_fit", endless_unless_first)
+    started = time.monotonic()
+    study = search(GUESSES, folds[:1], RMSE, Budget(seconds=4))
+    assert (len(study.trials), len(values)) == (1, 5)
+    assert time.monotonic() < started + 20
+
+
+def test_all_trials_share_one_scaler_per_fold(folds):
+    first, second = (folds.fit(Standardized(Guess(value))).predictors for value in (1.0, 2.0))
+    assert all(a.scaler is b.scaler for a, b in zip(first, second))
+    assert len({predictor.scaler.uid for predictor in first}) == 3
+
+
+@pytest.mark.training
+def test_a_pilot_saves_refits_without_changing_the_model(amounts, monkeypatch):
+    lengths, boost = [], BoostedTrees._boost
+
+    def recording(self, data, trees):
+        lengths.append(trees)
+        return boost(self, data, trees)
+
+    monkeypatch.setattr(BoostedTrees, "_boost", recording)
+    learner = BoostedTrees(trees=10_000, max_depth=1, learning_rate=0.2, patience=1)
+    split = CrossValidation.holdout(amounts, 0.2)
+    alone = split.fit(learner)
+    doublings = len(lengths)
+    guided = split.fit(learner, pilot=alone.predictors[0])
+    assert doublings > 1 and len(lengths) == doublings + 1
+    first, second = split.score_each([alone, guided], RMSE)
+    assert (alone.tree_counts, first) == (guided.tree_counts, pytest.approx(second))
 
 
 def test_a_search_ends_when_everything_has_been_tried(folds):
@@ -121,7 +170,7 @@ def test_a_search_ends_when_everything_has_been_tried(folds):
 def test_a_stack_finds_its_useful_base_and_survives_saving(spark, flags, tmp_path, passthrough):
     learned, held_out = flags.subsets([F.col("id") < 900, F.col("id") >= 900])
     learners = [Guess(0.5), RandomForest(trees=3, max_depth=3, split_features="all")]
-    bases = list(zip(learners, CrossValidation.folds(learned, 2).fit_each(learners)))
+    bases = list(zip(learners, map(CrossValidation.folds(learned, 2).fit, learners)))
     stack = fit_stack(learned, bases, Logistic(), passthrough=passthrough)
     scored = stack.predict(held_out.rows, "p").select("id", LABEL, "p")
     assert pairwise_auc(*frame_of(scored, "id").to_numpy().T) > 0.9

@@ -8,6 +8,9 @@ from foldwright.learning.dataset import LABEL
 from foldwright.learning.learners import Logistic, NeuralNetwork, RandomForest, Standardized
 from foldwright.learning.predictors import Constant, Predictor, top_features
 from foldwright.learning.task import BINARY, REGRESSION, Task, declared_task
+from foldwright.learning.trained_model import TrainedModel
+from foldwright.operators.preprocessing import Recipe
+from foldwright.operators.schema import TableSpec
 from tests.helpers import frame_of, rmse, rows_of
 from tests.learning.helpers import training_set
 
@@ -92,10 +95,44 @@ def test_models_do_not_depend_on_how_the_rows_are_stored(examples, amounts):
 
 @pytest.mark.training
 @pytest.mark.parametrize("learner", [TREES, FOREST])
-def test_deep_trees_keep_to_their_number_of_leaves(amounts, learner):
-    deep = learner.with_params(trees=1, max_depth=30, min_leaf_rows=1, max_leaves=6)
-    (tree,) = deep.fit(amounts).model.trees
-    assert 2 < (tree.numNodes + 1) / 2 <= 6
+def test_a_segment_of_one_row_in_two_thousand_is_learned(spark, learner):
+    rows = spark.range(60_000).selectExpr("id", "int(id % 2000 = 0) AS flag", "flag * 1000D AS y")
+    recipe = Recipe(TableSpec("y"), scale="none")
+    model = TrainedModel.fit(rows, recipe, learner, Task.of(REGRESSION))
+    assert rows_of(model.score(rows).drop("id").distinct()) == [(0, 0), (1000, 1000)]
+
+
+@pytest.mark.training
+def test_sixty_equally_common_levels_get_predictions_of_their_own(spark):
+    rows = spark.range(3_000).selectExpr("id", "md5(string(id % 60)) AS c", "id % 60 * 1D AS y")
+    recipe, tree = Recipe(TableSpec("y"), text="categories"), BoostedTrees(trees=1, max_depth=7)
+    model = TrainedModel.fit(rows, recipe, tree, Task.of(REGRESSION))
+    assert model.preprocessor.category_counts == {"c": 61}
+    assert model.score(rows).where("abs(prediction - y) > 1e-9").isEmpty()
+
+
+@pytest.mark.training
+def test_boosting_for_absolute_error_learns_in_any_unit(amounts):
+    gains = []
+    for factor in (1, 1_000):
+        rows = amounts.rows.withColumn(LABEL, F.col(LABEL) * factor)
+        data = replace(amounts.with_rows(rows), task=Task.of(REGRESSION, loss="l1"))
+        errors = BoostedTrees(trees=20, max_depth=1).fit_until_stop(data, data.rows).losses
+        gains.append(errors[-1] / errors[0])
+    assert gains[0] == pytest.approx(gains[1], abs=0.02)
+    assert max(gains) < 0.85
+
+
+@pytest.mark.training
+def test_no_rows_are_withheld_for_a_stop_that_cannot_come(amounts):
+    patient = TREES.with_params(patience=3)
+    assert predictions(patient.fit(amounts), amounts) == predictions(TREES.fit(amounts), amounts)
+
+
+def test_a_limit_on_trees_leaves_room_to_stop():
+    limited = BoostedTrees(trees=1_000, patience=50).limited_to(16)
+    assert (limited.trees, limited.patience, limited.can_stop) == (16, 4, True)
+    assert (TREES.limited_to(16), FOREST.limited_to(2).trees) == (TREES, 2)
 
 
 def test_one_class_or_no_rows_give_a_constant(amounts, flags, grades):

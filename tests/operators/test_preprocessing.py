@@ -122,9 +122,9 @@ def test_one_hot_refuses_too_many_levels_and_handles_a_single_one(spark):
 
 
 def test_rare_and_unseen_levels_share_a_category(spark):
-    indexer = CategoryIndexer.fit(texts(spark, *"bbbaaccd"), ["c"], categories=3, min_rows=2)
+    indexer = CategoryIndexer.fit(texts(spark, *"bbbaaccd"), ["c"], min_share=0.25, min_rows=1)
     categories = indexer.transform(texts(spark, "b", "a", "c", "d", "e", None))
-    assert [number for _, number in rows_of(categories)] == [1, 2, 0, 0, 0, 0]
+    assert [number for _, number in rows_of(categories)] == [1, 2, 3, 0, 0, 0]
 
 
 def test_constants_keep_the_types(spark):

@@ -13,10 +13,9 @@ def test_roles_follow_the_types(spark):
     assert schema.feature_roles(table, exclude=["id"]) == Roles(("a", "c"), ("b",))
 
 
-def test_names_are_cleaned_or_trimmed_unless_they_collide(spark):
+def test_names_are_cleaned_unless_they_collide(spark):
     table = small_table(spark, [], "` a b` int, `c%.d ` int")
     assert schema.clean_names(table).columns == ["_a_b", "cd_"]
-    assert schema.trim_names(table).columns == ["a b", "c%.d"]
     with pytest.raises(SchemaError, match="low_5"):
         schema.clean_names(small_table(spark, [], "`low (5%)` int, `low 5` int"))
 

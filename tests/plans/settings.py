@@ -5,6 +5,4 @@ from foldwright.learning.spaces import fixed
 from foldwright.operators.schema import TableSpec
 
 SPEC = TableSpec("Price", id_column="Key", ignore=("Tier",))
-ONE_SMALL_TRIAL = Budget(
-    trials=1, ranges={"trees": fixed(2), "max_depth": fixed(2), "max_leaves": fixed(100)}
-)
+ONE_SMALL_TRIAL = Budget(trials=1, ranges={"max_depth": fixed(2)}, max_trees=2)

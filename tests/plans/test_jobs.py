@@ -14,7 +14,7 @@ from foldwright.plans.ensemble import blend_prediction_files, blend_stored_predi
 from foldwright.plans.single_model import train_single_model
 from foldwright.plans.train_blend import PREDICTIONS, train_and_blend
 from foldwright.sources.runs import Run
-from tests.helpers import submitted
+from tests.helpers import submitted, write_files
 from tests.plans.settings import ONE_SMALL_TRIAL, SPEC
 
 
@@ -51,6 +51,10 @@ def test_budget_and_hook_come_from_the_command_line():
     _, parsed = cli.parse(f"{places} {options}".split())
     assert parsed["budget"] == Budget(3, ranges={"trees": fixed(5), "patience": fixed(None)})
     assert parsed["hook"] is hooks.split_name
+    options = "--seconds 9 --max-trees 40 --cv-mode purged --multi-line"
+    _, parsed = cli.parse(f"{places} {options}".split())
+    assert (parsed["budget"], parsed["cv_mode"]) == (Budget(seconds=9, max_trees=40), "purged")
+    assert parsed["spec"].multi_line
     assert "budget" not in cli.parse(places.split())[1]
     with pytest.raises(SystemExit):
         cli.parse(f"{places} --trials 3 --fix tress=5".split())
@@ -87,6 +91,7 @@ def test_blended_models_are_stored_and_can_be_blended_again(spark, shop, tmp_pat
     run = train_and_blend(spark, shop.train, shop.test, output, SPEC, budget=ONE_SMALL_TRIAL)
     assert len(list(Path(run.path).glob("models/*/fold*/predictor.json"))) == 15
     assert [len(model["fold_rmse"]) for model in run.report["models"].values()] == [5, 5, 5]
+    assert all(set(model["kept_trees"]) <= {1, 2} for model in run.report["models"].values())
     answers = submitted(tmp_path / "submissions" / "submission1.csv")
     assert [int(row["Key"]) for row in answers] == list(range(501, 541))
 
@@ -106,9 +111,7 @@ def test_files_without_ids_are_blended_by_position(spark, shop, tmp_path):
         "in/test_a/1.csv": "0\n10\n20\n",
         "in/test_b/1.csv": "0\n30\n",
     }
-    for name, text in files.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(text)
+    write_files(tmp_path, files)
 
     def blend(truth: str) -> Run:
         return blend_prediction_files(spark, f"{tmp_path}/in", truth, f"{tmp_path}/out", SPEC, "ab")
@@ -121,3 +124,28 @@ def test_files_without_ids_are_blended_by_position(spark, shop, tmp_path):
     assert submitted(first["submission"]["path"])[1] == {"Key": "300001", "Price": ""}
     with pytest.raises(SchemaError, match="Price"):
         blend(shop.unpriced)
+
+
+@pytest.mark.usefixtures("spark")
+def test_files_of_any_layout_are_blended_unless_nothing_can_be_submitted(tmp_path, capsys):
+    files = {
+        "truth.csv": "id,Price\n30,3\n10,1\n20,2\n",
+        "in/oof_a/1.csv": 'id,note,Price\n20,5" wide,3\n30,,4\n10,,2\n',
+        "in/oof_b/1.csv": "0\n0\n1\n2\n",
+        "in/test_a/1.csv": "id,Price\n8,20\n7,10\n",
+        "in/test_b/1.csv": "guess,id\n30,7\n40,8\n",
+        "in/oof_apart/1.csv": "id,Price\n10,1\n",
+        "in/test_apart/1.csv": "id,Price\n9,1\n",
+        "in/oof_vague/1.csv": "id,low,high\n10,1,2\n",
+        "in/test_vague/1.csv": "id,Price\n7,1\n",
+    }
+    root = write_files(tmp_path, files)
+    command = f"blend-files --predictions {root}/in --truth {root}/truth.csv --output {root}/out"
+    report = run_command(capsys, command, "--target Price --models a b")
+    answers = {row["id"]: float(row["Price"]) for row in submitted(report["submission"]["path"])}
+    assert answers == pytest.approx({"7": 20, "8": 30})
+    with pytest.raises(SystemExit, match="Nothing was submitted"):
+        run_command(capsys, command, "--target Price --models a apart")
+    with pytest.raises(SchemaError, match="oof_vague/1.csv"):
+        run_command(capsys, command, "--target Price --models a vague")
+    assert len(list(tmp_path.glob("out/ensemble/*"))) == 1

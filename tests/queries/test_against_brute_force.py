@@ -9,6 +9,7 @@ import pytest
 from foldwright.operators.weather import MEASUREMENTS
 from foldwright.queries import blending, evaluation, jobs, profiling, rain_models, streams
 from foldwright.queries.catalog import PRICE_MODELS, location
+from foldwright.sources.runs import Run
 from tests.helpers import best_rmse_on_grid, frame_of, rmse, stored
 
 
@@ -94,3 +95,28 @@ def assert_best_blend(truth, predictions, weights, reported_rmse) -> None:
     assert weights.sum() == pytest.approx(1)
     assert reported_rmse == pytest.approx(rmse(truth, predictions @ weights))
     assert reported_rmse <= best_rmse_on_grid(truth, predictions) * (1 + 1e-12)
+
+
+def test_gaps_of_every_stage_of_the_stacking_job(spark, any_dir):
+    report = frame_of(jobs.rain_gap_report(spark, any_dir), "stage", "column_name")
+    readings, gaps = stored(any_dir, "weather_train"), report["missing_count"]
+    for name in ("humidity", "cloud", "windspeed"):
+        assert gaps["own_source", name] == readings[name].isna().sum()
+        assert gaps["own_source", name] == gaps["candidate_own", name] + gaps["holdout", name]
+        assert gaps["candidate_both", name] == gaps["candidate_own", name]
+        assert gaps["test", name] == 0
+    assert not gaps["second_source"].any()
+    assert set(gaps["holdout"].index) == set(gaps["test"].index)
+    assert set(gaps["candidate_own"].index) ^ set(gaps["test"].index) == {"rainfall"}
+    exact = 100 * gaps / report["row_count"]
+    np.testing.assert_allclose(report["missing_percent"], exact, atol=0.00501)
+
+
+@pytest.mark.parametrize("query", [profiling.narrow_types_signed, profiling.narrow_types_unsigned])
+def test_narrowed_tables_are_written_with_their_values(spark, data_dir, tmp_path, query):
+    query(spark, data_dir, str(tmp_path))
+    written = Run.require(spark, str(tmp_path)).read("price_train")
+    types = dict(written.dtypes)
+    assert types["drawers"] in ("tinyint", "smallint") and types["price"] == "float"
+    found, expected = frame_of(written, "id"), stored(data_dir, "price_train")
+    pd.testing.assert_frame_equal(found, expected, check_dtype=False, check_index_type=False)

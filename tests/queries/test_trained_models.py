@@ -1,12 +1,19 @@
 """Queries that train: every row is answered, and held-out rows are predicted well."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from foldwright.learning.boosting import BoostedTrees
+from foldwright.learning.search import Budget
+from foldwright.learning.trained_model import TrainedModel
+from foldwright.operators.splits import holdout_of
 from foldwright.queries import jobs, price_models, rain_models, weather
+from foldwright.queries.catalog import table
+from foldwright.sources.runs import Run
 from tests.awkward_tables import awkward_rows
 from tests.helpers import best_rmse_on_grid, frame_of, pairwise_auc, rmse, stored, write_tables
 
@@ -15,6 +22,7 @@ pytestmark = pytest.mark.training
 GOOD_AUC = 0.78
 # The error of a good price model, as a share of the spread of the prices.
 GOOD_ERROR = 0.72
+FEW_TREES = Budget(trials=2, max_trees=4)
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +39,8 @@ def readings(data_dir) -> pd.DataFrame:
 def train_and_test(spark, data_dir):
     """Run a query and check that it has exactly the rows of both tables about its subject."""
 
-    def run(query, subject: str) -> tuple[pd.DataFrame, pd.DataFrame]:
-        result = frame_of(query(spark, data_dir), "dataset", "id")
+    def run(query, subject: str, *options) -> tuple[pd.DataFrame, pd.DataFrame]:
+        result = frame_of(query(spark, data_dir, *options), "dataset", "id")
         for name in ("train", "test"):
             assert result.loc[name].index.equals(stored(data_dir, f"{subject}_{name}").index)
         assert result.drop(columns="fold", errors="ignore").notna().all(axis=None)
@@ -62,8 +70,9 @@ def assert_standardised(values: pd.Series) -> None:
     assert (values.mean(), values.std(ddof=0)) == pytest.approx((0, 1), abs=1e-9)
 
 
-def test_out_of_fold_prices(spark, data_dir, listings):
-    result = frame_of(price_models.price_oof_regression(spark, data_dir), "id")
+def test_out_of_fold_prices(spark, data_dir, listings, tmp_path):
+    output = str(tmp_path)
+    result = frame_of(price_models.price_oof_regression(spark, data_dir, output=output), "id")
     assert result["price"].equals(listings["price"])
     assert_even_folds(result["fold"])
     assert_good_prices(listings, result["prediction"])
@@ -71,6 +80,11 @@ def test_out_of_fold_prices(spark, data_dir, listings):
     np.testing.assert_allclose(result["fold_rmse"], result["fold"].map(errors))
     np.testing.assert_allclose(result["mean_rmse"], np.mean(list(errors.values())))
 
+    saved = TrainedModel.load(spark, Run.require(spark, output).location("model"))
+    for (_, rows), member in zip(result.groupby("fold"), saved.predictor.members, strict=True):
+        scored = replace(saved, predictor=member).score(table(spark, data_dir, "price_train"))
+        assert frame_of(scored, "id")["prediction"][rows.index].equals(rows["prediction"])
+
 
 def test_a_price_has_no_say_in_its_own_prediction(spark, awkward_dir, tmp_path):
     (key, *features, _, grade), *others = awkward_rows()["price_train"]
@@ -86,7 +100,10 @@ def test_a_price_has_no_say_in_its_own_prediction(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [0, 1])
-@pytest.mark.parametrize("query", [jobs.price_train_eval_job, jobs.rain_binary_classifier_job])
+@pytest.mark.parametrize(
+    "query",
+    [jobs.price_train_eval_job, jobs.price_absolute_error_job, jobs.rain_binary_classifier_job],
+)
 def test_jobs_answer_even_with_next_to_nothing_to_learn_from(spark, tmp_path, query, rows):
     tables = {name: table[:rows] for name, table in awkward_rows().items()}
     assert query(spark, write_tables(spark, tmp_path, tables)).count() == 2 * rows
@@ -99,17 +116,25 @@ def test_categories_as_such(train_and_test, listings):
     assert by_material["walnut"] > by_material["chipboard"] + 20
 
 
-def test_early_stopping(spark, data_dir, listings):
-    result = frame_of(price_models.price_early_stopping(spark, data_dir), "round_no")
-    assert result.index.tolist() == list(range(1, result["round_limit"].iloc[0] + 1))
+def test_early_stopping(spark, data_dir, listings, tmp_path):
+    hasty = BoostedTrees(max_depth=2, learning_rate=0.8, patience=50)
+    rounds = price_models.price_early_stopping(spark, data_dir, 100, hasty, str(tmp_path))
+    result = frame_of(rounds, "round_no")
+    assert result.index.tolist() == list(range(1, result["val_rmse"].idxmin() + 51))
+    assert len(result) < result["round_limit"].iloc[0]
     assert (result["val_rows"] == math.ceil(len(listings) / 5)).all()
     assert (result["kept"] == (result.index <= result["val_rmse"].idxmin())).all()
     assert result["val_rmse"].min() < result["val_rmse"][1]
     assert result["val_rmse"].min() < GOOD_ERROR * listings["price"].std()
+    train = table(spark, data_dir, "price_train")
+    held_out = train.where(holdout_of(train) == "val")
+    scored = frame_of(TrainedModel.load(spark, str(tmp_path)).score(held_out))
+    assert rmse(scored["price"], scored["prediction"]) == pytest.approx(result["val_rmse"].min())
 
 
 def test_parameter_search(spark, data_dir, listings):
-    trials = frame_of(price_models.price_parameter_search(spark, data_dir), "trial")
+    budget = replace(FEW_TREES, trials=4)
+    trials = frame_of(price_models.price_parameter_search(spark, data_dir, budget), "trial")
     assert trials.index.tolist() == [0, 1, 2, 3]
     assert trials["learning_rate"].between(0.001, 0.1).all()
     assert trials["max_depth"].between(3, 10).all()
@@ -119,10 +144,9 @@ def test_parameter_search(spark, data_dir, listings):
 
 
 def test_time_limited_search(spark, data_dir, listings):
-    trials = frame_of(price_models.time_limited_search(spark, data_dir, seconds=0.1), "trial")
-    assert set(trials["status"]) == {"complete", "pruned"}
-    (best,) = trials.query("is_best").itertuples()
-    assert best.status == "complete"
+    budget = replace(FEW_TREES, trials=None, seconds=0.1)
+    (best,) = price_models.time_limited_search(spark, data_dir, budget).collect()
+    assert (best.status, best.is_best) == ("complete", True)
     assert best.mean_rmse < GOOD_ERROR * listings["price"].std()
 
 
@@ -170,8 +194,9 @@ def test_rain_from_all_features(train_and_test, data_dir, readings, query):
     assert_follows_the_sky(data_dir, test["probability"])
 
 
-def test_rain_parameter_search(spark, data_dir):
-    result = frame_of(rain_models.rain_parameter_search(spark, data_dir), "family", "trial")
+def test_rain_parameter_search(spark, data_dir, tmp_path):
+    searched = rain_models.rain_parameter_search(spark, data_dir, FEW_TREES, str(tmp_path))
+    result = frame_of(searched, "family", "trial")
     for family in ("boost", "forest"):
         trials = result.loc[family]
         assert (trials["learning_rate"].notna() == (family == "boost")).all()
@@ -179,6 +204,27 @@ def test_rain_parameter_search(spark, data_dir):
         assert (trials["is_best"] == (trials.index == trials["mean_auc"].idxmax())).all()
         assert trials["mean_auc"].max() > GOOD_AUC
         assert not trials.duplicated(["max_depth", "trees", "learning_rate"]).any()
+        refitted = TrainedModel.load(spark, f"{tmp_path}/{family}")
+        depth = refitted.predictor.inner.model.getMaxDepth()
+        assert [depth] == trials.query("is_best")["max_depth"].tolist()
+        scored = frame_of(refitted.score(table(spark, data_dir, "weather_test")), "id")
+        assert_follows_the_sky(data_dir, scored["prediction"])
+
+
+def test_the_same_trials_under_each_kind_of_validation(spark, data_dir, readings):
+    compared = jobs.rain_cv_mode_job(spark, data_dir, replace(FEW_TREES, max_trees=2))
+    result = frame_of(compared, "cv_mode", "trial", "split_no")
+    assert len(result) == 3 * 2 * 5
+    assert result.groupby("trial")["learning_rate"].nunique().tolist() == [1, 1]
+    means = result.groupby(["cv_mode", "trial"])["auc"].transform("mean")
+    np.testing.assert_allclose(result["mean_auc"], means)
+    assert result.query("is_best").groupby("cv_mode").size().tolist() == [5, 5, 5]
+    assert result.query("is_best")["mean_auc"].min() > GOOD_AUC
+    shuffled = result.loc[["kfold", "stratified"]]
+    assert (shuffled["fit_rows"] + shuffled["val_rows"] == len(readings)).all()
+    rainy = result.loc[("stratified", 0), "val_rain_rows"]
+    assert rainy.sum() == readings["rainfall"].sum() and np.ptp(rainy) <= 1
+    assert set(result.loc[("purged", 0), "fit_rows"].diff().dropna()) == {len(readings) // 6}
 
 
 def test_purged_cross_validation(spark, data_dir, readings):
@@ -190,15 +236,21 @@ def test_purged_cross_validation(spark, data_dir, readings):
     assert result["auc"].min() > GOOD_AUC
 
 
-def test_choice_of_sources_and_the_stack_built_on_it(spark, data_dir, readings):
-    choice = frame_of(rain_models.rain_choose_training_set(spark, data_dir), "candidate")
+def test_choice_of_sources_and_the_stack_on_it(spark, data_dir, readings, tmp_path, monkeypatch):
+    output = str(tmp_path)
+    candidates = rain_models.rain_choose_training_set(spark, data_dir, output=output)
+    choice = frame_of(candidates, "candidate")
     sizes = choice["train_rows"] + math.ceil(len(readings) / 5)
     assert sizes.tolist() == [weather.union_weather_sources(spark, data_dir).count(), len(readings)]
     assert choice["auc"].min() > GOOD_AUC
     assert choice["chosen"].sum() == 1
     assert choice["chosen"]["both"] == (choice["auc"]["both"] > choice["auc"]["own"])
+    assert [Run.require(spark, output).read("readings").count()] == sizes[choice["chosen"]].tolist()
 
-    stacked = frame_of(jobs.rain_stacking_job(spark, data_dir), "id")
+    monkeypatch.setattr(jobs, "scratch_folder", lambda *_: output)
+    stacked = frame_of(jobs.rain_stacking_job(spark, data_dir, FEW_TREES), "id")
+    searches = Run.require(spark, output).report["searches"].values()
+    assert [(s["complete_trials"], s["kept_trees"]) for s in searches] == [(2, [4] * 5)] * 4
     assert stacked.index.equals(stored(data_dir, "weather_test").index)
     np.testing.assert_allclose(stacked[["auc_both", "auc_own"]].iloc[0], choice["auc"], rtol=1e-6)
     assert (stacked["used_second_source"] == choice["chosen"]["both"]).all()
@@ -208,7 +260,7 @@ def test_choice_of_sources_and_the_stack_built_on_it(spark, data_dir, readings):
 
 
 def test_binary_classifier_job(train_and_test, readings):
-    train, _ = train_and_test(jobs.rain_binary_classifier_job, "weather")
+    train, _ = train_and_test(jobs.rain_binary_classifier_job, "weather", FEW_TREES)
     val = train.query("split == 'val'").join(readings["rainfall"])
     assert len(val) == math.ceil(len(readings) / 4)
     auc = pairwise_auc(val["rainfall"], val["probability"])
@@ -218,7 +270,7 @@ def test_binary_classifier_job(train_and_test, readings):
 
 
 def test_grade_classifier_job(train_and_test, listings):
-    train, test = train_and_test(jobs.grade_classifier_job, "price")
+    train, test = train_and_test(jobs.grade_classifier_job, "price", FEW_TREES)
     val = train.query("split == 'val'").join(listings["grade"])
     accuracy = (val["predicted_grade"] == val["grade"]).mean()
     assert accuracy > 0.47
@@ -227,7 +279,7 @@ def test_grade_classifier_job(train_and_test, listings):
 
 
 def test_meta_feature_job(train_and_test, listings):
-    train, test = train_and_test(jobs.price_meta_feature_job, "price")
+    train, test = train_and_test(jobs.price_meta_feature_job, "price", FEW_TREES)
     assert train["raw_pred"].corr(listings["price"]) > 0.7
     for rows in (train, test):
         assert_standardised(rows["underlying_pred"])
@@ -236,15 +288,28 @@ def test_meta_feature_job(train_and_test, listings):
 
 
 def test_train_eval_job(train_and_test, listings):
-    train, test = train_and_test(jobs.price_train_eval_job, "price")
+    train, test = train_and_test(jobs.price_train_eval_job, "price", FEW_TREES)
     assert set(train["objective"]) == {"regression"}
     assert test["fold"].isna().all()
     assert_even_folds(train["fold"])
     assert_good_prices(listings, train["prediction"])
 
 
+def test_absolute_error_job(spark, data_dir, listings):
+    result = frame_of(jobs.price_absolute_error_job(spark, data_dir, 15), "dataset", "id")
+    train, prices = result.loc["train"], listings["price"]
+    assert result.loc["test"].index.equals(stored(data_dir, "price_test").index)
+    of_folds = ["fold", "fold_mae", "best_round", "rounds_run"]
+    assert result.loc["test", of_folds].isna().all(axis=None)
+    assert_even_folds(train["fold"])
+    errors = (train["prediction"] - prices).abs()
+    np.testing.assert_allclose(train["fold_mae"], errors.groupby(train["fold"]).transform("mean"))
+    assert errors.mean() < 0.7 * (prices - prices.median()).abs().mean()
+    assert train["best_round"].between(2, 15).all() and (train["rounds_run"] == 15).all()
+
+
 def test_raw_to_submission_job(train_and_test, listings):
-    train, test = train_and_test(jobs.price_raw_to_submission_job, "price")
+    train, test = train_and_test(jobs.price_raw_to_submission_job, "price", FEW_TREES)
     assert_standardised(train["underlying_pred"])
     assert_standardised(test["underlying_pred"])
     assert_even_folds(train["fold"])
@@ -252,7 +317,7 @@ def test_raw_to_submission_job(train_and_test, listings):
 
 
 def test_train_blend_job(train_and_test, listings):
-    train, test = train_and_test(jobs.price_train_blend_job, "price")
+    train, test = train_and_test(jobs.price_train_blend_job, "price", FEW_TREES)
     assert_even_folds(train["fold"])
     assert_good_prices(listings, train["prediction"])
     weights, prices = train["weights"].iloc[0], listings["price"].to_numpy()

@@ -8,14 +8,8 @@ from foldwright.operators.schema import SchemaError, TableSpec
 from foldwright.runtime import small_table
 from foldwright.sources import csv_files, csv_lines, tables
 from foldwright.sources.prediction_files import load_prediction_files
-from tests.helpers import frame_of, rows_of, stored
-
-
-def write_files(root, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(text, encoding="utf-8", newline="")
-    return str(root)
+from foldwright.sources.runs import Run
+from tests.helpers import frame_of, rows_of, stored, write_files
 
 
 def test_any_text_survives_a_handover(spark, tmp_path):
@@ -39,21 +33,49 @@ def test_foreign_files_get_their_types_from_all_values(spark, tmp_path):
         "a.csv": header + '1,2,3,NA\r\nN/A,"2.5",4,\r\n',
         "b.csv": header + '3,nan,"a,""b",null',
     }
-    table = tables.read_table(spark, write_files(tmp_path, files))
+    table = tables.read_table(spark, write_files(tmp_path, files)).drop("id")
     assert dict(table.dtypes) == {"n": "bigint", "x": "double", "word": "string", "gap": "double"}
     assert rows_of(table) == [(1, 2, "3", None), (3, None, 'a,"b', None), (None, 2.5, "4", None)]
 
 
 def test_declared_types_win_and_fields_may_span_lines(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'note,y\n"two\nlines",007\n'})
-    table = csv_files.read_csv(spark, folder, {"y": "string"})
-    assert rows_of(table) == [("two\nlines", "007")]
+    table = tables.read_table(spark, folder, TableSpec(multi_line=True), as_text=["y"])
+    assert rows_of(table) == [(0, "two\nlines", "007")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_long_records_are_set_aside_and_counted(spark, tmp_path, multi_line):
+    # These records are made up, and two of them are corrupted on purpose.
+    text = 'w,name,y\n1,30" desk,5\n2,5,a,99\n\n3,the "big" one\n4,b,6,\n5,"c,d",7\n'
+    folder, run = write_files(tmp_path / "in", {"a.csv": text}), Run.start(spark, str(tmp_path))
+    table = tables.read_table(spark, folder, TableSpec(multi_line=multi_line), run=run)
+    sound = [(0, 1, '30" desk', 5), (1, 3, 'the "big" one', None), (2, 5, "c,d", 7)]
+    assert rows_of(table) == sound
+    (malformed,) = run.finish().report["malformed_records"]
+    records = spark.read.parquet(malformed["path"]).select("record")
+    assert (malformed["count"], rows_of(records)) == (2, [("2,5,a,99",), ("4,b,6,",)])
+
+
+def test_odd_quotes_neither_lose_lines_nor_stop_a_file_from_being_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    text = "x,name,y\n" + '1,30" desk,2\n' * 400 + '3,"two\nlines",4\n5,last,6\n'
+    scan = csv_files.scan_csv(spark, write_files(tmp_path, {"a.csv": text}))
+    assert scan.rows.select("_block").distinct().count() > 10
+    assert rows_of(scan.rows.groupBy("x", "name").count()) == [(1, '30" desk', 400), (5, "last", 1)]
+    assert rows_of(scan.rejects.select("record")) == [('3,"two',), ('lines",4',)]
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    with pytest.raises(SchemaError, match="headers"):
+        tables.read_table(spark, write_files(tmp_path, {"a.csv": "x,y\n1,2", "b.csv": "y,x\n2,1"}))
 
 
 def test_listings_exported_by_another_program_keep_all_rows(spark, data_dir, tmp_path):
     listings = stored(data_dir, "price_train")
     listings.to_csv(tmp_path / "train.csv")
-    read = frame_of(tables.read_table(spark, f"{tmp_path}/train.csv"), "id")
+    spec = TableSpec(multi_line=True)
+    read = frame_of(tables.read_table(spark, f"{tmp_path}/train.csv", spec), "id")
     expected = pd.read_csv(tmp_path / "train.csv", index_col="id")
     pd.testing.assert_frame_equal(read.fillna(-1), expected.fillna(-1), check_dtype=False)
 

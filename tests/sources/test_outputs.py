@@ -61,6 +61,14 @@ def test_submissions_take_the_next_number_and_are_sorted(spark, tmp_path):
     assert SubmissionFolder(spark, str(tmp_path), ENSEMBLE_SUBMISSIONS).next_number() == 1
 
 
+def test_a_half_written_submission_does_not_count_but_keeps_its_number(spark, tmp_path):
+    folder, rows = SubmissionFolder(spark, str(tmp_path)), spark.range(1).selectExpr("id", "1 AS y")
+    folder.write(rows)
+    (tmp_path / "submission2.csv").mkdir()
+    (tmp_path / "submission2.csv" / "part-00000.csv").write_text("id,y\n")
+    assert (folder.last_number(), folder.find(2), folder.write(rows).number) == (1, None, 3)
+
+
 def test_a_submission_is_never_overwritten(spark, tmp_path):
     (tmp_path / "submission2.csv").write_text("earlier")
     with pytest.raises(AnalysisException, match="already exists"):
