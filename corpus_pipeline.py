@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-TABLES is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage is
-given the documents that the one before it kept. All but the last hand on whole rows unchanged,
+TABLES is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage
+is given the documents that the one before it kept. All but the last hand on whole rows unchanged,
 whatever columns they have, and give an empty table for an empty one.
 """
 
@@ -20,7 +20,7 @@ from foldwright.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier learned from the labelled documents rejects, blank texts included."""
+    """Learn quality from the labelled documents, and drop poor and blank texts."""
     return queries.fit_quality_classifier(spark, sf_dir).keep_good(docs, queries.MIN_QUALITY)
 
 

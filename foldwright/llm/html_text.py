@@ -64,7 +64,7 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFr
 
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    source = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")
+    source = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
     body, canvas = html_tree.parse(source.replace("\0", "")), _Canvas()
     canvas.draw(body.children, _Style())
     titles = (node for node in body.children if isinstance(node, Element) and node.tag == "title")

@@ -98,7 +98,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _Builder:

@@ -41,7 +41,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures and failed rules, and the minimal and standard policies' verdicts."""
+    """Each document's measures and failed rules, and its verdicts under two policies."""
     ledger = _ledger(spark, data_dir)
     return ledger.verdicts(STANDARD).selectExpr(
         "doc_id",

@@ -37,7 +37,7 @@ def awkward_documents() -> list[Document]:
         (9003, " \t\r\n\x0b\x0c \n"),
         (9004, "x"),
         (9005, "12 + 34 = 46 …"),
-        (9006, "𝒜𝓁𝓅𝒽𝒶 😀 日本語のテキスト İstanbul　Kelvin\x00nul�"),
+        (9006, "𝒜𝓁𝓅𝒽𝒶 😀 日本語のテキスト\u00a0İstanbul\u3000\u212aelvin\x00nul\ufffd"),
         (9007, prose(9007, 80)),
         (9007, prose(9007, 80)),
         (9008, prose(9008, 70)),

@@ -94,7 +94,7 @@ def test_models_stay_within_their_size_and_keep_small_languages(spark):
 
 def test_awkward_rows(spark):
     rows = [(*row, ["aa", "bb", None][n % 3]) for n, row in enumerate(awkward_documents())]
-    table = labelled(spark, [*rows, (9500, "𝒜", None), (9501, "́", "cc")])
+    table = labelled(spark, [*rows, (9500, "𝒜", None), (9501, "\u0301", "cc")])
     learned = LanguageIdentifier.fit(table)
     judged = learned.identify(table).collect()
     assert learned.languages == ["aa", "bb"] and len(judged) == len(rows) + 2

@@ -28,7 +28,8 @@ def names_by_brute_force(doc_id, text):
         if words[at : at + len(name.split())] == name.split()
     ]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
+    first, last = min(places, default=None), max(places, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def best_matches(spark, texts, *templates):
@@ -70,12 +71,14 @@ def test_the_longer_of_two_overlapping_names_is_best(spark):
 
 def test_awkward_rows(spark, tmp_path):
     texts = ["MIT_LICENSE", "mit mit license license", "émit license", "MİT license", "mit"]
-    texts += ["license", "Lesser General\n* Public -- License, Apache license", "MIT License " * 500]
+    texts += ["license", "Lesser General\n* Public -- License, Apache license"]
+    texts += ["MIT License " * 500]
     rows = [*awkward_documents(), *enumerate(texts), (1, texts[1]), (1, texts[0]), (None, texts[0])]
     pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
     found = queries.license_findings(spark, str(tmp_path)).collect()
     assert bag(row[:6] for row in found) == bag(names_by_brute_force(*row) for row in rows)
-    assert {(row.labels, row.score) for row in found} == {("", 0), ("mit", 1), ("apache,gpl,lgpl", 1)}
+    verdicts = {(row.labels, row.score) for row in found}
+    assert verdicts == {("", 0), ("mit", 1), ("apache,gpl,lgpl", 1)}
 
 
 def test_an_empty_table_and_unusable_templates(spark):
@@ -89,4 +92,4 @@ def test_the_query_finds_every_name_and_adds_labels_of_its_own(spark, data_dir):
     found = queries.license_findings(spark, data_dir).collect()
     assert bag(row[:6] for row in found) == bag(names_by_brute_force(*row) for row in docs)
     restricted = {row.doc_id for row in found if "cc-by-nc" in row.labels.split(",")}
-    assert restricted == {row.doc_id for row in docs if " cc by nc " in " ".join(words_of(row.text))}
+    assert restricted == {n for n, text in docs if " cc by nc " in " ".join(words_of(text))}

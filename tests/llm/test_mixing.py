@@ -18,7 +18,8 @@ ROWS = [(n, prose(n, n % 40), ["web", "web", "web", "books", "code"][n % 5]) for
 
 
 def sourced(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "doc_id long, text string, source string"))
+    schema = "doc_id long, text string, source string"
+    return with_clashing_columns(small_table(spark, rows, schema))
 
 
 def assert_fair(turns, weights):
@@ -63,14 +64,15 @@ def test_awkward_weights_are_rounded_or_refused():
 
 
 def test_only_large_sources_are_damped():
-    assert damped_sizes({"a": 400, "b": 50, "c": 50, "d": 0, "e": 0}) == dict(a=200, b=50, c=50, d=0, e=0)
+    sizes = {"a": 400, "b": 50, "c": 50, "d": 0, "e": 0}
+    assert damped_sizes(sizes) == sizes | {"a": 200}
 
 
 def test_the_schedule_meets_the_weights_however_it_is_partitioned(spark, request):
     pieces = schedule(sourced(spark, ROWS), {**WEIGHTS, "absent": 9}, block_chars=100).collect()
     assert_valid(pieces, 100)
     assert {piece.source: piece.target_weight for piece in pieces} == WEIGHTS
-    assert {piece.source for piece in pieces if piece.n_chars and not piece.selected} == {"web", "code"}
+    assert {p.source for p in pieces if p.n_chars and not p.selected} == {"web", "code"}
     rebuilt = defaultdict(str)
     for piece in sorted(pieces, key=lambda piece: piece.slot):
         rebuilt[piece.doc_id] += ROWS[piece.doc_id][1][piece.doc_offset :][: piece.n_chars]
@@ -93,10 +95,11 @@ def test_whole_rows_come_out_in_the_order_of_their_slots(spark):
 
 
 def test_awkward_rows(spark):
-    rows = [(*row, [None, "a", "unwanted"][n // 2 % 3]) for n, row in enumerate(awkward_documents())]
+    sources = [None, "a", "unwanted"]
+    rows = [(*row, sources[n // 2 % 3]) for n, row in enumerate(awkward_documents())]
     pieces = schedule(sourced(spark, rows), {"": 1, "a": 3}, block_chars=512).collect()
     assert_valid(pieces, 512)
-    assert bag([piece.doc_id] for piece in pieces if piece.doc_offset == 0) == bag(r[:1] for r in rows)
+    assert bag([p.doc_id] for p in pieces if p.doc_offset == 0) == bag(r[:1] for r in rows)
     unwanted = {(p.target_weight, p.slot, p.selected) for p in pieces if p.source == "unwanted"}
     assert unwanted == {(0, None, False)}
 

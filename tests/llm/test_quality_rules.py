@@ -29,7 +29,7 @@ SAMPLES = [
     (" ".join(map(str, range(1000, 1060))) + ".", {"few_letters"}),
     (lines("{}.").upper(), {"shouting"}),
     (" spam ".join(f"word{n}" for n in range(40)) + ".", {"one_word_dominates"}),
-    (lines("�{}."), {"broken_encoding"}),
+    (lines("\ufffd{}."), {"broken_encoding"}),
     (prose(1, 200) + "." + "\nMenu." * 3, {"repeated_lines"}),
     (prose(1, 110) + f".\n{prose(2, 50)}" * 2 + ".", {"repeated_lines", "repeated_line_text"}),
     (lines("• {}."), {"mostly_bullets"}),

@@ -18,7 +18,7 @@ from foldwright.llm.token_store import TokenStore
 from foldwright.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.corpus import awkward_documents, bag, documents, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'.1é日😀", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.1é日😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def plain_ids(vocabulary):
