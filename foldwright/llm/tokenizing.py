@@ -2,26 +2,33 @@
 
 import hashlib
 import os
+import string
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from itertools import chain, islice
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from foldwright.llm import arrays
 from foldwright.llm.tasks import CHUNK_BYTES, Columns, ids_and_texts, map_chunks
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 48
+# The tokenizer is fastest on lists of about this many words.
+WORDS_PER_CALL = 500
 
 # First bytes of the UTF-8 characters that are surely no white space.
 OPENS_WORD = np.zeros(256, bool)
 OPENS_WORD[0x21:0x7F] = OPENS_WORD[0xC3:0xE1] = OPENS_WORD[0xE4:] = True
+IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 
 @dataclass(frozen=True)
@@ -72,9 +79,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class Encoder:
     """Gives the tokenizer's ids, but where that is safe asks it about each word only once.
 
-    The byte-level pre-tokenizer always cuts before the last white space in front of a word and
-    never looks back, so the stretches between such cuts can be encoded on their own. Any other
-    tokenizer is given whole texts.
+    The byte-level pre-tokenizer cuts at certain places whatever surrounds them, and never looks
+    back, so the stretches between those places can be encoded on their own. Any other tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str, id_type: np.dtype) -> None:
@@ -84,40 +91,73 @@ class Encoder:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
         cutter = self.tokenizer.pre_tokenizer
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token is spelled with one character per byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.by_words = (
             isinstance(cutter, ByteLevel)
             and cutter.use_regex
             and not cutter.add_prefix_space
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
             and self.tokenizer.normalizer is None
             and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset."""
+        if not self.by_words:
+            encoded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return self._joined(encoded), arrays.offsets_of([len(text) for text in encoded])
         data, offsets = arrays.bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if self.by_words:
-            spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[spaces[OPENS_WORD[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _certain_cuts(data, offsets)
         words = arrays.binary_column(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([self.known.get(w) or self._learn(w) for w in distinct], pa.binary())
+        packed = list(map(self.known.get, words.dictionary.to_numpy(zero_copy_only=False)))
+        packed = pa.array(packed, pa.binary())
+        learned = self._learn(words.dictionary.filter(packed.is_null()))
+        packed = pc.replace_with_mask(packed, packed.is_null(), learned)
         ids, word_offsets = arrays.lists_of(packed.take(words.indices), self.id_type)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
-    def _learn(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = np.array(ids, self.id_type).tobytes()
-        if len(word) <= MAX_CACHED_WORD_BYTES:
-            if len(self.known) >= MAX_CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = packed
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The packed ids of new words, which are encoded together and told apart by length."""
+        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [spelled[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL)]
+        ids = self._joined(
+            self.tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        )
+        _, word_starts = arrays.bytes_of(words)
+        token_starts = arrays.offsets_of(self.token_bytes[ids])
+        packed = arrays.binary_column(ids, np.searchsorted(token_starts, word_starts))
+        if len(self.known) > MAX_CACHED_WORDS:
+            # The words that were met first tend to be the frequent ones.
+            self.known = dict(islice(self.known.items(), MAX_CACHED_WORDS * 3 // 4))
+        short = np.diff(word_starts) <= MAX_CACHED_WORD_BYTES
+        entries = (side.filter(short).to_numpy(zero_copy_only=False) for side in (words, packed))
+        self.known.update(zip(*entries))
         return packed
 
+    def _joined(self, encoded: list[Encoding]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(part.ids for part in encoded), self.id_type)
+
+
+def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts end, where white space leads into a word, and where punctuation follows one."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    spaces = spaces[OPENS_WORD[data[spaces + 1]] & ~is_cut[spaces + 1]]
+    marks = 1 + np.flatnonzero(IS_PUNCTUATION[data[1:]])
+    is_cut[spaces] = True
+    # Unlike a space, a line feed doesn't belong to the word after it.
+    is_cut[spaces[data[spaces] == ord("\n")] + 1] = True
+    is_cut[marks[IS_ALPHANUMERIC[data[marks - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, id_type: np.dtype) -> Encoder:
     """A worker process keeps its encoder from one task to the next."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, id_type)
