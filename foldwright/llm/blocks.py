@@ -6,13 +6,16 @@ documents are dealt into blocks of a few megabytes. A block asks about each of i
 once, the questions travel to buckets as packed arrays, and the answers come back in the same order
 without their keys. However frequent a key is, its bucket hears of it once per block.
 
+There are as many buckets as blocks, so in a very large corpus a block would have less than one
+question for each. The arrays then take two hops, through relays that repack those of many blocks.
+
 All rounds form one lazy plan that shuffles the texts once. Blocks and their order depend on nothing
 but their rows, so a task that is run again asks the same questions.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
@@ -20,18 +23,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foldwright.llm.arrays import binary_column, lists_of, run_heads
 from foldwright.llm.tasks import ROW_BYTES, Columns, arrow_schema, ids_and_texts, prepare_workers
-from foldwright.runtime import Setting
+from foldwright.operators.lookup import Lookup
+from foldwright.runtime import Setting, materialize_measured
 
 BLOCK_BYTES = Setting("spark.foldwright.textBlockBytes", 4 * 2**20)
-BLOCKS_PER_TASK = 4
+BLOCKS_WITHOUT_RELAYS = Setting("spark.foldwright.blocksWithoutRelays", 50_000)
+MAX_BLOCKS_PER_TASK = 64
 # Less text than this isn't worth a core of its own.
 MIN_BLOCK_BYTES = 2**18
 
+REPLIES = "asker int, bucket int, answers binary"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -39,7 +46,7 @@ class Block:
 
     number: int
     doc_ids: pa.Array
-    row_keys: pa.Array
+    row_hashes: pa.Array
     texts: pa.Array
     answers: Sequence[np.ndarray]
 
@@ -71,43 +78,32 @@ class Blocks:
     @classmethod
     def deal(cls, docs: DataFrame) -> Self:
         """Measure the texts and deal them out evenly."""
-        spark, texts = docs.sparkSession, ids_and_texts(docs)
+        spark, limit = docs.sparkSession, BLOCK_BYTES.get(docs.sparkSession)
         prepare_workers(spark)
-        size = texts.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-        cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BLOCK_BYTES))
-        count = max(cores, math.ceil(size / BLOCK_BYTES.get(spark)))
-        tasks = max(cores, math.ceil(count / BLOCKS_PER_TASK))
-        keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
-        rows = keyed.withColumn("block", F.pmod("row_key", F.lit(count)).cast("int"))
-        return cls(rows.repartitionById(tasks, "block"), count, tasks)
+        rows = ids_and_texts(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        size = F.sum(F.octet_length("text") + ROW_BYTES)
+        is_heap = (F.count("*") > 1) & (size > limit)
+        sizes, seen = materialize_measured(
+            rows.groupBy("row_hash").agg(size.alias("size"), is_heap.alias("is_heap")),
+            size="coalesce(sum(size), 1)",
+            heaps="count_if(is_heap)",
+        )
+        cores = spark.sparkContext.defaultParallelism
+        cores = min(cores, math.ceil(seen["size"] / MIN_BLOCK_BYTES))
+        count = max(cores, math.ceil(seen["size"] / limit))
+        wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(min(count, wanted), math.ceil(count / MAX_BLOCKS_PER_TASK))
+
+        rows = _in_lots(rows, sizes, limit) if seen["heaps"] else rows.withColumn("lot", F.lit(0))
+        block = F.expr(f"int((pmod(row_hash, {count}) + lot) % {count})")
+        dealt = rows.withColumn("block", block).drop("lot").repartitionById(tasks, "block")
+        return cls(dealt, count, tasks)
 
     def after(self, exchange: Round) -> Self:
         """The same blocks with one more array of answers."""
-        names, buckets = [f"field_{place}" for place in range(len(exchange.fields))], self.count
-        questions = "bucket int, asker int, " + ", ".join(f"{name} binary" for name in names)
-        replies = "asker int, bucket int, answers binary"
-        reply_fields = arrow_schema(replies)
-
-        def ask(block: Block) -> Columns:
-            hashes, *fields = exchange.ask(block)
-            bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            heads = np.flatnonzero(run_heads(bucket))
-            packed = {
-                name: binary_column(np.asarray(values, dtype), np.append(heads, len(hashes)))
-                for name, values, dtype in zip(names, fields, exchange.fields, strict=True)
-            }
-            return {"bucket": bucket[heads], "asker": np.full(len(heads), block.number), **packed}
-
-        def answer(asked: pa.Table) -> pa.Table:
-            fields, offsets = zip(*map(lists_of, asked.select(names).columns, exchange.fields))
-            values = np.asarray(exchange.answer(*fields), exchange.answer_type)
-            columns = [asked["asker"], asked["bucket"], binary_column(values, offsets[0])]
-            return pa.table(columns, schema=reply_fields)
-
-        asked = self.map(ask, questions).repartitionById(self.tasks, "bucket")
-        answered = asked.groupBy("bucket").applyInArrow(answer, replies)
-        answers = (*self.answers, (answered, exchange.answer_type))
-        return type(self)(self.rows, self.count, self.tasks, answers)
+        is_large = self.count > BLOCKS_WITHOUT_RELAYS.get(self.rows.sparkSession)
+        answered = self._ask_by_relay(exchange) if is_large else self._ask_directly(exchange)
+        return replace(self, answers=(*self.answers, (answered, exchange.answer_type)))
 
     def map(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:
         """Turn each block into rows with the columns in ``schema``."""
@@ -115,21 +111,122 @@ class Blocks:
 
         def run(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
             rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            columns = [rows[name].combine_chunks() for name in ("doc_id", "row_key", "text")]
-            answers = [_answers(replies, number, dtype) for number, dtype in enumerate(types)]
-            block = Block(rows["block"][0].as_py(), *columns, answers)
+            columns = [rows[name].combine_chunks() for name in ("doc_id", "row_hash", "text")]
+            rounds = (replies.filter(pc.field("round") == n) for n in range(len(types)))
+            block = Block(rows["block"][0].as_py(), *columns, list(map(_answers, rounds, types)))
             return pa.Table.from_pydict(work(block), fields)
 
         grouped = self.rows.groupBy("block")
         if not self.answers:
             return grouped.applyInArrow(lambda rows: run(rows, None), schema)
         rounds = [df.withColumn("round", F.lit(n)) for n, (df, _) in enumerate(self.answers)]
-        replies = reduce(DataFrame.union, rounds).repartitionById(self.tasks, "asker")
-        return grouped.cogroup(replies.groupBy("asker")).applyInArrow(run, schema)
+        replies = self._by(reduce(DataFrame.union, rounds), "asker")
+        return grouped.cogroup(replies).applyInArrow(run, schema)
+
+    def _by(self, df: DataFrame, number: str) -> GroupedData:
+        return df.repartitionById(self.tasks, number).groupBy(number)
+
+    def _ask_directly(self, exchange: Round) -> DataFrame:
+        packs, count = _Packs(exchange.fields), self.count
+
+        def ask(block: Block) -> Columns:
+            hashes, *fields = exchange.ask(block)
+            return packs.pack(block.number, _buckets(hashes, count), fields)
+
+        return self._answer(self.map(ask, packs.schema), exchange)
+
+    def _ask_by_relay(self, exchange: Round) -> DataFrame:
+        """With blocks and buckets in groups of ``width``, each pair of groups has a relay."""
+        count, width = self.count, math.isqrt(self.count - 1) + 1
+        inward, onward = _Packs((np.uint16, *exchange.fields)), _Packs(exchange.fields)
+        onward_fields = arrow_schema(onward.schema)
+
+        def ask(block: Block) -> Columns:
+            hashes, *fields = exchange.ask(block)
+            groups, places = np.divmod(_buckets(hashes, count), width)
+            return inward.pack(block.number, groups, [places, *fields])
+
+        def hand_on(asked: pa.Table) -> pa.Table:
+            (places, *fields), _ = inward.unpack(asked.sort_by("asker"))
+            order = np.argsort(places, kind="stable")
+            buckets = asked["bucket"][0].as_py() * width + places[order].astype(np.int64)
+            packed = onward.pack(asked["relay"][0].as_py(), buckets, [f[order] for f in fields])
+            return pa.Table.from_pydict(packed, onward_fields)
+
+        def hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+            asked, answers = asked.sort_by("asker"), _answers(replies, exchange.answer_type)
+            (places, *_), offsets = inward.unpack(asked)
+            as_asked = np.empty_like(answers)
+            as_asked[np.argsort(places, kind="stable")] = answers
+            return _replies(asked, as_asked, offsets)
+
+        relay = F.expr(f"int(asker DIV {width} * {width} + bucket)")
+        relays = self._by(self.map(ask, inward.schema).withColumn("relay", relay), "relay")
+        answered = self._answer(relays.applyInArrow(hand_on, onward.schema), exchange)
+        return relays.cogroup(self._by(answered, "asker")).applyInArrow(hand_back, REPLIES)
+
+    def _answer(self, questions: DataFrame, exchange: Round) -> DataFrame:
+        def answer(asked: pa.Table) -> pa.Table:
+            fields, offsets = _Packs(exchange.fields).unpack(asked)
+            answers = np.asarray(exchange.answer(*fields), exchange.answer_type)
+            return _replies(asked, answers, offsets)
+
+        return self._by(questions, "bucket").applyInArrow(answer, REPLIES)
+
+
+@dataclass(frozen=True)
+class _Packs:
+    """Questions as one row per asker and bucket, with one packed array per field."""
+
+    types: Sequence[DTypeLike]
+
+    @property
+    def names(self) -> list[str]:
+        return [f"field_{place}" for place in range(len(self.types))]
+
+    @property
+    def schema(self) -> str:
+        return "asker int, bucket int, " + ", ".join(f"{name} binary" for name in self.names)
+
+    def pack(self, asker: int, buckets: np.ndarray, fields: Sequence[np.ndarray]) -> Columns:
+        heads = np.flatnonzero(run_heads(buckets))
+        packed = {
+            name: binary_column(np.asarray(values, dtype), np.append(heads, len(buckets)))
+            for name, values, dtype in zip(self.names, fields, self.types, strict=True)
+        }
+        return {"asker": np.full(len(heads), asker), "bucket": buckets[heads], **packed}
+
+    def unpack(self, asked: pa.Table) -> tuple[Sequence[np.ndarray], np.ndarray]:
+        """The fields of all rows end to end, and where each row's questions start."""
+        fields, offsets = zip(*map(lists_of, asked.select(self.names).columns, self.types))
+        return fields, offsets[0]
+
+
+def _in_lots(rows: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
+    """Add a ``lot`` that divides heaps of wholly equal rows, which no hash can tell apart."""
+    heaps = Lookup.measure(sizes.where("is_heap").drop("is_heap"), ["row_hash"])
+    marked = heaps.attach(rows, ["row_hash"])
+    lots = (
+        marked.where("size IS NOT NULL")
+        .groupBy(rows.columns)
+        .agg(F.expr("count(*) AS copies"), F.expr(f"ceil(max(size) / {limit}) AS lots"))
+        .selectExpr("*", "explode(sequence(0, least(lots, copies) - 1)) AS lot")
+        .repartition("row_hash", "lot")
+        .selectExpr("*", "explode(sequence(lot, copies - 1, lots))")
+    )
+    others = marked.where("size IS NULL").selectExpr(*rows.columns, "0L AS lot")
+    return others.union(lots.select(others.columns))
+
+
+def _buckets(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Ascending hashes get ascending buckets."""
+    return (hashes >> np.uint64(32)).astype(np.int64) * count >> 32
+
+
+def _replies(asked: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    addresses = asked.select(["asker", "bucket"])
+    return addresses.append_column("answers", binary_column(answers, offsets))
 
 
-def _answers(replies: pa.Table, number: int, dtype: DTypeLike) -> np.ndarray:
-    if not replies.num_rows:
-        return np.empty(0, dtype)
-    in_order = replies.filter(pc.field("round") == number).sort_by("bucket")
-    return lists_of(in_order["answers"], dtype)[0]
+def _answers(replies: pa.Table, dtype: DTypeLike) -> np.ndarray:
+    return lists_of(replies.sort_by("bucket")["answers"], dtype)[0]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foldwright.llm import arrays
 from foldwright.llm.components import connected_components
 from foldwright.llm.shingle_vectors import Similarity, shingle_vectors
-from foldwright.llm.tasks import DOC_ID, ROW_KEY, staged
+from foldwright.llm.tasks import ROW_KEY, staged
 from foldwright.operators.lookup import Lookup
 from foldwright.runtime import Setting, materialize, materialize_counted
 
@@ -38,30 +38,28 @@ def duplicate_clusters(docs: DataFrame, similarity: Similarity = Similarity()) -
     grouped by their texts, so repeated rows are copies and a repeated id means nothing. A row
     without an id is kept only if its cluster has no id at all, and that cluster's id is null.
     """
-    return _clusters(docs, similarity).drop("row_key")
+    return _clusters(docs, similarity).drop("row_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``duplicate_clusters`` keeps, with all their columns."""
-    # The id is part of the key as well as of its hash, so that no two ids can collide.
-    kept = _clusters(docs, similarity).where("kept").selectExpr("struct(doc_id, row_key) AS key")
-    key = f"struct({DOC_ID} AS doc_id, {ROW_KEY} AS row_key) AS key"
-    rows = docs.selectExpr("struct(*) AS row", key).join(kept, "key", "semi")
+    kept = _clusters(docs, similarity).where("kept").selectExpr("struct(doc_id, row_hash) AS key")
+    rows = docs.selectExpr("struct(*) AS row", f"{ROW_KEY} AS key").join(kept, "key", "semi")
     return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def _clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     vectors = staged(shingle_vectors(docs, similarity), "shingle-vectors")
     components = _link(vectors.where("size > 0"), similarity.cutoff)
-    rows = _in_components(vectors.select("row_id", "doc_id", "row_key", "node"), components)
+    rows = _in_components(vectors.select("row_id", "doc_id", "row_hash", "node"), components)
     clusters = rows.groupBy("component").agg(
-        F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_key, row_id)) AS first"),
+        F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_hash, row_id)) AS first"),
         F.expr("count(*) AS members"),
     )
     larger = Lookup.measure(clusters.where("members > 1"), ["component"])
     return larger.attach(rows, ["row_id"]).selectExpr(
         "doc_id",
-        "row_key",
+        "row_hash",
         "coalesce(first.doc_id, doc_id) AS cluster_id",
         "coalesce(members, 1) AS cluster_size",
         "members IS NULL OR row_id = first.row_id AS kept",

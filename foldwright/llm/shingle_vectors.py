@@ -16,7 +16,7 @@ from foldwright.llm.weighted_sampling import band_keys, weighted_minhashes
 from foldwright.llm.words import Pieces
 
 VECTORS = (
-    "row_id long, doc_id long, row_key long, node long, shared double, own double, size long,"
+    "row_id long, doc_id long, row_hash long, node long, shared double, own double, size long,"
     " shingles binary, weights binary, buckets array<long>"
 )
 DIGEST = np.dtype("V16")
@@ -107,7 +107,7 @@ class _Weighing:
         return {
             "row_id": _row_ids(block),
             "doc_id": block.doc_ids,
-            "row_key": block.row_keys,
+            "row_hash": block.row_hashes,
             "node": _nodes(block),
             "shared": shared,
             "own": own,

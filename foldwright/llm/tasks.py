@@ -23,8 +23,8 @@ Columns = Mapping[str, Any]
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
-# Tells rows apart even where ids are null or repeated.
-ROW_KEY = f"xxhash64({DOC_ID}, {TEXT})"
+# Tells rows apart, and joins them, even where ids are null or repeated.
+ROW_KEY = f"struct({DOC_ID} AS doc_id, xxhash64({DOC_ID}, {TEXT}) AS row_hash)"
 
 CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that many empty rows make a large piece too.

@@ -12,7 +12,7 @@ Document = tuple[int | None, str | None]
 
 SYLLABLES = "ka lo mi ren tu sha vel or pin da é ñu".split()
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = "row key row_key block words score kept node size slot doc.text".split()
+CLASHING_NAMES = "row key row_hash block words score kept node size slot doc.text".split()
 
 
 def prose(seed: int, length: int, syllables: Sequence[str] = SYLLABLES) -> str:
