@@ -5,6 +5,8 @@ A hit votes for a diagonal: its place in the document less its place in the temp
 puts all votes on one diagonal, and each added or missing word moves the rest to a neighbouring one.
 Neighbouring diagonals are merged, and the span that they point to is verified by its edit distance
 in words from the template.
+
+The texts are read once and never shuffled: a diagonal takes along just the words that it covers.
 """
 
 import re
@@ -14,13 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.llm.license_templates import TEMPLATES, Template
-from foldwright.llm.tasks import DOC_ID, ROW_KEY, TEXT
-from foldwright.operators.lookup import Lookup
+from foldwright.llm.tasks import ROW_KEY, TEXT
 from foldwright.runtime import small_table
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORDS = f"regexp_extract_all(lower(text), r'{WORD}', 0)"
 GRAM_WORDS = 3
 
 # For the edit distance, each distinct word of a template is spelled as one character from here on.
@@ -39,28 +39,33 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     "General Public License". A null or empty text has no words and no matches. Rows are judged by
     their own text, whatever their ids.
     """
-    table, gram_lengths = _template_table(docs.sparkSession, templates)
-    texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{ROW_KEY} AS key", f"{TEXT} AS text")
-    spans = _merge_diagonals(_votes(texts, table, gram_lengths))
-    candidate = "struct(start, stop, template, label, max_edits, letters, spelling)"
-    candidates = (
-        spans.join(F.broadcast(table), "template")
-        .groupBy("key")
-        .agg(F.expr(f"collect_list({candidate}) AS candidates"))
-    )
+    table, lengths = _template_table(docs.sparkSession, templates)
+    words = f"regexp_extract_all(lower({TEXT}), r'{WORD}', 0) AS words"
+    gram_lengths = sorted({min(length, GRAM_WORDS) for length in lengths})
+    votes = _votes(docs.selectExpr(f"{ROW_KEY} AS key", words), table, gram_lengths)
+    spans = _merge_diagonals(votes).join(F.broadcast(table), "template", "left")
+
+    spelled = "array_join(transform(span, word -> letters[word]), '', '?')"
+    match = """struct(start, start + size(span) AS stop, template, label,
+        1 - edits / length AS similarity, length - 2 * edits AS merit)"""
     return (
-        Lookup.measure(candidates, ["key"])
-        .attach(texts, ["key"])
-        .selectExpr("doc_id", "coalesce(candidates, array()) AS candidates", f"{WORDS} AS words")
-        .selectExpr("doc_id", "CAST(size(words) AS BIGINT) AS n_words", f"{_VERIFIED} AS found")
-        .selectExpr("doc_id", "n_words", f"{_RANKED} AS matches")
+        spans.selectExpr("*", f"levenshtein({spelled}, spelling, coalesce(max_edits, 0)) AS edits")
+        .groupBy("key")
+        .agg(
+            F.expr("CAST(max(n_words) AS BIGINT) AS n_words"),
+            F.expr("max(copies) AS copies"),
+            F.expr(f"array_sort(collect_list(if(edits >= 0, {match}, NULL))) AS found"),
+        )
+        .selectExpr("key.doc_id", "n_words", f"{_ranked(max(lengths))} AS matches", "copies")
+        .selectExpr("doc_id", "n_words", "matches", "explode(sequence(1, copies)) AS copy")
+        .drop("copy")
     )
 
 
 def _template_table(
     spark: SparkSession, templates: Sequence[Template]
 ) -> tuple[DataFrame, list[int]]:
-    """The templates as a table, and the lengths of k-gram that they need."""
+    """The templates as a table, and their lengths in words."""
     wordings = [re.findall(WORD, template.text.lower()) for template in templates]
     lengths = [len(words) for words in wordings]
     if not lengths or min(lengths) == 0:
@@ -68,49 +73,58 @@ def _template_table(
     if max(lengths) > MAX_TEMPLATE_WORDS or sum(lengths) > MAX_TOTAL_WORDS:
         raise ValueError("The templates are too long to broadcast; scan for them in parts.")
     rows = []
-    for number, (template, words, length) in enumerate(zip(templates, wordings, lengths)):
+    for number, (template, words) in enumerate(zip(templates, wordings)):
         letters = {word: chr(FIRST_LETTER + place) for place, word in enumerate(words)}
-        spelling, max_edits = "".join(map(letters.get, words)), int(template.tolerance * length)
-        sizes = length, min(length, GRAM_WORDS), max_edits
-        rows.append((number, template.label, " ".join(words), *sizes, letters, spelling))
+        spelling, max_edits = "".join(map(letters.get, words)), int(template.tolerance * len(words))
+        rows.append((number, template.label, words, len(words), max_edits, letters, spelling))
     schema = (
-        "template int, label string, text string, length int, k int, max_edits int,"
+        "template int, label string, words array<string>, length int, max_edits int,"
         " letters map<string, string>, spelling string"
     )
-    return small_table(spark, rows, schema), sorted({min(n, GRAM_WORDS) for n in lengths})
+    return small_table(spark, rows, schema), lengths
 
 
 def _grams(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """The hash of the ``gram_words`` words from each ``place`` on, beside the other columns."""
-    kept, grams = [name for name in texts.columns if name != "text"], []
+    """Add each ``place`` up to the text's end, and the hash of the ``k`` words from there on."""
+    grams = []
     for length in lengths:
         words = ", ".join(f"hashes[place + {at}]" for at in range(length))
         grams.append(f"{length}, if(place + {length} <= size(hashes), xxhash64({words}), NULL)")
     return (
-        texts.selectExpr(*kept, f"transform({WORDS}, word -> xxhash64(word)) AS hashes")
+        texts.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
         .selectExpr("*", "explode(sequence(0, size(hashes))) AS place")
-        .selectExpr(*kept, "place", f"stack({len(grams)}, {', '.join(grams)}) (gram_words, gram)")
+        .selectExpr(*texts.columns, "place", f"stack({len(grams)}, {', '.join(grams)}) (k, gram)")
     )
 
 
 def _votes(texts: DataFrame, table: DataFrame, gram_lengths: Sequence[int]) -> DataFrame:
-    """The hits on each diagonal of a document and a template, and the first and last of them."""
+    """The hits on each diagonal of a document and a template, and the words along it.
+
+    The end of each text makes one more row, without a template, so that no document gets lost.
+    """
     # An edit spoils at most k of the k-grams, so a copy within the tolerance keeps this many.
     needed = "greatest(1, length - k + 1 - k * max_edits) AS needed"
-    template = "template", "length", "max_edits", "needed"
     index = (
-        _grams(table.selectExpr(*template[:-1], needed, "k", "text"), gram_lengths)
-        .where("gram_words = k")
-        .selectExpr(*template, "gram", "place AS template_place")
+        _grams(table, gram_lengths)
+        .where(f"k = least(length, {GRAM_WORDS})")
+        .selectExpr("template", "length", "max_edits", needed, "gram", "place AS template_place")
     )
+    is_end = f"place = size(words) AND k = {gram_lengths[0]}"
+    covered = "slice(words, greatest(diagonal, 0) + 1, least(diagonal, 0) + length + max_edits)"
     return (
-        _grams(texts.select("key", "text"), gram_lengths)
-        .join(F.broadcast(index), "gram")
-        .groupBy("key", *template, F.expr("place - template_place AS diagonal"))
+        _grams(texts, gram_lengths)
+        .join(F.broadcast(index), "gram", "left")
+        .where(f"template IS NOT NULL OR {is_end}")
+        .selectExpr("*", "place - template_place AS diagonal", "size(words) AS n_words")
+        .selectExpr("*", f"{covered} AS covered")
+        .groupBy("key", "template", "length", "max_edits", "needed", "diagonal")
         .agg(
             F.expr("size(collect_set(template_place)) AS votes"),
             F.expr("min(template_place) AS first_hit"),
             F.expr("max(template_place) AS last_hit"),
+            F.expr("first(covered) AS covered"),
+            F.expr("max(n_words) AS n_words"),
+            F.expr("count_if(template IS NULL) AS copies"),
         )
     )
 
@@ -118,47 +132,36 @@ def _votes(texts: DataFrame, table: DataFrame, gram_lengths: Sequence[int]) -> D
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
     """The span of each band of diagonals that lie within the allowed edits of one another."""
     in_order = "OVER (PARTITION BY key, template ORDER BY diagonal)"
+    span = "slice(opening.covered, 1, greatest(stop - start, 0)) AS span"
     return (
-        votes.selectExpr("*", f"diagonal - lag(diagonal) {in_order} > max_edits AS opens_band")
+        votes.repartition("key")
+        .selectExpr("*", f"diagonal - lag(diagonal) {in_order} > max_edits AS opens_band")
         .selectExpr("*", f"count_if(opens_band) {in_order} AS band")
         .groupBy("key", "template", "band")
         .agg(
             F.expr("sum(votes) >= max(needed) AS is_elected"),
-            F.expr("greatest(0, min(struct(first_hit, -votes, diagonal)).diagonal) AS start"),
+            F.expr("min(struct(first_hit, -votes, diagonal, covered)) AS opening"),
             F.expr("max(struct(last_hit, votes, diagonal)).diagonal + max(length) AS stop"),
+            F.expr("max(n_words) AS n_words"),
+            F.expr("max(copies) AS copies"),
         )
-        .where("is_elected")
+        .where("is_elected OR template IS NULL")
+        .selectExpr("*", "greatest(opening.diagonal, 0) AS start")
+        .selectExpr("key", "n_words", "copies", "template", "start", span)
     )
 
 
-# The candidates that are within their template's tolerance, with their edit distances.
-_VERIFIED = """
-    filter(
-        transform(candidates, span -> named_struct(
+def _ranked(reach: int) -> str:
+    """SQL that marks the best of the ``found`` matches; overlapping ones are near in the list."""
+    return f"""
+        transform(found, (span, at) -> named_struct(
             'start', span.start,
-            'stop', least(span.stop, size(words)),
+            'stop', span.stop,
             'template', span.template,
             'label', span.label,
-            'length', length(span.spelling),
-            'edits', levenshtein(
-                array_join(
-                    transform(
-                        slice(words, span.start + 1, greatest(span.stop - span.start, 0)),
-                        word -> span.letters[word]),
-                    '', '?'),
-                span.spelling,
-                span.max_edits))),
-        span -> span.edits >= 0)
-"""
-
-_RANKED = """
-    array_sort(transform(found, span -> named_struct(
-        'start', span.start,
-        'stop', span.stop,
-        'template', span.template,
-        'label', span.label,
-        'similarity', 1 - span.edits / span.length,
-        'best', NOT exists(found, other ->
-            other.start < span.stop AND span.start < other.stop
-            AND other.length - 2 * other.edits > span.length - 2 * span.edits))))
-"""
+            'similarity', span.similarity,
+            'best', NOT exists(
+                slice(found, greatest(at - {reach}, 0) + 1, {2 * reach + 1}),
+                other -> other.merit > span.merit
+                    AND other.start < span.stop AND span.start < other.stop)))
+    """

@@ -72,7 +72,7 @@ def test_the_longer_of_two_overlapping_names_is_best(spark):
 def test_awkward_rows(spark, tmp_path):
     texts = ["MIT_LICENSE", "mit mit license license", "émit license", "MİT license", "mit"]
     texts += ["license", "Lesser General\n* Public -- License, Apache license"]
-    texts += ["MIT License " * 500]
+    texts += ["MIT License " * 30_000]
     rows = [*awkward_documents(), *enumerate(texts), (1, texts[1]), (1, texts[0]), (None, texts[0])]
     pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
     found = queries.license_findings(spark, str(tmp_path)).collect()
