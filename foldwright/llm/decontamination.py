@@ -5,8 +5,9 @@ survives substitutions that would break a plain n-gram. Every position of every
 under every mask and joined to the seeds of the benchmark. A hit fixes how a document and an item
 line up, and the words around it are then compared one by one.
 
-All of this is Spark SQL. While the benchmark's seeds are small enough to broadcast, only the hits
-are shuffled. Beyond that, a bitmap of fixed size discards nearly all other seeds before the join.
+All of this is Spark SQL, and a hit takes along just the words around it. While the benchmark's
+seeds are few enough to broadcast, only verified hits are shuffled. Beyond that, a bitmap of fixed
+size discards nearly all other seeds before the join.
 """
 
 import math
@@ -17,14 +18,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.tasks import DOC_ID, ROW_KEY, TEXT
-from foldwright.operators.lookup import Lookup
+from foldwright.llm.tasks import ROW_KEY, TEXT
+from foldwright.operators.lookup import Lookup, broadcast_if_small
+from foldwright.operators.schema import with_column_once
 from foldwright.runtime import materialize
 
 # Kana and Han characters, each of which counts as a word.
 _IDEOGRAPHS = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[a-z0-9\p{{L}}\p{{M}}\p{{N}}&&[^{_IDEOGRAPHS}]]+|[{_IDEOGRAPHS}]"
-WORDS = f"regexp_extract_all(lower(text), r'{_WORD}', 0)"
+WORDS = f"regexp_extract_all(lower({TEXT}), r'{_WORD}', 0)"
 
 # The bitmap has at most 2 ** BITMAP_INDEX_BITS rows of 64 bits, which bounds its broadcast.
 BITMAP_INDEX_BITS = 21
@@ -74,99 +76,81 @@ def find_contamination(
     of equal words. The list is sorted, and empty for a clean, null or empty text. Rows are judged
     by their own text, whatever their ids. Repeated items count once, and null ones match nothing.
     """
-    return _with_overlaps(docs, benchmark, scheme).select("doc_id", "overlaps")
+    keys = docs.selectExpr(f"{ROW_KEY} AS key")
+    found = Lookup.measure(_overlaps(docs, benchmark, scheme), ["key"]).attach(keys, ["key"])
+    return found.selectExpr("key.doc_id", "coalesce(overlaps, array()) AS overlaps")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()
 ) -> DataFrame:
     """The rows without an overlap, with all their columns."""
-    return _with_overlaps(docs, benchmark, scheme).where("size(overlaps) = 0").select("row.*")
+    contaminated = broadcast_if_small(_overlaps(docs, benchmark, scheme).select("key"))
+    rows = docs.selectExpr("struct(*) AS row", f"{ROW_KEY} AS key")
+    return rows.join(contaminated, "key", "anti").select("row.*")
 
 
-def _with_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    key = f"struct({DOC_ID} AS doc_id, {ROW_KEY} AS row_key) AS key"
-    rows = docs.selectExpr("struct(*) AS row", key, f"{TEXT} AS text")
+def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The ``key`` and the ``overlaps`` of each row that has any."""
     items = Lookup.measure(
-        benchmark.selectExpr("item_id", f"{TEXT} AS text")
+        benchmark.selectExpr("item_id", f"{WORDS} AS item_words")
+        .where(f"size(item_words) >= {scheme.min_item_words}")
         .distinct()
-        .selectExpr("xxhash64(item_id, text) AS item", "item_id", f"{WORDS} AS item_words")
-        .where(f"size(item_words) >= {scheme.min_item_words}"),
+        .selectExpr("*", "xxhash64(item_id, item_words) AS item"),
         ["item"],
     )
-    alignments = materialize(
-        _hits(rows.selectExpr("key", f"{WORDS} AS words"), items.table, scheme)
-        .groupBy("key", "item", F.expr("place - item_place AS diagonal"))
-        .agg(
-            F.expr(f"greatest(min(item_place) - {scheme.window}, 0) AS start"),
-            F.expr(f"max(item_place) + {scheme.window} AS stop"),
-        )
-    )
-    # A candidate is the stretch of an item around its hits, and where it lies in the document.
-    stretch = "slice(item_words, start + 1, stop - start) AS words, start + diagonal AS start"
-    candidates = (
-        items.attach(alignments, ["key"], how="inner")
-        .groupBy("key")
-        .agg(F.expr(f"collect_list(struct(item_id, {stretch})) AS candidates"))
-    )
-    # Only documents with a candidate are split into words again. The array of one element makes
-    # sure that this happens once, and not for each comparison.
-    verified = f"transform(array({WORDS}), words -> {_verified(scheme)})[0]"
+    hits = _hits(docs.selectExpr(f"{ROW_KEY} AS key", f"{WORDS} AS words"), items.table, scheme)
+    window, matches = scheme.window, scheme.matches
+    equal = """filter(sequence(start, start + size(around) - 1), (place, at) ->
+        around[at] = get(item_words, place - diagonal))"""
+    needed = f"int(ceil({matches} * least(size(item_words), {window}) / {window}))"
+    extents = f"transform(equal, (place, at) -> get(equal, at + {needed} - 1) - place)"
+    overlap = """struct(item_id, array_min(equal) AS first_word, array_max(equal) AS last_word,
+        size(equal) AS equal_words)"""
     return (
-        Lookup.measure(candidates, ["key"])
-        .attach(rows, ["key"])
-        .selectExpr("row", "key.doc_id", f"if(candidates IS NULL, array(), {verified}) AS overlaps")
+        with_column_once(items.attach(hits, ["key"], how="inner"), "equal", F.expr(equal))
+        .where(f"array_min({extents}) < {window}")
+        .selectExpr("key", "item", "item_id", "diagonal", "explode(equal) AS place")
+        .groupBy("key", "item", "item_id", "diagonal")
+        .agg(F.expr("collect_set(place) AS equal"))
+        .groupBy("key")
+        .agg(F.expr(f"array_sort(collect_list({overlap})) AS overlaps"))
     )
 
 
 def _hits(docs: DataFrame, items: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each ``place`` in a document whose seed an ``item`` has at an ``item_place``."""
-    item_seeds = _seeds(items.selectExpr("item AS key", "item_words AS words"), scheme)
-    index = Lookup.measure(item_seeds.toDF("item", "item_place", "seed"), ["seed"])
+    """For each seed that an ``item`` has too, their ``diagonal`` and the words ``around`` it."""
+    item_seeds = _seeds(items.selectExpr("item", "item_words AS words"), scheme)
+    index = Lookup.measure(item_seeds.selectExpr("item", "place AS item_place", "seed"), ["seed"])
+    start = f"greatest(place - {scheme.window}, 0)"
+    context = f"{start} AS start", f"slice(words, {start} + 1, {2 * scheme.window}) AS around"
     seeds = _seeds(docs, scheme)
-    if not index.is_small:
-        row = f"shiftrightunsigned(seed, {64 - BITMAP_INDEX_BITS}) AS bitmap_row"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(3))
-        bitmap = index.table.groupBy(F.expr(row)).agg(F.expr(f"bit_or({bits}) AS bitmap"))
-        possible = seeds.selectExpr("*", row).join(F.broadcast(bitmap), "bitmap_row")
-        seeds = materialize(possible.where(f"(({bits}) & ~bitmap) = 0").select(seeds.columns))
-    return index.attach(seeds, ["key", "place"], how="inner")
+    if index.is_small:
+        hits = index.attach(seeds, [], how="inner").selectExpr("*", *context)
+    else:
+        likely = _in_bitmap_of(index.table, seeds).selectExpr("key", "place", "seed", *context)
+        hits = index.attach(materialize(likely), ["key", "place"], how="inner")
+    return hits.selectExpr("key", "item", "place - item_place AS diagonal", "start", "around")
 
 
 def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The hash under each mask at each place where the mask fits."""
+    """Add each ``place`` of the ``words``, and the ``seed`` of each mask that fits there."""
     seeds = []
     for number, mask in enumerate(scheme.masks):
         cared = ", ".join(f"hashes[place + {at}]" for at, bit in enumerate(mask) if bit == "1")
         seeds.append(f"if(place + {len(mask)} <= size(hashes), xxhash64({number}, {cared}), NULL)")
     return (
-        texts.selectExpr("key", "transform(words, word -> xxhash64(word)) AS hashes")
+        texts.selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
         .selectExpr("*", "explode(sequence(0, size(hashes))) AS place")
-        .selectExpr("key", "place", f"stack({len(seeds)}, {', '.join(seeds)}) AS seed")
+        .selectExpr(*texts.columns, "place", f"stack({len(seeds)}, {', '.join(seeds)}) AS seed")
         .where("seed IS NOT NULL")
     )
 
 
-def _verified(scheme: SeedScheme) -> str:
-    """SQL for the overlaps that the ``candidates`` really have with a document's ``words``."""
-    return f"""
-        array_sort(transform(
-            filter(
-                transform(candidates, stretch -> named_struct(
-                    'item_id', stretch.item_id,
-                    'needed', int(ceil(
-                        {scheme.matches} * least(size(stretch.words), {scheme.window})
-                        / {scheme.window})),
-                    'equal', filter(
-                        sequence(stretch.start, stretch.start + size(stretch.words) - 1),
-                        (place, at) -> get(words, place) = stretch.words[at]))),
-                compared -> exists(
-                    transform(compared.equal, (place, at) ->
-                        get(compared.equal, at + compared.needed - 1) - place),
-                    extent -> extent < {scheme.window})),
-            overlap -> named_struct(
-                'item_id', overlap.item_id,
-                'first_word', array_min(overlap.equal),
-                'last_word', array_max(overlap.equal),
-                'equal_words', size(overlap.equal))))
-    """
+def _in_bitmap_of(known: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The seeds that pass a Bloom filter of the known ones, which sets three bits in one row."""
+    row = f"shiftrightunsigned(seed, {64 - BITMAP_INDEX_BITS}) AS bitmap_row"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(3))
+    bitmap = known.groupBy(F.expr(row)).agg(F.expr(f"bit_or({bits}) AS bitmap"))
+    marked = seeds.selectExpr("*", row).join(F.broadcast(bitmap), "bitmap_row")
+    return marked.where(f"(({bits}) & ~bitmap) = 0")
