@@ -22,6 +22,8 @@ PROBABILITIES = "probabilities"
 # The value of the target that a prediction stands for.
 ANSWER = "answer"
 
+_FOLD_VALUES = f"collect_set(struct(fold, {PREDICTION}))"
+
 
 def prediction_columns(count: int) -> list[str]:
     """The names under which ``count`` models stand side by side."""
@@ -53,14 +55,15 @@ def with_truth(predictions: DataFrame, labelled: DataFrame, target: str) -> Data
 
 
 def fold_means(fold_predictions: DataFrame) -> DataFrame:
-    """Per model and id, the mean ``prediction`` of the ``fold_count`` folds that have one."""
+    """Per model and id, the mean ``prediction`` of the ``fold_count`` folds that have one.
+
+    The few values of an id are gathered as a set, which drops copies within the one shuffle.
+    """
+    present = f"{present_double(PREDICTION)} IS NOT NULL"
     return (
-        without_copies(fold_predictions, ["model", "id", "fold"])
-        .groupBy("model", "id")
-        .agg(
-            F.expr(f"CAST(count({PREDICTION}) AS INT) AS fold_count"),
-            F.expr(f"avg({PREDICTION}) AS {PREDICTION}"),
-        )
+        fold_predictions.groupBy("model", "id")
+        .agg(F.expr(f"{_FOLD_VALUES} FILTER (WHERE {present}) AS folds"))
+        .selectExpr("model", "id", "size(folds) AS fold_count", f"{_mean('folds')} AS {PREDICTION}")
     )
 
 
@@ -98,10 +101,9 @@ def fold_means_side_by_side(df: DataFrame, models: Sequence[str], *extra: Column
     """
     names = prediction_columns(len(models))
     folds = [
-        F.expr(f"collect_set(struct(fold, {PREDICTION})) FILTER (WHERE _place = {place}) AS {name}")
+        F.expr(f"{_FOLD_VALUES} FILTER (WHERE _place = {place}) AS {name}")
         for place, name in enumerate(names, 1)
     ]
-    total = f"aggregate(sort_array({{}}).{PREDICTION}, 0D, (total, value) -> total + value)"
     return (
         _with_model_place(drop_incomplete(df, [PREDICTION]), models)
         .groupBy("id")
@@ -109,7 +111,7 @@ def fold_means_side_by_side(df: DataFrame, models: Sequence[str], *extra: Column
         .selectExpr(
             f"* EXCEPT ({', '.join(names)})",
             f"{' + '.join(f'size({name})' for name in names)} AS prediction_count",
-            *[f"try_divide({total.format(name)}, size({name})) AS {name}" for name in names],
+            *[f"{_mean(name)} AS {name}" for name in names],
         )
     )
 
@@ -150,3 +152,9 @@ def _with_model_place(df: DataFrame, models: Sequence[str]) -> DataFrame:
     return df.where(model.isin(*models)).withColumn(
         "_place", F.array_position(F.lit(list(models)), model)
     )
+
+
+def _mean(folds: str) -> str:
+    """SQL for the mean of a set of folds' values, added up in the order of the folds."""
+    total = f"aggregate(sort_array({folds}).{PREDICTION}, 0D, (total, value) -> total + value)"
+    return f"try_divide({total}, size({folds}))"

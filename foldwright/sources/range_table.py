@@ -13,7 +13,7 @@ from foldwright.runtime import Setting
 from foldwright.sources.runs import Report, Run, run_stage
 
 ROWS_PER_RANGE = Setting("spark.foldwright.rowsPerRange", 500_000)
-# Bounds the list of ranges, which the driver holds. A larger table gets longer ranges.
+# Bounds the list of ranges, which is held in memory. A larger table gets longer ranges.
 MAX_RANGES = 50_000
 
 _ROWS = "rows"

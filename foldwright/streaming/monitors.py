@@ -20,6 +20,8 @@ from foldwright.sources.range_table import RangeTable
 from foldwright.streaming.batch_table import BATCH, BatchTable, LiveTable
 from foldwright.streaming.runner import start_batches
 
+FOLD_SLOTS = 10
+
 
 def track_missing_values(stream: DataFrame, output: str, interval: str | None = None) -> LiveTable:
     """Keep the ``missing_summary`` of all rows so far. The state is a single row of counts."""
@@ -64,11 +66,18 @@ def track_blend(
     interval: str | None = None,
 ) -> LiveTable:
     """Keep, per id, each model's mean over the folds so far and their blend as column ``name``."""
-    deliveries = F.expr("collect_set(struct(struct(model, fold) AS slot, _batch_time)) AS _seen")
-    means = predictions.fold_means_side_by_side(_with_batch_time(stream), list(weights), deliveries)
-    # An id for which a batch brings nothing but copies isn't written again.
-    earlier = "filter(_seen, seen -> seen._batch_time < array_max(_seen._batch_time))"
-    changed = means.where(f"size(array_distinct({earlier}.slot)) < prediction_count").drop("_seen")
+    # An id for which a batch brings nothing but copies isn't written again. To tell, its state has
+    # a fixed number of slots, each with the time at which a model's fold first came. If some of its
+    # folds share a slot, it is written to be safe.
+    place = F.array_position(F.lit(list(weights)), F.col("model")) - 1
+    slot, now = place * FOLD_SLOTS + F.pmod("fold", F.lit(FOLD_SLOTS)), F.col("_batch_time")
+    firsts = [F.min(F.when(slot == number, now)) for number in range(len(weights) * FOLD_SLOTS)]
+    times = F.array_compact(F.array(*firsts)).alias("_firsts"), F.max(now).alias("_latest")
+    changed = (
+        predictions.fold_means_side_by_side(_with_batch_time(stream), list(weights), *times)
+        .where("array_max(_firsts) = _latest OR size(_firsts) < prediction_count")
+        .drop("_firsts", "_latest")
+    )
     blend = weighted_sum(predictions.prediction_columns(len(weights)), list(weights.values()))
     return _upsert(changed.withColumn(name, blend), ["id"], output, interval)
 
