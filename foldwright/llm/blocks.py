@@ -9,8 +9,8 @@ without their keys. However frequent a key is, its bucket hears of it once per b
 There are as many buckets as blocks, so in a very large corpus a block would have less than one
 question for each. The arrays then take two hops, through relays that repack those of many blocks.
 
-All rounds form one lazy plan that shuffles the texts once. Blocks and their order depend on nothing
-but their rows, so a task that is run again asks the same questions.
+All inquiries form one lazy plan that shuffles the texts once. Blocks and their order depend on
+nothing but their rows, so a task that is run again asks the same questions.
 """
 
 import math
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foldwright.llm.arrays import binary_column, lists_of, run_heads
-from foldwright.llm.tasks import ROW_BYTES, Columns, arrow_schema, ids_and_texts, prepare_workers
+from foldwright.llm.documents import ids_and_texts
+from foldwright.llm.tasks import ROW_BYTES, Columns, arrow_schema, prepare_workers
 from foldwright.operators.lookup import Lookup
 from foldwright.runtime import Setting, materialize_measured
 
@@ -52,7 +53,7 @@ class Block:
 
 
 @dataclass(frozen=True)
-class Round:
+class Inquiry:
     """One exchange of questions and answers.
 
     ``ask`` returns ascending 64-bit hashes, then an array of that length for each of ``fields``.
@@ -68,7 +69,7 @@ class Round:
 
 @dataclass(frozen=True)
 class Blocks:
-    """The dealt documents, and the answers of the rounds so far."""
+    """The dealt documents, and the answers to their inquiries so far."""
 
     rows: DataFrame
     count: int
@@ -99,11 +100,11 @@ class Blocks:
         dealt = rows.withColumn("block", block).drop("lot").repartitionById(tasks, "block")
         return cls(dealt, count, tasks)
 
-    def after(self, exchange: Round) -> Self:
+    def after(self, inquiry: Inquiry) -> Self:
         """The same blocks with one more array of answers."""
         is_large = self.count > BLOCKS_WITHOUT_RELAYS.get(self.rows.sparkSession)
-        answered = self._ask_by_relay(exchange) if is_large else self._ask_directly(exchange)
-        return replace(self, answers=(*self.answers, (answered, exchange.answer_type)))
+        answered = self._ask_by_relay(inquiry) if is_large else self._ask_directly(inquiry)
+        return replace(self, answers=(*self.answers, (answered, inquiry.answer_type)))
 
     def map(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:
         """Turn each block into rows with the columns in ``schema``."""
@@ -112,37 +113,37 @@ class Blocks:
         def run(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
             rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             columns = [rows[name].combine_chunks() for name in ("doc_id", "row_hash", "text")]
-            rounds = (replies.filter(pc.field("round") == n) for n in range(len(types)))
-            block = Block(rows["block"][0].as_py(), *columns, list(map(_answers, rounds, types)))
+            parts = (replies.filter(pc.field("inquiry") == n) for n in range(len(types)))
+            block = Block(rows["block"][0].as_py(), *columns, list(map(_answers, parts, types)))
             return pa.Table.from_pydict(work(block), fields)
 
         grouped = self.rows.groupBy("block")
         if not self.answers:
             return grouped.applyInArrow(lambda rows: run(rows, None), schema)
-        rounds = [df.withColumn("round", F.lit(n)) for n, (df, _) in enumerate(self.answers)]
-        replies = self._by(reduce(DataFrame.union, rounds), "asker")
+        parts = [df.withColumn("inquiry", F.lit(n)) for n, (df, _) in enumerate(self.answers)]
+        replies = self._by(reduce(DataFrame.union, parts), "asker")
         return grouped.cogroup(replies).applyInArrow(run, schema)
 
     def _by(self, df: DataFrame, number: str) -> GroupedData:
         return df.repartitionById(self.tasks, number).groupBy(number)
 
-    def _ask_directly(self, exchange: Round) -> DataFrame:
-        packs, count = _Packs(exchange.fields), self.count
+    def _ask_directly(self, inquiry: Inquiry) -> DataFrame:
+        packs, count = _Packs(inquiry.fields), self.count
 
         def ask(block: Block) -> Columns:
-            hashes, *fields = exchange.ask(block)
+            hashes, *fields = inquiry.ask(block)
             return packs.pack(block.number, _buckets(hashes, count), fields)
 
-        return self._answer(self.map(ask, packs.schema), exchange)
+        return self._answer(self.map(ask, packs.schema), inquiry)
 
-    def _ask_by_relay(self, exchange: Round) -> DataFrame:
+    def _ask_by_relay(self, inquiry: Inquiry) -> DataFrame:
         """With blocks and buckets in groups of ``width``, each pair of groups has a relay."""
         count, width = self.count, math.isqrt(self.count - 1) + 1
-        inward, onward = _Packs((np.uint16, *exchange.fields)), _Packs(exchange.fields)
+        inward, onward = _Packs((np.uint16, *inquiry.fields)), _Packs(inquiry.fields)
         onward_fields = arrow_schema(onward.schema)
 
         def ask(block: Block) -> Columns:
-            hashes, *fields = exchange.ask(block)
+            hashes, *fields = inquiry.ask(block)
             groups, places = np.divmod(_buckets(hashes, count), width)
             return inward.pack(block.number, groups, [places, *fields])
 
@@ -154,7 +155,7 @@ class Blocks:
             return pa.Table.from_pydict(packed, onward_fields)
 
         def hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
-            asked, answers = asked.sort_by("asker"), _answers(replies, exchange.answer_type)
+            asked, answers = asked.sort_by("asker"), _answers(replies, inquiry.answer_type)
             (places, *_), offsets = inward.unpack(asked)
             as_asked = np.empty_like(answers)
             as_asked[np.argsort(places, kind="stable")] = answers
@@ -162,13 +163,13 @@ class Blocks:
 
         relay = F.expr(f"int(asker DIV {width} * {width} + bucket)")
         relays = self._by(self.map(ask, inward.schema).withColumn("relay", relay), "relay")
-        answered = self._answer(relays.applyInArrow(hand_on, onward.schema), exchange)
+        answered = self._answer(relays.applyInArrow(hand_on, onward.schema), inquiry)
         return relays.cogroup(self._by(answered, "asker")).applyInArrow(hand_back, REPLIES)
 
-    def _answer(self, questions: DataFrame, exchange: Round) -> DataFrame:
+    def _answer(self, questions: DataFrame, inquiry: Inquiry) -> DataFrame:
         def answer(asked: pa.Table) -> pa.Table:
-            fields, offsets = _Packs(exchange.fields).unpack(asked)
-            answers = np.asarray(exchange.answer(*fields), exchange.answer_type)
+            fields, offsets = _Packs(inquiry.fields).unpack(asked)
+            answers = np.asarray(inquiry.answer(*fields), inquiry.answer_type)
             return _replies(asked, answers, offsets)
 
         return self._by(questions, "bucket").applyInArrow(answer, REPLIES)

@@ -10,7 +10,7 @@ from foldwright.runtime import materialize_counted
 def connected_components(links: DataFrame) -> Lookup:
     """Map each ``node`` of the links ``(a, b)`` to its ``component``, the smallest node in it.
 
-    That smallest node has no row of its own. The rounds needed grow about with the logarithm of a
+    That smallest node has no row of its own. The passes needed grow about with the logarithm of a
     component's size, and the links of a hub are never gathered in one task.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")

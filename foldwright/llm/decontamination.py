@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwright.llm.tasks import ROW_KEY, TEXT
+from foldwright.llm.documents import ROW_KEY, TEXT
 from foldwright.operators.lookup import Lookup, broadcast_if_small
 from foldwright.operators.schema import with_column_once
 from foldwright.runtime import materialize

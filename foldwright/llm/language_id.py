@@ -17,16 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm import arrays
+from foldwright.llm.documents import TEXT, ids_and_texts
 from foldwright.llm.kneser_ney import CharacterModel, Grams, surprisals
-from foldwright.llm.tasks import (
-    CHUNK_BYTES,
-    TEXT,
-    Columns,
-    chunks,
-    ids_and_texts,
-    map_chunks,
-    map_partitions,
-)
+from foldwright.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, map_partitions
 from foldwright.operators.lookup import Lookup
 from foldwright.runtime import materialize_counted
 

@@ -9,15 +9,15 @@ in words from the template.
 The texts are read once and never shuffled: a diagonal takes along just the words that it covers.
 """
 
+import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwright.llm.documents import ROW_KEY, TEXT
 from foldwright.llm.license_templates import TEMPLATES, Template
-from foldwright.llm.tasks import ROW_KEY, TEXT
-from foldwright.runtime import small_table
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -75,13 +75,21 @@ def _template_table(
     rows = []
     for number, (template, words) in enumerate(zip(templates, wordings)):
         letters = {word: chr(FIRST_LETTER + place) for place, word in enumerate(words)}
-        spelling, max_edits = "".join(map(letters.get, words)), int(template.tolerance * len(words))
-        rows.append((number, template.label, words, len(words), max_edits, letters, spelling))
-    schema = (
-        "template int, label string, words array<string>, length int, max_edits int,"
-        " letters map<string, string>, spelling string"
-    )
-    return small_table(spark, rows, schema), lengths
+        rows.append(
+            {
+                "template": number,
+                "label": template.label,
+                "words": words,
+                "length": len(words),
+                "max_edits": int(template.tolerance * len(words)),
+                "letters": letters,
+                "spelling": "".join(map(letters.get, words)),
+            }
+        )
+    schema = """array<struct<template: int, label: string, words: array<string>, length: int,
+        max_edits: int, letters: map<string, string>, spelling: string>>"""
+    constant = F.from_json(F.lit(json.dumps(rows)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(constant)), lengths
 
 
 def _grams(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:

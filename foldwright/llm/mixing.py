@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
-from foldwright.llm.tasks import DOC_ID, ROW_KEY, TEXT, staged
+from foldwright.llm.documents import DOC_ID, ROW_KEY, TEXT
+from foldwright.llm.tasks import staged
 from foldwright.operators.lookup import Lookup
 from foldwright.operators.ordering import Order, with_total_before
 from foldwright.runtime import small_table

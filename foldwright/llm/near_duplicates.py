@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from foldwright.llm import arrays
 from foldwright.llm.components import connected_components
+from foldwright.llm.documents import ROW_KEY
 from foldwright.llm.shingle_vectors import Similarity, shingle_vectors
-from foldwright.llm.tasks import ROW_KEY, staged
+from foldwright.llm.tasks import staged
 from foldwright.operators.lookup import Lookup
 from foldwright.runtime import Setting, materialize, materialize_counted
 

@@ -19,15 +19,8 @@ from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
 from foldwright.llm import arrays
-from foldwright.llm.tasks import (
-    DOC_ID,
-    TEXT,
-    Columns,
-    chunks,
-    ids_and_texts,
-    map_chunks,
-    prepare_workers,
-)
+from foldwright.llm.documents import DOC_ID, TEXT, ids_and_texts
+from foldwright.llm.tasks import Columns, chunks, map_chunks, prepare_workers
 from foldwright.llm.words import Pieces
 
 WORD_TERMS, SHAPE_TERMS, GAP_TERMS = TERM_KINDS = 512, 480, 32

@@ -6,7 +6,7 @@ sort, and the groups that are still equal at full depth are exactly the repeated
 The sort is spread over the cluster by a leading digit, the window's *anchor*: of its substrings of
 about half its length, the one with the smallest hash. Equal windows have equal anchors, so they
 meet in one task. Neighbouring windows mostly share their anchor, so they travel as one *run* of
-bytes instead of one copy each. Two rounds are needed:
+bytes instead of one copy each. Two steps are needed:
 
 1. Count the anchors. One that occurs once is a group of one, and its bytes are never sent.
 2. Sort the windows of all other runs. Those of a very frequent anchor are dealt out one by one, by
@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from foldwright.llm import arrays
-from foldwright.llm.blocks import Block, Blocks, Round
+from foldwright.llm.blocks import Block, Blocks, Inquiry
 from foldwright.llm.suffix_sort import eight_bytes_at, repeated_prefixes
 from foldwright.llm.tasks import Columns
 
@@ -56,8 +56,8 @@ def remove_repeated_spans(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     search = _Search(min_bytes, runs_per_anchor)
-    counting = Round(search.list_anchors, (np.uint32, np.uint32), search.rate_anchors, np.uint8)
-    sorting = Round(search.list_runs, (f"V{search.width}", np.int64), search.sort_runs, "<u4")
+    counting = Inquiry(search.list_anchors, (np.uint32, np.uint32), search.rate_anchors, np.uint8)
+    sorting = Inquiry(search.list_runs, (f"V{search.width}", np.int64), search.sort_runs, "<u4")
     return Blocks.deal(docs).after(counting).after(sorting).map(search.cut, RESULT)
 
 

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from foldwright.llm import arrays
-from foldwright.llm.blocks import Block, Blocks, Round
-from foldwright.llm.tasks import Columns, ids_and_texts
+from foldwright.llm.blocks import Block, Blocks, Inquiry
+from foldwright.llm.documents import ids_and_texts
+from foldwright.llm.tasks import Columns
 from foldwright.llm.weighted_sampling import band_keys, weighted_minhashes
 from foldwright.llm.words import Pieces
 
@@ -59,8 +60,8 @@ def shingle_vectors(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     text_count = ids_and_texts(docs).selectExpr("count(DISTINCT xxhash64(text))").first()[0]
     weighing = _Weighing(similarity, text_count)
-    copies = Round(_list_texts, (DIGEST, np.int64), _first_row_ids, np.int64)
-    frequencies = Round(weighing.list_shingles, (np.uint64, np.uint32), _totals, np.float32)
+    copies = Inquiry(_list_texts, (DIGEST, np.int64), _first_row_ids, np.int64)
+    frequencies = Inquiry(weighing.list_shingles, (np.uint64, np.uint32), _totals, np.float32)
     return Blocks.deal(docs).after(copies).after(frequencies).map(weighing.vectors, VECTORS)
 
 

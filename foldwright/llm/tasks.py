@@ -21,11 +21,6 @@ from foldwright.sources import files
 
 Columns = Mapping[str, Any]
 
-DOC_ID = "CAST(doc_id AS BIGINT)"
-TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
-# Tells rows apart, and joins them, even where ids are null or repeated.
-ROW_KEY = f"struct({DOC_ID} AS doc_id, xxhash64({DOC_ID}, {TEXT}) AS row_hash)"
-
 CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that many empty rows make a large piece too.
 ROW_BYTES = 64
@@ -35,11 +30,6 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``; the text is never null and always valid UTF-8."""
-    return docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
-
-
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and limit Arrow batches unless the session does."""
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:

@@ -6,7 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from foldwright.llm.arrays import factorize
-from foldwright.llm.tasks import Columns, ids_and_texts, map_chunks
+from foldwright.llm.documents import ids_and_texts
+from foldwright.llm.tasks import Columns, map_chunks
 from foldwright.llm.words import Pieces
 
 SYMBOL = "[#*$%&|<>]"

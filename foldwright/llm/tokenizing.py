@@ -17,7 +17,8 @@ from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from foldwright.llm import arrays
-from foldwright.llm.tasks import CHUNK_BYTES, Columns, ids_and_texts, map_chunks
+from foldwright.llm.documents import ids_and_texts
+from foldwright.llm.tasks import CHUNK_BYTES, Columns, map_chunks
 
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 48

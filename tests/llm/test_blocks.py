@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from foldwright.llm.blocks import BLOCK_BYTES, BLOCKS_WITHOUT_RELAYS, Blocks, Round
+from foldwright.llm.blocks import BLOCK_BYTES, BLOCKS_WITHOUT_RELAYS, Blocks, Inquiry
 from foldwright.llm.words import Pieces
 from tests.helpers import plan_of
 from tests.llm.corpus import bag, documents, prose
@@ -31,7 +31,7 @@ def test_each_word_learns_how_often_the_corpus_has_it(spark, configure, without_
 
     rows = [(n, prose(n, n % 50)) for n in range(200)]
     blocks = Blocks.deal(documents(spark, rows))
-    counting = Round(ask, (np.uint64, np.int32), answer, np.int64)
+    counting = Inquiry(ask, (np.uint64, np.int32), answer, np.int64)
     totals = blocks.after(counting).map(add_up, "doc_id long, total long")
     counts = Counter(word for _, text in rows for word in text.split())
     assert dict(totals.collect()) == {n: sum(map(counts.get, text.split())) for n, text in rows}
