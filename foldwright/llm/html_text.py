@@ -23,6 +23,7 @@ NOT_SHOWN = frozenset(
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 ON_OWN_LINE = html_tree.BLOCKS.union(html_tree.TABLE_PARTS, {"legend", "option", "textarea"})
+INPUTS_WITH_TEXT = frozenset("button email number reset search submit tel text url".split())
 INDENTED = frozenset({"blockquote", "dd"})
 
 INDENT = CELL_GAP = "  "
@@ -39,8 +40,8 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFr
     """Per row, the columns to ``keep``, and the ``title`` and visible ``text`` of its ``html``.
 
     Paragraphs are set off by blank lines, list items are marked and indented, and table cells are
-    aligned in columns. Nothing visible is left out, menus included. Hidden are scripts and the
-    like, and what an attribute or an inline style hides; style sheets aren't read.
+    aligned in columns. Nothing visible is left out, menus and folded details included. Hidden are
+    scripts and the like, and what an attribute or an inline style hides; style sheets aren't read.
 
     Null, empty and wholly hidden pages have an empty text, and pages without a title a null title.
     Broken markup is repaired. Each row is rendered on its own, at any length, without a shuffle.
@@ -141,6 +142,9 @@ class _Canvas:
             return
         if tag == "br":
             self._end_line(even_if_empty=True)
+        elif tag == "input":
+            if element.attributes.get("type", "text").lower() in INPUTS_WITH_TEXT:
+                self.draw([f" {html_tree.decoded(element.attributes.get('value', ''))} "], style)
         elif is_block or tag == "table":
             set_off = tag in SET_OFF and not (tag in LISTS and self.numbers)
             self._end_block(set_off)

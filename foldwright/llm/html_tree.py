@@ -54,7 +54,7 @@ ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S
 RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW_TEXT | ESCAPABLE_RAW_TEXT
 }
-HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+HUGE_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -73,7 +73,7 @@ def parse(html: str) -> Element:
     """
     builder, at = _Builder(), 0
     while markup := MARKUP.search(html, at):
-        builder.add(_decoded(html[at : markup.start()]))
+        builder.add(decoded(html[at : markup.start()]))
         at, tag = markup.end(), (markup["tag"] or "").lower()
         if tag in ("", "html", "head", "body", "colgroup"):
             continue
@@ -86,21 +86,22 @@ def parse(html: str) -> Element:
         elif tag in RAW_TEXT_ENDS:
             closing = RAW_TEXT_ENDS[tag].search(html, at)
             content = html[at : closing.start() if closing else None]
-            builder.add(content if tag in RAW_TEXT else _decoded(content))
+            builder.add(content if tag in RAW_TEXT else decoded(content))
             at += len(content)
-    builder.add(_decoded(html[at:]))
+    builder.add(decoded(html[at:]))
     return builder.open[0]
 
 
+def decoded(text: str) -> str:
+    """Text with characters in place of their names and numbers, such as ``&amp;``."""
+    return unescape(HUGE_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
 def _attributes(source: str) -> dict[str, str]:
     pairs = reversed(ATTRIBUTE.findall(source))
     return {name.lower(): "".join(values) for name, *values in pairs}
 
 
-def _decoded(text: str) -> str:
-    return unescape(HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
-
-
 class _Builder:
     """The stack of open elements, and the rules by which tags change it."""
 
