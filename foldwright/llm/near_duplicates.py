@@ -44,9 +44,21 @@ def duplicate_clusters(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``duplicate_clusters`` keeps, with all their columns."""
-    kept = _clusters(docs, similarity).where("kept").selectExpr("struct(doc_id, row_hash) AS key")
-    rows = docs.selectExpr("struct(*) AS row", f"{ROW_KEY} AS key").join(kept, "key", "semi")
-    return rows.dropDuplicates(["key"]).select("row.*")
+    verdicts = Lookup.measure(
+        _clusters(docs, similarity)
+        .where("cluster_size > 1")
+        .groupBy(F.expr("struct(doc_id, row_hash) AS key"))
+        .agg(F.expr("bool_or(kept) AS one_stays"), F.expr("bool_and(kept) AS all_stay"))
+        .where("NOT all_stay")
+        .drop("all_stay"),
+        ["key"],
+    )
+    rows = verdicts.attach(docs.selectExpr("struct(*) AS row", f"{ROW_KEY} AS key"), ["key"])
+    kept = rows.where("one_stays IS NULL")
+    # Rows that are equal in id and text share one verdict, so they are thinned out on their own.
+    if not verdicts.table.where("one_stays").isEmpty():
+        kept = kept.union(rows.where("one_stays").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
