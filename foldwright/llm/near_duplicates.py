@@ -27,7 +27,7 @@ from foldwright.runtime import Setting, materialize, materialize_counted
 
 TILE_SHINGLES = Setting("spark.foldwright.tileShingles", 500_000)
 # What a node counts for in a tile besides its shingles, which bounds the nodes of a tile too.
-NODE_SHINGLES = 1_000
+NODE_SHINGLES = 8_000
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
