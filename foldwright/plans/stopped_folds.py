@@ -34,7 +34,7 @@ def train_stopped_folds(
     *,
     regression_loss: str = "l1",
     round_limit: int = 5_000,
-    learner: BoostedTrees = BoostedTrees(max_depth=2, patience=100),
+    learner: BoostedTrees = BoostedTrees(max_depth=2, learning_rate=0.25, patience=100),
     folds: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> Run:
