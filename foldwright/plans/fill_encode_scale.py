@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from foldwright.operators.imputing import MARKED_MISSING
+from foldwright.operators.imputing import MARKED_MISSING, fill_constant
 from foldwright.operators.preprocessing import Recipe
 from foldwright.operators.profile import table_shape
 from foldwright.operators.schema import TableSpec, feature_roles
@@ -28,6 +28,8 @@ def fill_encode_scale(
     """
     run = Run.start(spark, output)
     labelled, unlabelled = read_train_and_test(spark, train, test, spec, run)
+    # Test is filled by its own types: a CSV column that is empty in train may hold text there.
+    unlabelled = fill_constant(unlabelled, MARKED_MISSING, spec.reserved)
     text = "digits" if encode else "keep"
     recipe = Recipe(spec, MARKED_MISSING, text, scale="all" if scale else "none")
     preprocessor, train_shape, test_shape = together(
