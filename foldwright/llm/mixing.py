@@ -1,38 +1,29 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources to target weights, with less than one block of deviation at any point.
 
-The texts of each source are shuffled, laid end to end and cut into blocks of equal length. For a
-source of weight w, block j (from 0) is released at slot floor(j / w) and due before slot
-ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. No deadline is
-missed, so after any number of slots every source is less than one block away from its share.
-
-The schedule repeats with the common denominator of the weights. One period of it is worked out
-beforehand, and every block then finds its slot by arithmetic, whatever the size of the corpus.
+The texts of each source are shuffled, laid end to end and cut into blocks of equal length. The
+blocks then take turns by a proportionate-fair schedule (``pfair``). Weights are never rounded, so
+the smallest source gets its share too, whatever the size of the corpus.
 """
 
-import heapq
-import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from fractions import Fraction
-from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
 from foldwright.llm.documents import DOC_ID, ROW_KEY, TEXT
+from foldwright.llm.pfair import Shares, timetable
 from foldwright.llm.tasks import staged
 from foldwright.operators.lookup import Lookup
 from foldwright.operators.ordering import Order, with_total_before
-from foldwright.runtime import small_table
+from foldwright.runtime import materialize_measured, small_table
 
 # Weights by source, or a function that makes them from the sources' sizes in characters.
 Weights = Mapping[str, float] | Callable[[Mapping[str, int]], Mapping[str, float]]
 
 SOURCE = "coalesce(CAST(source AS STRING), '')"
+# Bounds the tables of sources, which are broadcast.
 MAX_SOURCES = 10_000
-# Bounds the broadcast table of one period.
-MAX_PERIOD = 2**16
 
 
 def damped_sizes(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[str, float]:
@@ -41,45 +32,6 @@ def damped_sizes(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[str, f
     return {name: min(size, equal * (size / equal) ** exponent) for name, size in sizes.items()}
 
 
-@dataclass(frozen=True)
-class Period:
-    """The slots that each source has in one period of the schedule."""
-
-    slots: Mapping[str, list[int]]
-
-    @classmethod
-    def of(cls, weights: Mapping[str, float]) -> Self:
-        """Schedule one period, earliest deadline first; of equal deadlines the first by name.
-
-        Weights whose ratios need a longer period than ``MAX_PERIOD`` are rounded down to that many
-        parts. A source that is left with none has no slot.
-        """
-        parts = _whole_parts(weights)
-        length, slots = sum(parts.values()), {name: [] for name in parts}
-        waiting, released = sorted((0, name) for name in parts), []
-        for slot in range(length):
-            while waiting and waiting[0][0] <= slot:
-                _, name = heapq.heappop(waiting)
-                deadline = math.ceil(Fraction((len(slots[name]) + 1) * length, parts[name]))
-                heapq.heappush(released, (deadline, name))
-            _, name = heapq.heappop(released)
-            slots[name].append(slot)
-            heapq.heappush(waiting, (len(slots[name]) * length // parts[name], name))
-        return cls(slots)
-
-    @property
-    def length(self) -> int:
-        return sum(map(len, self.slots.values()))
-
-    def first_empty_slot(self, block_counts: Mapping[str, int]) -> int:
-        """The first slot whose source has run out of blocks."""
-        length, ends = self.length, []
-        for name, slots in self.slots.items():
-            periods, turn = divmod(block_counts[name], len(slots))
-            ends.append(periods * length + slots[turn])
-        return min(ends, default=0)
-
-
 def schedule(
     docs: DataFrame,
     weights: Weights = damped_sizes,
@@ -90,9 +42,9 @@ def schedule(
     """A row for each piece of a document that falls into one block of its ``source``.
 
     A piece is ``n_chars`` characters from ``doc_offset`` on, and starts at ``block_offset`` in the
-    source's ``block``. That block has a ``release``, a ``deadline`` and a ``slot``. The mixture
-    ends where the first source runs out, since nothing is repeated. Pieces before that are
-    ``selected``; the others are the surplus of their source and are listed too.
+    source's ``block``. The mixture ends where the first source runs out, since nothing is repeated.
+    Pieces before that are ``selected``, and their block has a ``release``, a ``deadline`` and a
+    ``slot``. The others are the surplus of their source, and are listed with nulls there.
 
     Weights needn't add up to 1, and those of sources without any text are ignored. A source with no
     weight has ``target_weight`` 0 and null slots. A null source is called "". A null or empty text
@@ -133,47 +85,54 @@ def _pieces(docs: DataFrame, weights: Weights, block_chars: int, seed: int) -> D
         raise ValueError("block_chars must be positive.")
     columns = {"doc_id": DOC_ID, "source": SOURCE, "size": f"length({TEXT})", "draw": _draw(seed)}
     rows = staged(docs.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()]), "sizes")
-    sizes = dict(rows.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
+    sources = rows.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
+    if len(sources) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first.")
+    sizes, row_count = {name: size for name, size, _ in sources}, sum(n for *_, n in sources)
     wanted = weights(sizes) if callable(weights) else weights
-    period = Period.of({name: weight for name, weight in wanted.items() if sizes.get(name)})
-    end = period.first_empty_slot({name: -(-size // block_chars) for name, size in sizes.items()})
+    shares = Shares.of({name: weight for name, weight in wanted.items() if sizes.get(name)})
+    stocks = {name: -(-sizes[name] // block_chars) for name in shares.parts}
 
-    shares = [(name, len(slots)) for name, slots in period.slots.items()]
-    turns = [(name, *turn) for name, slots in period.slots.items() for turn in enumerate(slots)]
-    shares = small_table(docs.sparkSession, shares, "source string, parts long")
-    turns = small_table(docs.sparkSession, turns, "source string, turn long, slot_in_period long")
+    order = Order(["draw", "doc_id"], ["source"])
     blocks = f"sequence(start DIV {block_chars}, (start + greatest(size - 1, 0)) DIV {block_chars})"
-    return (
-        with_total_before(rows, "start", "size", Order(["draw", "doc_id"], ["source"]))
+    pieces = (
+        with_total_before(rows, "start", "size", order, row_count=row_count)
         .selectExpr("*", f"explode({blocks}) AS block")
-        .join(F.broadcast(shares), "source", "left")
-        .selectExpr("*", "block % parts AS turn", f"greatest(start, block * {block_chars}) AS cut")
-        .join(F.broadcast(turns), ["source", "turn"], "left")
-        .selectExpr("*", f"block DIV parts * {period.length} + slot_in_period AS slot")
+        .selectExpr("*", f"greatest(start, block * {block_chars}) AS cut")
+    )
+    targets = [(name, parts / shares.total) for name, parts in shares.parts.items()]
+    targets = small_table(docs.sparkSession, targets, "source string, target_weight double")
+    return (
+        _turns_while_stocks_last(docs.sparkSession, shares, stocks)
+        .attach(pieces, ["draw"])
+        .join(F.broadcast(targets), "source", "left")
         .selectExpr(
             "doc_id",
             "source",
-            f"coalesce(parts / {period.length or 1}, 0) AS target_weight",
+            "coalesce(target_weight, 0) AS target_weight",
             "cut - start AS doc_offset",
             f"least(start + size, (block + 1) * {block_chars}) - cut AS n_chars",
             "block",
             f"cut % {block_chars} AS block_offset",
-            f"block * {period.length} DIV parts AS release",
-            f"((block + 1) * {period.length} + parts - 1) DIV parts AS deadline",
+            "release",
+            "deadline",
             "slot",
-            f"coalesce(slot < {end}, false) AS selected",
+            "slot IS NOT NULL AS selected",
             "draw",
         )
     )
 
 
-def _whole_parts(weights: Mapping[str, float]) -> dict[str, int]:
-    """The weights as positive whole numbers that add up to at most ``MAX_PERIOD``."""
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative.")
-    total = math.fsum(weights.values())
-    shares = {name: Fraction(w / total).limit_denominator() for name, w in weights.items() if w}
-    length = min(MAX_PERIOD, math.lcm(*(share.denominator for share in shares.values())))
-    return {name: parts for name, share in shares.items() if (parts := int(share * length))}
+def _turns_while_stocks_last(
+    spark: SparkSession, shares: Shares, stocks: Mapping[str, int]
+) -> Lookup:
+    """The timetable up to the first slot whose source has used up its stock of blocks."""
+    # That slot comes before any missing block is due, so the work is in proportion to the corpus.
+    slot_count = min((shares.deadline(*stock) for stock in stocks.items()), default=0)
+    stock = small_table(spark, stocks.items(), "source string, stock long")
+    turns, found = materialize_measured(
+        timetable(spark, shares, slot_count).join(F.broadcast(stock), "source", "left"),
+        first_empty="coalesce(min(if(block >= stock, slot, NULL)), 0)",
+    )
+    filled = turns.where(f"slot < {found['first_empty']}").drop("stock")
+    return Lookup.measure(filled, ["source", "block"])

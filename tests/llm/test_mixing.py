@@ -1,5 +1,6 @@
 """Every prefix of a mixture is less than one block away from the target weights."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
@@ -9,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwright.llm import queries
-from foldwright.llm.mixing import MAX_PERIOD, Period, damped_sizes, mix, schedule
+from foldwright.llm.mixing import damped_sizes, mix, schedule
+from foldwright.llm.pfair import SLOTS_PER_TASK, Shares, timetable
 from foldwright.runtime import small_table
 from tests.llm.corpus import awkward_documents, bag, prose, with_clashing_columns
 
+NAMES = st.text("abc", max_size=3)
 WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.2}
 ROWS = [(n, prose(n, n % 40), ["web", "web", "web", "books", "code"][n % 5]) for n in range(600)]
 
@@ -36,6 +39,7 @@ def assert_valid(pieces, block_chars):
     assert [slot for slot, _, _ in slots] == list(range(len(slots)))
     assert_fair([source for _, source, _ in slots], {p.source: p.target_weight for p in pieces})
     assert all(piece.release <= piece.slot < piece.deadline for piece in selected)
+    assert all(piece.slot is None for piece in pieces if not piece.selected)
     laid = defaultdict(list)
     for piece in pieces:
         assert piece.block_offset + piece.n_chars <= block_chars
@@ -44,23 +48,62 @@ def assert_valid(pieces, block_chars):
         assert list(starts) == [0, *accumulate(lengths[:-1])]
 
 
+def brute_force_turns(weights, slot_count):
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    gaps = {name: sum(exact.values()) / weight for name, weight in exact.items()}
+    taken, turns = Counter(), []
+    for slot in range(slot_count):
+        deadline, name, release = min(
+            (math.ceil((taken[name] + 1) * gap), name, math.floor(taken[name] * gap))
+            for name, gap in gaps.items()
+            if math.floor(taken[name] * gap) <= slot
+        )
+        turns.append((name, taken[name], release, deadline, slot))
+        taken[name] += 1
+    return turns
+
+
 @settings(deadline=None)
-@given(st.dictionaries(st.text("abc", max_size=3), st.integers(1, 40), min_size=1))
+@given(st.dictionaries(NAMES, st.integers(1, 40), min_size=1))
 def test_any_weights_are_met_to_within_one_block(parts):
-    period = Period.of(parts)
-    turns = sorted((slot, name) for name, slots in period.slots.items() for slot in slots)
-    assert [slot for slot, _ in turns] == list(range(period.length))
+    turns = list(Shares.of(parts).turns(0, 2 * sum(parts.values())))
+    assert [turn.slot for turn in turns] == list(range(2 * sum(parts.values())))
     weights = {name: Fraction(part, sum(parts.values())) for name, part in parts.items()}
-    assert_fair([name for _, name in turns] * 2, weights)
+    assert_fair([turn.source for turn in turns], weights)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.dictionaries(NAMES, st.floats(1e-3, 9) | st.integers(1, 40), min_size=1))
+def test_a_schedule_can_be_taken_up_at_any_slot(weights):
+    shares, expected = Shares.of(weights), brute_force_turns(weights, 130)
+    for start in range(100):
+        turns = shares.turns(start, start + 30, shares.lows(0, start))
+        assert list(turns) == expected[start : start + 30]
 
 
-def test_awkward_weights_are_rounded_or_refused():
-    period = Period.of({"a": 2**0.5, "b": 1, "tiny": 1e-9, "none": 0})
-    assert set(period.slots) == {"a", "b"} and period.length <= MAX_PERIOD
-    assert len(period.slots["a"]) / len(period.slots["b"]) == pytest.approx(2**0.5, rel=1e-4)
+def test_stretches_scheduled_side_by_side_equal_a_single_run(spark, configure):
+    configure(SLOTS_PER_TASK.key, 97)
+    weights = {f"s{n}": 0.7**n for n in range(25)}
+    turns = timetable(spark, Shares.of(weights), 2000)
+    assert turns.rdd.getNumPartitions() == 21
+    assert bag(turns.collect()) == bag(brute_force_turns(weights, 2000))
+
+
+def test_awkward_weights_are_kept_exactly_or_refused():
+    shares = Shares.of({"a": 2**0.5, "b": 1, "tiny": 1e-9, "none": 0})
+    assert set(shares.parts) == {"a", "b", "tiny"}
+    assert shares.parts["a"] / shares.parts["b"] == 2**0.5
+    assert shares.parts["b"] == shares.parts["tiny"] * 10**9
     for weight in (-1, float("nan")):
         with pytest.raises(ValueError):
-            Period.of({"a": weight})
+            Shares.of({"a": weight})
+
+
+def test_a_source_with_a_tiny_share_gets_it(spark):
+    rows = [(1, "x" * 300_000, "large"), (2, "yyy", "tiny")]
+    pieces = schedule(sourced(spark, rows), {"large": 100_000, "tiny": 1}, block_chars=1)
+    taken = dict(pieces.where("selected").groupBy("source").count().collect())
+    assert taken == {"large": 300_000, "tiny": 3}
 
 
 def test_only_large_sources_are_damped():
@@ -74,7 +117,7 @@ def test_the_schedule_meets_the_weights_however_it_is_partitioned(spark, request
     assert {piece.source: piece.target_weight for piece in pieces} == WEIGHTS
     assert {p.source for p in pieces if p.n_chars and not p.selected} == {"web", "code"}
     rebuilt = defaultdict(str)
-    for piece in sorted(pieces, key=lambda piece: piece.slot):
+    for piece in sorted(pieces, key=lambda p: (p.slot if p.selected else math.inf, p.block)):
         rebuilt[piece.doc_id] += ROWS[piece.doc_id][1][piece.doc_offset :][: piece.n_chars]
     assert rebuilt == {doc_id: text for doc_id, text, _ in ROWS}
 
