@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from foldwright.functions.sql import listed, quoted
 from foldwright.llm import html_tree
+from foldwright.llm.html_styles import Styles
 from foldwright.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 from foldwright.llm.tasks import Columns, map_chunks
 
@@ -30,6 +32,9 @@ INDENT = CELL_GAP = "  "
 # A longer line of a cell sticks out instead of widening its column in all other rows.
 MAX_COLUMN_WIDTH = 80
 MAX_COLSPAN = 100
+# The Roman numerals of the digits 0 to 9, and the letters for one, five and ten at each place.
+ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+ROMAN_PLACES = ("m??", "cdm", "xlc", "ivx")
 
 SURPLUS_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 NUMBER = re.compile(r"\s*([-+]?[0-9]{1,9})")
@@ -41,7 +46,7 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFr
 
     Paragraphs are set off by blank lines, list items are marked and indented, and table cells are
     aligned in columns. Nothing visible is left out, menus and folded details included. Hidden are
-    scripts and the like, and what an attribute or an inline style hides; style sheets aren't read.
+    scripts and the like, and what attributes, inline styles or embedded style sheets surely hide.
 
     Null, empty and wholly hidden pages have an empty text, and pages without a title a null title.
     Broken markup is repaired. Each row is rendered on its own, at any length, without a shuffle.
@@ -66,7 +71,8 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFr
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     source = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
-    body, canvas = html_tree.parse(source.replace("\0", "")), _Canvas()
+    body = html_tree.parse(source.replace("\0", ""))
+    canvas = _Canvas(Styles(body))
     canvas.draw(body.children, _Style())
     titles = (node for node in body.children if isinstance(node, Element) and node.tag == "title")
     title = next((" ".join("".join(node.children).split()) for node in titles), None)
@@ -88,16 +94,23 @@ class _Cell(NamedTuple):
     align: str
 
 
-def _styled(element: Element, inherited: _Style) -> tuple[str, _Style]:
+@dataclass
+class _Numbering:
+    """The next number of an ordered list, the step to the one after, and the list's ``type``."""
+
+    number: int
+    step: int
+    kind: str
+
+
+def _styled(element: Element, inherited: _Style, styles: Styles) -> tuple[str, _Style]:
     """The element's ``display``, empty if it has none of its own, and the style of its content."""
-    tag, attributes, rules = element.tag, element.attributes, {}
+    tag, attributes = element.tag, element.attributes
     if tag in NOT_SHOWN or (tag == "dialog" and "open" not in attributes):
         return "none", inherited
-    if not attributes and tag not in PREFORMATTED:
+    rules = styles.of(element)
+    if not (attributes or rules or tag in PREFORMATTED):
         return "", inherited
-    for rule in attributes.get("style", "").lower().replace("!important", "").split(";"):
-        name, _, value = rule.partition(":")
-        rules[name.strip()] = value.strip()
     if ZERO.fullmatch(rules.get("opacity", "")):
         return "none", inherited
     visible, preformatted = inherited.visible, inherited.preformatted or tag in PREFORMATTED
@@ -113,19 +126,20 @@ def _styled(element: Element, inherited: _Style) -> tuple[str, _Style]:
 class _Canvas:
     """The lines so far, the line being written, and what the next line must start with."""
 
-    def __init__(self) -> None:
+    def __init__(self, styles: Styles) -> None:
+        self.styles = styles
         self.lines: list[str] = []
         self.line: list[str] = []
         self.blank_line_due = False
         # One per open list item or indented block. A marker turns into spaces once it is used.
         self.margins: list[str] = []
-        # One per open list: its next number, or None for bullets.
-        self.numbers: list[int | None] = []
+        # One per open list: its numbering, or None for bullets.
+        self.numbers: list[_Numbering | None] = []
 
     def draw(self, nodes: Sequence[Element | str], style: _Style) -> None:
         for node in nodes:
             if isinstance(node, Element):
-                self._element(node, *_styled(node, style))
+                self._element(node, *_styled(node, style, self.styles))
             elif style.visible:
                 self._text(node, style.preformatted)
 
@@ -159,7 +173,7 @@ class _Canvas:
             return
         margin_count, list_count = len(self.margins), len(self.numbers)
         if element.tag in LISTS:
-            self.numbers.append(_number(element, "start", 1) if element.tag == "ol" else None)
+            self.numbers.append(self._numbering(element, style) if element.tag == "ol" else None)
         elif element.tag == "li":
             self.margins.append(self._marker(element))
         elif element.tag in INDENTED:
@@ -167,12 +181,21 @@ class _Canvas:
         self.draw(element.children, style)
         del self.margins[margin_count:], self.numbers[list_count:]
 
+    def _numbering(self, ordered: Element, style: _Style) -> _Numbering:
+        first, step = 1, 1
+        if "reversed" in ordered.attributes:
+            items = (n for n in ordered.children if isinstance(n, Element) and n.tag == "li")
+            first, step = sum(_styled(item, style, self.styles)[0] != "none" for item in items), -1
+        kind = ordered.attributes.get("type", "1")
+        return _Numbering(_number(ordered, "start", first), step, kind)
+
     def _marker(self, item: Element) -> str:
         if not self.numbers or self.numbers[-1] is None:
             return "* "
-        number = _number(item, "value", self.numbers[-1])
-        self.numbers[-1] = number + 1
-        return f"{number}. "
+        numbering = self.numbers[-1]
+        number = _number(item, "value", numbering.number)
+        numbering.number = number + numbering.step
+        return f"{_numeral(number, item.attributes.get('type', numbering.kind))}. "
 
     def _table(self, table: Element, style: _Style) -> None:
         grid, taken_until = [], defaultdict(int)
@@ -184,7 +207,7 @@ class _Canvas:
                 stop = column + min(max(1, _number(cell, "colspan", 1)), MAX_COLSPAN)
                 last_row = number + _number(cell, "rowspan", 1)
                 taken_until.update(dict.fromkeys(range(column, stop), last_row))
-                content = _Canvas()
+                content = _Canvas(self.styles)
                 content.draw(cell.children, cell_style)
                 cells.append(_Cell(content.finish(), column, stop, cell_style.align))
                 column = stop
@@ -201,7 +224,7 @@ class _Canvas:
             if not isinstance(node, Element) or not (node.tag in tags or node.tag in ROW_GROUPS):
                 self.draw([node], style)
                 continue
-            display, own_style = _styled(node, style)
+            display, own_style = _styled(node, style, self.styles)
             if display != "none" and node.tag in tags:
                 yield node, own_style
             elif display != "none":
@@ -243,6 +266,19 @@ def _number(element: Element, name: str, default: int) -> int:
     return int(number[1]) if number else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """The number in letters ("a", "A") or in Roman ("i", "I") if it can be, and else in digits."""
+    text = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for digit, letters in zip(f"{number:04}", ROMAN_PLACES):
+            text += ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", letters))
+    return (text.upper() if kind.isupper() else text) or str(number)
+
+
 def _width(text: str) -> int:
     """The columns that text takes in a fixed-width font."""
     if text.isascii():
