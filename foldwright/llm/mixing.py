@@ -7,24 +7,26 @@ the smallest source gets its share too, whatever the size of the corpus.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright import DEFAULT_SEED
 from foldwright.llm.documents import DOC_ID, ROW_KEY, TEXT
-from foldwright.llm.pfair import Shares, timetable
+from foldwright.llm.pfair import Shares, Turn, timetable
 from foldwright.llm.tasks import staged
 from foldwright.operators.lookup import Lookup
 from foldwright.operators.ordering import Order, with_total_before
-from foldwright.runtime import materialize_measured, small_table
+from foldwright.runtime import ROWS_PER_KEY, materialize_measured, small_table
 
 # Weights by source, or a function that makes them from the sources' sizes in characters.
 Weights = Mapping[str, float] | Callable[[Mapping[str, int]], Mapping[str, float]]
 
 SOURCE = "coalesce(CAST(source AS STRING), '')"
-# Bounds the tables of sources, which are broadcast.
+# Bounds the table of sources, which is broadcast.
 MAX_SOURCES = 10_000
 
+_ABOUT_SOURCES = "source string, target_weight double, stock long, salts long"
+
 
 def damped_sizes(sizes: Mapping[str, int], exponent: float = 0.5) -> dict[str, float]:
     """Weights that use small sources in full, and damp what is above an equal share by a power."""
@@ -85,31 +87,36 @@ def _pieces(docs: DataFrame, weights: Weights, block_chars: int, seed: int) -> D
         raise ValueError("block_chars must be positive.")
     columns = {"doc_id": DOC_ID, "source": SOURCE, "size": f"length({TEXT})", "draw": _draw(seed)}
     rows = staged(docs.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()]), "sizes")
-    sources = rows.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
+    counts = "sum(size) AS chars", "count(*) AS rows", "count_if(size > 0) AS texts"
+    sources = rows.groupBy("source").agg(*map(F.expr, counts)).take(MAX_SOURCES + 1)
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first.")
-    sizes, row_count = {name: size for name, size, _ in sources}, sum(n for *_, n in sources)
+    sizes = {source.source: source.chars for source in sources}
     wanted = weights(sizes) if callable(weights) else weights
     shares = Shares.of({name: weight for name, weight in wanted.items() if sizes.get(name)})
-    stocks = {name: -(-sizes[name] // block_chars) for name in shares.parts}
+    stocks = {name: -(-chars // block_chars) for name, chars in sizes.items()}
+
+    spark, described = docs.sparkSession, []
+    for name, _, row_count, texts in sources:
+        # Any number of empty texts fit into a block, so a source that is mostly those is salted.
+        salts = -(-row_count // (ROWS_PER_KEY.get(spark) * max(1, min(stocks[name], texts))))
+        share = shares.parts[name] / shares.total if name in shares.parts else 0.0
+        described.append((name, share, stocks[name], salts))
+    about = F.broadcast(small_table(spark, described, _ABOUT_SOURCES))
 
     order = Order(["draw", "doc_id"], ["source"])
     blocks = f"sequence(start DIV {block_chars}, (start + greatest(size - 1, 0)) DIV {block_chars})"
-    pieces = (
-        with_total_before(rows, "start", "size", order, row_count=row_count)
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .selectExpr("*", f"greatest(start, block * {block_chars}) AS cut")
-    )
-    targets = [(name, parts / shares.total) for name, parts in shares.parts.items()]
-    targets = small_table(docs.sparkSession, targets, "source string, target_weight double")
+    turns = _turns_while_stocks_last(shares, stocks, about)
     return (
-        _turns_while_stocks_last(docs.sparkSession, shares, stocks)
-        .attach(pieces, ["draw"])
-        .join(F.broadcast(targets), "source", "left")
+        with_total_before(rows, "start", "size", order, row_count=sum(s.rows for s in sources))
+        .join(about, "source", "left")
+        .selectExpr("*", f"explode({blocks}) AS block", "pmod(draw, salts) AS salt")
+        .join(turns.hint("merge"), ["source", "block", "salt"], "left")
+        .selectExpr("*", f"greatest(start, block * {block_chars}) AS cut")
         .selectExpr(
             "doc_id",
             "source",
-            "coalesce(target_weight, 0) AS target_weight",
+            "target_weight",
             "cut - start AS doc_offset",
             f"least(start + size, (block + 1) * {block_chars}) - cut AS n_chars",
             "block",
@@ -124,15 +131,14 @@ def _pieces(docs: DataFrame, weights: Weights, block_chars: int, seed: int) -> D
 
 
 def _turns_while_stocks_last(
-    spark: SparkSession, shares: Shares, stocks: Mapping[str, int]
-) -> Lookup:
-    """The timetable up to the first slot whose source has used up its stock of blocks."""
-    # That slot comes before any missing block is due, so the work is in proportion to the corpus.
-    slot_count = min((shares.deadline(*stock) for stock in stocks.items()), default=0)
-    stock = small_table(spark, stocks.items(), "source string, stock long")
+    shares: Shares, stocks: Mapping[str, int], about: DataFrame
+) -> DataFrame:
+    """The timetable, once per ``salt``, until a source has used up its stock of blocks."""
+    # That happens before any missing block is due, so the work is in proportion to the corpus.
+    slot_count = min((shares.deadline(name, stocks[name]) for name in shares.parts), default=0)
     turns, found = materialize_measured(
-        timetable(spark, shares, slot_count).join(F.broadcast(stock), "source", "left"),
+        timetable(about.sparkSession, shares, slot_count).join(about, "source", "left"),
         first_empty="coalesce(min(if(block >= stock, slot, NULL)), 0)",
     )
-    filled = turns.where(f"slot < {found['first_empty']}").drop("stock")
-    return Lookup.measure(filled, ["source", "block"])
+    filled = turns.where(f"slot < {found['first_empty']}")
+    return filled.selectExpr(*Turn._fields, "explode(sequence(0, salts - 1)) AS salt")

@@ -114,7 +114,7 @@ class Shares:
 
 
 def timetable(spark: SparkSession, shares: Shares, slot_count: int) -> DataFrame:
-    """The ``Turn`` of each of the first slots. A deadline beyond 64 bits is given as their limit."""
+    """The ``Turn`` of each of the first slots. A deadline beyond any long is the largest one."""
     length = SLOTS_PER_TASK.get(spark)
     stretches = -(-slot_count // length)
 

@@ -147,6 +147,12 @@ def test_awkward_rows(spark):
     assert unwanted == {(0, None, False)}
 
 
+def test_a_block_crowded_with_empty_texts_keeps_them_all(spark, as_if_large):
+    rows = [(n, None, "a" if n % 3 else "blank") for n in range(300)] + [(300, "text", "a")]
+    pieces = schedule(sourced(spark, rows)).select("doc_id", "slot").collect()
+    assert bag(pieces) == bag((n, 0 if source == "a" else None) for n, _, source in rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "a")]])
 def test_nothing_is_selected_without_text(spark, rows):
     assert schedule(sourced(spark, rows)).count() == len(rows)
