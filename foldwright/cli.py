@@ -76,6 +76,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "cv_modes": {"choices": MODES, "nargs": "+", "help": "the kinds of validation to compare"},
     "round_limit": {"type": int, "help": "the most boosting rounds of a model"},
     "seed": {"type": int, "help": "the seed of splits and searches"},
+    "multi_line": {
+        "action": "store_true",
+        "help": "let quoted CSV fields span lines; each file is then read by one task",
+    },
     "bare_numbers": {**_SWITCH, "help": "read each whole line as one prediction"},
     "exact_auc": {**_SWITCH, "help": "score trials by the exact AUC instead of a sketch"},
     "encode": {**_SWITCH, "help": "turn text into binary digits"},
@@ -129,11 +133,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--target", required=True, help="the column to predict")
             command.add_argument("--id", default="id", help="the id column; made if it is absent")
             command.add_argument("--ignore", nargs="+", default=[], help="columns to leave out")
-            command.add_argument(
-                "--multi-line",
-                action="store_true",
-                help="let quoted CSV fields span lines; each file is then read by one task",
-            )
+            command.add_argument("--multi-line", **_OPTIONS["multi_line"])
         elif name == "budget":
             command.add_argument("--trials", type=int, help="end each search after so many trials")
             command.add_argument("--seconds", type=float, help="end each search after so long")
