@@ -96,7 +96,9 @@ def _filed_rules(sheets: tuple[tuple[str, bool], ...]) -> dict[str, list[_Rule]]
     blocks = (block for sheet in sheets for block in _blocks(*sheet))
     for place, (selectors, content, unconditional) in enumerate(blocks):
         for selector in map(str.strip, BRACKETED.sub(":", selectors).split(",")):
-            subject = SELECTOR_PART.findall(PSEUDO.sub("", COMBINATOR.split(selector)[-1]))
+            # Escaped names aren't decoded, so a selector with one may mean any element.
+            last = "" if "\\" in selector else COMBINATOR.split(selector)[-1]
+            subject = SELECTOR_PART.findall(PSEUDO.sub("", last))
             parts = frozenset(part if part[0] in ".#" else part.lower() for part in subject)
             rank = 0, selector.count("#"), selector.count("."), len(subject), place
             declarations = [d for d in _declarations(content, rank) if d.name in SHEET_PROPERTIES]
