@@ -1,6 +1,8 @@
-"""How every operator reads the id and the text of a document."""
+"""How every operator reads the id, the text and the place of a document."""
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
@@ -8,6 +10,19 @@ TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 ROW_KEY = f"struct({DOC_ID} AS doc_id, xxhash64({DOC_ID}, {TEXT}) AS row_hash)"
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``; the text is never null and always valid UTF-8."""
-    return docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
+def ids_and_texts(docs: DataFrame, **further: Column) -> DataFrame:
+    """``doc_id``, ``text`` and any further columns; the text is valid UTF-8 and never null."""
+    columns = {"doc_id": F.expr(DOC_ID), "text": F.expr(TEXT), **further}
+    return docs.select([column.alias(name) for name, column in columns.items()])
+
+
+def stored_order(docs: DataFrame) -> list[Column]:
+    """Sort keys for the order in which a Parquet table was written; none for any other table."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        # Part numbers are padded to five digits only, so a longer name is a later one.
+        keys = [F.length(file["file_name"]), file["file_name"], file["row_index"]]
+        docs.select(keys)
+    except AnalysisException:
+        return []
+    return keys

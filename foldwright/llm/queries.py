@@ -6,7 +6,9 @@
     pages       page_id, url, html
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from foldwright.llm import mixing
 from foldwright.llm.decontamination import find_contamination
@@ -147,11 +149,13 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> NeighbourClass
     return NeighbourClassifier.fit(table(spark, data_dir, "documents"), labels)
 
 
-def write_and_list_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
+def write_and_list_tokens(
+    docs: DataFrame, path: str | None = None, order_by: Sequence[Column] = ()
+) -> DataFrame:
     """Write a token store, by default in the shared folder, and list its decoded documents."""
     spark = docs.sparkSession
     path = path or scratch_folder(spark, "tokens")
-    TokenStore.write(docs, path, Vocabulary.from_file(TOKENIZER_FILE, END_ID))
+    TokenStore.write(docs, path, Vocabulary.from_file(TOKENIZER_FILE, END_ID), order_by=order_by)
     decoded = TokenStore.open(spark, path).read()
     return decoded.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 

@@ -1,4 +1,4 @@
-"""A corpus as entropy-coded token ids, in ascending order of ``doc_id``.
+"""A corpus as entropy-coded token ids, by ascending ``doc_id`` or in an order of your choice.
 
     FOLDER/blocks/part-*.parquet   one shard per file and one rANS block per row, beside the ids
                                    and lengths of the whole documents that the block holds
@@ -10,14 +10,14 @@ last, so a store that can be opened is complete.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwright.llm import arrays, rans
@@ -56,26 +56,29 @@ class TokenStore:
         path: str,
         vocabulary: Vocabulary,
         *,
+        order_by: Sequence[Column] = (),
         block_tokens: int = 2**21,
         shard_tokens: int = 2**24,
     ) -> Self:
         """Tokenize every text once, count all tokens, and write them to a new folder.
 
-        Every row is written, a null or empty text as just the end id. Null ids come first, and
-        rows of equal id follow each other in an order fixed by their tokens. The two sizes are
-        aims: a document is never cut, so a very long one makes a long block.
+        Every row is written, a null or empty text as just the end id. Rows ascend by ``order_by``
+        and then by id, nulls first; those that are equal in both follow each other in an order
+        fixed by their tokens. The two sizes are aims: a document is never cut, so a very long one
+        makes a long block.
         """
         spark, id_type = docs.sparkSession, vocabulary.id_type
-        tokens = staged(tokenize(docs, vocabulary), "token-ids")
+        keys = {f"key_{place}": key for place, key in enumerate(order_by)}
+        tokens = staged(tokenize(docs, vocabulary, **keys), "token-ids")
         counts = _count_tokens(tokens, vocabulary.size, id_type)
         table, total = rans.FrequencyTable.from_counts(counts), int(counts.sum())
         cores = min(spark.sparkContext.defaultParallelism, math.ceil(total / block_tokens))
         shard_count = max(1, cores, math.ceil(total / shard_tokens))
 
-        order = ["doc_id", F.xxhash64("ids")]
+        order = [*keys, "doc_id", F.xxhash64("ids")]
         in_order = tokens.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
         blocks = map_partitions(
-            in_order.withColumn("shard", F.spark_partition_id()),
+            in_order.select("doc_id", "ids", F.spark_partition_id().alias("shard")),
             lambda batches: _encode_shard(batches, table, id_type, block_tokens),
             BLOCKS,
         )
@@ -111,8 +114,9 @@ class TokenStore:
         """Decode all documents, or those whose id lies ``between`` two ids, both included.
 
         Gives ``doc_id``, ``start`` (the tokens of all documents before), ``n_tokens`` with the end
-        id, and ``ids`` as little-endian unsigned 32-bit numbers. A range of ids reads only its
-        blocks, each from the nearest checkpoint on. A damaged block fails the job.
+        id, and ``ids`` as little-endian unsigned 32-bit numbers. A range of ids reads only the
+        blocks that may hold them, which are few if the store is in id order, each from the nearest
+        checkpoint on. A damaged block fails the job.
         """
         blocks, table, shard_starts = self.blocks(), self.table, arrays.offsets_of(self.shard_sizes)
         if between:
@@ -181,16 +185,19 @@ def _decode_block(
     row: Columns, table: rans.FrequencyTable, shard_start: int, between: tuple[int, int] | None
 ) -> Columns:
     doc_ids = pa.array(row["doc_ids"], pa.int64())
-    first, last = 0, len(doc_ids)
+    wanted = np.arange(len(doc_ids))
     if between:
-        named = doc_ids.drop_null().to_numpy()
-        first = doc_ids.null_count + np.searchsorted(named, between[0])
-        last = max(first, doc_ids.null_count + np.searchsorted(named, between[1], "right"))
+        inside = pc.and_(pc.greater_equal(doc_ids, between[0]), pc.less_equal(doc_ids, between[1]))
+        wanted = np.flatnonzero(inside.fill_null(False).to_numpy(zero_copy_only=False))
+    first, last = (wanted[0], wanted[-1] + 1) if len(wanted) else (0, 0)
     offsets = arrays.offsets_of(row["lengths"])[first : last + 1]
     ids = rans.decode(row["block"], table, offsets[0], offsets[-1])
-    return {
+    stretch = {
         "doc_id": doc_ids[first:last],
         "start": shard_start + row["offset"] + offsets[:-1],
         "n_tokens": np.diff(offsets),
         "ids": arrays.binary_column(ids, offsets - offsets[0]),
     }
+    if len(wanted) == last - first:
+        return stretch
+    return {name: column.take(wanted - first) for name, column in stretch.items()}

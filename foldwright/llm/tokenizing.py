@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -59,22 +59,24 @@ class Vocabulary:
         return hashlib.sha256(self.definition.encode()).hexdigest()
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A row per input row: ``doc_id`` and ``ids``, packed as the vocabulary's ``id_type``.
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, **carried: Column) -> DataFrame:
+    """Per row: ``doc_id``, any ``carried`` columns, and ``ids`` packed as the vocabulary says.
 
     The end id is appended, so it is all that a null or empty text has. Texts are never truncated.
     No other special token is added, and the name of one within a text is ordinary text.
     """
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
     id_type, end_id = vocabulary.id_type, vocabulary.end_id
+    texts = ids_and_texts(docs, **carried)
+    kept = texts.drop("text").schema.toNullable()
 
     def encode(chunk: pa.RecordBatch) -> Columns:
         ids, offsets = _encoder(definition.value, id_type).encode(chunk["text"])
         ended = np.insert(ids, offsets[1:], end_id)
         packed = arrays.binary_column(ended, offsets + np.arange(len(offsets)))
-        return {"doc_id": chunk["doc_id"], "ids": packed}
+        return {name: chunk[name] for name in kept.names} | {"ids": packed}
 
-    return map_chunks(ids_and_texts(docs), encode, "doc_id long, ids binary", limit=4 * CHUNK_BYTES)
+    return map_chunks(texts, encode, f"{kept.toDDL()}, ids binary", limit=4 * CHUNK_BYTES)
 
 
 class Encoder:

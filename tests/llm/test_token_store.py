@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from foldwright.llm import queries, rans
+from foldwright.llm.documents import stored_order
 from foldwright.llm.token_store import TokenStore
 from foldwright.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.corpus import awkward_documents, bag, documents, prose
@@ -97,6 +98,32 @@ def test_awkward_rows_come_back_in_order_from_many_shards(spark, vocabulary, tmp
         assert bag(store.read(between=(low, high)).collect()) == bag(wanted)
 
 
+def test_a_store_can_keep_the_order_of_a_parquet_table(spark, vocabulary, tmp_path):
+    rows = [(n * 37 % 90, prose(n, n)) for n in range(90)] + [(None, None), (5, ""), (5, "")]
+    (tmp_path / "docs").mkdir()
+    for part, some in {"00002": rows[:10], "99999": rows[10:80], "100000": rows[80:]}.items():
+        doc_ids, texts = zip(*some)
+        table = pa.table({"doc_id": doc_ids, "text": texts, "_metadata": texts, "key_0": texts})
+        pq.write_table(table, tmp_path / f"docs/part-{part}.parquet", row_group_size=7)
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    options = {"order_by": stored_order(docs), "block_tokens": 900, "shard_tokens": 4000}
+    store = TokenStore.write(docs, f"{tmp_path}/tokens", vocabulary, **options)
+    found, encode = store.read().orderBy("start").collect(), plain_ids(vocabulary)
+
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == [
+        (doc_id, [*encode(text), 0]) for doc_id, text in rows
+    ]
+    for low, high in [(5, 5), (20, 60), (9, 2)]:
+        wanted = [row for row in found if row.doc_id in range(low, high + 1)]
+        assert bag(store.read(between=(low, high)).collect()) == bag(wanted)
+
+
+def test_only_parquet_tables_have_a_stored_order(spark, tmp_path):
+    docs = documents(spark, [(1, "a")])
+    docs.write.json(f"{tmp_path}/docs")
+    assert stored_order(docs) == stored_order(spark.read.json(f"{tmp_path}/docs")) == []
+
+
 def test_a_shard_decodes_without_spark_and_is_missed_when_lost(spark, vocabulary, tmp_path):
     store = TokenStore.write(documents(spark, [(2, "b"), (1, "a")]), str(tmp_path), vocabulary)
     (path,) = Path(tmp_path, "blocks").glob("part-*.parquet")
