@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwright.llm import mixing, queries
 from foldwright.llm.decontamination import drop_contaminated
+from foldwright.llm.documents import stored_order
 from foldwright.llm.near_duplicates import drop_near_duplicates
 from foldwright.llm.tasks import write_table
 from foldwright.runtime import scratch_folder
@@ -42,8 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Write the token store, and list each document's place, length and checksum in it."""
-    return queries.write_and_list_tokens(docs, store)
+    """Write the token store, and list each document's place, length and checksum in it.
+
+    The documents keep the order of their Parquet table, so that reading the store from its start
+    follows the mixture. A table that isn't stored has no order, and is written by id.
+    """
+    return queries.write_and_list_tokens(docs, store, stored_order(docs))
 
 
 STAGES = [
