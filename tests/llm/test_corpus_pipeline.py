@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from foldwright.llm import queries
+from foldwright.llm import mixing, queries
 from foldwright.llm.token_store import TokenStore
 from foldwright.runtime import small_table
 from tests.llm.corpus import awkward_documents, bag, with_clashing_columns
@@ -32,6 +32,11 @@ def test_a_whole_run(spark, data_dir, tmp_path):
     assert bag(stored) == bag(row[:3] for row in listing)
     assert sorted(row.doc_id for row in listing) == sorted(row.doc_id for row in mixed)
 
+    pieces = mixing.schedule(spark.read.parquet(f"{tmp_path}/decontamination"))
+    turns = pieces.where("selected AND doc_offset = 0").orderBy("slot", "block_offset").collect()
+    in_store = sorted(listing, key=lambda row: row.start)
+    assert [row.doc_id for row in in_store] == [turn.doc_id for turn in turns]
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 @pytest.mark.parametrize("rows", [awkward_documents, list], ids=["awkward", "empty"])
