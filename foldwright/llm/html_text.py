@@ -1,11 +1,12 @@
 """The visible text of web pages, laid out as a text browser would show it."""
 
+import math
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,24 +15,31 @@ from pyspark.sql import DataFrame
 from foldwright.functions.sql import listed, quoted
 from foldwright.llm import html_tree
 from foldwright.llm.html_styles import Styles
-from foldwright.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
+from foldwright.llm.html_tree import HEADINGS, LISTS, Element
 from foldwright.llm.tasks import Columns, map_chunks
 
 # How browsers show elements that have no style of their own.
 NOT_SHOWN = frozenset(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
-    template title video""".split()
+    """annotation annotation-xml audio canvas datalist defs desc iframe metadata noembed noframes
+    noscript rp script style template title video""".split()
 )
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 ON_OWN_LINE = html_tree.BLOCKS.union(html_tree.TABLE_PARTS, {"legend", "option", "textarea"})
 INPUTS_WITH_TEXT = frozenset("button email number reset search submit tel text url".split())
 INDENTED = frozenset({"blockquote", "dd"})
+# The parts of a table by tag. Any other element can play one of them through its display.
+TABLE, ROW, CELL = "table", "table-row", "table-cell"
+HEAD, BODY, FOOT = "table-header-group", "table-row-group", "table-footer-group"
+ROLES = dict(table=TABLE, thead=HEAD, tbody=BODY, tfoot=FOOT, tr=ROW, td=CELL, th=CELL)
 
 INDENT = CELL_GAP = "  "
 # A longer line of a cell sticks out instead of widening its column in all other rows.
 MAX_COLUMN_WIDTH = 80
-MAX_COLSPAN = 100
+# Cells further right than this just follow each other, so that padding can't blow up a small page.
+MAX_COLUMNS = 256
+MAX_CELL_OFFSET = 1000
+SOFT_HYPHEN = "\xad"
 # The Roman numerals of the digits 0 to 9, and the letters for one, five and ten at each place.
 ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
 ROMAN_PLACES = ("m??", "cdm", "xlc", "ivx")
@@ -83,10 +91,18 @@ class _Style(NamedTuple):
     """What an element hands down to its content."""
 
     visible: bool = True
-    preformatted: bool = False
+    white_space: str = "normal"
     align: str = ""
 
 
+class _Part(NamedTuple):
+    """A shown group of rows, row or cell."""
+
+    role: str
+    element: Element
+    style: _Style
+
+
 class _Cell(NamedTuple):
     lines: list[str]
     start: int
@@ -113,14 +129,13 @@ def _styled(element: Element, inherited: _Style, styles: Styles) -> tuple[str, _
         return "", inherited
     if ZERO.fullmatch(rules.get("opacity", "")):
         return "none", inherited
-    visible, preformatted = inherited.visible, inherited.preformatted or tag in PREFORMATTED
+    visible = inherited.visible
     if rules.get("visibility") in ("visible", "hidden", "collapse"):
         visible = rules["visibility"] == "visible"
-    if "white-space" in rules:
-        preformatted = rules["white-space"].startswith(("pre", "break"))
+    white_space = rules.get("white-space", "pre" if tag in PREFORMATTED else inherited.white_space)
     align = rules.get("text-align") or attributes.get("align", inherited.align).lower()
     display = rules.get("display", "none" if "hidden" in attributes else "")
-    return display, _Style(visible, preformatted, align)
+    return display, _Style(visible, white_space, align)
 
 
 class _Canvas:
@@ -141,7 +156,7 @@ class _Canvas:
             if isinstance(node, Element):
                 self._element(node, *_styled(node, style, self.styles))
             elif style.visible:
-                self._text(node, style.preformatted)
+                self._text(node, style.white_space)
 
     def finish(self) -> list[str]:
         self._end_line()
@@ -162,15 +177,14 @@ class _Canvas:
         elif is_block or tag == "table":
             set_off = tag in SET_OFF and not (tag in LISTS and self.numbers)
             self._end_block(set_off)
-            self._block(element, style)
+            self._block(element, display, style)
             self._end_block(set_off)
+        elif tag == "q":
+            self.draw(["“", *element.children, "”"], style)
         else:
             self.draw(element.children, style)
 
-    def _block(self, element: Element, style: _Style) -> None:
-        if element.tag == "table":
-            self._table(element, style._replace(align=""))
-            return
+    def _block(self, element: Element, display: str, style: _Style) -> None:
         margin_count, list_count = len(self.margins), len(self.numbers)
         if element.tag in LISTS:
             self.numbers.append(self._numbering(element, style) if element.tag == "ol" else None)
@@ -178,7 +192,10 @@ class _Canvas:
             self.margins.append(self._marker(element))
         elif element.tag in INDENTED:
             self.margins.append(INDENT)
-        self.draw(element.children, style)
+        if ROLES.get(element.tag, display) == TABLE:
+            self._table(element, style._replace(align=""))
+        else:
+            self.draw(element.children, style)
         del self.margins[margin_count:], self.numbers[list_count:]
 
     def _numbering(self, ordered: Element, style: _Style) -> _Numbering:
@@ -198,47 +215,62 @@ class _Canvas:
         return f"{_numeral(number, item.attributes.get('type', numbering.kind))}. "
 
     def _table(self, table: Element, style: _Style) -> None:
-        grid, taken_until = [], defaultdict(int)
-        for number, row in enumerate(self._parts(table, style, ("tr",))):
-            cells, column = [], 0
-            for cell, cell_style in self._parts(*row, CELLS):
-                while taken_until[column] > number:
-                    column += 1
-                stop = column + min(max(1, _number(cell, "colspan", 1)), MAX_COLSPAN)
-                last_row = number + _number(cell, "rowspan", 1)
-                taken_until.update(dict.fromkeys(range(column, stop), last_row))
-                content = _Canvas(self.styles)
-                content.draw(cell.children, cell_style)
-                cells.append(_Cell(content.finish(), column, stop, cell_style.align))
-                column = stop
-            grid.append(cells)
-        for line in _aligned(grid):
+        """The head comes first and the foot last, wherever they stand in the markup."""
+        grids = {HEAD: [], BODY: [], FOOT: []}
+        for role, parts in groupby(self._parts(table, style, {ROW, *grids}), lambda p: p.role):
+            if role == ROW:
+                grids[BODY] += self._grid(parts)
+                continue
+            for group in parts:
+                grids[role] += self._grid(self._parts(group.element, group.style, {ROW}))
+        for line in _aligned(grids[HEAD] + grids[BODY] + grids[FOOT]):
             self._end_line()
             self._put(line)
 
-    def _parts(
-        self, parent: Element, style: _Style, tags: Sequence[str]
-    ) -> Iterator[tuple[Element, _Style]]:
-        """The shown rows or cells. Captions and misplaced content are drawn above the table."""
+    def _grid(self, rows: Iterable[_Part]) -> Iterator[list[_Cell]]:
+        """The cells of each row of one group. A ``rowspan`` of 0 reaches to the group's end."""
+        taken_until = [0] * MAX_COLUMNS
+        for number, row in enumerate(rows):
+            cells, stop = [], 0
+            for _, cell, style in self._parts(row.element, row.style, {CELL}):
+                start = min(stop, MAX_COLUMNS - 1)
+                while taken_until[start] > number and start < MAX_COLUMNS - 1:
+                    start += 1
+                stop = min(start + max(1, _number(cell, "colspan", 1)), MAX_COLUMNS)
+                last_row = number + (_number(cell, "rowspan", 1) or math.inf)
+                taken_until[start:stop] = [last_row] * (stop - start)
+                content = _Canvas(self.styles)
+                content.draw(cell.children, style)
+                cells.append(_Cell(content.finish(), start, stop, style.align))
+            yield cells
+
+    def _parts(self, parent: Element, style: _Style, roles: Collection[str]) -> Iterator[_Part]:
+        """The children in those roles. Captions and misplaced content are drawn above the table."""
         for node in parent.children:
-            if not isinstance(node, Element) or not (node.tag in tags or node.tag in ROW_GROUPS):
+            if not isinstance(node, Element):
                 self.draw([node], style)
                 continue
             display, own_style = _styled(node, style, self.styles)
-            if display != "none" and node.tag in tags:
-                yield node, own_style
-            elif display != "none":
-                yield from self._parts(node, own_style, tags)
-
-    def _text(self, text: str, preformatted: bool) -> None:
-        if not preformatted:
-            text = SURPLUS_SPACE.sub(" ", text)
-            self._put(text if self.line and self.line[-1][-1] != " " else text.lstrip(" "))
+            role = ROLES.get(node.tag, display)
+            if display != "none" and role in roles:
+                yield _Part(role, node, own_style)
+            else:
+                self._element(node, display, own_style)
+
+    def _text(self, text: str, white_space: str) -> None:
+        text = text.replace(SOFT_HYPHEN, "")
+        if not white_space.startswith(("pre", "break")):
+            self._put_collapsed(text)
             return
+        put = self._put_collapsed if white_space == "pre-line" else self._put
         for number, line in enumerate(text.split("\n")):
             if number:
                 self._end_line(even_if_empty=True)
-            self._put(line)
+            put(line)
+
+    def _put_collapsed(self, text: str) -> None:
+        text = SURPLUS_SPACE.sub(" ", text)
+        self._put(text if self.line and self.line[-1][-1] != " " else text.lstrip(" "))
 
     def _put(self, text: str) -> None:
         if not text:
@@ -302,6 +334,7 @@ def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
                 width = _width(text) + len(CELL_GAP)
                 spare = max(0, edges[cell.stop] - edges[cell.start] - width)
                 left = edges[cell.start] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                left = min(left, MAX_CELL_OFFSET - (len(text) - len(text.lstrip(" "))))
                 lines[number] += " " * (left - used[number]), text, CELL_GAP
                 used[number] = max(left, used[number]) + width
         yield from map("".join, lines.values())
