@@ -51,6 +51,10 @@ OTHER_NAMES = (
     Template("all-rights-reserved", "All rights reserved"),
 )
 
+# How the SPDX identifiers of each family begin, as in "SPDX-License-Identifier: GPL-2.0-only".
+_SPDX_FAMILIES = "mit apache gpl lgpl agpl mpl bsd isc unlicense".split()
+SPDX_TAGS = tuple(Template(label, f"SPDX-License-Identifier: {label}") for label in _SPDX_FAMILIES)
+
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the
     GNU {} Public License as published by the Free Software Foundation, either version 3 of the
     License, or (at your option) any later version."""
@@ -80,4 +84,4 @@ _NOTICES = {
 }
 NOTICES = tuple(Template(label, text, tolerance=0.2) for label, text in _NOTICES.items())
 
-TEMPLATES = (*FAMILY_NAMES, *OTHER_NAMES, *NOTICES)
+TEMPLATES = (*FAMILY_NAMES, *OTHER_NAMES, *NOTICES, *SPDX_TAGS)

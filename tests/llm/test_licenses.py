@@ -69,6 +69,13 @@ def test_the_longer_of_two_overlapping_names_is_best(spark):
     assert labels == [["lgpl"], ["cc-by-nc-sa", "all-rights-reserved"]]
 
 
+def test_the_tags_of_source_files_are_recognised(spark):
+    tags = ["MIT", "Apache-2.0", "LGPL-2.1-or-later", "BSD-3-Clause", "NOASSERTION"]
+    found = best_matches(spark, [f"// SPDX-License-Identifier: {tag}\nint x;" for tag in tags])
+    labels = [[match.label for match in matches] for matches in found]
+    assert labels == [["mit"], ["apache"], ["lgpl"], ["bsd"], []]
+
+
 def test_awkward_rows(spark, tmp_path):
     texts = ["MIT_LICENSE", "mit mit license license", "émit license", "MİT license", "mit"]
     texts += ["license", "Lesser General\n* Public -- License, Apache license"]
