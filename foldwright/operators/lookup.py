@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.functions.sql import listed
-from foldwright.runtime import (
-    BROADCAST_BYTES,
-    ROWS_PER_KEY,
-    materialize_counted,
-    materialize_measured,
-)
+from foldwright.runtime import BROADCAST_BYTES, ROWS_PER_KEY, Setting, materialize_measured
 
 # What a row takes in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 48
-# Bounds the broadcast list of hot keys. Any further keys are joined as they are, without salt.
-MAX_HOT_KEYS = 100_000
+# Bounds the broadcast list of hot keys. If there are more of them, they share its entries.
+HOT_KEY_ENTRIES = Setting("spark.foldwright.hotKeyEntries", 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -58,20 +53,29 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
 
         key_hash = f"xxhash64({listed(keys)}) AS _key_hash"
-        wanted, key_count = materialize_counted(
+        wanted, seen = materialize_measured(
             (rows if row_keys is None else row_keys)
             .groupBy(F.expr(key_hash))
-            .agg(F.expr(f"ceil(count(*) / {ROWS_PER_KEY.get(spark)}) AS _salts"))
+            .agg(F.expr(f"ceil(count(*) / {ROWS_PER_KEY.get(spark)}) AS _salts")),
+            key_count="count(*)",
+            hot_count="count_if(_salts > 1)",
         )
         table = self.table.selectExpr("*", key_hash)
-        if key_count * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES.get(spark):
+        if seen["key_count"] * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES.get(spark):
             # Few keys are asked for, as in a batch of a stream, so only their rows are shuffled.
             table = table.join(F.broadcast(wanted), "_key_hash", "semi")
-        hot = wanted.where("_salts > 1").orderBy(F.desc("_salts"), "_key_hash").limit(MAX_HOT_KEYS)
+        # All keys of a shared entry are salted like the hottest of them.
+        entries = HOT_KEY_ENTRIES.get(spark)
+        entry = "_key_hash" if seen["hot_count"] <= entries else f"pmod(_key_hash, {entries})"
+        hot = (
+            wanted.where("_salts > 1")
+            .groupBy(F.expr(f"{entry} AS _entry"))
+            .agg(F.expr("max(_salts) AS _salts"))
+        )
 
         def salted(df: DataFrame, salt: str) -> DataFrame:
-            marked = df.join(F.broadcast(hot), "_key_hash", "left")
-            return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_salts")
+            marked = df.withColumn("_entry", F.expr(entry)).join(F.broadcast(hot), "_entry", "left")
+            return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_entry", "_salts")
 
         one_part = f"pmod(xxhash64({listed(spread_by)}), coalesce(_salts, 1))"
         spread = salted(rows.selectExpr("*", key_hash), one_part)

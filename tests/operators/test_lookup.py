@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from foldwright.operators.lookup import Lookup
+from foldwright.operators.lookup import HOT_KEY_ENTRIES, Lookup
 from foldwright.runtime import BROADCAST_BYTES, ROWS_PER_KEY
 from tests.helpers import frame_of, plan_of, rows_of
 
@@ -36,6 +36,18 @@ def test_a_large_table_gives_the_same_rows_with_hot_keys_spread(rows, table, con
     assert tasks.value_counts(normalize=True).max() < 0.25
 
 
+def test_every_hot_key_is_spread_though_there_are_more_than_entries(spark, table, configure):
+    configure(BROADCAST_BYTES.key, 0)
+    configure(ROWS_PER_KEY.key, 10)
+    configure(HOT_KEY_ENTRIES.key, 3)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(3_000).selectExpr("id", "if(id < 1500, id % 10, id) AS key")
+    joined = Lookup.measure(table, ["key"]).attach(rows, ["id"])
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    placed = frame_of(joined.select("key", "value", F.spark_partition_id().alias("task")))
+    assert placed[placed["key"] < 10].groupby("key")["task"].nunique().min() > 2
+
+
 def test_a_few_rows_fetch_only_their_part_of_a_large_table(rows, table, configure):
     configure(BROADCAST_BYTES.key, 1_000)
     joined = Lookup.measure(table, ["key"]).attach(rows.where("id IN (5, 2500, 8000)"), ["id"])
