@@ -140,10 +140,13 @@ class SequenceUpdater:
         return rows.select(columns)
 
     def _recent_rows(self, spans: DataFrame, since: range) -> DataFrame:
+        """The rows of the needed spans. The scan skips whatever lies outside their ids."""
         needed = Lookup.measure(self._needed_spans(spans, since), [_SEQUENCE, BATCH])
-        batches = [number for (number,) in needed.table.select(BATCH).distinct().collect()]
+        extent = f"collect_set({BATCH})", "min(_first_id)", "max(_last_id)"
+        batches, low, high = needed.table.selectExpr(*extent).first()
         schema = StructType([*self.table.schema, StructField(_IS_NEW, BooleanType())])
         arrived = self.table.changes(schema=schema, batches=batches).where(_IS_NEW)
+        arrived = arrived.where(F.col(quoted(self.id_column)).between(F.lit(low), F.lit(high)))
         return needed.attach(self._with_sequence(arrived), [self.id_column], how="inner")
 
     def _needed_spans(self, spans: DataFrame, since: range) -> DataFrame:
@@ -163,5 +166,5 @@ class SequenceUpdater:
             )
             .selectExpr("*", f"row_number() OVER ({side} ORDER BY near) rank", f"{enough_by} reach")
             .where(f"side IS NULL OR rank <= {self.lookback} AND near <= coalesce(reach, near)")
-            .select(_SEQUENCE, BATCH)
+            .selectExpr(_SEQUENCE, BATCH, "first_id AS _first_id", "last_id AS _last_id")
         )

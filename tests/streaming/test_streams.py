@@ -19,15 +19,15 @@ from foldwright.operators.ordering import Order
 from foldwright.operators.preprocessing import Recipe
 from foldwright.operators.sequences import Lag, RollingMean, with_sequence_features
 from foldwright.queries.catalog import PRICE, RAIN, SCHEMAS
-from foldwright.runtime import small_table
+from foldwright.runtime import materialize_counted, small_table
 from foldwright.sources.range_table import ROWS_PER_RANGE
 from foldwright.sources.runs import Run
-from foldwright.streaming import monitors, scoring
+from foldwright.streaming import monitors, scoring, sequences
 from foldwright.streaming.batch_table import BatchTable, LiveTable
 from foldwright.streaming.runner import STATE_SETTINGS, read_stream
 from foldwright.streaming.sequences import track_sequence_features
 from tests.awkward_tables import awkward_rows
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 ROWS = awkward_rows()
 READING = "id bigint, station string, x double"
@@ -179,6 +179,21 @@ def test_a_late_reading_reads_and_rewrites_only_its_neighbours(spark, tmp_path,
     assert rows_of(rewritten) == [(351,), (352,), (354,), (356,)]
 
 
+def test_a_late_reading_scans_only_the_ids_of_its_station(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    feed, plans = Feed(spark, tmp_path, READING, track_features), []
+    feed.deliver([(key, f"st-{key // 100}", 1.0) for key in range(0, 1_000, 2)])
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return materialize_counted(df)
+
+    monkeypatch.setattr(sequences, "materialize_counted", recording)
+    result = feed.deliver([(351, "st-3", 9.0)])
+    assert_same_rows(rows_of(result), rows_of(features_in_batch(feed.so_far)))
+    assert "GreaterThanOrEqual(id,300), LessThanOrEqual(id,398)" in plans[0]
+
+
 @pytest.mark.parametrize("kind", ["features", "errors"])
 def test_what_a_batch_reads_grows_neither_with_history_nor_with_the_truth(
     spark, tmp_path, monkeypatch, configure, kind
