@@ -65,6 +65,8 @@ class HashArray(NamedTuple):
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default, np.float32)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -111,6 +113,16 @@ def surprisals(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[
         yield -np.log2(probability)
 
 
+def keys_of(grams: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys that ``surprisals`` looks up in each of the shares, then the remainders."""
+    shares, remainders = [], []
+    for order in range(ORDER, 0, -1):
+        grams = pa.array(grams & _mask(order)).unique().to_numpy()
+        shares.insert(0, grams)
+        remainders.insert(0, pa.array(grams >> SYMBOL_BITS).unique().to_numpy())
+    return shares + remainders
+
+
 def _mask(symbols: int) -> np.uint64:
     return np.uint64(2 ** (int(SYMBOL_BITS) * symbols) - 1)
 

@@ -6,21 +6,21 @@ badly a text of a known language can fit. The final models are then made from al
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwright.llm import arrays
 from foldwright.llm.documents import TEXT, ids_and_texts
 from foldwright.llm.kneser_ney import CharacterModel, Grams, surprisals
+from foldwright.llm.stored_models import StoredModels
 from foldwright.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, map_partitions
-from foldwright.operators.lookup import Lookup
 from foldwright.runtime import materialize_counted
 
 UNDETERMINED = "und"
@@ -37,7 +37,10 @@ NOISY_LENGTH = 100
 
 @dataclass(frozen=True, eq=False)
 class LanguageIdentifier:
-    """A model per language, the bits per symbol that its own texts cost, and the calibration."""
+    """A model per language, the bits per symbol that its own texts cost, and the calibration.
+
+    Models that are too large to broadcast are ``stored`` instead of being held in ``models``.
+    """
 
     languages: Sequence[str]
     models: Sequence[CharacterModel]
@@ -45,6 +48,7 @@ class LanguageIdentifier:
     sharpness: float = 1.0
     max_misfit: float = math.inf
     min_score: float = 0.6
+    stored: StoredModels | None = None
 
     @classmethod
     def fit(
@@ -52,16 +56,23 @@ class LanguageIdentifier:
     ) -> Self:
         """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
 
-        About ``rejection_rate`` of the texts in a known language will fit too badly. If there are
-        more than ``max_ngrams`` distinct n-grams, those that are rarest in their language are left
-        to the lower orders; this bounds the size of the models, which are broadcast.
+        About ``rejection_rate`` of the texts in a known language will fit too badly. Every n-gram
+        counts. Models with up to ``max_ngrams`` distinct ones in all are broadcast; larger ones
+        stay in a table in the shared folder, and give the same results.
         """
         labelled = docs.where("lang IS NOT NULL").selectExpr(
             "CAST(lang AS STRING) AS lang",
             f"{TEXT} AS text",
             f"pmod(xxhash64({TEXT}), {CALIBRATION_ONE_IN}) = 0 AS calibrates",
         )
-        counts = _count_ngrams(labelled, max_ngrams)
+        counts, size = materialize_counted(_count_ngrams(labelled))
+        estimate = cls._fit_stored if size > max_ngrams else cls._fit_in_memory
+        return estimate(counts, labelled.where("calibrates"), rejection_rate)
+
+    @classmethod
+    def _fit_in_memory(cls, ngrams: DataFrame, texts: DataFrame, rejection_rate: float) -> Self:
+        counts = ngrams.select("gram", "lang", "total", "held").toArrow().sort_by("gram")
+        counts = counts.set_column(0, "gram", pa.array(counts["gram"].to_numpy().view(np.uint64)))
         languages = sorted(pc.unique(counts["lang"]).to_pylist())
         final, trial, usual_bits = [], [], np.full(len(languages), math.inf)
         for number, language in enumerate(languages):
@@ -74,11 +85,31 @@ class LanguageIdentifier:
                 model = CharacterModel.from_counts(grams[rest], (total - held)[rest])
                 usual_bits[number] = np.average(next(surprisals([model], grams)), weights=held)
             trial.append(model)
-        tried, texts = cls(languages, trial, usual_bits), labelled.where("calibrates")
-        return replace(tried._calibrated(texts, rejection_rate), models=final)
+        tried = cls(languages, trial, usual_bits)
+        return replace(tried._calibrated(_numbered(texts, languages), rejection_rate), models=final)
+
+    @classmethod
+    def _fit_stored(cls, ngrams: DataFrame, texts: DataFrame, rejection_rate: float) -> Self:
+        has_rest = dict(ngrams.groupBy("lang").agg(F.expr("any(total > held)")).collect())
+        languages = sorted(has_rest)
+        counts = ngrams.withColumn("model", _number_of_language(languages))
+        # A language with too few texts to have some on both sides stays uncalibrated.
+        all_held = counts.lang.isin([name for name in languages if not has_rest[name]])
+        rest = counts.withColumn("n", counts.total - F.when(all_held, 0).otherwise(counts.held))
+        trial = StoredModels.from_counts(rest.where("n > 0"), len(languages))
+        final = StoredModels.from_counts(counts.withColumn("n", counts.total), len(languages))
+
+        texts, usual_bits = _numbered(texts, languages), np.full(len(languages), math.inf)
+        tried = cls(languages, (), usual_bits.copy(), stored=trial)
+        costs = tried._map_chunks(texts, cls._own_costs, "own long, bits double, symbols long")
+        for own, bits in costs.groupBy("own").agg(F.expr("sum(bits) / sum(symbols)")).collect():
+            if has_rest[languages[own]]:
+                usual_bits[own] = bits
+        tried = replace(tried, usual_bits=usual_bits)
+        return replace(tried._calibrated(texts, rejection_rate), stored=final)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Judge each row by its whole text alone, without a shuffle.
+        """Judge each row by its whole text alone, without a shuffle unless the models are stored.
 
         Gives ``doc_id``, the ``closest`` language (of equally close ones the first by name), its
         ``bits`` per symbol, and the probability ``score`` that it is the right one. A text that is
@@ -86,8 +117,7 @@ class LanguageIdentifier:
         If a text is null or has no letter, or if no language was learned, ``closest`` is "und"
         too, with null bits and score 0.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        judged = map_chunks(ids_and_texts(docs), lambda chunk: shared.value._judge(chunk), RESULT)
+        judged = self._map_chunks(docs, LanguageIdentifier._judge, RESULT)
         return judged.selectExpr("*", f"if(rejected, '{UNDETERMINED}', closest) AS language")
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +129,18 @@ class LanguageIdentifier:
             bits[:, number] = arrays.list_sums(cost.take(codes), grams.offsets, np.float64)
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
+    def _map_chunks(
+        self, docs: DataFrame, work: Callable[[Self, pa.RecordBatch], Columns], schema: str
+    ) -> DataFrame:
+        """Give ``work`` each chunk of ids and texts, and an identifier whose models cover it."""
+        if self.stored:
+            bare = replace(self, stored=None)
+            return self.stored.map_chunks(
+                docs, lambda models, chunk: work(replace(bare, models=models), chunk), schema
+            )
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        return map_chunks(ids_and_texts(docs), lambda chunk: work(shared.value, chunk), schema)
+
     def _judge(self, chunk: pa.RecordBatch) -> Columns:
         bits, lengths = self.cross_entropies(chunk["text"])
         if not self.languages:
@@ -115,10 +157,9 @@ class LanguageIdentifier:
             "rejected": (score < self.min_score) | (misfit > self.max_misfit),
         }
 
-    def _calibrated(self, labelled: DataFrame, rejection_rate: float) -> Self:
-        shared = labelled.sparkSession.sparkContext.broadcast(self)
+    def _calibrated(self, numbered: DataFrame, rejection_rate: float) -> Self:
         schema = "step long, losses array<double>"
-        trials = map_chunks(labelled, lambda chunk: shared.value._try(chunk), schema)
+        trials = self._map_chunks(numbered, LanguageIdentifier._try, schema)
         losses = [F.sum(F.col("losses")[n]) for n in range(len(SHARPNESS_CHOICES))]
         # No symbol costs more than a few hundred bits, which bounds the rows of this histogram.
         histogram = np.array(sorted(trials.groupBy("step").agg(F.count("*"), *losses).collect()))
@@ -131,10 +172,16 @@ class LanguageIdentifier:
             max_misfit=histogram[accepted.argmax(), 0] * MISFIT_STEP,
         )
 
+    def _own_costs(self, chunk: pa.RecordBatch) -> Columns:
+        """The symbols of each text that has any, and the bits they cost in its own language."""
+        bits, lengths = self.cross_entropies(chunk["text"])
+        rows = np.flatnonzero(lengths)
+        own = chunk["doc_id"].to_numpy()[rows]
+        return {"own": own, "bits": bits[rows, own] * lengths[rows], "symbols": lengths[rows]}
+
     def _try(self, chunk: pa.RecordBatch) -> Columns:
         """How badly each text fits its own language, and its log loss at each sharpness."""
-        own = pc.index_in(chunk["lang"], pa.array(self.languages, pa.string()))
-        own = own.fill_null(-1).to_numpy()
+        own = chunk["doc_id"].to_numpy()
         bits, lengths = self.cross_entropies(chunk["text"])
         usable = (lengths > 0) & np.isfinite(np.append(self.usual_bits, math.inf)[own])
         bits, lengths, right = bits[usable], lengths[usable], (np.arange(usable.sum()), own[usable])
@@ -154,19 +201,22 @@ def _log_posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) ->
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
 
-def _count_ngrams(labelled: DataFrame, limit: int) -> pa.Table:
+def _number_of_language(languages: Sequence[str]) -> Column:
+    """The place of ``lang`` among the languages, or -1."""
+    names = F.lit(list(languages)).cast("array<string>")
+    return (F.array_position(names, F.col("lang")) - 1).cast("int")
+
+
+def _numbered(labelled: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """The texts as documents whose id is the number of their language."""
+    return labelled.select(_number_of_language(languages).alias("doc_id"), "text")
+
+
+def _count_ngrams(labelled: DataFrame) -> DataFrame:
     """Per language and n-gram its ``total`` count, and how much of that is ``held`` back."""
     partial = map_partitions(labelled, _partial_counts, "lang string, gram long, n long, held long")
     totals = F.expr("sum(n) AS total"), F.expr("sum(held) AS held")
-    counts, size = materialize_counted(partial.groupBy("lang", "gram").agg(*totals))
-    if size > limit:
-        sizes = counts.groupBy("lang").agg(F.expr("sum(total) AS symbols"))
-        rarity = "ceil(16 * log2(symbols / total)) AS rarity"
-        counts = Lookup.measure(sizes, ["lang"]).attach(counts, ["gram"]).selectExpr("*", rarity)
-        levels, rows = zip(*sorted(counts.groupBy("rarity").count().collect()))
-        counts = counts.where(counts.rarity < levels[np.argmax(np.cumsum(rows) > limit)])
-    table = counts.select("gram", "lang", "total", "held").toArrow().sort_by("gram")
-    return table.set_column(0, "gram", pa.array(table["gram"].to_numpy().view(np.uint64)))
+    return partial.groupBy("lang", "gram").agg(*totals)
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

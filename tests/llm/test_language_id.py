@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from foldwright.llm import queries
+from foldwright.llm.blocks import BLOCK_BYTES
 from foldwright.llm.kneser_ney import ORDER, CharacterModel, Grams, surprisals
 from foldwright.llm.language_id import LanguageIdentifier
 from foldwright.runtime import small_table
@@ -92,6 +93,24 @@ def test_models_stay_within_their_size_and_keep_small_languages(spark):
     assert dict(judged) == {n: lang for n, _, lang in tests}
 
 
+def test_models_too_large_to_broadcast_lose_no_ngram(spark, configure):
+    configure(BLOCK_BYTES.key, 20_000)
+    # Made-up texts whose letters occur only once; those of the first set an n-gram's highest bit.
+    rare = [(8001, "鱼鸟龙马", "aa"), (8002, "αβγ", "bb"), (8003, "ŋ", "dd"), (8004, "1", "ee")]
+    table = labelled(spark, samples(range(600)) + rare)
+    whole, large = LanguageIdentifier.fit(table), LanguageIdentifier.fit(table, max_ngrams=300)
+
+    rows = [row[:2] for row in samples(range(1000, 1200)) + rare] + awkward_documents()
+    tests = documents(spark, rows + [(7000, prose(1, 30, UNTAUGHT))] * 200)
+    assert bag(large.identify(tests).collect()) == bag(whole.identify(tests).collect())
+    assert large.usual_bits == pytest.approx(whole.usual_bits, abs=1e-9)
+    assert large.sharpness == whole.sharpness and large.max_misfit == whole.max_misfit < math.inf
+    assert not large.models
+    for rows in ([], [(1, None), (2, "12")], [(3, "ששש")]):
+        tests = documents(spark, rows)
+        assert bag(large.identify(tests).collect()) == bag(whole.identify(tests).collect())
+
+
 def test_awkward_rows(spark):
     rows = [(*row, ["aa", "bb", None][n % 3]) for n, row in enumerate(awkward_documents())]
     table = labelled(spark, [*rows, (9500, "𝒜", None), (9501, "\u0301", "cc")])
