@@ -80,11 +80,13 @@ def _hides(declaration: _Declaration) -> bool:
 
 def _sheets(parent: Element) -> Iterator[tuple[str, bool]]:
     """Each sheet that matters to the text, and whether it is meant for every screen."""
-    for node in parent.children:
+    waiting = parent.children[::-1]
+    while waiting:
+        node = waiting.pop()
         if isinstance(node, str) or node.tag == "template":
             continue
         if node.tag != "style":
-            yield from _sheets(node)
+            waiting += reversed(node.children)
         elif MENTIONS_PROPERTY.search(sheet := "".join(node.children)):
             yield sheet, node.attributes.get("media", "").strip().lower() in EVERY_SCREEN
 

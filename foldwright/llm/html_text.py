@@ -48,6 +48,9 @@ SURPLUS_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 NUMBER = re.compile(r"\s*([-+]?[0-9]{1,9})")
 ZERO = re.compile(r"0+(\.0*)?([a-z]*|%)")
 
+# A drawing in progress. It yields each inner one, which must be done before it goes on.
+_Drawing = Iterator["_Drawing"]
+
 
 def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """Per row, the columns to ``keep``, and the ``title`` and visible ``text`` of its ``html``.
@@ -81,10 +84,20 @@ def render(html: str) -> tuple[str | None, str]:
     source = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
     body = html_tree.parse(source.replace("\0", ""))
     canvas = _Canvas(Styles(body))
-    canvas.draw(body.children, _Style())
+    _complete(canvas.fill(body.children, _Style()))
     titles = (node for node in body.children if isinstance(node, Element) and node.tag == "title")
     title = next((" ".join("".join(node.children).split()) for node in titles), None)
-    return title, "\n".join(canvas.finish()).replace("\xa0", " ")
+    return title, "\n".join(canvas.lines).replace("\xa0", " ")
+
+
+def _complete(drawing: _Drawing) -> None:
+    """Drawings wait on a stack of their own, since pages can nest deeper than calls."""
+    stack = [drawing]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
 
 
 class _Style(NamedTuple):
@@ -151,20 +164,21 @@ class _Canvas:
         # One per open list: its numbering, or None for bullets.
         self.numbers: list[_Numbering | None] = []
 
-    def draw(self, nodes: Sequence[Element | str], style: _Style) -> None:
+    def fill(self, nodes: Sequence[Element | str], style: _Style) -> _Drawing:
+        """Draw all that the canvas is to hold into its ``lines``."""
+        yield self._draw(nodes, style)
+        self._end_line()
+        while self.lines and not self.lines[-1]:
+            self.lines.pop()
+
+    def _draw(self, nodes: Sequence[Element | str], style: _Style) -> _Drawing:
         for node in nodes:
             if isinstance(node, Element):
-                self._element(node, *_styled(node, style, self.styles))
+                yield self._element(node, *_styled(node, style, self.styles))
             elif style.visible:
                 self._text(node, style.white_space)
 
-    def finish(self) -> list[str]:
-        self._end_line()
-        while self.lines and not self.lines[-1]:
-            self.lines.pop()
-        return self.lines
-
-    def _element(self, element: Element, display: str, style: _Style) -> None:
+    def _element(self, element: Element, display: str, style: _Style) -> _Drawing:
         tag = element.tag
         is_block = not display.startswith(("inline", "contents")) if display else tag in ON_OWN_LINE
         if display == "none":
@@ -173,18 +187,19 @@ class _Canvas:
             self._end_line(even_if_empty=True)
         elif tag == "input":
             if element.attributes.get("type", "text").lower() in INPUTS_WITH_TEXT:
-                self.draw([f" {html_tree.decoded(element.attributes.get('value', ''))} "], style)
+                value = html_tree.decoded(element.attributes.get("value", ""))
+                yield self._draw([f" {value} "], style)
         elif is_block or tag == "table":
             set_off = tag in SET_OFF and not (tag in LISTS and self.numbers)
             self._end_block(set_off)
-            self._block(element, display, style)
+            yield self._block(element, display, style)
             self._end_block(set_off)
         elif tag == "q":
-            self.draw(["“", *element.children, "”"], style)
+            yield self._draw(["“", *element.children, "”"], style)
         else:
-            self.draw(element.children, style)
+            yield self._draw(element.children, style)
 
-    def _block(self, element: Element, display: str, style: _Style) -> None:
+    def _block(self, element: Element, display: str, style: _Style) -> _Drawing:
         margin_count, list_count = len(self.margins), len(self.numbers)
         if element.tag in LISTS:
             self.numbers.append(self._numbering(element, style) if element.tag == "ol" else None)
@@ -193,9 +208,9 @@ class _Canvas:
         elif element.tag in INDENTED:
             self.margins.append(INDENT)
         if ROLES.get(element.tag, display) == TABLE:
-            self._table(element, style._replace(align=""))
+            yield self._table(element, style._replace(align=""))
         else:
-            self.draw(element.children, style)
+            yield self._draw(element.children, style)
         del self.margins[margin_count:], self.numbers[list_count:]
 
     def _numbering(self, ordered: Element, style: _Style) -> _Numbering:
@@ -214,25 +229,32 @@ class _Canvas:
         numbering.number = number + numbering.step
         return f"{_numeral(number, item.attributes.get('type', numbering.kind))}. "
 
-    def _table(self, table: Element, style: _Style) -> None:
+    def _table(self, table: Element, style: _Style) -> _Drawing:
         """The head comes first and the foot last, wherever they stand in the markup."""
         grids = {HEAD: [], BODY: [], FOOT: []}
-        for role, parts in groupby(self._parts(table, style, {ROW, *grids}), lambda p: p.role):
+        # The drawings of the cells, and of what stands outside them, in the order of the markup.
+        due: list[_Drawing] = []
+        for role, parts in groupby(self._parts(table, style, {ROW, *grids}, due), lambda p: p.role):
             if role == ROW:
-                grids[BODY] += self._grid(parts)
+                grids[BODY] += self._grid(parts, due)
                 continue
             for group in parts:
-                grids[role] += self._grid(self._parts(group.element, group.style, {ROW}))
-        for line in _aligned(grids[HEAD] + grids[BODY] + grids[FOOT]):
+                grids[role] += self._grid(self._parts(group.element, group.style, {ROW}, due), due)
+        yield from due
+        lines = _aligned(grids[HEAD] + grids[BODY] + grids[FOOT])
+        if first := next(lines, None):
+            self._end_line()
+            self._put(first)
             self._end_line()
-            self._put(line)
+            margin = "".join(self.margins)
+            self.lines.extend([(margin + line).rstrip() for line in lines])
 
-    def _grid(self, rows: Iterable[_Part]) -> Iterator[list[_Cell]]:
+    def _grid(self, rows: Iterable[_Part], due: list[_Drawing]) -> Iterator[list[_Cell]]:
         """The cells of each row of one group. A ``rowspan`` of 0 reaches to the group's end."""
         taken_until = [0] * MAX_COLUMNS
         for number, row in enumerate(rows):
             cells, stop = [], 0
-            for _, cell, style in self._parts(row.element, row.style, {CELL}):
+            for _, cell, style in self._parts(row.element, row.style, {CELL}, due):
                 start = min(stop, MAX_COLUMNS - 1)
                 while taken_until[start] > number and start < MAX_COLUMNS - 1:
                     start += 1
@@ -240,22 +262,24 @@ class _Canvas:
                 last_row = number + (_number(cell, "rowspan", 1) or math.inf)
                 taken_until[start:stop] = [last_row] * (stop - start)
                 content = _Canvas(self.styles)
-                content.draw(cell.children, style)
-                cells.append(_Cell(content.finish(), start, stop, style.align))
+                due.append(content.fill(cell.children, style))
+                cells.append(_Cell(content.lines, start, stop, style.align))
             yield cells
 
-    def _parts(self, parent: Element, style: _Style, roles: Collection[str]) -> Iterator[_Part]:
+    def _parts(
+        self, parent: Element, style: _Style, roles: Collection[str], due: list[_Drawing]
+    ) -> Iterator[_Part]:
         """The children in those roles. Captions and misplaced content are drawn above the table."""
         for node in parent.children:
             if not isinstance(node, Element):
-                self.draw([node], style)
+                due.append(self._draw([node], style))
                 continue
             display, own_style = _styled(node, style, self.styles)
             role = ROLES.get(node.tag, display)
             if display != "none" and role in roles:
                 yield _Part(role, node, own_style)
             else:
-                self._element(node, display, own_style)
+                due.append(self._element(node, display, own_style))
 
     def _text(self, text: str, white_space: str) -> None:
         text = text.replace(SOFT_HYPHEN, "")
@@ -328,6 +352,10 @@ def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
         widths[cell.stop - 1] += max(0, needed - sum(widths[cell.start : cell.stop]))
     edges = [0, *accumulate(widths)]
     for row in grid:
+        if len(row) == 1 and row[0].start == 0 and row[0].align not in ("right", "center"):
+            # It needs no padding, so lines pass quickly through tables that only wrap others.
+            yield from row[0].lines
+            continue
         lines, used = defaultdict(list), defaultdict(int)
         for cell in row:
             for number, text in enumerate(cell.lines):

@@ -40,7 +40,6 @@ TABLE_PARTS = {
     **dict.fromkeys(CELLS, ROW_GROUPS | {"table", "tr"}),
 }
 PARAGRAPH_SCOPES = SCOPES | {"button"}
-MAX_DEPTH = 150
 
 # No pattern backtracks, so that a page is read in linear time however broken it is.
 MARKUP = re.compile(
@@ -69,7 +68,7 @@ class Element:
 def parse(html: str) -> Element:
     """The page as one ``body`` element, which also holds what belongs in the head.
 
-    Anything can be parsed. As in browsers, elements nested too deeply become siblings.
+    Anything can be parsed, and elements nest to any depth.
     """
     builder, at = _Builder(), 0
     while markup := MARKUP.search(html, at):
@@ -106,17 +105,17 @@ class _Builder:
     """The stack of open elements, and the rules by which tags change it."""
 
     def __init__(self) -> None:
-        self.open = [Element("body")]
+        # An element that ends before those inside it leaves a None, so that depths never shift.
+        self.open: list[Element | None] = [Element("body")]
+        # The depths at which each tag is open, so that no search has to walk the stack.
+        self.depths: dict[str, list[int]] = {}
 
     def find(self, tags: Collection[str], scopes: Collection[str]) -> int:
         """The depth of the innermost open one of ``tags``, or 0 if one of ``scopes`` shields it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scopes:
-                break
-        return 0
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(scopes) else 0
 
     def add(self, node: Element | str) -> None:
         if node:
@@ -132,10 +131,10 @@ class _Builder:
         if tag in BLOCKS:
             self._close(("p",), PARAGRAPH_SCOPES)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-            self.open.pop()
-        del self.open[MAX_DEPTH:]
+            self._close_from(len(self.open) - 1)
         self.add(element)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -151,19 +150,28 @@ class _Builder:
         elif tag in FORMATTING and not self.find((tag,), BLOCKS):
             # It overlaps a block, which stays open, as in <b>one<p>two</b> three</p>.
             if depth := self.find((tag,), SCOPES):
-                del self.open[depth]
+                self.depths[tag].pop()
+                self.open[depth] = None
         else:
             self._close((tag,), SCOPES)
 
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for depths in map(self.depths.get, tags) if depths], default=0)
+
     def _close(self, tags: Collection[str], scopes: Collection[str]) -> None:
         if depth := self.find(tags, scopes):
-            del self.open[depth:]
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth or self.open[-1] is None:
+            if element := self.open.pop():
+                self.depths[element.tag].pop()
 
     def _make_room_in_table(self, tag: str) -> bool:
         """End the cell or row before, and open a missing row. False if there is no table."""
         depth = self.find(TABLE_PARTS[tag], ("template",))
         if depth:
-            del self.open[depth + 1 :]
+            self._close_from(depth + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start(Element("tr"))
         return depth > 0
