@@ -17,9 +17,11 @@ from foldwright.llm.weighted_sampling import band_keys, weighted_minhashes
 from foldwright.llm.words import Pieces
 
 VECTORS = (
-    "row_id long, doc_id long, row_hash long, node long, shared double, own double, size long,"
-    " shingles binary, weights binary, buckets array<long>"
+    "row_id long, doc_id long, row_hash long, node long, shared array<double>, own array<double>,"
+    " size long, shingles binary, weights binary, buckets array<long>"
 )
+# Every weight comes in two forms: with the full IDF, and with the levelled one.
+WEIGHTINGS = 2
 DIGEST = np.dtype("V16")
 
 
@@ -29,20 +31,29 @@ class Similarity:
 
     A shingle is ``shingle_words`` consecutive words in lower case; a shorter text is one shingle.
     It weighs tf * (1 + ln((1 + n) / (1 + df))), where n and df count distinct texts, so that
-    copying a text doesn't make it look like boilerplate. With the default bands, a pair right at
-    the threshold becomes a candidate 9,996 times in 10,000, and one at 0.9 practically always.
+    copying a text doesn't make it look like boilerplate.
+
+    Near copies are distinct texts, though: the more there are, the less their common body weighs
+    against their edits. So shingles also get a levelled weight, for which df is raised to
+    ``boilerplate_share`` of n. Texts are near copies if either weighting reaches the threshold.
+
+    With the default bands, a pair right at the threshold becomes a candidate at least 9,996 times
+    in 10,000, and one at 0.9 practically always.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 20
     rows_per_band: int = 5
+    boilerplate_share: float = 0.25
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
         if min(self.shingle_words, self.bands, self.rows_per_band) < 1:
             raise ValueError("Shingles, bands and rows must number at least 1.")
+        if not 0 <= self.boilerplate_share <= 1:
+            raise ValueError("The boilerplate share must lie between 0 and 1.")
 
     @property
     def cutoff(self) -> float:
@@ -57,6 +68,7 @@ def shingle_vectors(docs: DataFrame, similarity: Similarity) -> DataFrame:
     be part of an overlap, so they are merged into one element of weight ``own``, which changes no
     similarity. The other ``size`` shingles weigh ``shared``. If that is less than the threshold's
     share of the whole, no text can be similar enough, and this one is put into no ``buckets``.
+    All of this holds for each of the ``WEIGHTINGS``, whose values lie side by side.
     """
     text_count = ids_and_texts(docs).selectExpr("count(DISTINCT xxhash64(text))").first()[0]
     weighing = _Weighing(similarity, text_count)
@@ -86,38 +98,65 @@ class _Weighing:
     def vectors(self, block: Block) -> Columns:
         terms, row_count = self._terms(block), len(block.texts)
         frequency = block.answers[1][np.cumsum(arrays.run_heads(terms.shingles)) - 1].astype(float)
-        weights = terms.counts * (1 + np.log((1 + self.text_count) / (1 + frequency)))
-        shared = np.bincount(terms.rows, weights * (frequency > 1), row_count)
-        own = np.bincount(terms.rows, weights * (frequency == 1), row_count)
+        levelled = np.maximum(frequency, self.similarity.boilerplate_share * self.text_count)
+        weights = [
+            terms.counts * (1 + np.log((1 + self.text_count) / (1 + df)))
+            for df in (frequency, levelled)
+        ]
+        shared, own = (
+            np.array([np.bincount(terms.rows, w * counted, row_count) for w in weights], float)
+            for counted in (frequency > 1, frequency == 1)
+        )
         can_match = (shared > 0) & (shared >= self.similarity.cutoff * (shared + own))
 
-        kept = np.flatnonzero((frequency > 1) & can_match[terms.rows])
+        kept = np.flatnonzero((frequency > 1) & can_match.any(axis=0)[terms.rows])
         kept = kept[np.argsort(terms.rows[kept], kind="stable")]
-        shingles, weights = terms.shingles[kept], weights[kept]
+        shingles, weights = terms.shingles[kept], np.array([w[kept] for w in weights])
         sizes = np.bincount(terms.rows[kept], minlength=row_count)
-        offsets = arrays.offsets_of(sizes)
-
-        has_own, bands = can_match & (own > 0), self.similarity.bands
-        samples = weighted_minhashes(
-            np.insert(shingles, offsets[1:][has_own], _leading_bits(_digests(block))[has_own]),
-            np.insert(weights, offsets[1:][has_own], own[has_own]),
-            arrays.offsets_of((sizes + has_own)[can_match]),
-            bands * self.similarity.rows_per_band,
-        )
-        buckets = band_keys(samples, bands).view(np.int64).ravel()
+        offsets, own_elements = arrays.offsets_of(sizes), _leading_bits(_digests(block))
+
+        bands = self.similarity.bands
+        buckets = np.zeros((row_count, WEIGHTINGS, bands), np.int64)
+        for k, rows in enumerate(can_match):
+            theirs = np.repeat(rows, sizes)
+            buckets[rows, k] = self._buckets(
+                shingles[theirs], weights[k, theirs], sizes[rows], own_elements[rows], own[k, rows]
+            )
+        per_row = np.arange(row_count + 1) * WEIGHTINGS
         return {
             "row_id": _row_ids(block),
             "doc_id": block.doc_ids,
             "row_hash": block.row_hashes,
             "node": _nodes(block),
-            "shared": shared,
-            "own": own,
+            "shared": pa.ListArray.from_arrays(per_row, shared.T.ravel()),
+            "own": pa.ListArray.from_arrays(per_row, own.T.ravel()),
             "size": sizes,
             "shingles": arrays.binary_column(shingles, offsets),
-            "weights": arrays.binary_column(weights, offsets),
-            "buckets": pa.ListArray.from_arrays(arrays.offsets_of(can_match * bands), buckets),
+            "weights": arrays.binary_column(weights.T.ravel(), offsets * WEIGHTINGS),
+            "buckets": pa.ListArray.from_arrays(
+                arrays.offsets_of(can_match.sum(axis=0) * bands), buckets[can_match.T].ravel()
+            ),
         }
 
+    def _buckets(
+        self,
+        shingles: np.ndarray,
+        weights: np.ndarray,
+        sizes: np.ndarray,
+        own_elements: np.ndarray,
+        own: np.ndarray,
+    ) -> np.ndarray:
+        """A row of band keys per text, under one weighting."""
+        has_own, bands = own > 0, self.similarity.bands
+        ends = np.cumsum(sizes)[has_own]
+        samples = weighted_minhashes(
+            np.insert(shingles, ends, own_elements[has_own]),
+            np.insert(weights, ends, own[has_own]),
+            arrays.offsets_of(sizes + has_own),
+            bands * self.similarity.rows_per_band,
+        )
+        return band_keys(samples, bands).view(np.int64)
+
     def _terms(self, block: Block) -> _Terms:
         """The shingles of those rows that stand for their text."""
         originals = np.flatnonzero(_nodes(block) == _row_ids(block))

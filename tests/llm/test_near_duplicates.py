@@ -19,13 +19,14 @@ from foldwright.runtime import small_table
 from tests.llm.corpus import awkward_documents, bag, documents, edited, prose
 
 
-def tf_idf(texts):
+def tf_idf(texts, least_share):
     counts = {}
     for text in texts:
         words = text.lower().encode().split()
         starts = range(max(len(words) - 4, bool(words)))
         counts[text] = Counter(tuple(words[at : at + 5]) for at in starts)
     frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
+    frequency = {shingle: max(df, least_share * len(counts)) for shingle, df in frequency.items()}
     return {
         text: {s: n * (1 + math.log((1 + len(counts)) / (1 + frequency[s]))) for s, n in tf.items()}
         for text, tf in counts.items()
@@ -41,15 +42,20 @@ def groups_of(nodes, links):
     return groups
 
 
-def by_brute_force(rows, threshold=0.8):
-    vectors = tf_idf({text or "" for _, text in rows})
+def similar_pairs(vectors, threshold):
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}
 
     def similar(a, b):
         overlap = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b])
         return overlap > 0 and overlap >= threshold * (totals[a] + totals[b] - overlap) - 1e-9
 
-    groups = groups_of(vectors, (pair for pair in combinations(vectors, 2) if similar(*pair)))
+    return [pair for pair in combinations(vectors, 2) if similar(*pair)]
+
+
+def by_brute_force(rows, threshold=0.8):
+    texts = {text or "" for _, text in rows}
+    full, levelled = (similar_pairs(tf_idf(texts, share), threshold) for share in (0, 0.25))
+    groups = groups_of(texts, full + levelled)
     for doc_id, text in rows:
         ids = [other for other, its_text in rows if (its_text or "") in groups[text or ""]]
         yield doc_id, min((n for n in ids if n is not None), default=None), len(ids)
@@ -97,7 +103,7 @@ def test_copies_are_grouped_but_pages_that_share_only_boilerplate_are_not(spark)
 
 
 def test_no_link_is_lost_in_crowded_buckets(spark, configure, as_if_large):
-    # Twins are similar enough only to each other, yet share buckets with all the other texts.
+    # Every twin has 87% of its shingles in common with the trunk, so they are all one family.
     configure(BLOCK_BYTES.key, 20_000)
     configure(TILE_SHINGLES.key, 8_000)
     trunk = prose(1, 500)
@@ -107,9 +113,34 @@ def test_no_link_is_lost_in_crowded_buckets(spark, configure, as_if_large):
         rows += [(2 * n, twin), (2 * n + 1, f"{twin} again")]
     narrow = Similarity(bands=4, rows_per_band=1)
     clusters = assert_clusters(duplicate_clusters(documents(spark, rows), narrow), rows)
+    assert all(clusters[2 * n + 1] == clusters[2 * n] == 0 for n in range(1, 41))
+
+
+def test_twins_are_found_among_many_distant_relatives(spark, configure, as_if_large):
+    # Twins are similar enough only to each other, yet share buckets with all the other texts.
+    configure(BLOCK_BYTES.key, 20_000)
+    configure(TILE_SHINGLES.key, 8_000)
+    trunk = prose(1, 500)
+    rows = [(0, trunk)] + [(1000 + n, prose(1000 + n, 5)) for n in range(400)]
+    for n in range(1, 41):
+        twin = f"{trunk} {prose(n + 1, 150)}"
+        rows += [(2 * n, twin), (2 * n + 1, f"{twin} again")]
+    narrow = Similarity(bands=4, rows_per_band=1)
+    clusters = assert_clusters(duplicate_clusters(documents(spark, rows), narrow), rows)
     assert all(clusters[2 * n + 1] == 2 * n for n in range(1, 41))
 
 
+def test_near_copies_are_found_in_a_large_family_and_behind_a_menu(spark):
+    text, article, menu = prose(1, 300), prose(2, 100), prose(3, 30)
+    rows = [(n, edited(text, random.Random(n).sample(range(300), 6), n)) for n in range(1, 101)]
+    rows += [(0, text), (200, article), (201, f"{menu} {article}")]
+    rows += [(1000 + n, f"{menu} {prose(1000 + n, 30)}") for n in range(100)]
+    rows += [(2000 + n, prose(2000 + n, 5)) for n in range(300)]
+    clusters = assert_clusters(duplicate_clusters(documents(spark, rows)), rows)
+    copies = {n: cluster for n, cluster in clusters.items() if n != cluster}
+    assert copies == {**dict.fromkeys(range(1, 101), 0), 201: 200}
+
+
 def test_a_chain_of_edits_is_one_cluster(spark):
     rows = [(0, prose(1, 400))]
     for n in range(1, 25):
