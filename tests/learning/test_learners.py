@@ -129,6 +129,16 @@ def test_no_rows_are_withheld_for_a_stop_that_cannot_come(amounts):
     assert predictions(patient.fit(amounts), amounts) == predictions(TREES.fit(amounts), amounts)
 
 
+@pytest.mark.training
+def test_deep_trees_are_checkpointed_sooner_without_changing_the_model(amounts, monkeypatch):
+    deep = BoostedTrees(trees=3, max_depth=12, min_leaf_rows=1, row_share=0.7, feature_share=0.6)
+    often = deep.fit(amounts)
+    assert often.model.getCheckpointInterval() == 1
+    assert TREES.fit(amounts).model.getCheckpointInterval() == 10
+    monkeypatch.setattr(BoostedTrees, "_trees_per_checkpoint", lambda self, data: 10)
+    assert predictions(often, amounts) == predictions(deep.fit(amounts), amounts)
+
+
 def test_a_limit_on_trees_leaves_room_to_stop():
     limited = BoostedTrees(trees=1_000, patience=50).limited_to(16)
     assert (limited.trees, limited.patience, limited.can_stop) == (16, 4, True)
