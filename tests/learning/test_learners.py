@@ -139,6 +139,18 @@ def test_deep_trees_are_checkpointed_sooner_without_changing_the_model(amounts,
     assert predictions(often, amounts) == predictions(deep.fit(amounts), amounts)
 
 
+@pytest.mark.training
+def test_rows_remember_their_nodes_in_a_deep_forest_without_changing_it(flags, monkeypatch):
+    deep = RandomForest(trees=4, max_depth=15)
+    remembering = deep.fit(flags)
+    assert remembering.model.getCacheNodeIds()
+    assert not FOREST.fit(flags).model.getCacheNodeIds()
+    monkeypatch.setattr("foldwright.learning.learners.MAX_TREES_TO_REMEMBER_NODES", 3)
+    walking = deep.fit(flags)
+    assert not walking.model.getCacheNodeIds()
+    assert predictions(remembering, flags) == predictions(walking, flags)
+
+
 def test_a_limit_on_trees_leaves_room_to_stop():
     limited = BoostedTrees(trees=1_000, patience=50).limited_to(16)
     assert (limited.trees, limited.patience, limited.can_stop) == (16, 4, True)
