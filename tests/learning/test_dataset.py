@@ -3,10 +3,15 @@ from dataclasses import replace
 from threading import Barrier
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.sql import functions as F
 
-from foldwright.learning.learners import Logistic
+from foldwright.learning.dataset import TrainingSet
+from foldwright.learning.learners import Logistic, NeuralNetwork
+from foldwright.learning.task import BINARY, Task
+from foldwright.operators.schema import TableSpec
 from foldwright.runtime import Allowance, concurrently
+from tests.learning.helpers import LAYOUT
 
 
 @pytest.mark.training
@@ -35,3 +40,25 @@ def test_subsets_share_an_allowance_that_follows_the_heap(spark, flags):
     assert 0.3 * heap < flags.fit_memory.total < 0.6 * heap
     assert half.fit_memory is flags.fit_memory
     assert 2 * half.cached_bytes == flags.cached_bytes
+
+
+@pytest.mark.training
+def test_long_partitions_are_cut_up_without_changing_the_network(spark, examples, monkeypatch):
+    parts = [examples.where(part).coalesce(1) for part in ("id < 1100", "id < 0", "id >= 1100")]
+    uneven = spark.createDataFrame(spark.sparkContext.union([part.rdd for part in parts]))
+    task = Task.of(BINARY, ["no", "yes"])
+    data = TrainingSet.build(uneven, TableSpec("flag"), LAYOUT, task, by_id=False)
+    real_fit, longest = MultilayerPerceptronClassifier.fit, []
+
+    def fit(estimator, rows):
+        sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+        longest.append(max(size for _, size in sizes))
+        return real_fit(estimator, rows)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", fit)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    network = NeuralNetwork((4,), iterations=3)
+    whole = network.fit(data).model.weights.toArray()
+    monkeypatch.setattr("foldwright.learning.dataset.MIN_PIECE_ROWS", 200)
+    assert network.fit(data).model.weights.toArray() == pytest.approx(whole, abs=1e-9)
+    assert longest == [1_100, 256]
