@@ -1,22 +1,36 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwright.llm.tasks import Columns, map_partitions
 from foldwright.operators.lookup import Lookup
-from foldwright.runtime import materialize_counted
+from foldwright.runtime import ROWS_PER_KEY, materialize_counted, release_driver_memory
+
+EDGES = pa.schema([("high", pa.int64()), ("low", pa.int64())])
 
 
 def connected_components(links: DataFrame) -> Lookup:
     """Map each ``node`` of the links ``(a, b)`` to its ``component``, the smallest node in it.
 
     That smallest node has no row of its own. The passes needed grow about with the logarithm of a
-    component's size, and the links of a hub are never gathered in one task.
+    component's size. A pass costs the driver a dozen stages and two broadcasts however few the
+    links are, so up to ``ROWS_PER_KEY`` links are followed to their ends without any. Beyond that
+    number, not even the links of one hub are gathered in a task.
     """
+    spark = links.sparkSession
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
         edges, edge_count = materialize_counted(edges.distinct())
-        if edge_count == 0 or _are_stars(edges):
+        release_driver_memory(spark)
+        if edge_count <= ROWS_PER_KEY.get(spark):
+            stars = map_partitions(edges.repartition(1), _as_stars, "node long, component long")
+            return Lookup.measure(stars, ["node"])
+        if _are_stars(edges):
             return Lookup.measure(edges.selectExpr("high AS node", "low AS component"), ["node"])
         # The larger neighbours of each node move to its smallest one, and then the smaller ones.
         edges = _with_smallest(edges, "low").selectExpr("high", "coalesce(smallest, low) AS low")
@@ -25,6 +39,20 @@ def connected_components(links: DataFrame) -> Lookup:
         )
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Hang each root under the smallest root that it is linked to, until no link joins two."""
+    edges = pa.Table.from_batches(batches, EDGES)
+    nodes, ends = np.unique([end.to_numpy() for end in edges.columns], return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, len(edges))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    is_leaf = nodes != nodes[roots]
+    yield {"node": nodes[is_leaf], "component": nodes[roots[is_leaf]]}
+
+
 def _with_smallest(edges: DataFrame, end: str) -> DataFrame:
     """Add the smallest of the smaller neighbours of one end of each edge."""
     smallest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))

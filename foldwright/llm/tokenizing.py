@@ -4,7 +4,7 @@ import hashlib
 import os
 import string
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain, islice
 from pathlib import Path
 from typing import Self
@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from foldwright.llm import arrays
 from foldwright.llm.documents import ids_and_texts
-from foldwright.llm.tasks import CHUNK_BYTES, Columns, map_chunks
+from foldwright.llm.tasks import CHUNK_BYTES, Columns, kept_by_worker, map_chunks
 
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 48
@@ -71,12 +71,13 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, **carried: Column) -> Data
     kept = texts.drop("text").schema.toNullable()
 
     def encode(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = _encoder(definition.value, id_type).encode(chunk["text"])
+        ids, offsets = kept_by_worker(_encoder, definition.value, id_type).encode(chunk["text"])
         ended = np.insert(ids, offsets[1:], end_id)
         packed = arrays.binary_column(ended, offsets + np.arange(len(offsets)))
         return {name: chunk[name] for name in kept.names} | {"ids": packed}
 
-    return map_chunks(texts, encode, f"{kept.toDDL()}, ids binary", limit=4 * CHUNK_BYTES)
+    schema = f"{kept.toDDL()}, ids binary"
+    return map_chunks(texts, encode, schema, limit=4 * CHUNK_BYTES, keep_state=True)
 
 
 class Encoder:
@@ -158,9 +159,7 @@ def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str, id_type: np.dtype) -> Encoder:
-    """A worker process keeps its encoder from one task to the next."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, id_type)

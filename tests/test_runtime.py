@@ -1,4 +1,5 @@
 import threading
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -61,3 +62,17 @@ def test_a_failure_in_a_thread_reaches_the_caller(spark):
 def test_the_comparison_of_rows_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows([(1, 2.0)], other)
+
+
+def test_the_driver_lets_go_of_tables_that_only_garbage_refers_to(spark):
+    cycle = [runtime.materialize(spark.range(10))]
+    cycle.append(cycle)
+    table = spark._jvm.java.lang.ref.WeakReference(cycle[0]._jdf)
+    runtime.release_driver_memory(spark)
+    assert cycle[0].count() == 10
+    del cycle
+    # py4j hands references back in a thread of its own.
+    deadline = time.monotonic() + 30
+    while not table.refersTo(None) and time.monotonic() < deadline:
+        runtime.release_driver_memory(spark)
+    assert table.refersTo(None)
