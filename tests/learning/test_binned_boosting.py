@@ -1,6 +1,7 @@
 """Boosting on binned rows gives the models that MLlib fits."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,32 @@ def count_as_long(configure, monkeypatch):
     return switch
 
 
+@pytest.fixture
+def watch(monkeypatch):
+    """Record the calls of one of the trainer's functions."""
+
+    def start(name: str) -> list:
+        spy = Mock(wraps=getattr(binned_boosting, name))
+        monkeypatch.setattr(binned_boosting, name, spy)
+        return spy.call_args_list
+
+    return start
+
+
+def test_two_levels_for_absolute_error_take_one_scan(numbers, count_as_long, watch, monkeypatch):
+    data = replace(numbers, task=Task.of(REGRESSION, loss="l1"))
+    shallow = BoostedTrees(trees=9, max_depth=2, learning_rate=0.25)
+    expected = shallow.fit(data)
+    count_as_long()
+    monkeypatch.setattr(binned_boosting, "TREES_PER_STRETCH", 6)
+    scans = watch("_scan")
+    found = shallow.fit(data)
+    assert_same_model(found, expected, data)
+    assert len(scans) == shallow.trees + 1
+    assert "trees" not in vars(found.model)
+    assert [tree.depth for tree in found.model.trees] == [2] * shallow.trees
+
+
 def test_boosting_for_absolute_error_stops_at_the_same_tree(numbers, count_as_long):
     data = replace(numbers, task=Task.of(REGRESSION, loss="l1"))
     learned, held_out = data.subsets([F.col("id") % 5 > 0, F.col("id") % 5 == 0])
