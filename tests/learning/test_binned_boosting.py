@@ -15,6 +15,7 @@ from foldwright.learning.dataset import FeatureLayout, TrainingSet
 from foldwright.learning.predictors import Predictor
 from foldwright.learning.task import REGRESSION, Task, describe_target
 from foldwright.operators.schema import TableSpec
+from foldwright.runtime import concurrently
 from tests.helpers import rows_of
 
 pytestmark = pytest.mark.training
@@ -123,6 +124,19 @@ def test_classifiers_are_the_same_and_survive_saving(spark, mixed, count_as_long
     assert_same_model(Predictor.load(spark, str(tmp_path)), expected, data)
 
 
+def test_fits_share_thresholds_if_rows_and_seed_agree(spark, numbers, count_as_long, watch):
+    data, stump = replace(numbers), SAMPLED.with_params(trees=1, max_depth=1)
+    trials = [stump, stump.with_params(max_depth=2, row_share=0.5), stump.with_params(seed=7)]
+    expected = concurrently(spark, lambda trial: trial.fit(data), trials)
+    count_as_long()
+    searches = watch("split_thresholds")
+    for found, wanted in zip(concurrently(spark, lambda trial: trial.fit(data), trials), expected):
+        assert_same_model(found, wanted, data)
+    assert len(searches) == 2
+    stump.fit(data.where(F.col("id") % 2 == 0))
+    assert len(searches) == 3
+
+
 def test_many_tasks_add_up_in_stages_and_leave_no_cache(spark, numbers, count_as_long, monkeypatch):
     stumps = TREES.with_params(trees=3, max_depth=1)
     expected = stumps.fit(numbers)
