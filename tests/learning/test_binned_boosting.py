@@ -11,7 +11,7 @@ from foldwright.learning import binned_boosting
 from foldwright.learning.binned import Bins
 from foldwright.learning.binned_boosting import MIN_BINNED_ROWS
 from foldwright.learning.boosting import BoostedTrees
-from foldwright.learning.dataset import FeatureLayout, TrainingSet
+from foldwright.learning.dataset import LABEL, FeatureLayout, TrainingSet
 from foldwright.learning.predictors import Predictor
 from foldwright.learning.task import REGRESSION, Task, describe_target
 from foldwright.operators.schema import TableSpec
@@ -137,6 +137,19 @@ def test_fits_share_thresholds_if_rows_and_seed_agree(spark, numbers, count_as_l
     assert len(searches) == 3
 
 
+def test_classes_share_their_binned_rows_even_if_one_is_absent(mixed, count_as_long, watch):
+    data = training_set(mixed, "grade").where(F.col(LABEL) != 1)
+    short = SAMPLED.with_params(trees=2, max_depth=2)
+    expected = short.fit(data)
+    count_as_long()
+    searches, packings = watch("split_thresholds"), watch("vector_to_array")
+    assert_same_model(short.fit(data), expected, data)
+    assert (len(searches), len(packings)) == (1, 1)
+    for binary in data.one_versus_rest():
+        recounted = binary.where(F.lit(True))
+        assert (recounted.summary, recounted.contrast) == (binary.summary, None)
+
+
 def test_many_tasks_add_up_in_stages_and_leave_no_cache(spark, numbers, count_as_long, monkeypatch):
     stumps = TREES.with_params(trees=3, max_depth=1)
     expected = stumps.fit(numbers)
