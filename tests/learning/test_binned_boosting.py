@@ -1,6 +1,7 @@
 """Boosting on binned rows gives the models that MLlib fits."""
 
 from dataclasses import replace
+from itertools import islice
 from unittest.mock import Mock
 
 import numpy as np
@@ -12,6 +13,7 @@ from foldwright.learning.binned import Bins
 from foldwright.learning.binned_boosting import MIN_BINNED_ROWS
 from foldwright.learning.boosting import BoostedTrees
 from foldwright.learning.dataset import LABEL, FeatureLayout, TrainingSet
+from foldwright.learning.mllib_trees import feature_draws
 from foldwright.learning.predictors import Predictor
 from foldwright.learning.task import REGRESSION, Task, describe_target
 from foldwright.operators.schema import TableSpec
@@ -150,6 +152,31 @@ def test_classes_share_their_binned_rows_even_if_one_is_absent(mixed, count_as_l
         assert (recounted.summary, recounted.contrast) == (binary.summary, None)
 
 
+def test_trials_that_may_stop_early_share_thresholds(spark, numbers, count_as_long, watch):
+    data, patient = replace(numbers), SAMPLED.with_params(trees=2, max_depth=1, patience=1)
+    trials = [patient, patient.with_params(max_depth=2, row_share=0.5)]
+    expected = concurrently(spark, lambda trial: trial.fit(data), trials)
+    count_as_long()
+    searches = watch("split_thresholds")
+    for found, wanted in zip(concurrently(spark, lambda trial: trial.fit(data), trials), expected):
+        assert_same_model(found, wanted, data)
+    assert len(searches) == 1
+
+
+def test_a_deep_tree_draws_the_same_features_in_few_calls(spark, monkeypatch):
+    jvm, client, nodes = spark._jvm, spark.sparkContext._gateway._gateway_client, 400
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", sent := Mock(wraps=client.send_command))
+        drawn = list(islice(feature_draws(spark, 12, "0.25", -5), nodes))
+    assert sum(call.args[0].startswith("c\n") for call in sent.call_args_list) < nodes
+    sample = jvm.org.apache.spark.util.random.SamplingUtils.reservoirSampleAndCount
+    features, seeds = jvm.PythonUtils.toSeq(list(range(12))), jvm.java.util.Random(-5)
+    kind, as_text = jvm.scala.reflect.ClassTag.Int(), jvm.java.util.Arrays.toString
+    for own in drawn:
+        expected = sample(features.iterator(), 3, seeds.nextLong(), kind)._1()
+        assert str(own.tolist()) == as_text(expected)
+
+
 def test_many_tasks_add_up_in_stages_and_leave_no_cache(spark, numbers, count_as_long, monkeypatch):
     stumps = TREES.with_params(trees=3, max_depth=1)
     expected = stumps.fit(numbers)
